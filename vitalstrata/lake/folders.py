@@ -30,6 +30,11 @@ class Folder:
         finally:
             folder._files.delete(folder._root, True)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 

@@ -108,11 +108,12 @@ def apple_activity(summaries: DataFrame) -> DataFrame:
     return summaries.select(*apple.ACTIVITY.columns)
 
 
-def google_daily(points: DataFrame, metrics: Sequence[Metric] = GOOGLE_DAILY_METRICS) -> DataFrame:
+def google_daily(points: DataFrame, metrics: Sequence[Metric] = GOOGLE_DAILY_METRICS, **own: str) -> DataFrame:
     """The daily columns of `metrics` by local day, from points that carry their `data_type`.
 
     A day appears if any metric has a point on it, and an interval belongs wholly to the day it starts on.
-    One aggregation does the work of a full outer join of twelve daily tables.
+    One aggregation does the work of a full outer join of twelve daily tables. `own` aggregates are
+    added to the standard columns, or replace those of the same name.
     """
     day = f"coalesce({', '.join(dict.fromkeys(_DAY_OF_POINT[metric.shape] for metric in metrics))})"
     columns = {
@@ -120,7 +121,7 @@ def google_daily(points: DataFrame, metrics: Sequence[Metric] = GOOGLE_DAILY_MET
         for name, (metric, aggregate) in _GOOGLE_DAILY_COLUMNS.items()
         if metric in metrics
     }
-    return points.groupBy("subject_id", *exprs(date=day)).agg(*exprs(**columns))
+    return points.groupBy("subject_id", *exprs(date=day)).agg(*exprs(**columns | own))
 
 
 def stack_metrics(metrics: Sequence[Metric], tables: Sequence[DataFrame]) -> DataFrame:

@@ -1 +1,61 @@
-"""Models."""
+"""Learning each model from the input folder and scoring with it. Models are saved in the checkpoint folder."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vitalstrata.models import exercise, sleep_detection, step_rhythms, steps_forecast, unusual_days
+from vitalstrata.plans import unstored
+from vitalstrata.session import scratch_path
+from vitalstrata.sources import heart_rate
+from vitalstrata.sources.google_metrics import EXERCISE, SLEEP, STEPS
+from vitalstrata.sources.inputs import Inputs
+
+HELD_OUT_FROM = datetime(2025, 4, 1, tzinfo=UTC)
+
+
+def exercise_calorie_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The energy of each exercise session as predicted from its other metrics."""
+    sessions = unstored.google_points(Inputs(spark, folder), EXERCISE)
+    return exercise.predict_calories(sessions, HELD_OUT_FROM, scratch_path(spark, "calorie-model"))
+
+
+def exercise_type_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The kind of each exercise session as predicted from its metrics."""
+    sessions = unstored.google_points(Inputs(spark, folder), EXERCISE)
+    return exercise.predict_types(sessions, HELD_OUT_FROM, scratch_path(spark, "type-model"))
+
+
+def daily_steps_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's steps as forecast the day before."""
+    inputs = Inputs(spark, folder)
+    return steps_forecast.forecast_steps(
+        unstored.google_days(inputs, STEPS),
+        inputs.read("subjects"),
+        unstored.weather_days(inputs),
+        HELD_OUT_FROM.date(),
+        scratch_path(spark, "steps-model"),
+    )
+
+
+def step_rhythm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects in four clusters by the times of day at which they walk."""
+    steps = unstored.google_points(Inputs(spark, folder), STEPS)
+    return step_rhythms.cluster_subjects(steps, scratch_path(spark, "step-rhythms"))
+
+
+def unusual_health_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subject's days, ranked by how far their mix of heart, oxygen, sleep and steps departs from the usual."""
+    points = unstored.google_points(Inputs(spark, folder), *unusual_days.METRICS)
+    return unusual_days.rank_days(unusual_days.daily_metrics(points))
+
+
+def sleep_from_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each night's sleep: as recorded or, where no session exists, as detected in the heart rate."""
+    inputs = Inputs(spark, folder)
+    return sleep_detection.nightly_sleep(
+        heart_rate.samples(inputs.read(heart_rate.INPUT)),
+        unstored.google_points(inputs, SLEEP),
+        HELD_OUT_FROM.date(),
+        scratch_path(spark, "sleep-model"),
+    )

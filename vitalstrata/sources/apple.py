@@ -11,6 +11,7 @@ from vitalstrata.functions.numbers import number
 from vitalstrata.functions.times import iso_date, utc_instant
 from vitalstrata.lake.folders import Folder
 from vitalstrata.sources.entries import EMPTY, LINEAGE, MISSING_KEY, UNREADABLE, BronzeTable, unreadable_reason
+from vitalstrata.sources.file_listing import find_files
 from vitalstrata.sources.xml_scan import ElementSearch, scan_files, scan_texts
 
 INPUT = "apple_exports"
@@ -160,15 +161,14 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     def label(name: str) -> str:
-        return f"try_url_decode(regexp_extract(path, '/{name}=([^/]*)/', 1))"
+        return f"try_url_decode(regexp_extract(url_decode(uri), '/{name}=([^/]*)/', 1))"
 
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter=EXPORT_FILE, recursiveFileLookup=True)
-    return listing.selectExpr(
-        "_metadata.file_path AS uri",
-        "length AS size_bytes",
+    return find_files(spark, folder, EXPORT_FILE).selectExpr(
+        "uri",
+        "size_bytes",
         f"try_cast({label('subject_id')} AS bigint) AS subject_id",
         f"try_cast({label('export_id')} AS bigint) AS export_id",
-        f"coalesce({utc_instant(label('landed_at'))}, modificationTime) AS landed_at",
+        f"coalesce({utc_instant(label('landed_at'))}, modified_at) AS landed_at",
     )
 
 

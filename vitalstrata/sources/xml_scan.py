@@ -13,13 +13,14 @@ from functools import partial
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from vitalstrata.sources.file_listing import locate
+
 # Ship this module with each job, so that executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -70,7 +71,7 @@ def _open_text(text: bytes | None) -> pa.NativeFile:
 
 
 def _open_file(uri: bytes) -> pa.NativeFile:
-    file_system, path = fs.FileSystem.from_uri(uri.decode().replace("s3a://", "s3://", 1))
+    file_system, path = locate(uri.decode())
     return file_system.open_input_file(path)
 
 

@@ -99,3 +99,5 @@ EXERCISE_MINUTES = StreamJob(
         ),
     ],
 )
+
+JOBS = (APPLE_EXPORTS, WEATHER, BODY_MEASURES, STEPS_AND_DISTANCE, EXERCISE_MINUTES)

@@ -154,3 +154,5 @@ RECORD_ARRIVALS = StreamJob(
         )
     ],
 )
+
+JOBS = (HEART_RATE_HOURLY, WEAR, HIGH_RATE, STEPS_WITH_HEART_RATE, RECORD_ARRIVALS)
