@@ -170,19 +170,22 @@ def wear_sessions(slots: DataFrame) -> DataFrame:
     )
 
 
-def high_rate_pieces(rows: DataFrame) -> DataFrame:
+def high_rate_pieces(distinct_samples: DataFrame) -> DataFrame:
     """Cut each slot as wide as an episode into at most three pieces, from which episodes can be put together.
 
     The `high` pieces are the high instants before the slot's first low one and after its last. Everything
     between is one piece that is not high: a stretch enclosed there is too short to be an episode.
     """
+    start = slot_start("sample_time", EPISODE_S)
     low_time = f"IF(bpm < {HIGH_BPM}, sample_time, NULL)"
     slot = "OVER (PARTITION BY slot_start, subject_id)"
     side = "CASE WHEN sample_time > last_low THEN 1 WHEN sample_time >= first_low THEN 0 ELSE -1 END"
     return (
-        readings(rows)
-        .groupBy("subject_id", "sample_time")
-        .agg(*exprs(bpm="max(bpm)", slot_start=slot_start("sample_time", EPISODE_S)))
+        distinct_samples.select("subject_id", "sample_time", "bpm", *exprs(slot_start=start))
+        # All three steps below work within a slot, so they can share one shuffle.
+        .repartition("slot_start", "subject_id")
+        .groupBy("slot_start", "subject_id", "sample_time")
+        .agg(*exprs(bpm="max(bpm)"))
         .selectExpr("*", f"min({low_time}) {slot} AS first_low", f"max({low_time}) {slot} AS last_low")
         .groupBy("subject_id", "slot_start", *exprs(side=side))
         .agg(*exprs(first_time="min(sample_time)", last_time="max(sample_time)", instants="count(*)", peak="max(bpm)"))

@@ -16,5 +16,5 @@ def exprs(**named: str) -> list[Column]:
 
 
 def quoted(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string literal. Dollar signs are escaped, or Spark would substitute ${variables}."""
+    return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"

@@ -7,10 +7,14 @@ _NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _MAX_FRACTION_DIGITS = 325
 
 
+def finite(value: str) -> str:
+    """A double, unless it is infinite or not a number."""
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+
+
 def number(text: str) -> str:
     """The finite double that `text` denotes."""
-    value = f"try_cast({text} AS double)"
-    return f"IF(rlike({text}, r'{_NUMBER}') AND abs({value}) < double('inf'), {value}, NULL)"
+    return f"IF(rlike({text}, r'{_NUMBER}'), {finite(f'try_cast({text} AS double)')}, NULL)"
 
 
 def whole_number(text: str) -> str:

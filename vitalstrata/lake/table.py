@@ -7,8 +7,7 @@ the live paths. Until then readers see the previous version. Stored files are ne
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import first_per_key, time_bounds, union_all, with_keys, without_keys
+from vitalstrata.session import cached
 
 Tags = Mapping[str, str | int]
 
@@ -45,15 +45,6 @@ class Version:
     tags: Tags
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the jobs inside the block. Blocks lost with an executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Table:
     """Reads and writes one table. There may be any number of readers, but one writer at a time.
 

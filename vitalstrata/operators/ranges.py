@@ -7,26 +7,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.functions import exprs
-from vitalstrata.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, slot_number
+from vitalstrata.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE
 
 # Cell widths in microseconds, from single instants to days. The last is wider than the calendar.
 _WIDTHS = (1, *(seconds * MICROS_PER_SECOND for seconds in (1, MINUTE, HOUR, DAY)), 2**61)
 _TIERS = ", ".join(f"struct({width}L AS width, {outer}L AS outer_width)" for width, outer in pairwise(_WIDTHS))
 
-_HOURS_PER_DAY = DAY // HOUR
+# The first and the last microsecond of a range.
+_BOTH_ENDS = ("low", "high - 1")
 
 
-def _floor(micros: str, width: str) -> str:
+def _floor(micros: str, width: int | str) -> str:
     return f"({micros} - pmod({micros}, {width}))"
 
 
+def _minute_of_hour(micros: str) -> str:
+    return f"int(pmod({micros}, {HOUR * MICROS_PER_SECOND}) DIV {MINUTE * MICROS_PER_SECOND})"
+
+
 def _covered_hours(ranges: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Listed a day at a time, so that a range of many years does not become one huge array."""
-    first, last = slot_number("range_start", HOUR), slot_number("range_end", HOUR)
+    """The hours that any range touches, with a bit for each of their minutes in which a range begins or ends.
+
+    They are listed a day at a time, so that a range of many years does not become one huge array.
+    """
+    hour, day = HOUR * MICROS_PER_SECOND, DAY * MICROS_PER_SECOND
+    first, last = (_floor(end, hour) for end in _BOTH_ENDS)
+    bits = (f"IF(hour = {_floor(end, hour)}, shiftleft(1L, {_minute_of_hour(end)}), 0)" for end in _BOTH_ENDS)
     return (
-        ranges.selectExpr(*key, f"{last} AS last", f"explode(sequence({first}, {last}, {_HOURS_PER_DAY})) AS first")
-        .selectExpr(*key, f"explode(sequence(first, least(last, first + {_HOURS_PER_DAY - 1}))) AS hour")
-        .distinct()
+        ranges.selectExpr("*", f"explode(sequence({first}, {last}, {day})) AS day")
+        .selectExpr("*", f"explode(sequence(day, least({last}, day + {day - hour}), {hour})) AS hour")
+        .groupBy(*key, "hour")
+        .agg(*exprs(cut_minutes=f"bit_or({' | '.join(bits)})"))
     )
 
 
@@ -39,20 +50,26 @@ def partial_totals(ranges: DataFrame, points: DataFrame, key: Sequence[str], tim
 
     Points are summed into cells of an instant, a second, a minute, an hour and a day. A range takes each
     cell that lies inside it while the next wider cell does not, which leaves about a hundred per width at
-    most. So the work grows with ranges plus points, however densely both overlap. `ranges` are read twice.
+    most. So the work grows with ranges plus points, however densely both overlap.
+
+    Equal rows of `points` count once. `ranges` are read twice.
     """
+    bounded = ranges.selectExpr("*", "unix_micros(range_start) AS low", "unix_micros(range_end) AS high")
     cells = (
-        points.selectExpr(*key, value, f"unix_micros({time}) AS at", f"{slot_number(time, HOUR)} AS hour")
-        .join(_covered_hours(ranges, key), [*key, "hour"], "left_semi")
+        points.selectExpr("*", f"unix_micros({time}) AS at")
+        .selectExpr("*", f"{_floor('at', HOUR * MICROS_PER_SECOND)} AS hour")
+        .join(_covered_hours(bounded, key), [*key, "hour"])
+        .drop(time, "hour")
+        .distinct()
         .selectExpr("*", f"inline(array({_TIERS}))")
+        .where(f"width >= {MINUTE * MICROS_PER_SECOND} OR bit_get(cut_minutes, {_minute_of_hour('at')}) = 1")
         .groupBy(*key, "width", *exprs(outer=_floor("at", "outer_width"), cell=_floor("at", "width")))
         .agg(*exprs(points="count(*)", total=f"sum({value})", peak=f"max({value})"))
     )
-    both_ends = f"array({_floor('low', 'outer_width')}, {_floor('high - 1', 'outer_width')})"
+    outer_cells = ", ".join(_floor(end, "outer_width") for end in _BOTH_ENDS)
     edges = (
-        ranges.selectExpr("*", "unix_micros(range_start) AS low", "unix_micros(range_end) AS high")
-        .selectExpr("*", f"inline(array({_TIERS}))")
-        .selectExpr("*", f"explode(array_distinct({both_ends})) AS outer")
+        bounded.selectExpr("*", f"inline(array({_TIERS}))")
+        .selectExpr("*", f"explode(array_distinct(array({outer_cells}))) AS outer")
         .where("outer < low OR outer + outer_width > high")
     )
     same_outer_cell = " AND ".join(f"edges.{name} = cells.{name}" for name in (*key, "width", "outer"))

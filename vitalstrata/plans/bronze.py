@@ -1,7 +1,7 @@
 """Loading parsed entries into the lake: keyed upserts, the quarantine, and a receipt for every landing."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,7 @@ from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, Table, TableSpec
 from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import first_per_key
-from vitalstrata.session import run_together
+from vitalstrata.session import cached, run_together
 from vitalstrata.sources import apple, google, weather, withings
 from vitalstrata.sources.entries import (
     LATEST_FIRST,
@@ -85,7 +85,7 @@ def stored_rows(lake: Lake, table: BronzeTable) -> DataFrame:
 
 def merge(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable]) -> None:
     """Upsert the accepted entries into `tables`. The latest landed version of a key wins, whole."""
-    with _staged(entries) if len(tables) > 1 else nullcontext(entries) as batch:
+    with _parsed_once(entries) if len(tables) > 1 else nullcontext(entries) as batch:
         run_together(lake.spark, [partial(_upsert, lake, batch, table, UNNAMED_RUN) for table in tables])
 
 
@@ -102,7 +102,7 @@ def load(
 
     With `strict`, a provider's error is quarantined and then raised before anything is merged.
     """
-    with _staged(entries) as batch:
+    with _parsed_once(entries) as batch:
         if strict and (failed := batch.where(f"reason = '{PROVIDER_ERROR}'").first()):
             quarantine(lake, source, batch)
             raise ProviderError(f"Landing {failed.landing_id} of {source.name} has status {failed.error_code}")
@@ -145,9 +145,18 @@ def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run) -> None
     table.upsert(versions(entries, spec), LATEST_FIRST, {"batch_id": run.batch_id} if run.batch_id else None)
 
 
+def _parsed_once(entries: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Share one parse among several jobs.
+
+    Each job scans the whole of a cache, which only suits an input of no more files than there are cores.
+    """
+    is_small = len(entries.inputFiles()) <= entries.sparkSession.sparkContext.defaultParallelism
+    return cached(entries) if is_small else _staged(entries)
+
+
 @contextmanager
 def _staged(entries: DataFrame) -> Iterator[DataFrame]:
-    """Parse once, into one shared folder per table, so that each merge reads nothing but its own rows."""
+    """The entries in one shared folder per table, so that each merge reads nothing but its own rows."""
     spark = entries.sparkSession
     with Folder.temporary(spark) as staging:
         path = f"{staging.path}/entries"

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import DAY, HOUR, utc_date
 from vitalstrata.lake import Lake, TableSpec
-from vitalstrata.lake.table import cached
 from vitalstrata.operators.frames import literal_rows, union_all
 from vitalstrata.plans import bronze
-from vitalstrata.session import materialize, run_together
+from vitalstrata.session import cached, materialize, run_together
 from vitalstrata.sources import apple, google, records, withings
 from vitalstrata.sources.entries import MISSING_KEY, REJECTION, BronzeTable, versions
 from vitalstrata.sources.inputs import Inputs

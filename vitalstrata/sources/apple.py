@@ -10,7 +10,15 @@ from vitalstrata.functions.ids import content_hash
 from vitalstrata.functions.numbers import number
 from vitalstrata.functions.times import iso_date, utc_instant
 from vitalstrata.lake.folders import Folder
-from vitalstrata.sources.entries import EMPTY, LINEAGE, MISSING_KEY, UNREADABLE, BronzeTable, unreadable_reason
+from vitalstrata.sources.entries import (
+    EMPTY,
+    LINEAGE,
+    MISSING_KEY,
+    UNREADABLE,
+    BronzeTable,
+    unreadable_reason,
+    with_types,
+)
 from vitalstrata.sources.file_listing import find_files
 from vitalstrata.sources.xml_scan import ElementSearch, scan_files, scan_texts
 
@@ -119,20 +127,14 @@ def _typed(scanned: DataFrame, tables: Sequence[BronzeTable], reason: str, sourc
         for column, sql in {"table_name": f"'{table.name}'", **element.columns}.items():
             branches[column].append(f"WHEN '{element.tag}' THEN {sql}")
     keyless = f"(table_name = '{ACTIVITY.name}' AND date IS NULL)" if ACTIVITY in tables else "false"
-    return (
-        scanned.selectExpr("*", "export_id AS landing_id", "element.*", "element.attributes.*")
-        .selectExpr(
-            *("subject_id", *LINEAGE, "readable", "attributes", source),
-            f"{reason} AS fault",
-            *(f"CASE tag {' '.join(cases)} END AS {column}" for column, cases in branches.items()),
-        )
-        .selectExpr(
-            *("subject_id", *LINEAGE, *branches),
-            f"table_name IS NOT NULL AND NOT {keyless} AS accepted",
-            f"CASE WHEN NOT readable THEN fault WHEN {keyless} THEN '{MISSING_KEY}' END AS reason",
-            "bigint(NULL) AS error_code",
-            f"CASE WHEN NOT readable THEN {source} WHEN {keyless} THEN to_json(attributes) END AS rejected_text",
-        )
+    typed = {column: f"CASE tag {' '.join(cases)} END" for column, cases in branches.items()}
+    flat = scanned.selectExpr("*", "export_id AS landing_id", f"{reason} AS fault", "element.*", "element.attributes.*")
+    return with_types(flat, ("subject_id", "readable", "fault", "attributes", source), typed).selectExpr(
+        *("subject_id", *LINEAGE, *typed),
+        f"table_name IS NOT NULL AND NOT {keyless} AS accepted",
+        f"CASE WHEN NOT readable THEN fault WHEN {keyless} THEN '{MISSING_KEY}' END AS reason",
+        "bigint(NULL) AS error_code",
+        f"CASE WHEN NOT readable THEN {source} WHEN {keyless} THEN to_json(attributes) END AS rejected_text",
     )
 
 

@@ -11,6 +11,7 @@ for every landing. Beside the typed values each row has:
 One parse therefore feeds the bronze tables, the quarantine and the load reports alike.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -65,6 +66,17 @@ def explode_items(landings: DataFrame, items: str, *carried: str) -> DataFrame:
     return exploded.selectExpr(*kept, "index + 1 AS position", "item")
 
 
+def with_types(items: DataFrame, kept: Sequence[str], typed: Mapping[str, str]) -> DataFrame:
+    """The lineage and `kept` columns of parsed items, followed by the `typed` expressions.
+
+    Typing takes a lot of code per column. Whole-stage code generation would put all of it in one method, too
+    large for the JVM to compile, and it would then run several times slower. Spark compiles a projection that
+    holds a lambda as many small methods instead, so the position passes through one.
+    """
+    lineage = ("landed_at", "landing_id", "transform(array(position), same -> same)[0] AS position")
+    return items.selectExpr(*lineage, *kept, *(f"{sql} AS {column}" for column, sql in typed.items()))
+
+
 def rejection(keyless: str) -> list[str]:
     """The rejection columns of exploded items: a landing's on its first row, else a keyless item's own."""
     of_landing = "reason IS NOT NULL AND coalesce(position, 1) = 1"

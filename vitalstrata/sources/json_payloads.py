@@ -4,8 +4,12 @@ Declare numbers and times as `string`, since providers quote them at will, and f
 lets `text` tell a real string from a number or an object in its place.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from vitalstrata.session import set_if_unset
 from vitalstrata.sources.entries import PROVIDER_ERROR, unreadable_reason
 
 _STANDARD_JSON = """map(
@@ -18,7 +22,16 @@ def text(member: str) -> str:
     return f"IF(schema_of_variant({member}) = 'STRING', string({member}), NULL)"
 
 
-def with_document(landings: DataFrame, members: str, payload: str = "payload") -> DataFrame:
+class Leniently(NamedTuple):
+    """Looser `members` for the payloads that do not fit the declared ones, and how to `convert` such a document."""
+
+    members: str
+    convert: Callable[[str], str]
+
+
+def with_document(
+    landings: DataFrame, members: str, payload: str = "payload", otherwise: Leniently | None = None
+) -> DataFrame:
     """Add `document`: the declared `members` of the payload, or null unless it is one complete JSON object.
 
     `from_json` ignores whatever follows the first value, so the payload is parsed inside an envelope whose
@@ -26,16 +39,24 @@ def with_document(landings: DataFrame, members: str, payload: str = "payload") -
     makes `from_json` give up the whole list; those rare payloads are read again as a variant, which nulls
     only the entry.
     """
-    envelope = f"documents array<struct<{members}>>, complete boolean"
+    # JSON allows a repeated member name and `from_json` takes the last; by default a variant refuses it.
+    set_if_unset(landings.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
+    otherwise = otherwise or Leniently(members, convert=lambda document: document)
+    envelope = "documents array<struct<{}>>, complete boolean"
+    only_document = "IF({0}complete AND size({0}documents) = 1, {0}documents[0], NULL)"
     wrapped = f"""concat('{{"documents":[', {payload}, '],"complete":true}}')"""
-    parse = f"from_json({wrapped}, '{envelope}, mismatched string', {_STANDARD_JSON})"
-    reread = f"try_variant_get(try_parse_json(mismatched), '$', 'struct<{envelope}>')"
-    document = "IF(parsed.complete AND size(parsed.documents) = 1, parsed.documents[0], NULL)"
+    parse = f"from_json({wrapped}, '{envelope.format(members)}, mismatched string', {_STANDARD_JSON})"
+    reread = f"try_variant_get(try_parse_json(mismatched), '$', 'struct<{envelope.format(otherwise.members)}>')"
+    document = f"""CASE
+        WHEN mismatched IS NULL THEN {only_document.format("")}
+        WHEN salvaged IS NOT NULL THEN {otherwise.convert("salvaged")}
+    END"""
     return (
         # Behind a generator the parse cannot be copied into each later filter by predicate pushdown.
         landings.selectExpr("*", f"inline(array({parse}))")
-        .selectExpr("*", f"IF(mismatched IS NULL, struct(documents, complete), {reread}) AS parsed")
-        .selectExpr("* EXCEPT (documents, complete, mismatched, parsed)", f"{document} AS document")
+        .selectExpr("*", f"{reread} AS reread")
+        .selectExpr("*", f"{only_document.format('reread.')} AS salvaged")
+        .selectExpr("* EXCEPT (documents, complete, mismatched, reread, salvaged)", f"{document} AS document")
     )
 
 

@@ -8,7 +8,7 @@ from vitalstrata.functions import exprs, quoted
 from vitalstrata.functions.numbers import duration_seconds, number
 from vitalstrata.functions.times import civil_date, local_date, utc_instant
 from vitalstrata.operators.frames import collect_settings
-from vitalstrata.sources.entries import LINEAGE, BronzeTable, explode_items
+from vitalstrata.sources.entries import LINEAGE, BronzeTable, explode_items, with_types
 from vitalstrata.sources.google import checked_pages
 from vitalstrata.sources.google_metrics import DATE
 from vitalstrata.sources.json_payloads import text
@@ -61,18 +61,21 @@ def entries(pages: DataFrame, registry: DataFrame) -> DataFrame:
         WHEN shape = 'interval' THEN to_json(struct(start_text, end_text, category))
         ELSE to_json(struct(start_text, value + 0.0D AS value))
     END"""
-    return (
+    as_written = (
         explode_items(checked, "document.dataPoints", "subject_id", "data_type")
         .where("position IS NOT NULL")
         .selectExpr("*", "try_variant_get(item, '$.name') AS label", f"inline(CASE data_type {branches} END)")
-        .selectExpr(
-            "*",
-            f"{text('label')} AS name",
-            f"{number('value_text')} * factor AS value",
-            f"{utc_instant('start_text')} AS start_time",
-            f"{duration_seconds('offset_text')} AS offset_s",
-        )
-        .selectExpr("*", f"coalesce({local_date('start_time', 'offset_s')}, {civil_date('date_parts')}) AS date")
+    )
+    typed = {
+        "name": text("label"),
+        "value": f"{number('value_text')} * factor",
+        "start_time": utc_instant("start_text"),
+        "offset_s": duration_seconds("offset_text"),
+        "own_date": civil_date("date_parts"),
+    }
+    return (
+        with_types(as_written, ("subject_id", "metric", "shape", "start_text", "end_text", "category"), typed)
+        .selectExpr("*", f"coalesce({local_date('start_time', 'offset_s')}, own_date) AS date")
         .selectExpr(
             *("subject_id", "metric", "date", "value", *LINEAGE),
             f"sha1({point_key}) AS point_key",

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from vitalstrata.functions.numbers import number
+from vitalstrata.functions.numbers import finite, number
 from vitalstrata.functions.times import iso_date
 from vitalstrata.sources.entries import LINEAGE, BronzeTable, explode_items, rejection
-from vitalstrata.sources.json_payloads import with_document, with_verdict
+from vitalstrata.sources.json_payloads import Leniently, with_document, with_verdict
 
 INPUT = "weather_responses"
 
@@ -19,36 +19,40 @@ VARIABLES = {
 
 DAILY = BronzeTable("weather_daily", ("location_id", "date"), "date", (*VARIABLES, "latitude", "longitude"))
 
+_FAILED = "document.error IS NOT NULL"
+
+
+def _members(value_type: str) -> str:
+    arrays = ", ".join(f"{name} array<{value_type}>" for name in VARIABLES.values())
+    return f"error string, daily struct<time array<string>, {arrays}>"
 
-def _checked(responses: DataFrame, *members: str) -> DataFrame:
-    landings = responses.withColumnRenamed("response_id", "landing_id")
-    parsed = with_document(landings, ", ".join(["error string", *members]))
-    return with_verdict(parsed, failed="document.error IS NOT NULL")
+
+def _from_texts(document: str) -> str:
+    arrays = (f"transform({document}.daily.{name}, text -> {number('text')}) AS {name}" for name in VARIABLES.values())
+    return f"struct({document}.error, struct({document}.daily.time, {', '.join(arrays)}) AS daily)"
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
     """The responses with their rejection columns, without extracting any day."""
-    return _checked(responses)
+    landings = responses.withColumnRenamed("response_id", "landing_id")
+    return with_verdict(with_document(landings, "error string"), _FAILED)
 
 
 def entries(responses: DataFrame) -> DataFrame:
     """One entry per listed date. The dates alone set the count: short arrays give nulls, long ones are cut."""
-    arrays = ", ".join(f"{name} array<string>" for name in ("time", *VARIABLES.values()))
-    aligned = _checked(responses, f"daily struct<{arrays}>").selectExpr(
-        "*",
-        "document.daily.time",
-        *(
-            f"slice(coalesce(document.daily.{variable}, array()), 1, array_size(document.daily.time)) AS {column}"
-            for column, variable in VARIABLES.items()
-        ),
+    landings = responses.withColumnRenamed("response_id", "landing_id")
+    # This provider's numbers are bare, so only a response that holds anything else is read as text first.
+    parsed = with_document(landings, _members("double"), otherwise=Leniently(_members("string"), _from_texts))
+    series = (
+        f"slice(coalesce(document.daily.{variable}, array()), 1, array_size(document.daily.time)) AS {column}"
+        for column, variable in VARIABLES.items()
     )
+    aligned = with_verdict(parsed, _FAILED).selectExpr("*", "document.daily.time", *series)
     place = ("location_id", "latitude", "longitude")
     days = explode_items(aligned, f"arrays_zip(time, {', '.join(VARIABLES)})", *place)
     return days.selectExpr("*", f"{iso_date('item.time')} AS date").selectExpr(
-        *place,
-        *LINEAGE,
-        "date",
-        *(f"{number(f'item.{column}')} AS {column}" for column in VARIABLES),
+        *(*place, *LINEAGE, "date"),
+        *(f"{finite(f'item.{column}')} AS {column}" for column in VARIABLES),
         f"IF(position IS NULL, NULL, '{DAILY.name}') AS table_name",
         "date IS NOT NULL AS accepted",
         *rejection(keyless="date IS NULL"),

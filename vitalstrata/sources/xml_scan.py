@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from vitalstrata.session import set_if_unset
 from vitalstrata.sources.file_listing import locate
 
 # Ship this module with each job, so that executors do not need the library installed.
@@ -58,6 +59,8 @@ def scan_texts(documents: DataFrame, text_column: str, search: ElementSearch) ->
     Each element found gives a row with `element`, whose position counts from 1 per document and tag. Each
     document gives one more row without. If it is not `readable`, that is its only row and keeps its text.
     """
+    # Spark's default of 64 MB is held in several copies per task, and the parser idles while it fills.
+    set_if_unset(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     return _scan(documents, text_column, search, _open_text)
 
 

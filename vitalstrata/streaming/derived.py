@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, Table, TableSpec
-from vitalstrata.lake.table import Tags, cached
+from vitalstrata.lake.table import Tags
 from vitalstrata.operators.frames import time_bounds, union_all, with_keys
+from vitalstrata.session import cached
 
 
 @dataclass(frozen=True)
