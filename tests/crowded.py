@@ -1,6 +1,7 @@
 """A made-up input in which readings crowd onto a few instants, so that ties and exact limits abound."""
 
 import random
+from dataclasses import asdict
 from datetime import timedelta
 
 from tests.building import (
@@ -23,6 +24,7 @@ from tests.building import (
     timed_element,
     weather_response,
 )
+from vitalstrata.plans.pivot import DailyMetric
 from vitalstrata.sources import apple
 
 
@@ -62,7 +64,8 @@ class Crowd:
 
     def withings_responses(self) -> dict:
         def group() -> dict:
-            measures = [(self.pick(1, 1, 1, 6, 91), self.pick(70_000, 70_050, 70_101, 95_000, 0, None), -3) for _ in "ab"]
+            grams = (70_000, 70_050, 70_101, 95_000, 0, None)
+            measures = [(self.pick(1, 1, 1, 6, 91), self.pick(*grams), -3) for _ in range(2)]
             return scale_group(self.chance.randint(1, 50), *measures, when=self.moment(6, 1))
 
         return scale_response(*(group() for _ in range(6)), status=self.pick(0, 0, 0, 0, 601), **self.landed())
@@ -88,10 +91,14 @@ class Crowd:
 
         makers = {
             "steps": lambda: interval_point("steps", *self.span(), self.name(), offset, count=self.amount()),
-            "distance": lambda: interval_point("distance", *self.span(), self.name(), offset, millimeters=self.amount()),
+            "distance": lambda: interval_point(
+                "distance", *self.span(), self.name(), offset, millimeters=self.amount()
+            ),
             "sleep": lambda: interval_point("sleep", *self.span(), self.name(), offset, stages=[stage(), stage()]),
             "weight": lambda: instant_point(
-                "weight", self.moment(9, 1) + timedelta(seconds=self.pick(0, 0.5)), weightGrams=self.pick(70_000, 70_151)
+                "weight",
+                self.moment(9, 1) + timedelta(seconds=self.pick(0, 0.5)),
+                weightGrams=self.pick(70_000, 70_151),
             ),
             "daily-resting-heart-rate": lambda: daily_point(
                 "dailyRestingHeartRate", self.date(), beatsPerMinute=self.pick(55, 55, 56, 60, None)
@@ -152,19 +159,14 @@ def land_declarations(landing: Landing) -> None:
     """One or two rows in each of the tables that users fill."""
     distance = {"data_type": "distance", "shape": "interval", "value_key": "distance", "value_path": "millimeters"}
     landing.land("metric_registry", [{"metric": "metres", "factor": 0.001, **distance}])
-    landing.land(
-        "pivot_metrics",
-        [
-            {"metric": "steps", "record_type": apple.STEPS, "quantity": "number", "reducer": "mean"},
-            {"metric": "in_bed", "record_type": apple.SLEEP, "quantity": "hours", "reducer": "sum", "value_contains": "Bed"},
-        ],
-    )
+    columns = [DailyMetric("steps", apple.STEPS, "mean"), DailyMetric("in_bed", apple.SLEEP, "sum", "hours", "Bed")]
+    landing.land("pivot_metrics", map(asdict, columns))
 
 
 def land_crowd(landing: Landing, seed: int) -> None:
     """All input tables. Subject 9 has data but is not listed; subject 4 is listed but has none."""
     homes = [(1, 1, 1985), (2, 2, 1900), (3, None, 2000), (4, 7, None)]
-    landing.land("subjects", [dict(zip(("subject_id", "location_id", "birth_year"), row, strict=True)) for row in homes])
+    landing.land("subjects", [{"subject_id": n, "location_id": home, "birth_year": year} for n, home, year in homes])
     land_declarations(landing)
     for name, table in crowded_tables(seed).items():
         landing.land(name, table)

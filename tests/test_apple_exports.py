@@ -62,7 +62,8 @@ def test_a_later_summary_wins_even_with_less(spark):
 
 def test_an_export_is_rejected_whole(spark):
     whole = export(element("Record", type="t"))["payload"]
-    expected = dict.fromkeys([whole[:-5], whole + "<x/>", "<html><Record/></html>", whole.replace('"t"', '"&"')], "unreadable")
+    broken = [whole[:-5], whole + "<x/>", "<html><Record/></html>", whole.replace('"t"', '"&"')]
+    expected = dict.fromkeys(broken, "unreadable")
     expected |= {None: "empty", " ": "empty", "<!DOCTYPE HealthData [<!ELEMENT Record ANY>]><HealthData/>": None}
     exports = frame_of(spark, apple.INPUT, [{"export_id": n, "payload": text} for n, text in enumerate(expected)])
     found = rows_of(apple.entries(exports), "landing_id", "reason", "accepted")

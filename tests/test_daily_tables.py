@@ -35,7 +35,8 @@ def test_wearable_days_are_local_and_never_filled_with_zeros(landing):
     landing.land(
         google.INPUT,
         [
-            page("steps", interval_point("steps", at(hours=23), at(hours=25), offset=None, count=10), {"steps": {"count": 3}}),
+            page("steps", interval_point("steps", at(hours=23), at(hours=25), offset=None, count=10)),
+            page("steps", {"steps": {"count": 3}}),
             page("distance", interval_point("distance", at(hours=23), at(hours=25), offset="3600s", millimeters=2.5e6)),
             page("activity-level", level("VERY_ACTIVE", at(50)), level("SEDENTARY", at(days=4))),
             page("sedentary-period", interval_point("sedentaryPeriod", at(120, days=1), at(days=1))),
@@ -66,7 +67,8 @@ def test_phone_days_are_as_written_and_need_a_listed_type(landing):
     )
     landing.land(apple.INPUT, [document])
     heart = {"avg_heart_rate": 60.0, "min_heart_rate": 50.0, "max_heart_rate": 70.0}
-    assert filled(unstored.apple_days(landing.inputs)) == {day(1): {"steps": 200.0, "sleep_hours": 1.5, **heart}, day(2): {}}
+    expected = {day(1): {"steps": 200.0, "sleep_hours": 1.5, **heart}, day(2): {}}
+    assert filled(unstored.apple_days(landing.inputs)) == expected
 
 
 def test_a_session_lasts_its_active_time_in_full_precision(landing):

@@ -69,7 +69,8 @@ def test_civil_dates_must_be_complete_and_possible(evaluate):
     expected = {("2024", "2", "29"): date(2024, 2, 29), ("25", " 3", "1e0"): date(25, 3, 1)}
     expected |= dict.fromkeys([("2025", "2", "29"), ("2025", None, "1"), ("0", "1", "1"), ("20250", "1", "1")])
     expected |= dict.fromkeys([("2025", "-3", "1"), ("2025", "3", "101")])
-    assert evaluate(times.civil_date("struct(year, month, day)"), expected, "year string, month string, day string") == expected
+    parts = "year string, month string, day string"
+    assert evaluate(times.civil_date("struct(year, month, day)"), expected, parts) == expected
 
 
 def test_civil_parts(evaluate):

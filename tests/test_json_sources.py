@@ -144,7 +144,8 @@ def test_members_of_the_wrong_kind_are_null_and_the_point_stays(spark):
 
 def test_exercise_fields(spark):
     summary = {"caloriesKcal": 310, "distanceMillimeters": "5120500", "steps": "6.1e3", "activeZoneMinutes": "--"}
-    point = first_hour("exercise", offset="-18000s", displayName="Vélo", activeDuration="95.600s", metricsSummary=summary)
+    fields = {"displayName": "Vélo", "activeDuration": "95.600s", "metricsSummary": summary}
+    point = first_hour("exercise", offset="-18000s", **fields)
     found = points(spark, wearable.EXERCISE, page("exercise", point)).select(*wearable.EXERCISE.table.columns)
     identity = (1, sha1(f"exercise|{HOUR_TEXT}"), "WATCH", at(), -18000, at(hours=1))
     assert rows_of(found) == [(*identity, None, "Vélo", 95, 310.0, 5120.5, 6100, None, None)]
@@ -166,7 +167,8 @@ def test_daily_points_without_a_date_are_rejected(spark):
 
 
 def test_a_new_metric_needs_only_its_description(spark):
-    floors = wearable.Metric("floors", "floors", wearable.Shape.INTERVAL, "floors", (wearable.Field("climbed", "up.n"),))
+    climbed = wearable.Field("climbed", "up.n")
+    floors = wearable.Metric("floors", "floors", wearable.Shape.INTERVAL, "floors", (climbed,))
     found = points(spark, floors, page("floors", first_hour("floors", up={"n": "4"})))
     assert rows_of(found, "start_time", "climbed") == [(at(), 4.0)]
 
@@ -188,4 +190,8 @@ def test_registered_metrics_share_a_type_and_follow_their_latest_version(spark):
     listed += [instant_point("lab result", at(), "moved", range={"low": 99}), {"name": "moved"}]
     pages = frame_of(spark, google.INPUT, [{"data_type": "lab's", "payload": json.dumps({"dataPoints": listed})}])
     stored = current_rows(registry.entries(pages, frame_of(spark, registry.INPUT, declared)), registry.POINTS)
-    assert rows_of(registry.daily_summary(stored)) == [(1, "low", day(1), 2, 7.0, 3.5), (1, "whole", day(1), 1, None, None)]
+    expected = [(1, "low", day(1), 2, 7.0, 3.5), (1, "whole", day(1), 1, None, None)]
+    assert rows_of(registry.daily_summary(stored)) == expected
+
+    nothing = current_rows(registry.entries(pages, frame_of(spark, registry.INPUT, [])), registry.POINTS)
+    assert (nothing.dtypes, nothing.count()) == (stored.dtypes, 0)

@@ -44,7 +44,8 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(lake, batch):
     (dropped,) = before - set(table.read().inputFiles())
     assert [Path(file).name for file in table.unused_files()] == [Path(dropped).name]
     assert table.read().count() == 9
-    assert rows_of(table.changes(table.version(1), table.version())) == [(1, day(9), 1, "first"), (1, day(9), 2, "second")]
+    changes = table.changes(table.version(1), table.version())
+    assert rows_of(changes) == [(1, day(9), 1, "first"), (1, day(9), 2, "second")]
 
 
 def test_new_columns_are_added_and_never_dropped(lake, batch):
@@ -75,7 +76,7 @@ def test_insert_missing_and_overwrite_keys(lake, batch):
     table.insert_missing(batch((1, day(1), 1, "a")))
     table.insert_missing(batch((1, day(1), 2, "ignored"), (1, day(2), 2, "b")))
     table.overwrite_keys(batch((1, day(2), 0, "c")))
-    table.compact()
+    lake.open("bronze.days").compact()
     assert rows_of(table.read(), "date", "note") == [(day(1), "a"), (day(2), "c")]
     assert len(table.version().paths) == 1
 

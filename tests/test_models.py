@@ -14,6 +14,7 @@ from vitalstrata.operators.frames import literal_rows
 from vitalstrata.queries import models
 from vitalstrata.sources import heart_rate
 
+STARTS = "subject_id bigint, start_time timestamp, start_utc_offset_s bigint"
 SESSIONS = """subject_id bigint, data_point_id string, start_time timestamp, exercise_type string, calories_kcal double,
     active_duration_s bigint, distance_m double, steps bigint, avg_heart_rate double, active_zone_minutes bigint"""
 
@@ -24,10 +25,10 @@ def report_in(folder: Path) -> dict:
 
 def sessions(spark, held_out_type: str | None, held_out_kcal: float | None):
     """Twenty ordinary sessions before 1 March, and three odd ones after."""
-    kinds = [(" yoga", 3, None, 80.0), ("RUNNING", 11, 3.0, 150.0)]
+    kinds = [(" yoga", 3, None, 80.0), ("RUNNING", 11, 180.0, 150.0)]
     learned = [
-        (1, f"{kind}{minutes}", at(days=-1), kind, rate * minutes, 60 * minutes, speed and speed * 60 * minutes, None, pulse, 1)
-        for (kind, rate, speed, pulse), minutes in product(kinds, range(20, 70, 5))
+        (1, f"{kind}{n}", at(days=-1), kind, kcal * n, 60 * n, metres and metres * n, None, pulse, 1)
+        for (kind, kcal, metres, pulse), n in product(kinds, range(20, 70, 5))
     ]
     odd = [(1, None, None, None, None), (2**62, 1e308, -5, -1.0, 0), (1800, 5400.0, None, 150.0, 1)]
     held_out = [(1, f"odd{n}", at(), held_out_type, held_out_kcal, *metrics) for n, metrics in enumerate(odd)]
@@ -37,14 +38,13 @@ def sessions(spark, held_out_type: str | None, held_out_kcal: float | None):
 def test_calories_beat_the_mean_by_half(spark, large_sample_folder):
     rows = models.exercise_calorie_model(spark, large_sample_folder).toPandas().dropna()
     held_out, usual = rows[rows.held_out], rows.calories_kcal[~rows.held_out].mean()
-    assert (held_out.calories_kcal - held_out.predicted_kcal).abs().mean() < (held_out.calories_kcal - usual).abs().mean() / 2
+    error, baseline = ((held_out.calories_kcal - guess).abs().mean() for guess in (held_out.predicted_kcal, usual))
+    assert error < baseline / 2
 
 
 def test_calorie_predictions_ignore_held_out_calories_and_stay_finite(spark, tmp_path):
-    first, second = (
-        rows_of(exercise.predict_calories(sessions(spark, "UNSEEN", kcal), at(), f"{tmp_path}/{kcal}"), "predicted_kcal")
-        for kcal in (1.0, 9e9)
-    )
+    runs = [exercise.learn_calories(sessions(spark, "UNSEEN", kcal), at(), f"{tmp_path}/{kcal}") for kcal in (1.0, 9e9)]
+    first, second = (rows_of(scored, "predicted_kcal") for scored in runs)
     assert np.array(first) == pytest.approx(np.array(second))
     assert all(0 <= kcal < np.inf for (kcal,) in first)
     assert report_in(tmp_path / "1.0")["held_out_rows"] == 3
@@ -57,7 +57,7 @@ def test_types_beat_the_commonest_by_half(spark, large_sample_folder):
 
 
 def test_predicted_types_come_from_the_training_labels(spark, tmp_path):
-    scored = exercise.predict_types(sessions(spark, "unseen", None), at(), str(tmp_path)).toPandas()
+    scored = exercise.learn_types(sessions(spark, "unseen", None), at(), str(tmp_path)).toPandas()
     assert set(scored.predicted_type) == {"YOGA", "RUNNING"}
     assert scored.set_index("data_point_id").predicted_type["odd2"] == "RUNNING"
     assert scored.confidence.between(0, 1).all()
@@ -65,15 +65,15 @@ def test_predicted_types_come_from_the_training_labels(spark, tmp_path):
 
 def test_without_training_sessions_there_are_no_predictions(spark, tmp_path):
     rows, long_ago = sessions(spark, None, None), at(days=-9)
-    assert set(rows_of(exercise.predict_calories(rows, long_ago, str(tmp_path)), "predicted_kcal")) == {(None,)}
-    assert set(rows_of(exercise.predict_types(rows, long_ago, str(tmp_path)), "predicted_type")) == {(None,)}
+    assert set(rows_of(exercise.learn_calories(rows, long_ago, str(tmp_path)), "predicted_kcal")) == {(None,)}
+    assert set(rows_of(exercise.learn_types(rows, long_ago, str(tmp_path)), "predicted_type")) == {(None,)}
 
 
 def test_one_training_session_is_enough(spark, tmp_path):
     rows = sessions(spark, None, None).where("data_point_id IN ('RUNNING20', 'odd0')")
-    calories = rows_of(exercise.predict_calories(rows, at(), f"{tmp_path}/calories"), "predicted_kcal")
+    calories = rows_of(exercise.learn_calories(rows, at(), f"{tmp_path}/calories"), "predicted_kcal")
     assert np.array(calories) == pytest.approx(220)
-    assert set(rows_of(exercise.predict_types(rows, at(), f"{tmp_path}/types"), "predicted_type")) == {("RUNNING",)}
+    assert set(rows_of(exercise.learn_types(rows, at(), f"{tmp_path}/types"), "predicted_type")) == {("RUNNING",)}
 
 
 def test_the_steps_forecast_beats_yesterday(spark, large_sample_folder):
@@ -84,7 +84,8 @@ def test_the_steps_forecast_beats_yesterday(spark, large_sample_folder):
 def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, tmp_path):
     def forecast(late_steps: int, held_out_from) -> dict:
         steps = {n: late_steps if n >= 25 else 4000 + 700 * (n % 5) for n in range(1, 30)} | {7: None, 9: -3}
-        days = literal_rows(spark, [(1, day(n), count) for n, count in steps.items()], "subject_id bigint, date date, steps bigint")
+        rows = [(1, day(n), count) for n, count in steps.items()]
+        days = literal_rows(spark, rows, "subject_id bigint, date date, steps bigint")
         weather = literal_rows(spark, [], "location_id bigint, date date, temp_max double, precipitation double")
         folder = f"{tmp_path}/{late_steps}"
         scored = steps_forecast.forecast_steps(days, frame_of(spark, "subjects", []), weather, held_out_from, folder)
@@ -100,7 +101,7 @@ def test_step_clusters_are_as_tight_as_the_best_grouping(spark, tmp_path):
     counts = np.random.default_rng(5).integers(0, 9, (7, 8)) ** 2
     counts[6] = 3 * counts[0]
     rows = [(subject, at(hours=3 * block + 1), -3600, int(count)) for (subject, block), count in np.ndenumerate(counts)]
-    steps = literal_rows(spark, [*rows, (0, None, 0, 99), (9, at(), 0, -5)], "subject_id bigint, start_time timestamp, start_utc_offset_s bigint, count bigint")
+    steps = literal_rows(spark, [*rows, (0, None, 0, 99), (9, at(), 0, -5)], f"{STARTS}, count bigint")
     found = step_rhythms.cluster_subjects(steps, str(tmp_path)).toPandas().sort_values("subject_id")
     profiles = counts / counts.sum(axis=1, keepdims=True)
 
@@ -108,7 +109,8 @@ def test_step_clusters_are_as_tight_as_the_best_grouping(spark, tmp_path):
         return sum(profiles[clusters == n].var(axis=0).sum() * (clusters == n).sum() for n in set(clusters))
 
     assert np.stack(found.profile) == pytest.approx(profiles)
-    assert (found.distance**2).sum() == pytest.approx(min(spread(np.array([0, *rest])) for rest in product(range(4), repeat=6)))
+    tightest = min(spread(np.array([0, *rest])) for rest in product(range(4), repeat=6))
+    assert (found.distance**2).sum() == pytest.approx(tightest)
     assert set(found.cluster_no) == {0, 1, 2, 3}
     assert spark.read.parquet(f"{tmp_path}/centres").count() == 4
 
@@ -118,7 +120,8 @@ def test_a_planted_illness_is_the_most_unusual_day(spark):
     values = generator.normal([60, 40, 96, 7.5, 8000], [2, 5, 1, 0.6, 1500], (40, 5)).astype(object)
     values[generator.random(values.shape) < 0.2] = None
     values[17] = 72, 22, None, 9, 1500
-    rows = [(1, day(n), *metrics) for n, metrics in enumerate(values)] + [(2, day(1), *values[17]), (1, None, *values[17])]
+    rows = [(1, day(n), *metrics) for n, metrics in enumerate(values)]
+    rows += [(2, day(1), *values[17]), (1, None, *values[17])]
     schema = ", ".join(["subject_id bigint, date date", *(f"{name} double" for name in unusual_days.LEAST_SPREAD)])
     ranked = unusual_days.rank_days(literal_rows(spark, rows, schema))
     assert rows_of(ranked.where("unusual"), "subject_id", "date", "day_rank", "metrics_used") == [(1, day(17), 1, 4)]
@@ -137,7 +140,7 @@ def test_sleep_is_filled_in_where_no_session_was_recorded(spark, tmp_path):
     recorded = [(1, start, 0, end) for start, end in sleeps[:-1]] + [(1, at(), None, None), (1, at(9), 0, at())]
     nights = sleep_detection.nightly_sleep(
         heart_rate.samples(frame_of(spark, heart_rate.INPUT, rows)),
-        literal_rows(spark, recorded, "subject_id bigint, start_time timestamp, start_utc_offset_s bigint, end_time timestamp"),
+        literal_rows(spark, recorded, f"{STARTS}, end_time timestamp"),
         day(6),
         str(tmp_path),
     )

@@ -55,7 +55,8 @@ def test_a_table_of_declarations_must_be_small(spark):
 
 @pytest.mark.parametrize("function", [sum, min, max])
 def test_running_aggregates_cross_blocks(spark, chance, function):
-    rows = [(skewed_key(chance), chance.randint(-60, 60), chance.choice([None, chance.randint(-9, 99)])) for _ in range(200)]
+    amounts = [chance.choice([None, chance.randint(-9, 99)]) for _ in range(200)]
+    rows = [(skewed_key(chance), chance.randint(-60, 60), amount) for amount in amounts]
     frame = literal_rows(spark, rows, "k int, p int, v bigint")
     expected = []
     for key, position in sorted({row[:2] for row in rows}):
@@ -70,9 +71,8 @@ def test_as_of_join_takes_the_last_value_however_old(spark, chance):
 
     history = [(chance.choice([1, 1, 2]), second(), chance.randint(0, 99)) for _ in range(30)]
     probes = [(n, skewed_key(chance), second() if n % 9 else None) for n in range(100)]
-    joined = as_of_join(
-        literal_rows(spark, probes, "n int, k int, s bigint"), literal_rows(spark, history, "k int, s bigint, v int"), ["k"], "s", "v"
-    )
+    rows = literal_rows(spark, probes, "n int, k int, s bigint")
+    joined = as_of_join(rows, literal_rows(spark, history, "k int, s bigint, v int"), ["k"], "s", "v")
     known = [[(s, v) for k, s, v in history if k == key and time is not None and s <= time] for _, key, time in probes]
     assert rows_of(joined, "n", "v") == [(n, max(entries)[1] if entries else None) for n, entries in enumerate(known)]
 
@@ -92,7 +92,7 @@ def test_partial_totals_hold_exactly_the_points_of_each_range(spark, chance):
         "v",
     )
     inside = {n: [v for k, t, v in points if k == key and start <= t < end] for n, key, start, end in ranges}
-    expected = [(n, len(values) or None, sum(values) or None, max(values, default=None)) for n, values in inside.items()]
+    expected = [(n, len(vs) or None, sum(vs) or None, max(vs, default=None)) for n, vs in inside.items()]
     totals = parts.groupBy("n").agg({"points": "sum", "total": "sum", "peak": "max"})
     assert rows_of(totals, "n", "`sum(points)`", "`sum(total)`", "`max(peak)`") == expected
 
@@ -115,7 +115,8 @@ def test_overlap_groups_equal_those_of_all_pairs(spark, chance, unit):
         if key == other_key and 2 * (min(b, d) - max(a, c)) >= max(b - a, d - c)
     ]
     rows = [(n, key, at(start * unit), at(end * unit)) for n, (key, start, end) in enumerate(spans)]
-    labelled = label_overlap_groups(literal_rows(spark, rows, "n int, k int, s timestamp, e timestamp"), ["k"], "s", "e")
+    intervals = literal_rows(spark, rows, "n int, k int, s timestamp, e timestamp")
+    labelled = label_overlap_groups(intervals, ["k"], "s", "e")
     found = defaultdict(set)
     for n, *group in rows_of(labelled, "n", "k", "overlap_group"):
         found[tuple(group)].add(n)
@@ -157,7 +158,7 @@ def test_kmeans_settles_and_ignores_partitioning(spark):
     vectors = np.random.default_rng(1).dirichlet([2, 1, 1, 3], 2 * kmeans.MAX_SUMMARY_CELLS)
     frame = literal_rows(spark, [(vector.tolist(),) for vector in vectors], "v array<double>")
     centres, means = kmeans.fit(frame, "v", 4, k=3)
-    assigned, by_mean = (np.linalg.norm(vectors[:, None] - points, axis=2).argmin(axis=1) for points in (centres, means))
+    assigned, by_mean = (np.linalg.norm(vectors[:, None] - to, axis=2).argmin(axis=1) for to in (centres, means))
     assert means == pytest.approx(np.array([vectors[assigned == n].mean(axis=0) for n in range(3)]))
     assert (assigned != by_mean).mean() <= kmeans.MAX_UNSETTLED_SHARE
     assert kmeans.fit(frame.repartition(5), "v", 4, k=3)[1] == pytest.approx(means)

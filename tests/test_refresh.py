@@ -1,5 +1,6 @@
 """Loads, the refresh and the command line, on a small landing with made-up faults."""
 
+import re
 from dataclasses import replace
 from itertools import count
 
@@ -40,7 +41,8 @@ def landed(landing):
     """Subject 1 is sound, 2 has an undated weighing, 3 an untyped session and an undated record, 4 nothing."""
     landing.land("subjects", [{"subject_id": number} for number in (1, 2, 3, 4)])
     landing.land(weather.INPUT, [weather_response([day(2), day(1)], highs=[11.4, 9], lows=[2.2, None])])
-    landing.land(withings.INPUT, [scale_response(weighing(1, at(), 70_000)), scale_response(scale_group(2, date=0), subject_id=2)])
+    undated = scale_response(scale_group(2, date=0), subject_id=2)
+    landing.land(withings.INPUT, [scale_response(weighing(1, at(), 70_000)), undated])
     kinds = {1: "RUNNING", 2: "RUNNING", 3: None}
     sessions = [page("exercise", session("s", at(), 30, kind), subject_id=number) for number, kind in kinds.items()]
     landing.land(google.INPUT, [steps_page(100), *sessions])
@@ -56,15 +58,16 @@ def land_exports(landing) -> None:
 def test_the_command_line_refreshes_and_queries_a_lake(spark, landed, lake, tmp_path, capsys):
     land_exports(landed)
     command = ["refresh", "--input", str(landed.folder), "--lake", lake.root]
-    assert main([*command, "--strict"]) == 1
+    assert main([*command, "--source", withings.INPUT, "--strict"]) == 1
     assert "withings_measures.date not_null: 1" in capsys.readouterr().err
 
-    assert main([*command, "--output", str(tmp_path / "report")]) == 0
+    assert main([*command, "--overview", "--output", str(tmp_path / "report")]) == 0
     report = spark.read.parquet(str(tmp_path / "report"))
     assert rows_of(report.groupBy("layer").count()) == [("bronze", 18), ("gold", 1), ("silver", 7)]
     failing = [("google_health_exercise_minutes_by_type", 3), ("health_daily", 2), ("withings_measures", 2)]
     assert rows_of(report.where("NOT checks_passed"), "table_name", "row_count") == failing
 
+    assert rows_of(lake.read(gold.DAILY_OVERVIEW), "google_steps", "apple_steps") == [(100, 5.0)]
     assert main(["sql", "--lake", lake.root, "SELECT max(temp_range) FROM silver.weather_daily"]) == 0
     assert "9.2" in capsys.readouterr().out
     assert [row.date for row in silver.WEATHER_DAILY.presented(lake).collect()] == [day(1), day(2)]
@@ -72,6 +75,15 @@ def test_the_command_line_refreshes_and_queries_a_lake(spark, landed, lake, tmp_
         assert [row.date for row in model.presented(lake).collect()] == [day(1), None]
 
 
+def test_the_command_line_loads_lists_and_compacts(landed, lake, capsys):
+    assert main(["tables", "--lake", lake.root]) == 1
+    assert main(["load", weather.INPUT, "--input", str(landed.folder), "--lake", lake.root]) == 0
+    assert main(["compact", "bronze.weather_daily", "--lake", lake.root]) == 0
+    assert "/bronze/weather_daily/data/v1-" in capsys.readouterr().out
+    assert main(["tables", "--lake", lake.root]) == 0
+    assert re.search(r"bronze *\|weather_daily *\|2 ", capsys.readouterr().out)
+
+
 def test_build_groups_fail_alone(landed, lake):
     land_exports(landed)
     status = refresh.refresh_by_group(lake, landed.inputs)
@@ -126,7 +138,7 @@ def test_loading_again_from_many_files_changes_nothing(spark, landing, lake):
             (1, "google_health_resting_heart_rate_daily", 2, 1, 1),
             (1, "google_health_steps", 0, 0, 0),
         ]
-        quarantined = rows_of(lake.read(source.quarantine), "landing_id", "position", "reason", "rejected_text")
+        quarantined = rows_of(lake.read(source.quarantine), "landing_id", "position", "reason", "payload")
         assert quarantined == [(1, 2, "missing_key", "{}"), (2, None, "unreadable", "{")]
 
 
@@ -138,7 +150,7 @@ def test_a_strict_load_stops_at_a_failed_status(landing, lake):
 
 
 def test_responses_may_land_as_raw_json_files(spark, tmp_path):
-    response = tmp_path / withings.INPUT / "subject_id=7/response_id=12/landed_at=2025-03-01T06%3A00%3A00Z/response.json"
+    response = tmp_path / withings.INPUT / "subject_id=7/response_id=12/landed_at=2025-03-01T06%3A00%3A00Z/body.json"
     response.parent.mkdir(parents=True)
     response.write_text('{\n "status": 0\n}')
     response.with_name("notes.txt").write_text("not a response")
@@ -206,6 +218,7 @@ def test_declared_metrics_become_columns_whatever_their_names(spark, lake):
     names = ("metric", "quantity", "reducer", "value_contains")
     declarations = [dict(zip(names, row, strict=True), record_type="it's") for row in declared]
     listed = [delivery("it's", at(), at(hours=2), value) for value in (1, 1, 4, "5%")]
-    values = pivot.store_declared_metrics(lake, frame_of(spark, records.INPUT, listed), frame_of(spark, pivot.INPUT, declarations))
+    deliveries = frame_of(spark, records.INPUT, listed)
+    values = pivot.store_declared_metrics(lake, deliveries, frame_of(spark, pivot.INPUT, declarations))
     assert rows_of(values) == [(1, day(1), "Date", 2.0, 1), (1, day(1), "a.b `c`", 2.5, 2)]
     assert lake.read(pivot.DECLARED_DAILY).columns == ["subject_id", "date", "Date_", "a.b `c`", "odd", "readings"]

@@ -86,9 +86,9 @@ def test_a_crash_between_bronze_and_the_daily_table_loses_nothing(lake, landing)
 
 
 def test_a_relabelled_session_takes_its_minutes_along(lake, landing):
-    job = landings.EXERCISE_MINUTES
-    assert after(job, lake, landing, google.INPUT, page("exercise", session("s", at(), 30, None))) == [(None, 1, 30.0)]
-    assert after(job, lake, landing, google.INPUT, page("exercise", session("s", at(), 9, "YOGA"))) == [("YOGA", 1, 9.0)]
+    for kind, minutes in ((None, 30), ("YOGA", 9)):
+        revision = page("exercise", session("s", at(), minutes, kind))
+        assert after(landings.EXERCISE_MINUTES, lake, landing, google.INPUT, revision) == [(kind, 1, minutes)]
 
 
 def test_a_late_sample_joins_two_wear_sessions(lake, landing):

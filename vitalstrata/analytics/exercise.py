@@ -122,7 +122,6 @@ def duplicate_groups(silver_workouts: DataFrame, silver_sessions: DataFrame) ->
     recordings = materialize(union_all(both).where("start_ts < end_ts"))
     labelled = label_overlap_groups(recordings, ["subject_id"], *times)
     group = ["subject_id", "overlap_group"]
-    summaries = labelled.groupBy(*group).agg(
-        *exprs(group_id="min(recording_id)", group_size="count(*)", group_start="min(start_ts)", group_end="max(end_ts)")
-    )
+    period = exprs(group_start="min(start_ts)", group_end="max(end_ts)")
+    summaries = labelled.groupBy(*group).agg(*exprs(group_id="min(recording_id)", group_size="count(*)"), *period)
     return labelled.drop(*times).join(summaries, group).drop("overlap_group")

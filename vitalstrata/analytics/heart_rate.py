@@ -60,8 +60,8 @@ def key_audit(rows: DataFrame) -> DataFrame:
 def zone_minutes(rows: DataFrame, subjects: DataFrame, year: int) -> DataFrame:
     """Daily minutes in each heart-rate zone, for ages in `year`. A reading lasts until the next, up to a cap."""
     youngest, oldest = PLAUSIBLE_AGES
-    ages = subjects.selectExpr("subject_id", f"{year}L - birth_year AS age").where(f"age BETWEEN {youngest} AND {oldest}")
-    top_rate = f"({TOP_RATE_AT_BIRTH} - coalesce(age, {DEFAULT_AGE}))"
+    ages = subjects.selectExpr("subject_id", f"{year}L - birth_year AS age")
+    top_rate = f"({TOP_RATE_AT_BIRTH} - IF(age BETWEEN {youngest} AND {oldest}, age, {DEFAULT_AGE}))"
     zones = " ".join(f"WHEN 100 * bpm >= {share} * {top_rate} THEN '{zone}'" for zone, share in ZONES.items())
 
     def lasting(start: str, following: str) -> str:

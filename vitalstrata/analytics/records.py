@@ -42,8 +42,8 @@ def type_inventory(deliveries: DataFrame) -> DataFrame:
 def sleep_episodes(deliveries: DataFrame, max_gap_s: int = EPISODE_GAP_S) -> DataFrame:
     """Merge all devices' sleep records into episodes, in which no second asleep counts twice.
 
-    Overlapping records are first fused into stretches within each day, so a subject's history is ordered
-    as a few stretches per day however many devices recorded them.
+    Records are first reduced to one per starting second, and then fused into stretches within each day. So a
+    subject's history is ordered as a few stretches per day, however many devices recorded them.
     """
     asleep = deliveries.where(f"record_type = '{apple.SLEEP}' AND contains(value_text, '{apple.ASLEEP}')")
     since, until = (f"unix_seconds({offset_instant(name)})" for name in ("start_date", "end_date"))
@@ -51,12 +51,13 @@ def sleep_episodes(deliveries: DataFrame, max_gap_s: int = EPISODE_GAP_S) -> Dat
         distinct_records(asleep)
         .select("subject_id", *exprs(since=since, until=until))
         .where("since < until")
-        .selectExpr("*", f"floor(since / {DAY}) AS day")
+        .groupBy("subject_id", "since", *exprs(day=f"floor(since / {DAY})"))
+        .agg(*exprs(recorded="sum(until - since)", records="count(*)", until="max(until)"))
     )
     stretches = (
         label_runs(intervals, ["subject_id", "day"], "since", "until", 0)
         .groupBy("subject_id", "day", *exprs(opens="run_start"))
-        .agg(*exprs(closes="max(until)", records="count(*)", recorded="sum(until - since)"))
+        .agg(*exprs(closes="max(until)", records="sum(records)", recorded="sum(recorded)"))
     )
     return (
         label_runs(stretches, ["subject_id"], "opens", "closes", max_gap_s)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
-from vitalstrata.functions.times import local_date, may_be_on_local_days
+from vitalstrata.functions.times import civil_parts, local_date, may_be_on_local_days
 from vitalstrata.lake import Lake, TableSpec
 from vitalstrata.operators.frames import time_bounds
 from vitalstrata.session import materialize
@@ -62,6 +62,16 @@ def request_chunks(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_bodies(chunks: DataFrame) -> DataFrame:
+    """The JSON body that asks the provider for each distinct chunk, and how many requests it would answer."""
+    span = f"struct({civil_parts('chunk_start')} AS date) AS start, struct({civil_parts('chunk_end')} AS date) AS end"
+    return (
+        chunks.groupBy("subject_id", "chunk_start", "chunk_end")
+        .agg(*exprs(requests="count(*)"))
+        .selectExpr("*", f"to_json(struct(struct({span}) AS range, 1 AS windowSizeDays)) AS body")
+    )
+
+
 def backfill(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Answer every request with its days' rollups, and say which chunk holds each day.
 

@@ -12,6 +12,11 @@ from vitalstrata.sources.weather import VARIABLES
 HISTORY_START = date(2018, 1, 1)
 
 
+def in_window(days: DataFrame, as_of: date, start: date = HISTORY_START) -> DataFrame:
+    """The days that a refresh asks the provider for: from `start` through `as_of`."""
+    return days.where(f"date >= DATE '{start}' AND date <= DATE '{as_of}'")
+
+
 def window_gaps(days: DataFrame, locations: DataFrame, as_of: date, start: date = HISTORY_START) -> DataFrame:
     """The runs of dates from `start` through `as_of` for which a location lacks a complete row.
 
@@ -19,7 +24,7 @@ def window_gaps(days: DataFrame, locations: DataFrame, as_of: date, start: date
     """
     first, last = f"DATE '{start}'", f"DATE '{as_of}'"
     complete = " AND ".join(f"{name} IS NOT NULL" for name in VARIABLES)
-    inside = days.where(f"date >= {first} AND date <= {last}")
+    inside = in_window(days, as_of, start)
     # A complete day just after the window closes each location's last gap.
     closing = locations.selectExpr("location_id", f"{last} + 1 AS date", "true AS complete").distinct()
     in_order = "OVER (PARTITION BY location_id ORDER BY date)"

@@ -26,7 +26,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load what has landed into bronze, rebuild silver and gold, and check them."""
     inputs = Inputs(spark, args.input, args.landed_from, args.landed_before)
     sources = [SOURCES[name] for name in dict.fromkeys(args.source or SOURCES)]
-    return refresh.refresh(Lake(spark, args.lake), inputs, sources, strict=args.strict, run=bronze.Run(args.batch_id))
+    lake = Lake(spark, args.lake)
+    report = refresh.refresh(lake, inputs, sources, strict=args.strict, run=bronze.Run(args.batch_id))
+    if args.overview:
+        refresh.build_overview(lake, inputs, args.strict)
+    return report
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,6 +64,21 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Lake(spark, args.lake).sql(args.text)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the stored tables with their row counts."""
+    lake = Lake(spark, args.lake)
+    if not (names := lake.table_names()):
+        raise FileNotFoundError(f"There are no tables in {lake.root}")
+    return lake.row_counts([lake.open(name).spec for name in names])
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather a table's small files, and print the files that its current version no longer uses."""
+    table = Lake(spark, args.lake).open(args.table)
+    table.compact()
+    print(*table.unused_files(), sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made queries on an input folder."""
     return queries.by_name()[args.name](spark, args.input)
@@ -86,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     whole, single = add("refresh", _refresh, "input", "lake"), add("load", _load, "input", "lake")
     whole.add_argument("--source", action="append", choices=SOURCES, help="only this source; may be repeated")
     whole.add_argument("--strict", action="store_true", help="fail if a check fails")
+    whole.add_argument("--overview", action="store_true", help="also build gold.daily_overview; needs subjects")
     single.add_argument("source", choices=SOURCES)
     single.add_argument("--strict", action="store_true", help="fail if a provider reported an error")
     single.add_argument("--max-pages", type=int, metavar="N", help="read only so many pages of each download")
@@ -98,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep polling, e.g. '10 minutes'; else stop once caught up")
     add("check", _check, "lake")
+    add("tables", _tables, "lake")
+    add("compact", _compact, "lake").add_argument("table", help="as layer.name")
     add("sql", _sql, "lake").add_argument("text")
     add("query", _query, "input").add_argument("name", choices=queries.by_name(), metavar="name")
     return parser

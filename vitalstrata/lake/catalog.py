@@ -17,7 +17,7 @@ LAYERS = ("bronze", "silver", "gold", "quarantine", "ops")
 # A comment or string literal, which is left as it is, or a name of the form layer.table.
 _TABLE_NAME = re.compile(
     r"""--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|"""
-    rf"(?<![\w.])(?P<layer>{'|'.join(LAYERS)})\.(?P<name>\w+)",
+    rf"(?<![\w.])(?P<table>(?:{'|'.join(LAYERS)})\.\w+)",
     re.IGNORECASE | re.DOTALL,
 )
 
@@ -35,9 +35,19 @@ class Lake:
         return cls(spark, scratch_path(spark, "lake"))
 
     def table(self, spec: TableSpec) -> Table:
+        """A table of this lake, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
 
+    def open(self, full_name: str) -> Table:
+        """A stored table by its layer.name alone. Its key is the one that it was last written with."""
+        layer, _, name = full_name.partition(".")
+        stored = self.table(TableSpec(layer, name, key=())).version()
+        if stored is None:
+            raise FileNotFoundError(f"There is no table {full_name} in {self.root}")
+        return self.table(TableSpec(layer, name, stored.key, stored.time_column))
+
     def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of a table."""
         return self.table(spec).read()
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -47,9 +57,10 @@ class Lake:
         return table.read()
 
     def table_names(self) -> list[str]:
-        """Every table in the lake, as layer.name."""
+        """Every table that has been written, as layer.name."""
         folders = {layer: Folder(self.spark, f"{self.root}/{layer}") for layer in LAYERS}
-        return [f"{layer}.{name}" for layer, folder in folders.items() for name in folder.names()]
+        found = [TableSpec(layer, name, key=()) for layer, folder in folders.items() for name in folder.names()]
+        return [spec.full_name for spec in found if self.table(spec).version()]
 
     def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
         """layer, table_name and row_count of the given stored tables, from one scan that reads no column."""
@@ -69,11 +80,10 @@ class Lake:
         """
 
         def open_as_view(match: re.Match) -> str:
-            if not match["layer"]:
+            if not match["table"]:
                 return match[0]
-            spec = TableSpec(match["layer"].lower(), match["name"].lower(), key=())
-            view = f"{spec.layer}_{spec.name}"
-            self.read(spec).createOrReplaceTempView(view)
+            view = match["table"].replace(".", "_")
+            self.open(match["table"].lower()).read().createOrReplaceTempView(view)
             return view
 
         text = _TABLE_NAME.sub(open_as_view, query).strip().rstrip(";")

@@ -40,6 +40,8 @@ class Version:
     """One published state of a table. `paths` are whole folders or single files, relative to `data/`."""
 
     number: int
+    key: tuple[str, ...]
+    time_column: str | None
     schema: StructType
     paths: frozenset[str]
     tags: Tags
@@ -65,8 +67,8 @@ class Table:
                 return None
             number = int(published[-1].removesuffix(".json"))
         stored = json.loads(self._versions.read_text(_file_name(number)))
-        schema = StructType.fromJson(stored["schema"])
-        return Version(number, schema, frozenset(stored["paths"]), stored["tags"])
+        schema, paths = StructType.fromJson(stored["schema"]), frozenset(stored["paths"])
+        return Version(number, tuple(stored["key"]), stored["time_column"], schema, paths, stored["tags"])
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect the result."""
@@ -100,8 +102,10 @@ class Table:
             return
         with cached(winners):
             untouched, touched = self._split(base, winners.select(*key))
-            merged = first_per_key(union_all([touched, winners]), key, precedence)
-            self._publish(base, untouched, self._in_time_order(merged), tags)
+            merged = union_all([touched, winners])
+            if untouched != base.paths:
+                merged = self._in_time_order(first_per_key(merged, key, precedence))
+            self._publish(base, untouched, merged, tags)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows`, which must be unique by key, whose key is not stored. Nothing is rewritten."""
@@ -184,6 +188,8 @@ class Table:
         folder = f"v{number}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{folder}")
         content = {
+            "key": self.spec.key,
+            "time_column": self.spec.time_column,
             "schema": rows.schema.toNullable().jsonValue(),
             "paths": sorted(kept | {folder}),
             "tags": dict(tags or {}),

@@ -6,16 +6,16 @@ scored. Both learners need one pass of sums over the others, so neither depends
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import FeatureHasher, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import instant_literal
-from vitalstrata.models.training import amount_from_log, fit_and_save, log_amount, report_errors
+from vitalstrata.models.training import amount_from_log, log_amount, model_path, report_errors
 from vitalstrata.session import materialize
 
 # The classifier chooses among this many of the commonest types; providers know a few hundred.
@@ -46,21 +46,27 @@ def _energy_features(sessions: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[*numeric, "kinds"], outputCol="features").transform(hashed)
 
 
-def predict_calories(sessions: DataFrame, held_out_from: datetime, model_folder: str) -> DataFrame:
-    """Each session with an active duration, with `predicted_kcal` from a regression on logarithms.
+def score_calories(sessions: DataFrame, model_folder: str) -> DataFrame:
+    """Add `predicted_kcal`, by a saved model, to sessions that have an active duration."""
+    scored = LinearRegressionModel.load(model_path(model_folder)).transform(_energy_features(sessions))
+    return scored.selectExpr(*sessions.columns, f"{amount_from_log('prediction')} AS predicted_kcal")
+
+
+def learn_calories(sessions: DataFrame, held_out_from: datetime, model_folder: str) -> DataFrame:
+    """Fit and save a regression on logarithms, and score every session that has an active duration.
 
     Energy is roughly a product of duration, intensity and a factor for the type, so its logarithm is a sum.
     """
-    rows = _energy_features(_split(sessions.where("active_duration_s > 0"), held_out_from))
+    rows = _split(sessions.where("active_duration_s > 0"), held_out_from)
     shown = ("subject_id", "data_point_id", "held_out", "calories_kcal")
     training = rows.where("NOT held_out AND calories_kcal IS NOT NULL")
     (usual,) = training.selectExpr("avg(calories_kcal)").first()
     if usual is None:
         return rows.selectExpr(*shown, "double(NULL) AS predicted_kcal")
 
-    examples = training.selectExpr("features", f"{log_amount('calories_kcal')} AS label")
-    model = fit_and_save(LinearRegression(regParam=1e-5, solver="normal"), examples, model_folder)
-    scored = model.transform(rows).selectExpr(*shown, f"{amount_from_log('prediction')} AS predicted_kcal")
+    examples = _energy_features(training).selectExpr("features", f"{log_amount('calories_kcal')} AS label")
+    LinearRegression(regParam=1e-5, solver="normal").fit(examples).save(model_path(model_folder))
+    scored = score_calories(rows, model_folder).select(*shown, "predicted_kcal")
     errors = (f"abs(calories_kcal - {guess})" for guess in ("predicted_kcal", f"double('{usual}')"))
     report_errors(scored.where("held_out").dropna(), model_folder, "mean absolute error in kcal", *errors)
     return scored
@@ -77,10 +83,20 @@ def _type_features(sessions: DataFrame) -> DataFrame:
     return hasher.transform(sessions.select("*", *exprs(**bands)))
 
 
-def predict_types(sessions: DataFrame, held_out_from: datetime, model_folder: str) -> DataFrame:
-    """Each session with its cleaned `label`, and a naive Bayes `predicted_type` with its `confidence`."""
-    rows = _type_features(_split(sessions, held_out_from))
-    rows = rows.selectExpr("*", "nullif(upper(trim(exercise_type)), '') AS label")
+def score_types(sessions: DataFrame, model_folder: str) -> DataFrame:
+    """Add `predicted_type` and its `confidence`, by a saved model."""
+    labels = StringIndexerModel.load(f"{model_folder}/labels").labels
+    scored = NaiveBayesModel.load(model_path(model_folder)).transform(_type_features(sessions))
+    return scored.select(
+        *sessions.columns,
+        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_type"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
+    )
+
+
+def learn_types(sessions: DataFrame, held_out_from: datetime, model_folder: str) -> DataFrame:
+    """Fit and save a naive Bayes classifier of the cleaned type, `label`, and score every session."""
+    rows = _split(sessions, held_out_from).selectExpr("*", "nullif(upper(trim(exercise_type)), '') AS label")
     shown = ("subject_id", "data_point_id", "held_out", "label")
     training = rows.where("NOT held_out AND label IS NOT NULL")
     commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
@@ -90,12 +106,9 @@ def predict_types(sessions: DataFrame, held_out_from: datetime, model_folder: st
 
     indexer = StringIndexerModel.from_labels(labels, "label", "label_no", handleInvalid="skip")
     indexer.save(f"{model_folder}/labels")
-    model = fit_and_save(NaiveBayes(labelCol="label_no", smoothing=0.02), indexer.transform(training), model_folder)
-    scored = model.transform(rows).select(
-        *shown,
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    examples = indexer.transform(_type_features(training))
+    NaiveBayes(labelCol="label_no", smoothing=0.02).fit(examples).save(model_path(model_folder))
+    scored = score_types(rows, model_folder).select(*shown, "predicted_type", "confidence")
     held_out = scored.where("held_out AND label IS NOT NULL").withColumn("commonest", F.lit(labels[0]))
     report_errors(held_out, model_folder, "error rate", "label != predicted_type", "label != commonest")
     return scored

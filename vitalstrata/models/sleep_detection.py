@@ -6,13 +6,13 @@ sleep, every ten-minute slot is known to be asleep or awake, and a logistic regr
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import DAY, HOUR, MINUTE, epoch_date, local_seconds, slot_number
-from vitalstrata.models.training import fit_and_save, report_errors
+from vitalstrata.models.training import model_path, report_errors
 from vitalstrata.operators.frames import union_all
 from vitalstrata.operators.runs import label_runs
 from vitalstrata.session import materialize
@@ -69,7 +69,8 @@ def _recorded_sleeps(sessions: DataFrame) -> DataFrame:
 def _labelled(slots: DataFrame, sleeps: DataFrame) -> DataFrame:
     """Add `label`: 1 if the slot's middle lies in a session, else 0, and null on nights without a main sleep."""
     first, end = (f"ceil({edge} / {SLOT_S} - 0.5D)" for edge in ("since", "until"))
-    covered = sleeps.selectExpr("subject_id", f"explode(IF({first} < {end}, sequence({first}, {end} - 1), NULL)) AS slot")
+    inside = f"IF({first} < {end}, sequence({first}, {end} - 1), NULL)"
+    covered = sleeps.selectExpr("subject_id", f"explode({inside}) AS slot")
     known = sleeps.where("is_main").selectExpr(*_NIGHT, "true AS known")
     return (
         slots.join(covered.distinct().selectExpr("*", "1D AS asleep"), ["subject_id", "slot"], "left")
@@ -82,7 +83,8 @@ def _predicted(slots: DataFrame, held_out_from: date, model_folder: str) -> Data
     training = slots.where(f"label IS NOT NULL AND night < DATE '{held_out_from}'")
     if training.select("label").distinct().count() < 2:
         return slots.selectExpr("*", "double(NULL) AS prediction")
-    scored = fit_and_save(LogisticRegression(regParam=1e-3, tol=1e-4), training, model_folder).transform(slots)
+    LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).save(model_path(model_folder))
+    scored = LogisticRegressionModel.load(model_path(model_folder)).transform(slots)
     held_out = scored.where(f"label IS NOT NULL AND night >= DATE '{held_out_from}'")
     by_the_clock = "double(hour >= 23 OR hour < 7)"
     report_errors(held_out, model_folder, "share of slots misjudged", "label != prediction", f"label != {by_the_clock}")

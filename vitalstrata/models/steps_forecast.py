@@ -3,11 +3,11 @@
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
-from vitalstrata.models.training import amount_from_log, fit_and_save, log_amount, report_errors
+from vitalstrata.models.training import amount_from_log, log_amount, model_path, report_errors
 from vitalstrata.plans.gold import with_home_weather
 from vitalstrata.session import materialize
 
@@ -71,7 +71,8 @@ def forecast_steps(
     if not examples:
         return rows.selectExpr(*shown, "double(greatest(previous_steps, 0)) AS predicted_steps")
 
-    model = fit_and_save(LinearRegression(regParam=_PENALTY / examples, solver="normal"), training, model_folder)
+    LinearRegression(regParam=_PENALTY / examples, solver="normal").fit(training).save(model_path(model_folder))
+    model = LinearRegressionModel.load(model_path(model_folder))
     scored = model.transform(rows).selectExpr(*shown, f"{amount_from_log('prediction')} AS predicted_steps")
     errors = (f"abs(double(steps) - {guess})" for guess in ("predicted_steps", "previous_steps"))
     report_errors(scored.where("held_out"), model_folder, "mean absolute error in steps", *errors)

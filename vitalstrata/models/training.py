@@ -1,9 +1,8 @@
-"""What the supervised models share: fitting, saving, and comparing with a baseline on held-out rows."""
+"""What the supervised models share: their folder, their report, and the logarithmic scale."""
 
 import json
 import logging
 
-from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from vitalstrata.lake.folders import Folder
@@ -12,12 +11,13 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 
+# Far beyond any real reading, yet finite.
+_LARGEST = "1e18"
 
-def fit_and_save(estimator: Estimator, training: DataFrame, folder: str) -> Model:
-    """Fit, save under `folder`, which must not hold a model yet, and return the model as loaded from there."""
-    fitted = estimator.fit(training)
-    fitted.save(f"{folder}/model")
-    return type(fitted).load(f"{folder}/model")
+
+def model_path(folder: str) -> str:
+    """Where the fitted model lies within its folder. Saving fails rather than overwrite an earlier one."""
+    return f"{folder}/model"
 
 
 def report_errors(held_out: DataFrame, folder: str, measure: str, model_error: str, baseline_error: str) -> None:
@@ -34,9 +34,9 @@ def report_errors(held_out: DataFrame, folder: str, measure: str, model_error: s
 
 def log_amount(amount: str) -> str:
     """An amount on the scale of ln(1 + x), on which ratios become differences. Below zero counts as zero."""
-    return f"log1p(IF({amount} < 0, 0, {amount}))"
+    return f"log1p(CASE WHEN {amount} < 0 THEN 0 WHEN {amount} > {_LARGEST} THEN {_LARGEST} ELSE {amount} END)"
 
 
 def amount_from_log(value: str) -> str:
     """The inverse of `log_amount`, kept finite and not negative whatever a model predicts."""
-    return f"expm1(least(greatest({value}, 0), 40))"
+    return f"expm1(least(greatest({value}, 0), log1p({_LARGEST})))"

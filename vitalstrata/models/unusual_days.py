@@ -6,20 +6,18 @@ subject (a Mahalanobis distance), so a high resting rate on a day of few steps c
 rate only rises with exercise.
 """
 
-import sys
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from vitalstrata.plans.silver import google_daily
+from vitalstrata.session import ship_with_jobs
 from vitalstrata.sources.google import is_of
 from vitalstrata.sources.google_metrics import OXYGEN, RESTING_HEART_RATE, SLEEP, STEPS, VARIABILITY
 
-# Ship this module with each job, so that executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_jobs(__name__)
 
 METRICS = (RESTING_HEART_RATE, VARIABILITY, OXYGEN, SLEEP, STEPS)
 

@@ -8,20 +8,17 @@ Both stop on proof rather than after a set number of steps: the weighted residua
 scaled into [-1, 1], are a feasible point of the dual problem, and so bound the least possible loss from below.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
 from vitalstrata.operators.frames import union_all
-from vitalstrata.session import materialize
+from vitalstrata.session import materialize, ship_with_jobs
 
-# Ship this module with each job, so that executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_jobs(__name__)
 
 SHARD_ROWS = 20_000
 

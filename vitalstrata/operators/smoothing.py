@@ -6,7 +6,6 @@ guess of the state they start in. A scan also yields how its last state moves wi
 over one row per range corrects all guesses (multiple shooting). This repeats until none of them moves.
 """
 
-import sys
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,14 +14,12 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from vitalstrata.session import materialize
+from vitalstrata.session import materialize, ship_with_jobs
 
-# Ship this module with each job, so that executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_jobs(__name__)
 
 _SETTLED = 1e-10
 

@@ -13,14 +13,7 @@ from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import first_per_key
 from vitalstrata.session import cached, run_together
 from vitalstrata.sources import apple, google, weather, withings
-from vitalstrata.sources.entries import (
-    LATEST_FIRST,
-    MISSING_KEY,
-    PROVIDER_ERROR,
-    REJECTION,
-    BronzeTable,
-    versions,
-)
+from vitalstrata.sources.entries import LATEST_FIRST, MISSING_KEY, PROVIDER_ERROR, BronzeTable, versions
 from vitalstrata.sources.google_metrics import METRICS
 
 
@@ -118,7 +111,9 @@ def quarantine(lake: Lake, source: Source, entries: DataFrame) -> None:
         "landing_id",
         f"IF(reason = '{MISSING_KEY}', table_name, NULL) AS table_name",
         f"IF(reason = '{MISSING_KEY}', position, NULL) AS position",
-        *REJECTION,
+        "reason",
+        "error_code",
+        "rejected_text AS payload",
     )
     lake.table(source.quarantine).insert_missing(first_per_key(rejected, source.quarantine.key, "reason"))
 

@@ -61,6 +61,20 @@ def screen_landings(lake: Lake, inputs: Inputs) -> DataFrame:
     return union_all(run_together(lake.spark, [partial(screen, source) for source in bronze.SOURCES]))
 
 
+def screen_items(lake: Lake, inputs: Inputs) -> DataFrame:
+    """Like `screen_landings`, but look inside the payloads too, and list the items that lack their key."""
+
+    def screen(source: bronze.Source) -> DataFrame:
+        bronze.quarantine(lake, source, source.entries(inputs.read(source.name)))
+        return (
+            lake.read(source.quarantine)
+            .where(f"reason = '{MISSING_KEY}'")
+            .selectExpr(f"'{source.name}' AS source_table", "landing_id", "landed_at", "table_name", "position")
+        )
+
+    return union_all(run_together(lake.spark, [partial(screen, source) for source in bronze.SOURCES]))
+
+
 def load_export_folder(lake: Lake, folder: str) -> DataFrame:
     """Load the export.xml files under `folder`, and give a verdict and element counts for each.
 

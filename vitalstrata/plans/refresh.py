@@ -70,24 +70,42 @@ def refresh(
     return counts.selectExpr("*", f"{passed} AS checks_passed")
 
 
+def build_overview(lake: Lake, inputs: Inputs, strict: bool = False) -> None:
+    """Build and check the gold table that spans all sources, in a lake that has been refreshed."""
+    lake.table(gold.SUBJECTS).replace(inputs.read("subjects"))
+    gold.DAILY_OVERVIEW.rebuild(lake)
+    failed_checks(lake, [gold.DAILY_OVERVIEW], strict)
+
+
 def refresh_by_group(lake: Lake, inputs: Inputs) -> DataFrame:
     """Refresh strictly, but judge each subject and build group alone. Returns the stored status table.
 
     `core` is the scale and the wearable, `apple` the manual phone export, and `gold` depends on `core`:
     a subject whose core rows break a check gets no gold rows. Nobody else's tables are affected.
     """
-    sources = (bronze.WITHINGS, bronze.GOOGLE, bronze.APPLE)
-    run_together(lake.spark, [partial(_up_to_silver, lake, inputs, s, bronze.UNNAMED_RUN) for s in sources])
-    core = materialize(_failing_rows(lake, "core", SILVER_OF[bronze.WITHINGS] + SILVER_OF[bronze.GOOGLE]))
-    sound_sessions = lake.read(silver.GOOGLE_EXERCISE).join(core, "subject_id", "left_anti")
-    lake.table(gold.EXERCISE_MINUTES).replace(gold.EXERCISE_MINUTES.build(sound_sessions))
 
+    def build_core_and_gold() -> DataFrame:
+        sources = (bronze.WITHINGS, bronze.GOOGLE)
+        run_together(lake.spark, [partial(_up_to_silver, lake, inputs, source) for source in sources])
+        core = materialize(_failing_rows(lake, "core", [model for source in sources for model in SILVER_OF[source]]))
+        sound_sessions = lake.read(silver.GOOGLE_EXERCISE).join(core, "subject_id", "left_anti")
+        lake.table(gold.EXERCISE_MINUTES).replace(gold.EXERCISE_MINUTES.build(sound_sessions))
+        return union_all([core, _failing_rows(lake, "gold", [gold.EXERCISE_MINUTES])])
+
+    def build_apple() -> DataFrame:
+        _up_to_silver(lake, inputs, bronze.APPLE)
+        return _failing_rows(lake, "apple", SILVER_OF[bronze.APPLE])
+
+    failures = union_all(run_together(lake.spark, [build_core_and_gold, build_apple]))
+    exports = lake.read(bronze.APPLE.receipts).where("reason IS NULL")
+    return lake.store(GROUP_STATUS, _group_status(inputs.read("subjects"), exports, failures))
+
+
+def _group_status(subjects: DataFrame, readable_exports: DataFrame, failures: DataFrame) -> DataFrame:
     findings = [
-        inputs.read("subjects").selectExpr("subject_id", "true AS listed"),
-        lake.read(bronze.APPLE.receipts).where("reason IS NULL").selectExpr("subject_id", "true AS exported"),
-        core,
-        _failing_rows(lake, "apple", SILVER_OF[bronze.APPLE]),
-        _failing_rows(lake, "gold", GOLD_OF[bronze.GOOGLE]),
+        subjects.selectExpr("subject_id", "true AS listed"),
+        readable_exports.selectExpr("subject_id", "true AS exported"),
+        failures,
     ]
     groups = """stack(3,
         'core', core, NULL,
@@ -95,7 +113,7 @@ def refresh_by_group(lake: Lake, inputs: Inputs) -> DataFrame:
         'gold', gold, IF(core > 0, 'skipped', NULL)
     ) AS (build_group, failing, not_built)"""
     totals = {group: f"coalesce(sum({group}), 0)" for group in ("core", "apple", "gold")}
-    status = (
+    return (
         union_all(findings)
         .groupBy("subject_id")
         .agg(*exprs(listed="max(listed)", exported="max(exported)", **totals))
@@ -108,10 +126,9 @@ def refresh_by_group(lake: Lake, inputs: Inputs) -> DataFrame:
             "IF(not_built IS NULL, failing, NULL) AS failing_rows",
         )
     )
-    return lake.store(GROUP_STATUS, status)
 
 
-def _up_to_silver(lake: Lake, inputs: Inputs, source: Source, run: Run) -> None:
+def _up_to_silver(lake: Lake, inputs: Inputs, source: Source, run: Run = bronze.UNNAMED_RUN) -> None:
     bronze.load(lake, source, source.entries(_landings(inputs, source)), run=run)
     run_together(lake.spark, [partial(model.rebuild, lake) for model in SILVER_OF[source]])
 

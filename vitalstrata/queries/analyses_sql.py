@@ -52,14 +52,17 @@ WHERE temp_max IS NOT NULL AND precipitation IS NOT NULL GROUP BY ALL
 
 
 def _shared_metrics(days: str, side: str) -> str:
-    values = f"SELECT subject_id, date, steps::DOUBLE AS steps, distance_km, resting_heart_rate, sleep_hours FROM ({days})"
-    return f"(UNPIVOT ({values}) ON COLUMNS(* EXCLUDE (subject_id, date)) INTO NAME metric VALUE {side})"
+    return f"""(
+    UNPIVOT (SELECT subject_id, date, steps::DOUBLE AS steps, distance_km, resting_heart_rate, sleep_hours
+             FROM ({days}))
+    ON COLUMNS(* EXCLUDE (subject_id, date)) INTO NAME metric VALUE {side})"""
 
 
 SOURCE_AGREEMENT = f"""
 SELECT subject_id, metric, count(*) AS day_count, avg(g) AS google_mean, avg(a) AS apple_mean,
        avg(abs(g - a)) AS mean_abs_diff,
-       CASE WHEN count(*) >= 3 AND max(g) - min(g) >= 1e-6 AND max(a) - min(a) >= 1e-6 THEN corr(g, a) END AS correlation
+       CASE WHEN count(*) >= 3 AND max(g) - min(g) >= 1e-6 AND max(a) - min(a) >= 1e-6
+            THEN corr(g, a) END AS correlation
 FROM {_shared_metrics(layers.SILVER_GOOGLE_DAILY, "g")}
 JOIN {_shared_metrics(layers.SILVER_APPLE_DAILY, "a")} USING (subject_id, date, metric)
 GROUP BY ALL
@@ -133,7 +136,8 @@ WHERE start_time < end_time GROUP BY ALL
 """
 
 EXERCISE_WEIGHT_AS_OF = f"""
-SELECT e.subject_id, data_point_id, grpid, measured_at AS weighed_at, weight_kg, calories_kcal / weight_kg AS kcal_per_kg
+SELECT e.subject_id, data_point_id, grpid, measured_at AS weighed_at, weight_kg,
+       calories_kcal / weight_kg AS kcal_per_kg
 FROM ({bronze.GOOGLE_EXERCISE_LOAD}) e
 LEFT JOIN ({WEIGHINGS}) w ON w.subject_id = e.subject_id AND measured_at <= start_time
 QUALIFY row_number() OVER (PARTITION BY e.subject_id, data_point_id ORDER BY measured_at DESC, grpid DESC) = 1
@@ -143,7 +147,8 @@ WORKOUT_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE recordings AS MATERIALIZED (
     SELECT *, epoch_us(start_ts) AS s, epoch_us(end_ts) AS e
     FROM (
-        SELECT subject_id, 'apple:' || workout_id AS recording_id, start_ts, end_ts FROM ({layers.SILVER_APPLE_WORKOUTS})
+        SELECT subject_id, 'apple:' || workout_id AS recording_id, start_ts, end_ts
+        FROM ({layers.SILVER_APPLE_WORKOUTS})
         UNION ALL SELECT subject_id, 'google:' || data_point_id, start_ts, end_ts FROM ({layers.SILVER_GOOGLE_EXERCISE})
     ) WHERE start_ts < end_ts
 ),
@@ -230,7 +235,8 @@ WITH asleep AS (
                PARTITION BY subject_id ORDER BY start_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) AS reach
     FROM ({RECORDS})
-    WHERE record_type = 'HKCategoryTypeIdentifierSleepAnalysis' AND contains(value_text, 'Asleep') AND start_time < end_time
+    WHERE record_type = 'HKCategoryTypeIdentifierSleepAnalysis' AND contains(value_text, 'Asleep')
+      AND start_time < end_time
 )
 SELECT subject_id, min(start_time) AS episode_start, max(end_time) AS episode_end, count(*) AS records,
        sum(date_diff('second', start_time, end_time))::BIGINT AS recorded_seconds,

@@ -24,7 +24,7 @@ def _weather_series(name: str) -> str:
     return json_items("weather_responses", "response_id", f"daily.{name}")
 
 
-WEATHER_VERSIONS = f"""
+_WEATHER_ENTRIES = f"""
 SELECT days.location_id, {date("(days.item ->> '$')")} AS date,
        {number("(highs.item ->> '$')")} AS temp_max,
        {number("(lows.item ->> '$')")} AS temp_min,
@@ -36,8 +36,8 @@ LEFT JOIN {_weather_series("temperature_2m_max")} highs USING (landing_id, posit
 LEFT JOIN {_weather_series("temperature_2m_min")} lows USING (landing_id, position)
 LEFT JOIN {_weather_series("precipitation_sum")} rain USING (landing_id, position)
 LEFT JOIN {_weather_series("pressure_msl_mean")} pressure USING (landing_id, position)
-WHERE date IS NOT NULL
 """
+WEATHER_VERSIONS = f"SELECT * FROM ({_WEATHER_ENTRIES}) WHERE date IS NOT NULL"
 WEATHER_LOAD = latest(WEATHER_VERSIONS, "location_id, date")
 
 # The scale provider's type codes and their columns.
@@ -264,6 +264,14 @@ GOOGLE_SLEEP_LOAD = _untyped(_by_id(_SLEEP_VERSIONS))
 GOOGLE_EXERCISE_LOAD = _untyped(_by_id(_EXERCISE_VERSIONS))
 SLEEP_WITH_STAGES = _by_id(_intervals("sleep", "sleep", [], "json_extract(body, '$.stages[*]') AS stages"))
 
+_WEARABLE_TABLES = """(VALUES
+    ('steps', 'steps'), ('distance', 'distance'), ('active-zone-minutes', 'active_zone_minutes'),
+    ('sedentary-period', 'sedentary_periods'), ('activity-level', 'activity_level'), ('weight', 'weight'),
+    ('body-fat', 'body_fat'), ('daily-resting-heart-rate', 'resting_heart_rate_daily'),
+    ('daily-oxygen-saturation', 'oxygen_saturation_daily'), ('daily-heart-rate-variability', 'hrv_daily'),
+    ('heart-rate', 'heart_rate_daily'), ('sleep', 'sleep'), ('exercise', 'exercise')
+) tables(data_type, suffix)"""
+
 _POINTS_WITH_IDS = _stacked(STEP_VERSIONS, _INTERVAL_VERSIONS, _BODY_VERSIONS, _SLEEP_VERSIONS, _EXERCISE_VERSIONS)
 GOOGLE_LOAD = f"""
 WITH points AS (
@@ -274,17 +282,19 @@ SELECT 'google_health_' || suffix AS table_name, count(subject_id) AS points_rea
        count(subject_id) - count(row_key) AS rows_rejected,
        count(DISTINCT (subject_id, row_key)) FILTER (row_key IS NOT NULL) AS row_count,
        count(DISTINCT subject_id) FILTER (row_key IS NOT NULL) AS subject_count
-FROM (VALUES
-    ('steps', 'steps'), ('distance', 'distance'), ('active-zone-minutes', 'active_zone_minutes'),
-    ('sedentary-period', 'sedentary_periods'), ('activity-level', 'activity_level'), ('weight', 'weight'),
-    ('body-fat', 'body_fat'), ('daily-resting-heart-rate', 'resting_heart_rate_daily'),
-    ('daily-oxygen-saturation', 'oxygen_saturation_daily'), ('daily-heart-rate-variability', 'hrv_daily'),
-    ('heart-rate', 'heart_rate_daily'), ('sleep', 'sleep'), ('exercise', 'exercise')
-) tables(data_type, suffix)
-LEFT JOIN points USING (data_type)
+FROM {_WEARABLE_TABLES} LEFT JOIN points USING (data_type)
 GROUP BY ALL
 """
 
+KEYLESS_ITEMS = f"""
+SELECT 'weather_responses' AS source_table, 'weather_daily' AS table_name, {LINEAGE}
+FROM ({_WEATHER_ENTRIES}) WHERE date IS NULL
+UNION ALL SELECT 'withings_responses', 'withings_measures', {LINEAGE} FROM ({SCALE_GROUPS}) WHERE grpid IS NULL
+UNION ALL SELECT 'apple_exports', 'health_activity_summary', {LINEAGE} FROM ({ACTIVITY_VERSIONS}) WHERE date IS NULL
+UNION ALL SELECT 'google_pages', 'google_health_' || suffix, {LINEAGE}
+FROM ({_stacked(_DAILY_VERSIONS, _ROLLUP_VERSIONS)}) JOIN {_WEARABLE_TABLES} USING (data_type) WHERE date IS NULL
+"""
+
 _REGISTERED_VERSIONS = f"""
 SELECT subject_id, metric, {LINEAGE},
        {number("json_extract_string(body, '$.' || value_path)")} * factor AS value,

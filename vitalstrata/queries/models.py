@@ -17,13 +17,13 @@ HELD_OUT_FROM = datetime(2025, 4, 1, tzinfo=UTC)
 def exercise_calorie_model(spark: SparkSession, folder: str) -> DataFrame:
     """The energy of each exercise session as predicted from its other metrics."""
     sessions = unstored.google_points(Inputs(spark, folder), EXERCISE)
-    return exercise.predict_calories(sessions, HELD_OUT_FROM, scratch_path(spark, "calorie-model"))
+    return exercise.learn_calories(sessions, HELD_OUT_FROM, scratch_path(spark, "calorie-model"))
 
 
 def exercise_type_model(spark: SparkSession, folder: str) -> DataFrame:
     """The kind of each exercise session as predicted from its metrics."""
     sessions = unstored.google_points(Inputs(spark, folder), EXERCISE)
-    return exercise.predict_types(sessions, HELD_OUT_FROM, scratch_path(spark, "type-model"))
+    return exercise.learn_types(sessions, HELD_OUT_FROM, scratch_path(spark, "type-model"))
 
 
 def daily_steps_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata.analytics import daily, rollups
 from vitalstrata.analytics.heart_rate import key_audit
-from vitalstrata.analytics.weather import window_gaps
+from vitalstrata.analytics.weather import in_window, window_gaps
 from vitalstrata.lake import Lake
 from vitalstrata.plans import bronze, loads, refresh, silver, unstored
 from vitalstrata.plans.model import evaluate_checks
@@ -67,6 +67,11 @@ def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return loads.screen_landings(Lake.scratch(spark), Inputs(spark, folder))
 
 
+def keyless_item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day, group, summary or point that a readable payload lists without its key, as quarantined."""
+    return loads.screen_items(Lake.scratch(spark), Inputs(spark, folder))
+
+
 def records_upsert_changes(spark: SparkSession, folder: str, cutoff: datetime = SECOND_BATCH_FROM) -> DataFrame:
     """Store the records landed before `cutoff`, merge the others, and tell what happened to each."""
     lake = Lake.scratch(spark)
@@ -94,6 +99,11 @@ def google_page_cap_report(spark: SparkSession, folder: str, max_pages: int = PA
     return loads.page_cap_report(Inputs(spark, folder).read(google.INPUT), max_pages)
 
 
+def weather_extraction_window(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The landed weather days that a refresh asks for: those from the start of the history through `as_of`."""
+    return in_window(unstored.weather_days(Inputs(spark, folder)), as_of)
+
+
 def weather_window_gaps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The date ranges of the weather history that each location still has to fetch."""
     inputs = Inputs(spark, folder)
@@ -115,6 +125,11 @@ def rollup_request_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.request_chunks(Inputs(spark, folder).read("rollup_requests"))
 
 
+def rollup_request_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct calls to the provider that the requested date ranges come down to."""
+    return rollups.request_bodies(rollup_request_chunks(spark, folder))
+
+
 def heart_rate_rollup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Daily heart-rate rollups for every requested range, computed from the raw samples."""
     inputs = Inputs(spark, folder)

@@ -140,6 +140,10 @@ FROM (
 WHERE failed OR NOT readable
 """
 
+KEYLESS_ITEM_QUARANTINE = f"""
+SELECT * REPLACE ({utc("landed_at")} AS landed_at, position::INT AS position) FROM ({bronze.KEYLESS_ITEMS})
+"""
+
 RECORDS_UPSERT_CHANGES = f"""
 WITH sides AS (
     SELECT subject_id, {_IN_FIRST_BATCH} AS is_stored,
@@ -203,6 +207,8 @@ LEFT JOIN usable USING (subject_id, run_id, data_type)
 GROUP BY ALL
 """
 
+WEATHER_EXTRACTION_WINDOW = f"SELECT * FROM ({bronze.WEATHER_LOAD}) WHERE date BETWEEN '2018-01-01' AND '2025-04-30'"
+
 WEATHER_WINDOW_GAPS = f"""
 WITH calendar AS (
     SELECT location_id, unnest(generate_series(DATE '2018-01-01', DATE '2025-04-30', INTERVAL 1 DAY))::DATE AS date
@@ -242,6 +248,13 @@ SELECT request_id, chunk_no, subject_id, min(date) AS chunk_start, max(date) + 1
 FROM ({_REQUESTED_DAYS}) GROUP BY ALL
 """
 
+ROLLUP_REQUEST_BODIES = f"""
+SELECT subject_id, chunk_start, chunk_end, count(*) AS requests,
+       strftime(chunk_start, '{{"range":{{"start":{{"date":{{"year":%Y,"month":%-m,"day":%-d}}}},')
+       || strftime(chunk_end, '"end":{{"date":{{"year":%Y,"month":%-m,"day":%-d}}}}}},"windowSizeDays":1}}') AS body
+FROM ({ROLLUP_REQUEST_CHUNKS}) GROUP BY subject_id, chunk_start, chunk_end
+"""
+
 HEART_RATE_ROLLUP_BACKFILL = f"""
 SELECT * FROM ({_REQUESTED_DAYS}) JOIN (
     SELECT subject_id, local_time::DATE AS date, count(*) AS samples, avg(bpm) AS avg_bpm,

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and running independent jobs side by side."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -25,6 +26,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A landed row can hold hundreds of kilobytes of payload.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression quadruples the time to build a plan.
@@ -44,6 +47,11 @@ def set_if_unset(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
+def ship_with_jobs(module_name: str) -> None:
+    """Send a module's task functions along with each job, so that executors do not need the library installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="vitalstrata-", ignore_cleanup_errors=True)

@@ -4,22 +4,20 @@ Spark's own listing leaves out empty files, which deserve a verdict like any oth
 in one place. Here each level of folders is dealt out over the tasks before the next is listed.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalstrata.functions import quoted
 from vitalstrata.lake.folders import Folder
+from vitalstrata.session import ship_with_jobs
 
-# Ship this module with each job, so that executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_jobs(__name__)
 
 # A folder is listed without a size.
 _LISTING = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
@@ -43,8 +41,9 @@ def find_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _list_folders(batches: Iterator[pa.RecordBatch], name: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            is_file = row.get("size_bytes") is not None
-            yield pa.RecordBatch.from_pylist([row] if is_file else list(_entries(row["uri"], name, recursive)), _LISTING)
+            is_folder = row.get("size_bytes") is None
+            found = list(_entries(row["uri"], name, recursive)) if is_folder else [row]
+            yield pa.RecordBatch.from_pylist(found, _LISTING)
 
 
 def _entries(uri: str, name: str, recursive: bool) -> Iterator[dict]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from vitalstrata.functions import exprs, quoted
 from vitalstrata.functions.numbers import duration_seconds, number
 from vitalstrata.functions.times import civil_date, local_date, utc_instant
-from vitalstrata.operators.frames import collect_settings
+from vitalstrata.operators.frames import collect_settings, literal_rows
 from vitalstrata.sources.entries import LINEAGE, BronzeTable, explode_items, with_types
 from vitalstrata.sources.google import checked_pages
 from vitalstrata.sources.google_metrics import DATE
@@ -17,6 +17,9 @@ INPUT = "metric_registry"
 
 POINTS = BronzeTable("registered_metrics", ("subject_id", "metric", "point_key"), "date", ("date", "value"))
 
+_ENTRY_SCHEMA = """subject_id bigint, metric string, date date, value double,
+    landed_at timestamp_ltz, landing_id bigint, position int, point_key string, table_name string, accepted boolean"""
+
 # Shape -> where the metric object keeps its (start or sample time, end time, UTC offset, date).
 _TIME_PATHS = {
     "interval": ("interval.startTime", "interval.endTime", "interval.startUtcOffset", None),
@@ -52,7 +55,7 @@ def entries(pages: DataFrame, registry: DataFrame) -> DataFrame:
     for metric in collect_settings(registry.where(f"shape IN {tuple(_TIME_PATHS)}")):
         readers[quoted(metric.data_type)].append(_members(metric))
     if not readers:
-        raise ValueError("The registry declares no metric of shape interval, instant or daily")
+        return literal_rows(pages.sparkSession, [], _ENTRY_SCHEMA)
     branches = " ".join(f"WHEN {name} THEN array({', '.join(structs)})" for name, structs in readers.items())
     checked = checked_pages(pages.where(f"data_type IN ({', '.join(readers)})"), "dataPoints array<variant>")
     point_key = """CASE

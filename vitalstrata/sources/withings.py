@@ -96,7 +96,7 @@ def groups(responses: DataFrame) -> DataFrame:
         "is_measure",
         f"IF(position IS NULL, NULL, '{GROUPS.name}') AS table_name",
         "is_measure AND grpid IS NOT NULL AS accepted",
-        *rejection(keyless="grpid IS NULL"),
+        *rejection(keyless="is_measure AND grpid IS NULL"),
     )
 
 

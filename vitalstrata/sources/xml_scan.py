@@ -5,7 +5,6 @@ sees only the nesting that its schema spells out, not in document order. So task
 hand back raw attributes through Arrow. Typing, hashing and merging stay in Spark.
 """
 
-import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,17 +12,15 @@ from functools import partial
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from vitalstrata.session import set_if_unset
+from vitalstrata.session import set_if_unset, ship_with_jobs
 from vitalstrata.sources.file_listing import locate
 
-# Ship this module with each job, so that executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_jobs(__name__)
 
 CHUNK_BYTES = 4 << 20
 ROWS_PER_BATCH = 10_000
