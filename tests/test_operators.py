@@ -11,6 +11,7 @@ from tests.building import at, rows_of
 from vitalstrata.operators import kmeans
 from vitalstrata.operators.components import component_roots
 from vitalstrata.operators.frames import MAX_SETTINGS, collect_settings, literal_rows
+from vitalstrata.operators.neighbours import with_opposites_nearby
 from vitalstrata.operators.overlaps import label_overlap_groups
 from vitalstrata.operators.ranges import partial_totals
 from vitalstrata.operators.robust_lines import fit_huber_lines
@@ -97,6 +98,19 @@ def test_partial_totals_hold_exactly_the_points_of_each_range(spark, chance):
     assert rows_of(totals, "n", "`sum(points)`", "`sum(total)`", "`max(peak)`") == expected
 
 
+def test_opposites_nearby_equal_the_count_over_all_pairs(spark, chance):
+    spots = [(skewed_key(chance), chance.random() < 0.5, *chance.choices(range(-25, 25), k=2)) for _ in range(900)]
+    spots += [spots[0]] * 300
+    expected = [
+        (n, sum(k == key and s != side and abs(a - x) <= 3 and abs(b - y) <= 2 for k, s, a, b in spots))
+        for n, (key, side, x, y) in enumerate(spots)
+    ]
+    rows = [(n, *spot) for n, spot in enumerate([*spots, (1, True, None, 0)])]
+    frame = literal_rows(spark, rows, "n int, k int, s boolean, x bigint, y bigint")
+    found = with_opposites_nearby(frame, ["k"], "s", {"x": 3, "y": 2})
+    assert rows_of(found, "n", "nearby") == [*expected, (len(spots), 0)]
+
+
 def test_components_of_a_long_shuffled_chain(spark, chance):
     chain = chance.sample(range(300), 300)
     edges = [(1, a, b) for a, b in zip(chain, chain[1:], strict=False)] + [(2, 9, 8), (2, 8, 9), (2, 5, 5)]

@@ -109,6 +109,11 @@ def test_late_samples_raise_and_withdraw_an_alert(lake, landing):
     assert land((10.5, 119)) == []
 
 
+def test_a_stream_needs_its_input_to_exist(lake, landing):
+    with pytest.raises(FileNotFoundError, match=weather.INPUT):
+        landings.WEATHER.catch_up(lake, landing.inputs)
+
+
 def test_a_stream_takes_over_from_a_batch_refresh(lake, landing):
     landing.land(weather.INPUT, [weather_response([day(1), day(2)], highs=[5, 5])])
     refresh.build(lake, landing.inputs, [bronze.WEATHER])

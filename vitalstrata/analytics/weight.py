@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import MICROS_PER_SECOND, MINUTE, WEEK
 from vitalstrata.operators.frames import union_all
+from vitalstrata.operators.neighbours import with_opposites_nearby
 from vitalstrata.operators.robust_lines import fit_huber_lines
 from vitalstrata.operators.smoothing import Smoothing, with_trend
 from vitalstrata.session import materialize
@@ -24,11 +25,7 @@ def weighings(groups: DataFrame) -> DataFrame:
 
 
 def deduplicated_history(groups: DataFrame, wearable_weights: DataFrame) -> DataFrame:
-    """Every scale reading with the number of its wearable `copies`, and every wearable reading that is none.
-
-    Readings are reduced to distinct spots on a grid of half seconds and grams, and spots meet only within
-    neighbouring buckets. The grid limits the partners of a spot, however many readings share it.
-    """
+    """Every scale reading with the number of its wearable `copies`, and every wearable reading that is none."""
     scale = groups.selectExpr(
         "subject_id",
         "'withings' AS source",
@@ -41,32 +38,13 @@ def deduplicated_history(groups: DataFrame, wearable_weights: DataFrame) -> Data
     )
     # Scale times are whole seconds, so all fractions of one second match the same ones: they share a tick.
     tick = f"2 * unix_seconds(measured_at) + int(pmod(unix_micros(measured_at), {MICROS_PER_SECOND}) > 0)"
-    spot = f"struct({tick} AS tick, round(weight_kg * 1000) AS grams)"
-    readings = materialize(union_all([scale, wearable]).dropna().selectExpr("*", f"{spot} AS spot"))
-    return (
-        readings.join(_matches_per_spot(readings), ["subject_id", "source", "spot"], "left")
-        .where("source = 'withings' OR matches IS NULL")
-        .selectExpr(*scale.columns, "coalesce(matches, 0) AS copies")
-    )
-
-
-def _matches_per_spot(readings: DataFrame) -> DataFrame:
-    """For each spot of either source, how many readings of the other source match it."""
-    spots = readings.groupBy("subject_id", "source", "spot").count()
-    scale = spots.where("source = 'withings'").selectExpr("subject_id", "spot AS original", "count AS originals")
-    wearable = spots.where("source = 'google'").selectExpr("subject_id", "spot AS copy", "count AS copies")
-    tolerances = {"tick": 2 * COPY_SECONDS, "grams": COPY_GRAMS}
-    for axis, limit in tolerances.items():
-        below, above = (f"floor((copy.{axis} {sign} {limit}) / {2 * limit})" for sign in "-+")
-        scale = scale.selectExpr("*", f"floor(original.{axis} / {2 * limit}) AS {axis}_bucket")
-        wearable = wearable.selectExpr("*", f"explode(array_distinct(array({below}, {above}))) AS {axis}_bucket")
-    both_sides = "stack(2, 'withings', original, copies, 'google', copy, originals) AS (source, spot, matches)"
+    grid = exprs(from_scale="source = 'withings'", tick=tick, grams="try_cast(round(weight_kg * 1000) AS bigint)")
+    readings = materialize(union_all([scale, wearable]).dropna().select("*", *grid))
+    reach = {"tick": 2 * COPY_SECONDS, "grams": COPY_GRAMS}
     return (
-        scale.join(wearable, ["subject_id", "tick_bucket", "grams_bucket"])
-        .where(" AND ".join(f"abs(copy.{axis} - original.{axis}) <= {limit}" for axis, limit in tolerances.items()))
-        .selectExpr("subject_id", both_sides)
-        .groupBy("subject_id", "source", "spot")
-        .agg(*exprs(matches="sum(matches)"))
+        with_opposites_nearby(readings, ["subject_id"], "from_scale", reach)
+        .where("from_scale OR nearby = 0")
+        .selectExpr(*scale.columns, "nearby AS copies")
     )
 
 

@@ -49,8 +49,8 @@ def partial_totals(ranges: DataFrame, points: DataFrame, key: Sequence[str], tim
     null where there is nothing.
 
     Points are summed into cells of an instant, a second, a minute, an hour and a day. A range takes each
-    cell that lies inside it while the next wider cell does not, which leaves about a hundred per width at
-    most. So the work grows with ranges plus points, however densely both overlap.
+    cell that lies inside it while the next wider cell does not, and those lie in two wider cells at most.
+    So the work grows with ranges plus points, however densely both overlap.
 
     Equal rows of `points` count once. `ranges` are read twice.
     """

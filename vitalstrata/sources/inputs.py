@@ -81,6 +81,8 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of newly landed files. Each file must land under a new name."""
+        if not Folder(self.spark, f"{self.folder}/{name}.parquet").exists():
+            raise FileNotFoundError(f"Input table {name}.parquet was not found in {self.folder}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
