@@ -17,6 +17,7 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with a half-hour offset and summer time, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "3g",
         # Tests run many short jobs, which the optimising compiler would only slow down.
@@ -36,7 +37,7 @@ def sample_folder() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_folder() -> str:
-    """The folder of sample tables that is large enough to judge models on."""
+    """The folder of sample tables that is large enough to measure models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -81,6 +81,14 @@ def test_insert_missing_and_overwrite_keys(lake, batch):
     assert len(table.version().paths) == 1
 
 
+def test_versions_count_up_from_one(lake, batch):
+    table = lake.table(DAYS)
+    assert table.version() is None
+    for number in range(1, 10):
+        table.replace(batch(), {"note": number})
+        assert (table.version().number, table.version().tags) == (number, {"note": number})
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "première")

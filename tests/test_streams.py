@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import Landing, at, day, interval_point, page, rows_of, sample, session, weather_response
 from tests.comparing import assert_same_rows, run_sql
 from tests.crowded import crowded_tables
+from vitalstrata.cli import main
 from vitalstrata.lake import Lake
 from vitalstrata.plans import bronze, refresh
 from vitalstrata.queries import loads_sql, streams_sql
@@ -109,6 +110,14 @@ def test_late_samples_raise_and_withdraw_an_alert(lake, landing):
     assert land((10.5, 119)) == []
 
 
+def test_streams_that_share_a_table_run_together(lake, landing):
+    landing.land(heart_rate.INPUT, [sample(at(), 60), sample(at(60), 80)])
+    folders = ["--input", str(landing.folder), "--lake", lake.root]
+    assert main(["stream", "heart_rate_hourly", "wear_sessions", *folders]) == 0
+    for table in (readings.HOURLY, readings.WEAR_SESSIONS):
+        assert rows_of(lake.read(table), "samples", "avg_bpm") == [(2, 70.0)]
+
+
 def test_a_stream_needs_its_input_to_exist(lake, landing):
     with pytest.raises(FileNotFoundError, match=weather.INPUT):
         landings.WEATHER.catch_up(lake, landing.inputs)

@@ -50,7 +50,10 @@ def _load_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from newly landed files."""
-    STREAMS[args.job].start(Lake(spark, args.lake), Inputs(spark, args.input), args.every).awaitTermination()
+    lake, inputs = Lake(spark, args.lake), Inputs(spark, args.input)
+    running = [STREAMS[name].start(lake, inputs, args.every) for name in dict.fromkeys(args.jobs)]
+    while running:
+        running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--batch-id", metavar="ID", help="a restart under the same id skips merged tables")
     add("load-exports", _load_exports, "input", "lake")
     stream = add("stream", _stream, "input", "lake")
-    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("jobs", nargs="+", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep polling, e.g. '10 minutes'; else stop once caught up")
     add("check", _check, "lake")
     add("tables", _tables, "lake")

@@ -8,8 +8,8 @@ _MAX_FRACTION_DIGITS = 325
 
 
 def finite(value: str) -> str:
-    """A double, unless it is infinite or not a number."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    """A double, unless it is infinite or NaN. Modulo infinity, just those are NaN and all others unchanged."""
+    return f"nanvl(({value}) % double('inf'), NULL)"
 
 
 def number(text: str) -> str:

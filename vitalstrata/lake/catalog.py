@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,15 @@ _TABLE_NAME = re.compile(
 
 
 class Lake:
-    """A folder of tables. It holds no state of its own, so any process can open it at any time."""
+    """A folder of tables. All their state is in the folder, so any process can open it at any time.
+
+    Streams take turns through `write_lock`, which lets several of them share a table.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.write_lock = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:

@@ -36,8 +36,13 @@ class Folder:
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def exists(self) -> bool:
+        """Whether there is anything at this path, be it a folder or a file."""
         return self._files.exists(self._root)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""
         if not self.exists():
@@ -45,6 +50,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -54,11 +60,10 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
         draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
-        target = self._hadoop_path(self._root, name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.holds(name) or not self._files.rename(draft, self._hadoop_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name} was published by another writer")

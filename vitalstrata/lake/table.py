@@ -7,8 +7,10 @@ the live paths. Until then readers see the previous version. Stored files are ne
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +63,9 @@ class Table:
 
     def version(self, number: int | None = None) -> Version | None:
         """The given version, by default the current one. None if the table was never written."""
-        if number is None:
-            published = [name for name in self._versions.names() if name.endswith(".json")]
-            if not published:
-                return None
-            number = int(published[-1].removesuffix(".json"))
+        number = number or self._count_versions()
+        if not number:
+            return None
         stored = json.loads(self._versions.read_text(_file_name(number)))
         schema, paths = StructType.fromJson(stored["schema"]), frozenset(stored["paths"])
         return Version(number, tuple(stored["key"]), stored["time_column"], schema, paths, stored["tags"])
@@ -146,6 +146,15 @@ class Table:
         folders = set(Folder(self.spark, f"{self.path}/data").names()) - live
         return [f"{self.path}/data/{file}" for file in sorted(self._files(folders) - live)]
 
+    def _count_versions(self) -> int:
+        """Found by bisection rather than by listing, because a stream publishes very many."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.holds(_file_name(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
         locations = [f"{self.path}/data/{path}" for path in sorted(paths)]
         if not locations:

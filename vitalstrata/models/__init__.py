@@ -1 +1 @@
-"""Models learned from the lake. Each is saved to a new folder, loaded back for scoring, and judged on later data."""
+"""Models learned from the lake. Each is saved to a new folder, loaded back for scoring, and tested on later data."""

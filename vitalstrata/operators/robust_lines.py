@@ -68,7 +68,7 @@ def fit_huber_lines(points: DataFrame, key: str, row_id: str, shard_rows: int =
 
 
 def _refine(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-    """Judge each line, which was fitted with the weights of the line a + b x, and take one more step."""
+    """Test each line, which was fitted with the weights of the line a + b x, and take one more step."""
     scale = "1 / greatest(1, max(abs(dual)))"
     return (
         points.join(lines, key)

@@ -78,7 +78,7 @@ def build_overview(lake: Lake, inputs: Inputs, strict: bool = False) -> None:
 
 
 def refresh_by_group(lake: Lake, inputs: Inputs) -> DataFrame:
-    """Refresh strictly, but judge each subject and build group alone. Returns the stored status table.
+    """Refresh strictly, but check each subject and build group alone. Returns the stored status table.
 
     `core` is the scale and the wearable, `apple` the manual phone export, and `gold` depends on `core`:
     a subject whose core rows break a check gets no gold rows. Nobody else's tables are affected.

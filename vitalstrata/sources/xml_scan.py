@@ -23,7 +23,7 @@ from vitalstrata.sources.file_listing import locate
 ship_with_jobs(__name__)
 
 CHUNK_BYTES = 4 << 20
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 2_000
 
 Opener = Callable[[bytes | None], pa.NativeFile]
 

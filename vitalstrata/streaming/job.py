@@ -30,10 +30,11 @@ class StreamJob:
 
         def process(batch: DataFrame, _batch_id: int) -> None:
             batch = spread(batch) if "payload" in batch.columns else batch
-            for name, absorb in self.absorb.items():
-                absorb(lake, batch.where(f"input_name = '{name}'").selectExpr(*columns[name]))
-            for table in self.derived:
-                table.update(lake)
+            with lake.write_lock:
+                for name, absorb in self.absorb.items():
+                    absorb(lake, batch.where(f"input_name = '{name}'").selectExpr(*columns[name]))
+                for table in self.derived:
+                    table.update(lake)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = union_all(streams).writeStream.foreachBatch(process).trigger(**trigger)
