@@ -1,10 +1,15 @@
 """Properties of the physical plans that decide how they scale."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
 
 from vitalstrata.plans import unstored
+from vitalstrata.session import cached, run_together
+from vitalstrata.sources import weather
+from vitalstrata.sources.entries import current_rows
 from vitalstrata.sources.google_metrics import EXERCISE
 from vitalstrata.sources.inputs import Inputs
 
@@ -25,6 +30,18 @@ def test_json_is_scanned_and_parsed_once_in_the_jvm(plan_of, build):
     assert not re.search("Python|Arrow|Join", plan)
 
 
+def test_a_parse_that_one_thread_cached_is_not_repeated_by_others(spark, plan_of):
+    def explain_while_cached(inputs: Inputs) -> DataFrame:
+        # The first cache stands for another source's: Spark normalises a plan at once only if it has one to compare.
+        with cached(spark.range(1)), cached(weather.entries(inputs.read(weather.INPUT))) as entries:
+            days = current_rows(entries, weather.DAILY)
+            run_together(spark, [days.explain])
+            return days
+
+    plan = plan_of(lambda inputs: run_together(spark, [partial(explain_while_cached, inputs)])[0])
+    assert "InMemoryTableScan" in plan
+
+
 def test_exports_are_scanned_once_for_all_daily_metrics(plan_of):
     plan = plan_of(unstored.apple_days)
     assert (plan.count("ReadSchema"), plan.count(") MapInArrow")) == (1, 1)

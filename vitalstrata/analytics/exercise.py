@@ -10,6 +10,7 @@ from vitalstrata.operators.overlaps import label_overlap_groups
 from vitalstrata.operators.ranges import partial_totals
 from vitalstrata.operators.running import as_of_join, running
 from vitalstrata.session import materialize
+from vitalstrata.sources.heart_rate import readings
 
 BEST_PLACES = 3
 RECOVERY_S = 5 * MINUTE
@@ -76,15 +77,15 @@ def personal_bests(silver_sessions: DataFrame, places: int = BEST_PLACES) -> Dat
     )
 
 
-def heart_rate_profile(sessions: DataFrame, samples: DataFrame, recovery_s: int = RECOVERY_S) -> DataFrame:
-    """Heart rate during each session, and its mean over the minutes of recovery that follow."""
+def heart_rate_profile(sessions: DataFrame, sample_rows: DataFrame, recovery_s: int = RECOVERY_S) -> DataFrame:
+    """Heart rate during each session, from raw rows, and its mean over the minutes of recovery that follow."""
     phases = f"""stack(2,
         true, start_time, end_time,
         false, end_time, end_time + INTERVAL {recovery_s} SECONDS
     ) AS (during, range_start, range_end)"""
     ranges = materialize(sessions.where("start_time < end_time").selectExpr("subject_id", "data_point_id", phases))
     return (
-        partial_totals(ranges, samples, ["subject_id"], "sample_time", "bpm")
+        partial_totals(ranges, readings(sample_rows), ["subject_id"], "sample_time", "bpm")
         .groupBy("subject_id", "data_point_id")
         .agg(
             *exprs(

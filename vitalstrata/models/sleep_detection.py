@@ -87,7 +87,7 @@ def _predicted(slots: DataFrame, held_out_from: date, model_folder: str) -> Data
     scored = LogisticRegressionModel.load(model_path(model_folder)).transform(slots)
     held_out = scored.where(f"label IS NOT NULL AND night >= DATE '{held_out_from}'")
     by_the_clock = "double(hour >= 23 OR hour < 7)"
-    report_errors(held_out, model_folder, "share of slots mislabelled", "label != prediction", f"label != {by_the_clock}")
+    report_errors(held_out, model_folder, "error rate per slot", "label != prediction", f"label != {by_the_clock}")
     return scored
 
 

@@ -1,7 +1,7 @@
 """Loading parsed entries into the lake: keyed upserts, the quarantine, and a receipt for every landing."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -140,20 +140,21 @@ def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run) -> None
     table.upsert(versions(entries, spec), LATEST_FIRST, {"batch_id": run.batch_id} if run.batch_id else None)
 
 
-def _parsed_once(entries: DataFrame) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def _parsed_once(entries: DataFrame) -> Iterator[DataFrame]:
     """Share one parse among several jobs.
 
-    Each job scans the whole of a cache, which only suits an input of no more files than there are cores.
+    Each job would scan the whole of a cache, which only suits an input of no more files than there are cores.
+    A larger one is written to one shared folder per table, so that each merge reads nothing but its own rows.
     """
-    is_small = len(entries.inputFiles()) <= entries.sparkSession.sparkContext.defaultParallelism
-    return cached(entries) if is_small else _staged(entries)
-
-
-@contextmanager
-def _staged(entries: DataFrame) -> Iterator[DataFrame]:
-    """The entries in one shared folder per table, so that each merge reads nothing but its own rows."""
     spark = entries.sparkSession
-    with Folder.temporary(spark) as staging:
-        path = f"{staging.path}/entries"
-        entries.write.partitionBy("table_name").parquet(path)
-        yield spark.read.schema(entries.schema).parquet(path)
+    if len(entries.inputFiles()) <= spark.sparkContext.defaultParallelism:
+        with cached(entries):
+            # Fill the cache first, or every job would hold task slots while it waits for the same blocks.
+            entries.count()
+            yield entries
+    else:
+        with Folder.temporary(spark) as staging:
+            path = f"{staging.path}/entries"
+            entries.write.partitionBy("table_name").parquet(path)
+            yield spark.read.schema(entries.schema).parquet(path)

@@ -72,7 +72,7 @@ def exercise_personal_bests(spark: SparkSession, folder: str) -> DataFrame:
 def exercise_heart_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each exercise session described by the raw heart-rate samples during and just after it."""
     sessions = unstored.google_points(Inputs(spark, folder), EXERCISE)
-    return exercise.heart_rate_profile(sessions, sample_source.samples(_sample_rows(spark, folder)))
+    return exercise.heart_rate_profile(sessions, _sample_rows(spark, folder))
 
 
 def exercise_weight_as_of(spark: SparkSession, folder: str) -> DataFrame:

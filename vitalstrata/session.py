@@ -17,6 +17,14 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
+# What the parsers need of any session.
+PARSER_SETTINGS = {
+    # JSON allows a repeated member name, and `from_json` takes the last. By default a variant refuses it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch of XML at the default 64 MB is held in several copies per task, and the parser idles while it fills.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
 # Tuning only: every job returns the same rows on a session without these settings.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,14 +45,15 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's tuning. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("vitalstrata").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("vitalstrata").config(map=PARSER_SETTINGS | SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_if_unset(spark: SparkSession, setting: str, value: str) -> None:
-    """Give a runtime setting a default of the library's own, leaving any choice of the user's in place."""
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, value)
+def prepare_for_parsing(spark: SparkSession) -> None:
+    """Apply the `PARSER_SETTINGS` to a session that was built elsewhere, leaving its owner's choices in place."""
+    for setting, value in PARSER_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def ship_with_jobs(module_name: str) -> None:
@@ -96,6 +105,12 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
     Every job runs to its end even if another fails; the first failure is raised afterwards.
     """
+
+    def run(job: Callable[[], T]) -> T:
+        # A new thread has no active session. Plans would be normalised under default settings and miss the cache.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return job()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
     return [future.result() for future in futures]

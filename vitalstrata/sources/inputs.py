@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from vitalstrata.functions.times import instant_literal
 from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import literal_rows, spread
+from vitalstrata.session import prepare_for_parsing
 
 SCHEMAS = {
     "subjects": "subject_id bigint, location_id bigint, birth_year int",
@@ -57,6 +58,9 @@ class Inputs:
     landed_before: datetime | None = None
     max_files_per_batch: int = 10_000
 
+    def __post_init__(self) -> None:
+        prepare_for_parsing(self.spark)
+
     def split_at(self, moment: datetime) -> tuple[Self, Self]:
         """What landed before `moment`, and everything else."""
         return replace(self, landed_before=moment), replace(self, landed_from=moment)

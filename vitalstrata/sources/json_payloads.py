@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from vitalstrata.session import set_if_unset
 from vitalstrata.sources.entries import PROVIDER_ERROR, unreadable_reason
 
 _STANDARD_JSON = """map(
@@ -39,8 +38,6 @@ def with_document(
     makes `from_json` give up the whole list; those rare payloads are read again as a variant, which nulls
     only the entry.
     """
-    # JSON allows a repeated member name and `from_json` takes the last; by default a variant refuses it.
-    set_if_unset(landings.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     otherwise = otherwise or Leniently(members, convert=lambda document: document)
     envelope = "documents array<struct<{}>>, complete boolean"
     only_document = "IF({0}complete AND size({0}documents) = 1, {0}documents[0], NULL)"
