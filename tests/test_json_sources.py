@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 from dataclasses import replace
 
 import pytest
@@ -53,6 +54,27 @@ def test_only_one_complete_json_object_is_readable(spark):
         assert [text for _, reason, text in found if reason] == [text for text in expected if expected[text]]
 
 
+def test_damaged_pages_are_readable_exactly_when_they_are_still_json_objects(spark):
+    def points_in(text: str) -> int | None:
+        try:
+            document = json.loads(text)
+        except ValueError:
+            return None
+        listed = document.get("dataPoints")
+        return len(listed) if isinstance(listed, list) else 0
+
+    chance, texts = random.Random(4), []
+    sound = page("steps", first_hour("steps", count=1.5), {"steps": {"count": [1, {}]}}, {})["payload"]
+    for _ in range(3000):
+        start = chance.randrange(len(sound))
+        damage = chance.choice(["", "", *'{}[]",:\\ 0e', "null", "[]", "{}", "7,"])
+        texts.append(sound[:start] + damage + sound[start + chance.choice([0, 1, 1, 2, 9, 40]) :])
+    rows = [{"page_id": number, "data_type": "steps", "payload": text} for number, text in enumerate(texts)]
+    entries = google.entries(frame_of(spark, google.INPUT, rows), [wearable.STEPS]).where("reason IS NULL")
+    expected = [(number, found) for number, found in enumerate(map(points_in, texts)) if found is not None]
+    assert rows_of(entries.groupBy("landing_id").agg({"position": "count"})) == expected
+
+
 def test_weather_arrays_align_with_the_dates(spark):
     response = weather_response([day(1), "2025-02-30", day(3)], highs=[9.5, 1], lows=[1, 2, 3, 4], pressure="none")
     entries = weather.entries(frame_of(spark, weather.INPUT, [response]))

@@ -28,6 +28,7 @@ LONGEST_READING_S = 10 * MINUTE
 
 GRID_STEP_S = 5 * MINUTE
 LONGEST_BRIDGE_S = 30 * MINUTE
+_BRIDGES_PER_BLOCK = 50
 
 WEAR_GAP_S = 15 * MINUTE
 
@@ -98,13 +99,18 @@ def zone_minutes(rows: DataFrame, subjects: DataFrame, year: int) -> DataFrame:
 
 def regular_grid(rows: DataFrame, step_s: int = GRID_STEP_S, longest_bridge_s: int = LONGEST_BRIDGE_S) -> DataFrame:
     """Mean bpm per UTC slot. Empty slots between two close enough observed ones are interpolated linearly."""
-    in_order = "OVER (PARTITION BY subject_id ORDER BY slot)"
-    steps = f"sequence(0, IF(distance <= {longest_bridge_s // step_s}, distance - 1, 0))"
+    bridge = longest_bridge_s // step_s
+    # Slots are ordered in blocks, each of which also sees the slots that its last bridge can reach.
+    own_block, block_before = (f"floor((slot - {back}) / {_BRIDGES_PER_BLOCK * (bridge + 1)})" for back in (0, bridge))
+    in_order = "OVER (PARTITION BY subject_id, block ORDER BY slot)"
+    steps = f"sequence(0, IF(distance <= {bridge}, distance - 1, 0))"
     return (
         samples(rows)
         .groupBy("subject_id", *exprs(slot=slot_number("sample_time", step_s)))
         .agg(*exprs(samples="count(*)", bpm="avg(bpm)"))
+        .selectExpr("*", f"explode(sequence({block_before}, {own_block})) AS block")
         .selectExpr("*", f"lead(slot) {in_order} - slot AS distance", f"lead(bpm) {in_order} AS next_bpm")
+        .where(f"block = {own_block}")
         .selectExpr("*", f"explode({steps}) AS step")
         .selectExpr(
             "subject_id",

@@ -54,14 +54,20 @@ class Source:
     tables: tuple[BronzeTable, ...]
 
     @property
-    def quarantine(self) -> TableSpec:
-        """Rejected landings, which have no `table_name` and `position`, and items that lack a key."""
-        return TableSpec("quarantine", self.name, ("landed_at", "landing_id", "table_name", "position"), "landed_at")
+    def owner(self) -> str:
+        """The column that says whose a landing is: the subject or the location."""
+        return self.tables[0].key[0]
 
     @property
     def receipts(self) -> TableSpec:
         """How many items each landing held for each table, and how many of them were rejected."""
-        return TableSpec("ops", f"{self.name}_receipts", ("landed_at", "landing_id", "table_name"), "landed_at")
+        key = (self.owner, "landed_at", "landing_id", "table_name")
+        return TableSpec("ops", f"{self.name}_receipts", key, "landed_at")
+
+    @property
+    def quarantine(self) -> TableSpec:
+        """Rejected landings, which have no `table_name` and `position`, and items that lack a key."""
+        return TableSpec("quarantine", self.name, (*self.receipts.key, "position"), "landed_at")
 
 
 WEATHER = Source(weather.INPUT, weather.entries, weather.verdicts, (weather.DAILY,))
@@ -107,6 +113,7 @@ def load(
 def quarantine(lake: Lake, source: Source, entries: DataFrame) -> None:
     """Set aside what was rejected, with its text unchanged. What is already there is not added again."""
     rejected = entries.where("reason IS NOT NULL").selectExpr(
+        source.owner,
         "landed_at",
         "landing_id",
         f"IF(reason = '{MISSING_KEY}', table_name, NULL) AS table_name",
@@ -119,9 +126,8 @@ def quarantine(lake: Lake, source: Source, entries: DataFrame) -> None:
 
 
 def _write_receipts(lake: Lake, source: Source, entries: DataFrame) -> None:
-    owner = source.tables[0].key[0]
     # Positions are dense, and equal in all copies of a landing, so copies count once.
-    receipts = entries.groupBy(*source.receipts.key, owner).agg(
+    receipts = entries.groupBy(*source.receipts.key).agg(
         *exprs(
             items_read="bigint(coalesce(max(position), 0))",
             items_rejected=f"size(collect_set(IF(reason = '{MISSING_KEY}', position, NULL)))",

@@ -25,7 +25,7 @@ REFRESH_HOUR_UTC = 6
 
 def load_counts(lake: Lake, source: bronze.Source) -> DataFrame:
     """items_read, items_rejected and row_count of every table, for each subject or location loaded so far."""
-    owner = source.tables[0].key[0]
+    owner = source.owner
     receipts = lake.read(source.receipts)
     names = ", ".join(f"'{table.name}'" for table in source.tables)
     parts = [
@@ -50,8 +50,9 @@ def screen_landings(lake: Lake, inputs: Inputs) -> DataFrame:
     """Quarantine every payload that cannot be loaded, without loading any, and list the rejected landings."""
 
     def screen(source: bronze.Source) -> DataFrame:
-        verdicts = source.verdicts(inputs.read(source.name)).select("landed_at", "landing_id", *REJECTION)
-        bronze.quarantine(lake, source, verdicts.selectExpr("*", "string(NULL) AS table_name", "0 AS position"))
+        whole = ("string(NULL) AS table_name", "int(NULL) AS position")
+        columns = (source.owner, "landed_at", "landing_id", *whole, *REJECTION)
+        bronze.quarantine(lake, source, source.verdicts(inputs.read(source.name)).selectExpr(*columns))
         return (
             lake.read(source.quarantine)
             .where(f"reason != '{MISSING_KEY}'")
