@@ -26,7 +26,7 @@ from tests.building import (
 )
 from vitalstrata.cli import main
 from vitalstrata.operators.frames import literal_rows
-from vitalstrata.plans import bronze, gold, loads, pivot, refresh, silver
+from vitalstrata.plans import bronze, gold, loads, pivot, refresh, reports, screening, silver
 from vitalstrata.plans.model import evaluate_checks
 from vitalstrata.sources import apple, google, records, weather, withings
 from vitalstrata.sources.inputs import Inputs
@@ -68,6 +68,8 @@ def test_the_command_line_refreshes_and_queries_a_lake(spark, landed, lake, tmp_
     assert rows_of(report.where("NOT checks_passed"), "table_name", "row_count") == failing
 
     assert rows_of(lake.read(gold.DAILY_OVERVIEW), "google_steps", "apple_steps") == [(100, 5.0)]
+    assert main(["check", "--lake", lake.root]) == 0
+    assert len(re.findall("unique|not_null", capsys.readouterr().out)) == 17
     assert main(["sql", "--lake", lake.root, "SELECT max(temp_range) FROM silver.weather_daily"]) == 0
     assert "9.2" in capsys.readouterr().out
     assert [row.date for row in silver.WEATHER_DAILY.presented(lake).collect()] == [day(1), day(2)]
@@ -84,6 +86,13 @@ def test_the_command_line_loads_lists_and_compacts(landed, lake, capsys):
     assert re.search(r"bronze *\|weather_daily *\|2 ", capsys.readouterr().out)
 
 
+def test_the_command_line_runs_a_query_and_explains_a_missing_folder(landed, lake, capsys):
+    assert main(["query", "gold_exercise_minutes_by_type", "--input", str(landed.folder), "--show", "1"]) == 0
+    assert capsys.readouterr().out.count("RUNNING") == 1
+    assert main(["load-exports", "--input", str(landed.folder / "absent"), "--lake", lake.root]) == 1
+    assert "does not exist" in capsys.readouterr().err
+
+
 def test_build_groups_fail_alone(landed, lake):
     land_exports(landed)
     status = refresh.refresh_by_group(lake, landed.inputs)
@@ -134,7 +143,7 @@ def test_loading_again_from_many_files_changes_nothing(spark, landing, lake):
         for _ in range(files):
             landing.land(google.INPUT, pages * 2)
         bronze.load(lake, source, source.entries(landing.inputs.read(google.INPUT)))
-        assert rows_of(loads.load_counts(lake, source)) == [
+        assert rows_of(reports.load_counts(lake, source)) == [
             (1, "google_health_resting_heart_rate_daily", 2, 1, 1),
             (1, "google_health_steps", 0, 0, 0),
         ]
@@ -198,7 +207,7 @@ def test_the_measure_table_grows_a_column_for_each_new_type(spark, lake):
 def test_a_landing_at_six_sharp_belongs_to_that_run(spark):
     times = {1: at(hours=6), 2: at(1e-6, hours=6)}
     responses = [weather_response([day(1), day(n)], response_id=n, landed_at=time) for n, time in times.items()]
-    runs = loads.daily_runs({weather.DAILY: weather.entries(frame_of(spark, weather.INPUT, responses * 2))})
+    runs = reports.daily_runs({weather.DAILY: weather.entries(frame_of(spark, weather.INPUT, responses * 2))})
     assert rows_of(runs.drop("table_name")) == [(day(1), 2, 1, 0, 1), (day(2), 2, 1, 1, 2)]
 
 
@@ -206,10 +215,10 @@ def test_a_page_cap_is_never_silent(spark, caplog):
     listed = [page("steps", {}, page_no=2, token="old"), page("steps", {}, 7, page_no=2, token="more")]
     listed += [page("steps", {}, page_no=3), {"data_type": "steps", "page_no": 5, "payload": '{"error": {}}'}]
     pages = frame_of(spark, google.INPUT, listed)
-    assert rows_of(loads.page_cap_report(pages)) == [(1, 1, "steps", 2, 3, 0, False, 3)]
+    assert rows_of(screening.page_cap_report(pages)) == [(1, 1, "steps", 2, 3, 0, False, 3)]
     assert not caplog.messages
-    assert rows_of(loads.page_cap_report(pages, 2)) == [(1, 1, "steps", 1, 2, 1, True, 3)]
-    assert loads.within_page_cap(pages, 2).count() == 2
+    assert rows_of(screening.page_cap_report(pages, 2)) == [(1, 1, "steps", 1, 2, 1, True, 3)]
+    assert screening.within_page_cap(pages, 2).count() == 2
     assert caplog.messages == ["1 downloads go on beyond the cap of 2 pages"] * 2
 
 

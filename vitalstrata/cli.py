@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata import queries
 from vitalstrata.lake import Lake
-from vitalstrata.plans import bronze, loads, refresh
+from vitalstrata.plans import bronze, loads, refresh, screening
 from vitalstrata.plans.model import ChecksFailed, evaluate_checks
 from vitalstrata.session import build_session
 from vitalstrata.sources.inputs import Inputs
@@ -38,7 +38,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lake, source = Lake(spark, args.lake), SOURCES[args.source]
     landed = Inputs(spark, args.input, args.landed_from, args.landed_before).read(source.name)
     if source is bronze.GOOGLE:
-        landed = loads.within_page_cap(landed, args.max_pages)
+        landed = screening.within_page_cap(landed, args.max_pages)
     bronze.load(lake, source, source.entries(landed), strict=args.strict, run=bronze.Run(args.batch_id))
     return lake.row_counts(source.tables)
 

@@ -1,80 +1,16 @@
-"""Loads that go beyond a plain merge, and the reports that say what a load did."""
-
-import logging
-from functools import partial
+"""Loads that go beyond a plain merge: from a folder of files, with outcomes per row, and with a growing schema."""
 
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
-from vitalstrata.functions.times import DAY, HOUR, utc_date
 from vitalstrata.lake import Lake, TableSpec
-from vitalstrata.operators.frames import literal_rows, union_all
+from vitalstrata.operators.frames import literal_rows
 from vitalstrata.plans import bronze
-from vitalstrata.session import cached, materialize, run_together
-from vitalstrata.sources import apple, google, records, withings
-from vitalstrata.sources.entries import MISSING_KEY, REJECTION, BronzeTable, versions
-from vitalstrata.sources.inputs import Inputs
-from vitalstrata.sources.json_payloads import text
-
-log = logging.getLogger(__name__)
+from vitalstrata.session import cached, materialize
+from vitalstrata.sources import apple, records, withings
 
 SYNCED_RECORDS = TableSpec("bronze", "synced_records", ("subject_id", "record_id"), "start_date")
 
-REFRESH_HOUR_UTC = 6
-
-
-def load_counts(lake: Lake, source: bronze.Source) -> DataFrame:
-    """items_read, items_rejected and row_count of every table, for each subject or location loaded so far."""
-    owner = source.owner
-    receipts = lake.read(source.receipts)
-    names = ", ".join(f"'{table.name}'" for table in source.tables)
-    parts = [
-        receipts.selectExpr(owner, f"explode(array({names})) AS table_name"),
-        receipts.where("table_name IS NOT NULL").select(owner, "table_name", "items_read", "items_rejected"),
-        *(lake.read(t).selectExpr(owner, f"'{t.name}' AS table_name", "1 AS stored") for t in source.tables),
-    ]
-    return (
-        union_all(parts)
-        .groupBy(owner, "table_name")
-        .agg(
-            *exprs(
-                items_read="coalesce(sum(items_read), 0)",
-                items_rejected="coalesce(sum(items_rejected), 0)",
-                row_count="count(stored)",
-            )
-        )
-    )
-
-
-def screen_landings(lake: Lake, inputs: Inputs) -> DataFrame:
-    """Quarantine every payload that cannot be loaded, without loading any, and list the rejected landings."""
-
-    def screen(source: bronze.Source) -> DataFrame:
-        whole = ("string(NULL) AS table_name", "int(NULL) AS position")
-        columns = (source.owner, "landed_at", "landing_id", *whole, *REJECTION)
-        bronze.quarantine(lake, source, source.verdicts(inputs.read(source.name)).selectExpr(*columns))
-        return (
-            lake.read(source.quarantine)
-            .where(f"reason != '{MISSING_KEY}'")
-            .selectExpr(f"'{source.name}' AS source_table", "landing_id", "landed_at", "reason", "error_code")
-        )
-
-    return union_all(run_together(lake.spark, [partial(screen, source) for source in bronze.SOURCES]))
-
-
-def screen_items(lake: Lake, inputs: Inputs) -> DataFrame:
-    """Like `screen_landings`, but look inside the payloads too, and list the items that lack their key."""
-
-    def screen(source: bronze.Source) -> DataFrame:
-        bronze.quarantine(lake, source, source.entries(inputs.read(source.name)))
-        return (
-            lake.read(source.quarantine)
-            .where(f"reason = '{MISSING_KEY}'")
-            .selectExpr(f"'{source.name}' AS source_table", "landing_id", "landed_at", "table_name", "position")
-        )
-
-    return union_all(run_together(lake.spark, [partial(screen, source) for source in bronze.SOURCES]))
-
 
 def load_export_folder(lake: Lake, folder: str) -> DataFrame:
     """Load the export.xml files under `folder`, and give a verdict and element counts for each.
@@ -140,67 +76,3 @@ def measure_columns(lake: Lake) -> DataFrame:
         .agg(*exprs(filled_rows="count(value)", mean_value="avg(value)"))
     )
     return columns.join(filled, "column_name", "left").fillna(0, "filled_rows")
-
-
-def daily_runs(entries: dict[BronzeTable, DataFrame], hour_utc: int = REFRESH_HOUR_UTC) -> DataFrame:
-    """What each daily refresh inserts and replaces, if it loads all that landed since the one before.
-
-    Nothing is replayed: a key is inserted by the first run that has it, and replaced by each later one.
-    """
-    just_under_a_day = f"INTERVAL {DAY - hour_utc * HOUR} SECONDS - INTERVAL 1 MICROSECOND"
-    received = union_all(
-        versions(rows, table).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"concat_ws('/', {', '.join(table.key)}) AS row_key",
-            f"{utc_date(f'landed_at + {just_under_a_day}')} AS run_date",
-            "landing_id",
-            "position",
-        )
-        for table, rows in entries.items()
-    )
-    return (
-        received.groupBy("table_name", "row_key", "run_date")
-        .agg(*exprs(rows="count(DISTINCT landing_id, position)"))
-        .selectExpr("*", "run_date = min(run_date) OVER (PARTITION BY row_key, table_name) AS is_new")
-        .groupBy("table_name", "run_date")
-        .agg(*exprs(rows_received="sum(rows)", keys_inserted="count_if(is_new)", keys_replaced="count_if(!is_new)"))
-        .selectExpr("*", "sum(keys_inserted) OVER (PARTITION BY table_name ORDER BY run_date) AS rows_stored")
-    )
-
-
-def within_page_cap(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """The first `max_pages` pages of every download, or all. Logs a warning if that leaves any data out."""
-    if max_pages is None:
-        return pages
-    page_cap_report(pages, max_pages)
-    return pages.where(f"page_no <= {max_pages}")
-
-
-def page_cap_report(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """For each download, what a page cap keeps and cuts off, and how many of its pages never arrived usable."""
-    kept, at_cap = ("true", "false") if max_pages is None else (f"page_no <= {max_pages}", f"page_no = {max_pages}")
-    download = ("subject_id", "run_id", "data_type")
-    lists = ("dataPoints", "rollupDataPoints")
-    points = " + ".join(f"coalesce(array_size(document.{name}), 0)" for name in lists)
-    page = f"struct(landed_at, landing_id, {points} AS points, {text('document.nextPageToken')} != '' AS more)"
-    # Only the entries are counted, so their members are declared as one that no point has.
-    members = [f"{name} array<struct<uncounted string>>" for name in lists]
-    report = materialize(
-        google.checked_pages(pages, *members, "nextPageToken variant")
-        .selectExpr(*download, "page_no", f"IF(reason IS NULL, {page}, NULL) AS page")
-        .groupBy(*download, "page_no")
-        .agg(*exprs(page="max(page)"))
-        .groupBy(*download)
-        .agg(
-            *exprs(
-                pages_kept=f"count(IF({kept}, page, NULL))",
-                points_kept=f"coalesce(sum(IF({kept}, page.points, 0)), 0)",
-                points_beyond=f"coalesce(sum(IF({kept}, 0, page.points)), 0)",
-                truncated=f"count_if({at_cap} AND page.more) > 0",
-                pages_missing="greatest(max(page_no), 0) - count(IF(page_no >= 1, page, NULL))",
-            )
-        )
-    )
-    if truncated := report.where("truncated").count():
-        log.warning("%d downloads go on beyond the cap of %d pages", truncated, max_pages)
-    return report

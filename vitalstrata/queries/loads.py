@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake
 from vitalstrata.operators.frames import literal_rows, union_all
-from vitalstrata.plans import bronze, loads, silver
+from vitalstrata.plans import bronze, reports, silver
 from vitalstrata.sources import apple, google, registry
 from vitalstrata.sources import google_metrics as wearable
 from vitalstrata.sources.entries import BronzeTable
@@ -59,7 +59,7 @@ def withings_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def apple_export_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load phone exports into their three bronze tables; per subject, what was read, rejected and stored."""
-    counts = loads.load_counts(_loaded(spark, folder, bronze.APPLE), bronze.APPLE)
+    counts = reports.load_counts(_loaded(spark, folder, bronze.APPLE), bronze.APPLE)
     return counts.withColumnsRenamed({"items_read": "elements_read", "items_rejected": "rows_rejected"})
 
 
@@ -75,7 +75,7 @@ def apple_workouts_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def google_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load wearable pages into thirteen bronze tables; per table, what was read, rejected and stored."""
-    counts = loads.load_counts(_loaded(spark, folder, bronze.GOOGLE), bronze.GOOGLE)
+    counts = reports.load_counts(_loaded(spark, folder, bronze.GOOGLE), bronze.GOOGLE)
     every_table = literal_rows(spark, [(table.name,) for table in bronze.GOOGLE.tables], "table_name string")
     totals = exprs(
         points_read="coalesce(sum(items_read), 0)",

@@ -10,7 +10,7 @@ from vitalstrata.analytics import daily, rollups
 from vitalstrata.analytics.heart_rate import key_audit
 from vitalstrata.analytics.weather import in_window, window_gaps
 from vitalstrata.lake import Lake
-from vitalstrata.plans import bronze, loads, refresh, silver, unstored
+from vitalstrata.plans import bronze, loads, refresh, reports, screening, silver, unstored
 from vitalstrata.plans.model import evaluate_checks
 from vitalstrata.sources import apple, google, heart_rate, records, weather, withings
 from vitalstrata.sources.google_metrics import STEPS
@@ -54,7 +54,7 @@ def refresh_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
         withings.GROUPS: withings.entries(inputs.read(withings.INPUT)),
         STEPS.table: google.entries(inputs.read(google.INPUT), [STEPS]),
     }
-    return loads.daily_runs(entries)
+    return reports.daily_runs(entries)
 
 
 def lake_key_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,12 +64,12 @@ def lake_key_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every landing that is empty, unreadable or a provider's error, as stored in the quarantine."""
-    return loads.screen_landings(Lake.scratch(spark), Inputs(spark, folder))
+    return screening.screen_landings(Lake.scratch(spark), Inputs(spark, folder))
 
 
 def keyless_item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every day, group, summary or point that a readable payload lists without its key, as quarantined."""
-    return loads.screen_items(Lake.scratch(spark), Inputs(spark, folder))
+    return screening.screen_items(Lake.scratch(spark), Inputs(spark, folder))
 
 
 def records_upsert_changes(spark: SparkSession, folder: str, cutoff: datetime = SECOND_BATCH_FROM) -> DataFrame:
@@ -96,7 +96,7 @@ def withings_extraction_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def google_page_cap_report(spark: SparkSession, folder: str, max_pages: int = PAGE_CAP) -> DataFrame:
     """Which downloads a page cap truncates, and which lost pages."""
-    return loads.page_cap_report(Inputs(spark, folder).read(google.INPUT), max_pages)
+    return screening.page_cap_report(Inputs(spark, folder).read(google.INPUT), max_pages)
 
 
 def weather_extraction_window(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

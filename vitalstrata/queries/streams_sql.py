@@ -58,7 +58,8 @@ WITH paced AS (
 SELECT subject_id, min(sample_time) AS session_start, max(sample_time) AS session_end, count(*) AS samples,
        avg(bpm) AS avg_bpm
 FROM (
-    SELECT *, count(*) FILTER (gap > INTERVAL 15 MINUTE) OVER (PARTITION BY subject_id ORDER BY sample_time) AS n
+    SELECT *, sum(CASE WHEN gap > INTERVAL 15 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY subject_id ORDER BY sample_time) AS n
     FROM paced
 )
 GROUP BY subject_id, n
@@ -73,7 +74,7 @@ WITH instants AS (
 SELECT subject_id, min(sample_time) AS episode_start, max(sample_time) AS episode_end, count(*) AS instants,
        max(bpm) AS peak_bpm
 FROM (
-    SELECT *, count(*) FILTER (bpm < 120 OR gap > INTERVAL 10 MINUTE)
+    SELECT *, sum(CASE WHEN bpm < 120 OR gap > INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
                   OVER (PARTITION BY subject_id ORDER BY sample_time) AS n
     FROM instants
 )
