@@ -109,7 +109,8 @@ def test_build_groups_fail_alone(landed, lake):
 
 
 def test_core_and_gold_are_built_when_no_export_has_landed(landed, lake):
-    status = refresh.refresh_by_group(lake, landed.inputs).where("subject_id = 1")
+    assert main(["refresh-groups", "--input", str(landed.folder), "--lake", lake.root]) == 0
+    status = lake.read(refresh.GROUP_STATUS).where("subject_id = 1")
     assert rows_of(status, "build_group", "status") == [("apple", "missing_input"), ("core", "ok"), ("gold", "ok")]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstrata import queries
 from vitalstrata.lake import Lake
 from vitalstrata.plans import bronze, loads, refresh, screening
-from vitalstrata.plans.model import ChecksFailed, evaluate_checks
+from vitalstrata.plans.model import ChecksFailed, stored_checks
 from vitalstrata.session import build_session
 from vitalstrata.sources.inputs import Inputs
 from vitalstrata.streaming import landings, readings
@@ -33,6 +33,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report
 
 
+def _refresh_groups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refresh with a status for each subject and build group; a subject whose core fails gets no gold rows."""
+    return refresh.refresh_by_group(Lake(spark, args.lake), Inputs(spark, args.input))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load one source into bronze only."""
     lake, source = Lake(spark, args.lake), SOURCES[args.source]
@@ -58,8 +63,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the key checks on the stored silver and gold tables."""
-    lake = Lake(spark, args.lake)
-    return evaluate_checks({model: lake.read(model) for model in refresh.models_of()})
+    return stored_checks(Lake(spark, args.lake), refresh.models_of())
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -116,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--landed-from", type=_instant, metavar="TIME", help="skip earlier landings (UTC)")
         command.add_argument("--landed-before", type=_instant, metavar="TIME", help="skip this and later landings")
         command.add_argument("--batch-id", metavar="ID", help="a restart under the same id skips merged tables")
+    add("refresh-groups", _refresh_groups, "input", "lake")
     add("load-exports", _load_exports, "input", "lake")
     stream = add("stream", _stream, "input", "lake")
     stream.add_argument("jobs", nargs="+", choices=STREAMS)

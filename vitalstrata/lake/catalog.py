@@ -1,7 +1,8 @@
 """The lake: tables stored under `<root>/<layer>/<name>`, and SQL over them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 from threading import Lock
 from typing import Self
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from vitalstrata.lake.folders import Folder
 from vitalstrata.lake.table import Table, TableSpec
 from vitalstrata.operators.frames import literal_rows, union_all
-from vitalstrata.session import scratch_path
+from vitalstrata.session import run_together, scratch_path
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "ops")
 
@@ -55,6 +56,10 @@ class Lake:
         """The current rows of a table."""
         return self.table(spec).read()
 
+    def read_all(self, specs: Iterable[TableSpec]) -> list[DataFrame]:
+        """The current rows of several tables. They are opened side by side, as each waits on the file system."""
+        return run_together(self.spark, [partial(self.read, spec) for spec in specs])
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as read back from storage."""
         table = self.table(spec)
@@ -70,7 +75,7 @@ class Lake:
     def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
         """layer, table_name and row_count of the given stored tables, from one scan that reads no column."""
         names = [(index, spec.layer, spec.name) for index, spec in enumerate(specs)]
-        rows = union_all(self.read(spec).selectExpr(f"{index} AS index") for index, spec in enumerate(specs))
+        rows = union_all(table.selectExpr(f"{index} AS index") for index, table in enumerate(self.read_all(specs)))
         return (
             literal_rows(self.spark, names, "index int, layer string, table_name string")
             .join(rows.groupBy("index").count(), "index", "left")

@@ -6,6 +6,7 @@ the live paths. Until then readers see the previous version. Stored files are ne
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
@@ -20,6 +21,8 @@ from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import first_per_key, time_bounds, union_all, with_keys, without_keys
 from vitalstrata.session import cached
 
+log = logging.getLogger(__name__)
+
 Tags = Mapping[str, str | int]
 
 
@@ -204,6 +207,7 @@ class Table:
             "tags": dict(tags or {}),
         }
         self._versions.publish_text(_file_name(number), json.dumps(content))
+        log.info("Published version %d of %s", number, self.spec.full_name)
 
 
 def _file_name(number: int) -> str:

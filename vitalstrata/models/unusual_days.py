@@ -24,6 +24,7 @@ METRICS = (RESTING_HEART_RATE, VARIABILITY, OXYGEN, SLEEP, STEPS)
 # Column -> the least spread assumed for it, so that one step of a very steady reading is no sensation.
 LEAST_SPREAD = {"resting_heart_rate": 1.5, "avg_hrv_ms": 3.0, "spo2_avg_pct": 0.7, "sleep_hours": 0.6, "steps": 800.0}
 MIN_DAYS = 7
+LONGEST_NAP_MINUTES = 120
 UNUSUAL_FROM_SCORE = 3.0
 
 # Correlations are pulled toward zero as if this many further days had shown none.
@@ -34,12 +35,13 @@ _MAD_OF_STANDARD_NORMAL = NormalDist().inv_cdf(0.75)
 def daily_metrics(points: DataFrame) -> DataFrame:
     """The five metrics per day, from the points of `METRICS`.
 
-    A day's sleep is the longest session that ends on it. Summed by start, as in silver, a bedtime just after
-    midnight or a night recorded by two devices would look like the most unusual day of the year.
+    A day's sleep is the longest session that ends on it, and unknown if that is a mere nap. Summed by start, as in
+    silver, a bedtime just after midnight or a night recorded by two devices would look highly unusual.
     """
     by_waking = f"IF({is_of(SLEEP)}, coalesce(end_time, start_time), start_time) AS start_time"
     placed = points.selectExpr("* EXCEPT (start_time)", by_waking)
-    return google_daily(placed, METRICS, sleep_hours="max(minutes_asleep) / 60")
+    main_sleep = f"max(minutes_asleep) FILTER (WHERE minutes_asleep > {LONGEST_NAP_MINUTES}) / 60"
+    return google_daily(placed, METRICS, sleep_hours=main_sleep)
 
 
 def rank_days(days: DataFrame) -> DataFrame:

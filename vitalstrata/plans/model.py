@@ -40,7 +40,7 @@ class Model(TableSpec):
 
     def rebuild(self, lake: Lake) -> None:
         """Replace the stored table with one built from the stored inputs."""
-        lake.table(self).replace(self.build(*map(lake.read, self.inputs)))
+        lake.table(self).replace(self.build(*lake.read_all(self.inputs)))
 
     def presented(self, lake: Lake) -> DataFrame:
         """The stored table in reading order, nulls last. Storage itself is unordered."""
@@ -89,9 +89,14 @@ def evaluate_checks(tables: Mapping[Model, DataFrame]) -> DataFrame:
     )
 
 
+def stored_checks(lake: Lake, models: Sequence[Model]) -> DataFrame:
+    """`evaluate_checks` on the stored tables."""
+    return evaluate_checks(dict(zip(models, lake.read_all(models), strict=True)))
+
+
 def failed_checks(lake: Lake, models: Sequence[Model], strict: bool = False) -> list[Row]:
     """Check stored tables and log each check that fails. With `strict`, raise ChecksFailed if any does."""
-    failed = evaluate_checks({model: lake.read(model) for model in models}).where("NOT passed").collect()
+    failed = stored_checks(lake, models).where("NOT passed").collect()
     messages = sorted(f"{row.table_name}.{row.column_name} {row.check_name}: {row.failures}" for row in failed)
     for message in messages:
         log.warning("Check failed: %s", message)
