@@ -13,6 +13,8 @@ from vitalstrata.sources.entries import current_rows
 from vitalstrata.sources.google_metrics import EXERCISE
 from vitalstrata.sources.inputs import Inputs
 
+FROM_JSON = [unstored.weather_days, unstored.scale_groups, unstored.google_days]
+
 
 @pytest.fixture
 def plan_of(spark, sample_folder, capsys):
@@ -23,7 +25,7 @@ def plan_of(spark, sample_folder, capsys):
     return explain
 
 
-@pytest.mark.parametrize("build", [unstored.weather_days, unstored.scale_groups, unstored.google_days])
+@pytest.mark.parametrize("build", FROM_JSON)
 def test_json_is_scanned_and_parsed_once_in_the_jvm(plan_of, build):
     plan = plan_of(build)
     assert (plan.count("ReadSchema"), plan.count("from_json(")) == (1, 1)
@@ -42,6 +44,15 @@ def test_a_parse_that_one_thread_cached_is_not_repeated_by_others(spark, plan_of
     assert "InMemoryTableScan" in plan
 
 
+@pytest.mark.parametrize("build", [*FROM_JSON, unstored.apple_days])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_folder, capsys, build):
+    # Without adaptive execution the code of all stages exists before any of them has run.
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", "false")
+    build(Inputs(static, sample_folder)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_exports_are_scanned_once_for_all_daily_metrics(plan_of):
     plan = plan_of(unstored.apple_days)
     assert (plan.count("ReadSchema"), plan.count(") MapInArrow")) == (1, 1)

@@ -93,6 +93,21 @@ def test_the_command_line_runs_a_query_and_explains_a_missing_folder(landed, lak
     assert "does not exist" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        (["load-registry"], "bronze.registered_metrics"),
+        (["load-records"], "bronze.synced_records"),
+        (["pivot"], "silver.records_daily"),
+        (["rollup", "--as-of", "2025-04-30"], "silver.heart_rate_daily"),
+    ],
+)
+def test_the_command_line_stores_single_tables(sample_folder, lake, command, table):
+    assert main([*command, "--input", sample_folder, "--lake", lake.root]) == 0
+    assert lake.table_names() == [table]
+    assert not lake.open(table).read().isEmpty()
+
+
 def test_build_groups_fail_alone(landed, lake):
     land_exports(landed)
     status = refresh.refresh_by_group(lake, landed.inputs)

@@ -1,5 +1,6 @@
 """The shared folder, and jobs that run side by side."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -27,6 +28,18 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         session.shared_folder(stand_in("yarn", None))
 
 
+def test_tuning_leaves_chosen_settings_alone(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+
+
+def test_a_local_session_falls_back_on_a_temporary_folder():
+    spark = stand_in("local[2]", None)
+    session.shared_folder(spark)
+    (folder,) = spark.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
+
+
 def test_a_failing_job_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -13,7 +13,7 @@ from tests.crowded import crowded_tables
 from vitalstrata.cli import main
 from vitalstrata.lake import Lake
 from vitalstrata.plans import bronze, refresh
-from vitalstrata.queries import loads_sql, streams_sql
+from vitalstrata.queries import loads_sql, streams, streams_sql
 from vitalstrata.sources import apple, google, heart_rate, weather
 from vitalstrata.streaming import landings, readings
 from vitalstrata.streaming.job import StreamJob
@@ -118,6 +118,15 @@ def test_streams_that_share_a_table_run_together(lake, landing):
         assert rows_of(lake.read(table), "samples", "avg_bpm") == [(2, 70.0)]
 
 
+def test_a_ready_made_stream_resumes_in_the_lake_it_is_given(spark, lake, landing):
+    for bpm in (60, 80):
+        landing.land(heart_rate.INPUT, [sample(at(), 60), sample(at(bpm), bpm)])
+        hours = streams.stream_heart_rate_hourly(spark, str(landing.folder), lake)
+    streams.stream_heart_rate_hourly(spark, str(landing.folder), lake)
+    assert rows_of(hours, "samples", "max_bpm") == [(3, 80)]
+    assert lake.table(readings.SAMPLES).version().number == 2
+
+
 def test_a_stream_needs_its_input_to_exist(lake, landing):
     with pytest.raises(FileNotFoundError, match=weather.INPUT):
         landings.WEATHER.catch_up(lake, landing.inputs)

@@ -4,15 +4,17 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata import queries
+from vitalstrata.analytics import rollups
 from vitalstrata.lake import Lake
-from vitalstrata.plans import bronze, loads, refresh, screening
+from vitalstrata.plans import bronze, loads, pivot, refresh, screening
 from vitalstrata.plans.model import ChecksFailed, stored_checks
 from vitalstrata.session import build_session
+from vitalstrata.sources import google, heart_rate, records, registry
 from vitalstrata.sources.inputs import Inputs
 from vitalstrata.streaming import landings, readings
 
@@ -53,6 +55,30 @@ def _load_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loads.load_export_folder(Lake(spark, args.lake), args.input)
 
 
+def _load_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the wearable metrics that metric_registry declares into bronze.registered_metrics."""
+    lake, inputs = Lake(spark, args.lake), Inputs(spark, args.input)
+    return loads.merge_registered_metrics(lake, inputs.read(google.INPUT), inputs.read(registry.INPUT))
+
+
+def _load_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge pushed phone records into bronze.synced_records, and count the outcomes."""
+    deliveries = Inputs(spark, args.input).read(records.INPUT)
+    return loads.merge_synced_records(Lake(spark, args.lake), deliveries).groupBy("outcome").count()
+
+
+def _pivot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build silver.records_daily with the columns that pivot_metrics declares."""
+    lake, inputs = Lake(spark, args.lake), Inputs(spark, args.input)
+    return pivot.store_declared_metrics(lake, inputs.read(records.INPUT), inputs.read(pivot.INPUT))
+
+
+def _rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Roll recent heart-rate samples up into silver.heart_rate_daily."""
+    rows = Inputs(spark, args.input).read(heart_rate.INPUT)
+    return rollups.update_daily_rollup(Lake(spark, args.lake), rows, args.as_of, args.lookback_days)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from newly landed files."""
     lake, inputs = Lake(spark, args.lake), Inputs(spark, args.input)
@@ -122,6 +148,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--batch-id", metavar="ID", help="a restart under the same id skips merged tables")
     add("refresh-groups", _refresh_groups, "input", "lake")
     add("load-exports", _load_exports, "input", "lake")
+    add("load-registry", _load_registry, "input", "lake")
+    add("load-records", _load_records, "input", "lake")
+    add("pivot", _pivot, "input", "lake")
+    rollup = add("rollup", _rollup, "input", "lake")
+    rollup.add_argument("--as-of", type=date.fromisoformat, required=True, metavar="DATE", help="the last day")
+    rollup.add_argument("--lookback-days", type=int, default=rollups.LOOKBACK_DAYS, metavar="N")
     stream = add("stream", _stream, "input", "lake")
     stream.add_argument("jobs", nargs="+", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep polling, e.g. '10 minutes'; else stop once caught up")

@@ -1,4 +1,4 @@
-"""Loads that go beyond a plain merge: from a folder of files, with outcomes per row, and with a growing schema."""
+"""Loads that go beyond a plain merge: from files, from a registry, with outcomes per row, with a growing schema."""
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +7,7 @@ from vitalstrata.lake import Lake, TableSpec
 from vitalstrata.operators.frames import literal_rows
 from vitalstrata.plans import bronze
 from vitalstrata.session import cached, materialize
-from vitalstrata.sources import apple, records, withings
+from vitalstrata.sources import apple, records, registry, withings
 
 SYNCED_RECORDS = TableSpec("bronze", "synced_records", ("subject_id", "record_id"), "start_date")
 
@@ -31,6 +31,12 @@ def load_export_folder(lake: Lake, folder: str) -> DataFrame:
     )
 
 
+def merge_registered_metrics(lake: Lake, pages: DataFrame, declarations: DataFrame) -> DataFrame:
+    """Merge the points of every metric that the registry declares, and summarise all stored ones per day."""
+    bronze.merge(lake, registry.entries(pages, declarations), [registry.POINTS])
+    return registry.daily_summary(lake.read(registry.POINTS))
+
+
 def merge_synced_records(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Merge pushed records by content hash. Returns every stored row with the `outcome` of the merge for it.
 

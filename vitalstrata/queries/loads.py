@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake
 from vitalstrata.operators.frames import literal_rows, union_all
-from vitalstrata.plans import bronze, reports, silver
+from vitalstrata.plans import bronze, loads, reports, silver
 from vitalstrata.sources import apple, google, registry
 from vitalstrata.sources import google_metrics as wearable
 from vitalstrata.sources.entries import BronzeTable
@@ -124,7 +124,5 @@ def google_exercise_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def google_registry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load every metric that the registry declares into bronze, and summarise each per subject and day."""
-    inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
-    entries = registry.entries(inputs.read(google.INPUT), inputs.read(registry.INPUT))
-    bronze.merge(lake, entries, [registry.POINTS])
-    return registry.daily_summary(lake.read(registry.POINTS))
+    inputs = Inputs(spark, folder)
+    return loads.merge_registered_metrics(Lake.scratch(spark), inputs.read(google.INPUT), inputs.read(registry.INPUT))

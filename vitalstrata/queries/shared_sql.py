@@ -6,16 +6,19 @@ no comments, CDATA sections or numeric character references.
 
 
 def number(text: str) -> str:
+    """A finite number in decimal or exponent notation."""
     pattern = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     value = f"try_cast({text} AS DOUBLE)"
     return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END)"
 
 
 def whole(text: str) -> str:
+    """A number truncated toward zero."""
     return f"try_cast(trunc({number(text)}) AS BIGINT)"
 
 
 def seconds(text: str) -> str:
+    """A duration or offset in whole seconds."""
     return whole(f"rtrim({text}, 's')")
 
 
@@ -30,34 +33,41 @@ def string(document: str, path: str) -> str:
 
 
 def date(text: str) -> str:
+    """A date written as YYYY-MM-DD."""
     return rf"(CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_cast({text} AS DATE) END)"
 
 
 def civil_date(parts: str) -> str:
+    """The date of a JSON object with year, month and day."""
     year, month, day = (whole(member(parts, name)) for name in ("year", "month", "day"))
     return f"(CASE WHEN {year} BETWEEN 1 AND 9999 THEN try(make_date({year}, {month}, {day})) END)"
 
 
 def json_time(text: str) -> str:
+    """An instant written as 2025-03-01T23:30:00Z."""
     pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z"
     return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast(rtrim({text}, 'Z') AS TIMESTAMP) END)"
 
 
 def phone_time(text: str) -> str:
+    """An instant written as 2025-03-01 23:30:00 +0100."""
     pattern = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d [+-]\d{4}"
     parsed = utc(f"try_strptime({text}, '%Y-%m-%d %H:%M:%S %z')")
     return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN {parsed} END)"
 
 
 def utc(instant: str) -> str:
+    """A zoned instant as a TIMESTAMP in UTC."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def local(instant: str, offset_s: str) -> str:
+    """The local wall-clock time of an instant."""
     return f"({instant} + to_seconds(coalesce({offset_s}, 0)))"
 
 
 def content_hash(*fields: str) -> str:
+    """The id of a reading that has no name."""
     spelled = [f"coalesce({field}, 'None')" for field in fields]
     return f"sha1(concat_ws('|', {', '.join(spelled)}))"
 

@@ -1,4 +1,7 @@
-"""Running each stream until it has caught up with the input folder, and reading the table that it keeps."""
+"""Running each stream until it has caught up with the input folder, and reading the table that it keeps.
+
+Given the `lake` of an earlier call, a stream resumes there and reads only the files that have landed since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,19 +13,19 @@ from vitalstrata.streaming import landings, readings
 from vitalstrata.streaming.job import StreamJob
 
 
-def _caught_up(spark: SparkSession, folder: str, job: StreamJob) -> Lake:
-    lake = Lake.scratch(spark)
+def _caught_up(spark: SparkSession, folder: str, lake: Lake | None, job: StreamJob) -> Lake:
+    lake = lake or Lake.scratch(spark)
     job.catch_up(lake, Inputs(spark, folder))
     return lake
 
 
-def _final_table(spark: SparkSession, folder: str, job: StreamJob) -> DataFrame:
-    return _caught_up(spark, folder, job).read(job.derived[-1].table)
+def _final_table(spark: SparkSession, folder: str, lake: Lake | None, job: StreamJob) -> DataFrame:
+    return _caught_up(spark, folder, lake, job).read(job.derived[-1].table)
 
 
-def stream_apple_reingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_apple_reingest(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Merge phone exports as they arrive; for every stored row, the export that supplied it."""
-    lake = _caught_up(spark, folder, landings.APPLE_EXPORTS)
+    lake = _caught_up(spark, folder, lake, landings.APPLE_EXPORTS)
     return union_all(
         lake.read(table).selectExpr(
             "subject_id",
@@ -34,47 +37,47 @@ def stream_apple_reingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_weather_reingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weather_reingest(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Silver weather, kept current while corrections to old days arrive, with each row's response."""
     values = ("temp_max", "temp_min", "temp_range", "precipitation", "pressure_msl")
-    return _final_table(spark, folder, landings.WEATHER).select("location_id", "date", "response_id", *values)
+    return _final_table(spark, folder, lake, landings.WEATHER).select("location_id", "date", "response_id", *values)
 
 
-def stream_withings_latest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_withings_latest(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Each subject's current value of every body measure, as responses and revisions arrive."""
-    return _final_table(spark, folder, landings.BODY_MEASURES)
+    return _final_table(spark, folder, lake, landings.BODY_MEASURES)
 
 
-def stream_google_daily_steps(spark: SparkSession, folder: str) -> DataFrame:
+def stream_google_daily_steps(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Daily steps and distance, of which each batch of pages recomputes only the days that it affects."""
-    return _final_table(spark, folder, landings.STEPS_AND_DISTANCE)
+    return _final_table(spark, folder, lake, landings.STEPS_AND_DISTANCE)
 
 
-def stream_gold_exercise_minutes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_gold_exercise_minutes(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Exercise totals per type, kept current while sessions arrive, are shortened or change type."""
-    return _final_table(spark, folder, landings.EXERCISE_MINUTES)
+    return _final_table(spark, folder, lake, landings.EXERCISE_MINUTES)
 
 
-def stream_records_first_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_records_first_arrivals(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Per landing day and type, how many pushed records were new, repeated or late."""
-    return _final_table(spark, folder, readings.RECORD_ARRIVALS)
+    return _final_table(spark, folder, lake, readings.RECORD_ARRIVALS)
 
 
-def stream_heart_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_heart_rate_hourly(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """An hourly heart-rate history from a stream of late and repeated samples."""
-    return _final_table(spark, folder, readings.HEART_RATE_HOURLY)
+    return _final_table(spark, folder, lake, readings.HEART_RATE_HOURLY)
 
 
-def stream_heart_rate_wear_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_heart_rate_wear_sessions(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The sessions during which a device was worn. A late sample can join two into one."""
-    return _final_table(spark, folder, readings.WEAR)
+    return _final_table(spark, folder, lake, readings.WEAR)
 
 
-def stream_heart_rate_high_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_heart_rate_high_episodes(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """An alert for every sustained stretch of high heart rate. A late sample can withdraw one."""
-    return _final_table(spark, folder, readings.HIGH_RATE)
+    return _final_table(spark, folder, lake, readings.HIGH_RATE)
 
 
-def stream_steps_with_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_steps_with_heart_rate(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Hourly steps with the heart rate of the same hour, whichever of the two streams comes first."""
-    return _final_table(spark, folder, readings.STEPS_WITH_HEART_RATE)
+    return _final_table(spark, folder, lake, readings.STEPS_WITH_HEART_RATE)

@@ -25,33 +25,40 @@ PARSER_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
-# Tuning only: every job returns the same rows on a session without these settings.
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+# The rest is tuning: every job returns the same rows on a session without it.
+RUNTIME_TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this type carries min/max statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A landed row can hold hundreds of kilobytes of payload.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Caches here are short-lived and bounded, so compressing them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Keeps a small cached batch from being stored as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+STARTUP_TUNING = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression quadruples the time to build a plan.
+    # Recording a Python call site for every column expression quadruples the time to build one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's tuning. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("vitalstrata").config(map=PARSER_SETTINGS | SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("vitalstrata").config(map=STARTUP_TUNING | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_unset(spark, PARSER_SETTINGS | RUNTIME_TUNING)
+    return spark
 
 
-def prepare_for_parsing(spark: SparkSession) -> None:
-    """Apply the `PARSER_SETTINGS` to a session that was built elsewhere, leaving its owner's choices in place."""
-    for setting, value in PARSER_SETTINGS.items():
+def set_where_unset(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply runtime settings, leaving any choice that the session's owner has made in place."""
+    for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
 

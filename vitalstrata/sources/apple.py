@@ -16,8 +16,8 @@ from vitalstrata.sources.entries import (
     MISSING_KEY,
     UNREADABLE,
     BronzeTable,
+    select_wide,
     unreadable_reason,
-    with_types,
 )
 from vitalstrata.sources.file_listing import find_files
 from vitalstrata.sources.xml_scan import ElementSearch, scan_files, scan_texts
@@ -129,7 +129,7 @@ def _typed(scanned: DataFrame, tables: Sequence[BronzeTable], reason: str, sourc
     keyless = f"(table_name = '{ACTIVITY.name}' AND date IS NULL)" if ACTIVITY in tables else "false"
     typed = {column: f"CASE tag {' '.join(cases)} END" for column, cases in branches.items()}
     flat = scanned.selectExpr("*", "export_id AS landing_id", f"{reason} AS fault", "element.*", "element.attributes.*")
-    return with_types(flat, ("subject_id", "readable", "fault", "attributes", source), typed).selectExpr(
+    return select_wide(flat, ("subject_id", "readable", "fault", "attributes", source), typed).selectExpr(
         *("subject_id", *LINEAGE, *typed),
         f"table_name IS NOT NULL AND NOT {keyless} AS accepted",
         f"CASE WHEN NOT readable THEN fault WHEN {keyless} THEN '{MISSING_KEY}' END AS reason",

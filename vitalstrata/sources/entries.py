@@ -66,15 +66,15 @@ def explode_items(landings: DataFrame, items: str, *carried: str) -> DataFrame:
     return exploded.selectExpr(*kept, "index + 1 AS position", "item")
 
 
-def with_types(items: DataFrame, kept: Sequence[str], typed: Mapping[str, str]) -> DataFrame:
-    """The lineage and `kept` columns of parsed items, followed by the `typed` expressions.
+def select_wide(items: DataFrame, kept: Sequence[str], computed: Mapping[str, str]) -> DataFrame:
+    """The lineage and `kept` columns of parsed items, followed by many or large `computed` ones.
 
-    Typing takes a lot of code per column. Whole-stage code generation would put all of it in one method, too
-    large for the JVM to compile, and it would then run several times slower. Spark compiles a projection that
-    holds a lambda as many small methods instead, so the position passes through one.
+    Whole-stage code generation would put them all in one method, too large for the JVM to compile, and it would
+    run several times slower. Spark splits a projection that holds a lambda into small methods instead, so the
+    position passes through one.
     """
     lineage = ("landed_at", "landing_id", "transform(array(position), same -> same)[0] AS position")
-    return items.selectExpr(*lineage, *kept, *(f"{sql} AS {column}" for column, sql in typed.items()))
+    return items.selectExpr(*lineage, *kept, *(f"{sql} AS {column}" for column, sql in computed.items()))
 
 
 def rejection(keyless: str) -> list[str]:

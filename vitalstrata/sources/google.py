@@ -9,7 +9,7 @@ from vitalstrata.functions import quoted
 from vitalstrata.functions.ids import content_hash, name_or
 from vitalstrata.functions.numbers import decimal_text, number, whole_number
 from vitalstrata.operators.frames import first_per_key
-from vitalstrata.sources.entries import LATEST_FIRST, LINEAGE, REJECTION, explode_items, rejection, with_types
+from vitalstrata.sources.entries import LATEST_FIRST, LINEAGE, REJECTION, explode_items, rejection, select_wide
 from vitalstrata.sources.google_metrics import METRICS, TEXT, TIME, Hashed, Kind, Metric
 from vitalstrata.sources.json_payloads import with_document, with_verdict
 
@@ -53,8 +53,9 @@ def entries(pages: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         typed["data_point_id"] = name_or(typed["data_point_id"], hashes)
     keyless = _by_metric({metric: "date IS NULL" if metric.keyed_by_date else "false" for metric in metrics})
     table_name = _by_metric({metric: quoted(metric.table.name) for metric in metrics})
-    as_written = items.selectExpr("*", *(f"{_by_metric(paths[column])} AS {column}" for column in typed))
-    return with_types(as_written, ("subject_id", "data_type", "item", *REJECTION), typed).selectExpr(
+    kept = ("subject_id", "data_type", "item", *REJECTION)
+    as_written = select_wide(items, kept, {column: _by_metric(paths[column]) for column in typed})
+    return select_wide(as_written, kept, typed).selectExpr(
         *("subject_id", "data_type", *LINEAGE, *typed),
         f"IF(position IS NULL, NULL, {table_name}) AS table_name",
         f"position IS NOT NULL AND NOT {keyless} AS accepted",

@@ -8,7 +8,7 @@ from vitalstrata.functions import exprs, quoted
 from vitalstrata.functions.numbers import duration_seconds, number
 from vitalstrata.functions.times import civil_date, local_date, utc_instant
 from vitalstrata.operators.frames import collect_settings, literal_rows
-from vitalstrata.sources.entries import LINEAGE, BronzeTable, explode_items, with_types
+from vitalstrata.sources.entries import LINEAGE, BronzeTable, explode_items, select_wide
 from vitalstrata.sources.google import checked_pages
 from vitalstrata.sources.google_metrics import DATE
 from vitalstrata.sources.json_payloads import text
@@ -77,7 +77,7 @@ def entries(pages: DataFrame, registry: DataFrame) -> DataFrame:
         "own_date": civil_date("date_parts"),
     }
     return (
-        with_types(as_written, ("subject_id", "metric", "shape", "start_text", "end_text", "category"), typed)
+        select_wide(as_written, ("subject_id", "metric", "shape", "start_text", "end_text", "category"), typed)
         .selectExpr("*", f"coalesce({local_date('start_time', 'offset_s')}, own_date) AS date")
         .selectExpr(
             *("subject_id", "metric", "date", "value", *LINEAGE),
