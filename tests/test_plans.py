@@ -2,10 +2,12 @@
 
 import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from vitalstrata.operators.frames import scanned_bytes
 from vitalstrata.plans import unstored
 from vitalstrata.session import cached, run_together
 from vitalstrata.sources import weather
@@ -53,6 +55,11 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_the_size_of_a_parse_is_that_of_its_input(spark, sample_folder):
+    entries = weather.entries(Inputs(spark, sample_folder).read(weather.INPUT))
+    assert scanned_bytes(entries) == Path(sample_folder, f"{weather.INPUT}.parquet").stat().st_size
+
+
 def test_exports_are_scanned_once_for_all_daily_metrics(plan_of):
     plan = plan_of(unstored.apple_days)
     assert (plan.count("ReadSchema"), plan.count(") MapInArrow")) == (1, 1)

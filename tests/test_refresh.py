@@ -151,14 +151,13 @@ def test_a_restart_merges_only_the_tables_that_a_stopped_refresh_left(landing, l
     assert (merged_twice(), rows_of(lake.read(silver.GOOGLE_DAILY), "steps")) == (13, [(250,)])
 
 
-def test_loading_again_from_many_files_changes_nothing(spark, landing, lake):
+def test_loading_again_changes_nothing_be_the_input_large_or_small(landing, lake):
     points = [daily_point("dailyRestingHeartRate", day(1), beatsPerMinute=60), {}]
     pages = [page("daily-resting-heart-rate", *points, page_id=1), {"page_id": 2, "data_type": "steps", "payload": "{"}]
     source = replace(bronze.GOOGLE, tables=(bronze.GOOGLE.tables[0], bronze.GOOGLE.tables[7]))
-    for files in (1, spark.sparkContext.defaultParallelism):
-        for _ in range(files):
-            landing.land(google.INPUT, pages * 2)
-        bronze.load(lake, source, source.entries(landing.inputs.read(google.INPUT)))
+    for claimed_bytes in (2**50, 1):
+        landing.land(google.INPUT, pages * 2)
+        bronze.load(lake, source, source.entries(landing.inputs.read(google.INPUT)), input_bytes=claimed_bytes)
         assert rows_of(reports.load_counts(lake, source)) == [
             (1, "google_health_resting_heart_rate_daily", 2, 1, 1),
             (1, "google_health_steps", 0, 0, 0),

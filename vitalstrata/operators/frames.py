@@ -32,6 +32,12 @@ def collect_settings(rows: DataFrame) -> list[Row]:
     return sorted(settings, key=lambda row: row[0])
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that `rows` are computed from, as far as Spark knows it without a job."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan over all cores if it has too few splits to keep half of them busy.
 

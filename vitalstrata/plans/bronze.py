@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, Table, TableSpec
 from vitalstrata.lake.folders import Folder
-from vitalstrata.operators.frames import first_per_key
+from vitalstrata.operators.frames import first_per_key, scanned_bytes
 from vitalstrata.session import cached, run_together
 from vitalstrata.sources import apple, google, weather, withings
 from vitalstrata.sources.entries import LATEST_FIRST, MISSING_KEY, PROVIDER_ERROR, BronzeTable, versions
 from vitalstrata.sources.google_metrics import METRICS
 
+# Up to this much stored input per core, parsed entries are cached rather than written out.
+MAX_CACHED_BYTES_PER_CORE = 6 << 20
+
 
 class ProviderError(RuntimeError):
     """A strict load met a response in which the provider reported a failure."""
@@ -96,12 +99,14 @@ def load(
     *,
     strict: bool = False,
     run: Run = UNNAMED_RUN,
+    input_bytes: int | None = None,
 ) -> None:
     """Like `merge`, into all of the source's tables by default, but also keep its quarantine and receipts.
 
-    With `strict`, a provider's error is quarantined and then raised before anything is merged.
+    With `strict`, a provider's error is quarantined and then raised before anything is merged. Give
+    `input_bytes` if the entries come from files that Spark does not scan itself.
     """
-    with _parsed_once(entries) as batch:
+    with _parsed_once(entries, input_bytes) as batch:
         if strict and (failed := batch.where(f"reason = '{PROVIDER_ERROR}'").first()):
             quarantine(lake, source, batch)
             raise ProviderError(f"Landing {failed.landing_id} of {source.name} has status {failed.error_code}")
@@ -147,14 +152,14 @@ def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run) -> None
 
 
 @contextmanager
-def _parsed_once(entries: DataFrame) -> Iterator[DataFrame]:
+def _parsed_once(entries: DataFrame, input_bytes: int | None = None) -> Iterator[DataFrame]:
     """Share one parse among several jobs.
 
-    Each job would scan the whole of a cache, which only suits an input of no more files than there are cores.
-    A larger one is written to one shared folder per table, so that each merge reads nothing but its own rows.
+    Each job would scan the whole of a cache, which only suits a small input. A larger one is written to one
+    shared folder per table, so that each merge reads nothing but its own rows.
     """
     spark = entries.sparkSession
-    if len(entries.inputFiles()) <= spark.sparkContext.defaultParallelism:
+    if (input_bytes or scanned_bytes(entries)) <= MAX_CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
         with cached(entries):
             # Fill the cache first, or every job would hold task slots while it waits for the same blocks.
             entries.count()

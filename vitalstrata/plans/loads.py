@@ -18,7 +18,8 @@ def load_export_folder(lake: Lake, folder: str) -> DataFrame:
     A file is rejected whole if it is not a complete export or its path does not say whose it is.
     """
     files = materialize(apple.export_files(lake.spark, folder))
-    bronze.load(lake, bronze.APPLE, apple.file_entries(files.dropna()))
+    (total_bytes,) = files.selectExpr("sum(size_bytes)").first()
+    bronze.load(lake, bronze.APPLE, apple.file_entries(files.dropna()), input_bytes=total_bytes)
     counted = {"records": apple.RECORDS, "workouts": apple.WORKOUTS, "summaries": apple.ACTIVITY}
     loaded = (
         lake.read(bronze.APPLE.receipts)
