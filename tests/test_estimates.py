@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
+from tests.brute_force import huber_loss, least_huber_loss
 from tests.building import at, frame_of, rows_of, sample
 from tests.comparing import run_sql
-from tests.test_operators import huber_loss, least_huber_loss
 from vitalstrata.analytics.heart_rate import daily_rhythm
 from vitalstrata.queries import analyses, analyses_sql, shared_sql
 from vitalstrata.sources import heart_rate

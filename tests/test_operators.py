@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.brute_force import groups_of, huber_loss, least_huber_loss
 from tests.building import at, rows_of
 from vitalstrata.operators import kmeans
 from vitalstrata.operators.components import component_roots
@@ -28,27 +29,6 @@ def skewed_key(chance: random.Random) -> int:
     return chance.choice([1, 1, 1, 2, 3])
 
 
-def groups_of(nodes, edges) -> set[frozenset]:
-    group = {node: frozenset([node]) for node in nodes}
-    for one, other in edges:
-        if group[one] is not group[other]:
-            joined = group[one] | group[other]
-            group |= dict.fromkeys(joined, joined)
-    return set(group.values())
-
-
-def huber_loss(residuals: np.ndarray) -> float:
-    size = np.abs(residuals)
-    return np.where(size <= 1, size**2 / 2, size - 0.5).sum()
-
-
-def least_huber_loss(x: np.ndarray, y: np.ndarray) -> float:
-    line = np.polyfit(x, y, 1)
-    for _ in range(2000):
-        line = np.polyfit(x, y, 1, w=np.maximum(1, np.abs(y - np.polyval(line, x))) ** -0.5)
-    return huber_loss(y - np.polyval(line, x))
-
-
 def test_a_table_of_declarations_must_be_small(spark):
     with pytest.raises(ValueError, match="at most"):
         collect_settings(spark.range(MAX_SETTINGS + 1))

@@ -17,12 +17,14 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
-# What the parsers need of any session.
-PARSER_SETTINGS = {
+# What loads need of any session.
+LOAD_SETTINGS = {
     # JSON allows a repeated member name, and `from_json` takes the last. By default a variant refuses it.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch of XML at the default 64 MB is held in several copies per task, and the parser idles while it fills.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Keeps a small cached batch from being stored as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # The rest is tuning: every job returns the same rows on a session without it.
@@ -34,8 +36,6 @@ RUNTIME_TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Caches here are short-lived and bounded, so compressing them costs more than it saves.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # Keeps a small cached batch from being stored as one file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 STARTUP_TUNING = {
     "spark.ui.enabled": "false",
@@ -52,7 +52,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session with the library's tuning. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("vitalstrata").config(map=STARTUP_TUNING | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, PARSER_SETTINGS | RUNTIME_TUNING)
+    set_where_unset(spark, LOAD_SETTINGS | RUNTIME_TUNING)
     return spark
 
 

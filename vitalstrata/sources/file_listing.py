@@ -30,7 +30,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def find_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """uri, size_bytes and modified_at of every file called `name` under `folder`, spread evenly over tasks."""
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
     found = spark.sql(f"SELECT {quoted(Folder(spark, folder).uri)} AS uri")
     for recursive in (False, False, True):
         listing = partial(_list_folders, name=name, recursive=recursive)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from vitalstrata.functions.times import instant_literal
 from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import literal_rows, spread
-from vitalstrata.session import PARSER_SETTINGS, set_where_unset
+from vitalstrata.session import LOAD_SETTINGS, set_where_unset
 
 SCHEMAS = {
     "subjects": "subject_id bigint, location_id bigint, birth_year int",
@@ -59,7 +59,7 @@ class Inputs:
     max_files_per_batch: int = 10_000
 
     def __post_init__(self) -> None:
-        set_where_unset(self.spark, PARSER_SETTINGS)
+        set_where_unset(self.spark, LOAD_SETTINGS)
 
     def split_at(self, moment: datetime) -> tuple[Self, Self]:
         """What landed before `moment`, and everything else."""
