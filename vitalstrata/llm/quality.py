@@ -85,8 +85,11 @@ def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: float) -> Data
                 results = [pa.array(chances @ model.grades), pa.array(chances @ (model.grades >= min_grade))]
             yield pa.record_batch([*batch.columns, *results], names=[*batch.column_names, *_SCORES])
 
-    rows = docs.drop(*_SCORES)
-    return rows.mapInArrow(score, rows.withColumns(dict.fromkeys(_SCORES, F.lit(None).cast("double"))).schema)
+    kept = docs.drop(*_SCORES)
+    # `mapInArrow` cannot pass on a column whose name has a dot.
+    rows = kept.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(kept.columns)))
+    schema = rows.withColumns(dict.fromkeys(_SCORES, F.lit(None).cast("double"))).schema
+    return rows.mapInArrow(score, schema).toDF(*kept.columns, *_SCORES)
 
 
 def select_by_quality(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
