@@ -115,6 +115,17 @@ def test_a_file_that_was_still_being_copied_loads_the_next_time(lake, tmp_path):
         assert rows_of(loads.load_export_folder(lake, str(tmp_path / "exports")), "status", "records") == [verdict]
 
 
+def test_a_replaced_file_gets_a_verdict_of_its_own(lake, tmp_path):
+    place = "subject_id=7/export_id=1/landed_at=2025-03-02T00%3A00%3A00Z/export.xml"
+    first = export(element("Record", value=0), element("Workout"))["payload"]
+    second = export(*(element("Record", value=n) for n in range(3)))["payload"]
+    verdicts = {first: ("loaded", 1, 1), second: ("loaded", 3, 0), second[:-9]: ("rejected", None, None)}
+    for text, verdict in verdicts.items():
+        drop_file(tmp_path / "exports", place, text)
+        found = loads.load_export_folder(lake, str(tmp_path / "exports"))
+        assert rows_of(found, "status", "records", "workouts") == [verdict]
+
+
 def test_a_missing_folder_is_explained(lake, tmp_path):
     with pytest.raises(FileNotFoundError, match="Unzip each export"):
         loads.load_export_folder(lake, str(tmp_path / "absent"))

@@ -36,13 +36,15 @@ def test_upsert_treats_null_keys_as_equal_and_accepts_an_empty_batch(lake, batch
     assert rows_of(table.read()) == [(1, None, 2, "b")]
 
 
-def test_upsert_rewrites_only_the_files_that_hold_its_keys(lake, batch):
+def test_upsert_rewrites_only_the_files_that_hold_its_keys(lake, batch, monkeypatch):
+    monkeypatch.setattr("vitalstrata.lake.table.FOLDER_ROWS", 3)
     table = lake.table(DAYS)
-    table.replace(batch(*((1, day(n), 1, "first") for n in range(1, 10))).repartitionByRange(3, "date"))
+    table.upsert(batch(*((1, day(n), 1, "first") for n in range(1, 10))), NEWEST)
     before = set(table.read().inputFiles())
     table.upsert(batch((1, day(9), 2, "second")), NEWEST)
     (dropped,) = before - set(table.read().inputFiles())
-    assert [Path(file).name for file in table.unused_files()] == [Path(dropped).name]
+    assert len(before) == 3
+    assert [Path(folder).parts[-2:] for folder in table.unused_folders()] == [Path(dropped).parts[-3:-1]]
     assert table.read().count() == 9
     changes = table.changes(table.version(1), table.version())
     assert rows_of(changes) == [(1, day(9), 1, "first"), (1, day(9), 2, "second")]
@@ -78,7 +80,7 @@ def test_insert_missing_and_overwrite_keys(lake, batch):
     table.overwrite_keys(batch((1, day(2), 0, "c")))
     lake.open("bronze.days").compact()
     assert rows_of(table.read(), "date", "note") == [(day(1), "a"), (day(2), "c")]
-    assert len(table.version().paths) == 1
+    assert len(table.version().folders) == 1
 
 
 def test_versions_count_up_from_one(lake, batch):
@@ -114,6 +116,20 @@ def test_sql_finds_tables_by_layer_and_name(lake, batch):
     assert lake.table_names() == ["bronze.days"]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT note FROM `bronze`.`days`",
+        "SELECT `bronze`.days.note FROM bronze . `Days`",
+        "SELECT bronze.note FROM bronze.days AS bronze",
+        "SELECT gold.`bronze.days` FROM (SELECT note AS `bronze.days` FROM bronze.days) gold",
+    ],
+)
+def test_sql_takes_backquoted_names_and_aliases_named_like_a_layer(lake, batch, query):
+    lake.store(DAYS, batch((1, day(1), 1, "a")))
+    assert rows_of(lake.sql(query)) == [("a",)]
+
+
 @pytest.mark.parametrize("statement", ["INSERT INTO bronze.days SELECT * FROM bronze.days", "DROP TABLE bronze.days"])
 def test_sql_refuses_anything_but_queries(lake, batch, statement):
     lake.store(DAYS, batch((1, day(1), 1, "a")))

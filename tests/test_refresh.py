@@ -24,7 +24,9 @@ from tests.building import (
     weather_response,
     weighing,
 )
+from tests.comparing import assert_same_rows
 from vitalstrata.cli import main
+from vitalstrata.lake import Lake
 from vitalstrata.operators.frames import literal_rows
 from vitalstrata.plans import bronze, gold, loads, pivot, refresh, reports, screening, silver
 from vitalstrata.plans.model import evaluate_checks
@@ -68,8 +70,10 @@ def test_the_command_line_refreshes_and_queries_a_lake(spark, landed, lake, tmp_
     assert rows_of(report.where("NOT checks_passed"), "table_name", "row_count") == failing
 
     assert rows_of(lake.read(gold.DAILY_OVERVIEW), "google_steps", "apple_steps") == [(100, 5.0)]
-    assert main(["check", "--lake", lake.root]) == 0
-    assert len(re.findall("unique|not_null", capsys.readouterr().out)) == 17
+    assert main(["check", "--lake", lake.root]) == 1
+    printed = capsys.readouterr()
+    assert len(re.findall("unique|not_null", printed.out)) == 17
+    assert "health_daily.date not_null: 1" in printed.err
     assert main(["sql", "--lake", lake.root, "SELECT max(temp_range) FROM silver.weather_daily"]) == 0
     assert "9.2" in capsys.readouterr().out
     assert [row.date for row in silver.WEATHER_DAILY.presented(lake).collect()] == [day(1), day(2)]
@@ -77,6 +81,55 @@ def test_the_command_line_refreshes_and_queries_a_lake(spark, landed, lake, tmp_
         assert [row.date for row in model.presented(lake).collect()] == [day(1), None]
 
 
+def test_one_refresh_loads_dropped_and_replaced_exports_and_reports_the_changes(spark, landing, lake, tmp_path):
+    def refresh_with(report: str, *stand_hours: tuple[int, int]) -> list[tuple]:
+        summaries = (element("ActivitySummary", dateComponents=day(n), appleStandHours=h) for n, h in stand_hours)
+        file.write_text(export(*summaries)["payload"])
+        folders = ["--input", str(landing.folder), "--lake", lake.root, "--output", str(tmp_path / report)]
+        assert main(["refresh", *folders, "--source", apple.INPUT, "--strict", "--changes"]) == 0
+        return rows_of(spark.read.parquet(str(tmp_path / report)).where("layer = 'silver' AND rows_after > 0"))
+
+    file = landing.folder / apple.INPUT / "subject_id=7/export_id=1/landed_at=2025-03-02T00%3A00%3A00Z/export.xml"
+    file.parent.mkdir(parents=True)
+    landing.land(apple.INPUT, [export(timed_element("Record", at(), at(60), type=apple.STEPS, value=5))])
+    assert refresh_with("first", (1, 8), (2, 9), (3, 10)) == [
+        ("silver", "health_activity_summary", 0, 3, 3, 0, 0),
+        ("silver", "health_daily", 0, 1, 1, 0, 0),
+    ]
+    assert refresh_with("second", (3, 12), (2, 9), (4, 1)) == [
+        ("silver", "health_activity_summary", 3, 4, 1, 0, 1),
+        ("silver", "health_daily", 1, 1, 0, 0, 0),
+    ]
+
+
+def test_a_strict_refresh_builds_nothing_on_top_of_a_failure(landed, lake):
+    def unsound_tables() -> list[tuple]:
+        with pytest.raises(refresh.RefreshFailed, match="gold.* skipped") as failure:
+            refresh.refresh(lake, landed.inputs, strict=True)
+        return rows_of(reports.table_statuses(lake, failure.value.statuses).where("status != 'ok'"))
+
+    def core(status: str) -> list[tuple]:
+        sizes = {"google_health_daily": 1, "google_health_exercise": 3, "weather_daily": 2, "withings_measures": 2}
+        return [("gold", gold.EXERCISE_MINUTES.name, "skipped", 0), *(("silver", n, status, sizes[n]) for n in sizes)]
+
+    landed.land(weather.INPUT, [{"payload": '{"error": true}'}])
+    assert unsound_tables() == core("failed")
+    landed.land(withings.INPUT, [scale_response(status=503), scale_response(weighing(9, at(), 70_000))])
+    landed.land(weather.INPUT, [weather_response([day(9)])])
+    assert unsound_tables() == [("bronze", "withings_measures", "failed", 2), *core("skipped")]
+    assert lake.read(weather.DAILY).count() == 3
+
+
+@pytest.mark.parametrize("source", bronze.SOURCES, ids=lambda source: source.name)
+def test_a_staged_load_stores_the_same_as_a_cached_one(spark, tmp_path, sample_folder, source):
+    lakes = [Lake(spark, str(tmp_path / name)) for name in ("cached", "staged")]
+    for lake, claimed_bytes in zip(lakes, (1, 2**50), strict=True):
+        entries = source.entries(Inputs(spark, sample_folder).read(source.name))
+        bronze.load(lake, source, entries, input_bytes=claimed_bytes)
+    for table in (*source.tables, source.receipts, source.quarantine):
+        assert_same_rows(*(lake.read(table) for lake in lakes))
+
+
 def test_the_command_line_loads_lists_and_compacts(landed, lake, capsys):
     assert main(["tables", "--lake", lake.root]) == 1
     assert main(["load", weather.INPUT, "--input", str(landed.folder), "--lake", lake.root]) == 0
@@ -120,7 +173,7 @@ def test_build_groups_fail_alone(landed, lake):
         (4, "apple", "missing_input", None),
     ]
     assert rows_of(status.where("status = 'ok'"), "failing_rows") == [(0,)] * 6
-    assert rows_of(lake.read(gold.EXERCISE_MINUTES)) == [(1, "RUNNING", 30.0), (3, None, 30.0)]
+    assert rows_of(lake.read(gold.EXERCISE_MINUTES)) == [(1, "RUNNING", 1, 30.0), (3, None, 1, 30.0)]
 
 
 def test_core_and_gold_are_built_when_no_export_has_landed(landed, lake):
@@ -181,6 +234,24 @@ def test_responses_may_land_as_raw_json_files(spark, tmp_path):
     assert rows_of(Inputs(spark, str(tmp_path)).read(withings.INPUT)) == [(12, 7, at(hours=6), '{\n "status": 0\n}')]
 
 
+def test_a_file_of_no_bytes_is_quarantined_as_empty(spark, tmp_path, lake):
+    place = "location_id=7/latitude=48.5/longitude=2.25/response_id=12/landed_at=2025-03-01T06%3A00%3A00Z/body.json"
+    (tmp_path / weather.INPUT / place).parent.mkdir(parents=True)
+    (tmp_path / weather.INPUT / place).touch()
+    refresh.build(lake, Inputs(spark, str(tmp_path)), [bronze.WEATHER])
+    quarantined = rows_of(lake.read(bronze.WEATHER.quarantine), "location_id", "landing_id", "landed_at", "reason")
+    assert quarantined == [(7, 12, at(hours=6), "empty")]
+
+
+@pytest.mark.parametrize("points", ['{"name":"x"}', '7,{"name":"x"}'], ids=["well typed", "badly typed"])
+def test_a_payload_that_goes_on_after_its_object_is_unreadable(spark, points):
+    whole = f'{{"dataPoints":[{points}]}}'
+    tails = ['],"more":[1', '],"documents":[{},{}', ',{"_seal":"0"}]}', "]}", ",{}", "}", " x"]
+    pages = [{"page_id": n, "data_type": "steps", "payload": whole + tail} for n, tail in enumerate(["\n", *tails])]
+    found = google.entries(frame_of(spark, google.INPUT, pages)).select("landing_id", "accepted", "reason").distinct()
+    assert rows_of(found) == [(0, True, None), *((n + 1, False, "unreadable") for n in range(len(tails)))]
+
+
 def test_checks_count_repeats_per_owner_and_nulls_apart(spark):
     rows = [(1, 5, day(1))] * 3 + [(2, 5, None), (1, None, None), (1, None, day(1))]
     measures = literal_rows(spark, rows, "subject_id bigint, grpid bigint, date date")
@@ -219,6 +290,13 @@ def test_the_measure_table_grows_a_column_for_each_new_type(spark, lake):
     assert rows_of(lake.read(silver.WITHINGS_MEASURES), "poids_kg", "pouls") == [(70.0, None), *[(None, None)] * 2]
 
 
+def test_any_number_of_measure_types_is_loaded(spark, lake):
+    for value in (1, 2):
+        crowded = scale_response(scale_group(1, *((code, value, 0) for code in range(1001))))
+        loads.merge_all_measure_types(lake, frame_of(spark, withings.INPUT, [crowded]))
+    assert rows_of(loads.measure_columns(lake), "type_code", "mean_value") == [(code, 2) for code in range(1001)]
+
+
 def test_a_landing_at_six_sharp_belongs_to_that_run(spark):
     times = {1: at(hours=6), 2: at(1e-6, hours=6)}
     responses = [weather_response([day(1), day(n)], response_id=n, landed_at=time) for n, time in times.items()]

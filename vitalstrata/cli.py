@@ -6,14 +6,15 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata import queries
 from vitalstrata.analytics import rollups
 from vitalstrata.lake import Lake
-from vitalstrata.plans import bronze, loads, pivot, refresh, screening
-from vitalstrata.plans.model import ChecksFailed, stored_checks
-from vitalstrata.session import build_session
+from vitalstrata.plans import bronze, loads, pivot, refresh, reports, screening
+from vitalstrata.plans.model import ChecksFailed, failures_among, stored_checks
+from vitalstrata.session import build_session, materialize
 from vitalstrata.sources import google, heart_rate, records, registry
 from vitalstrata.sources.inputs import Inputs
 from vitalstrata.streaming import landings, readings
@@ -26,13 +27,14 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load what has landed into bronze, rebuild silver and gold, and check them."""
-    inputs = Inputs(spark, args.input, args.landed_from, args.landed_before)
+    inputs = Inputs(spark, args.input, args.landed_from, args.landed_before, exports_folder=args.exports)
     sources = [SOURCES[name] for name in dict.fromkeys(args.source or SOURCES)]
     lake = Lake(spark, args.lake)
+    before = lake.versions(refresh.tables_of(sources))
     report = refresh.refresh(lake, inputs, sources, strict=args.strict, run=bronze.Run(args.batch_id))
     if args.overview:
         refresh.build_overview(lake, inputs, args.strict)
-    return report
+    return reports.table_changes(lake, before) if args.changes else report
 
 
 def _refresh_groups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -87,9 +89,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
-def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run the key checks on the stored silver and gold tables."""
-    return stored_checks(Lake(spark, args.lake), refresh.models_of())
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the key checks on the stored silver and gold tables, and fail if any does."""
+    checks = materialize(stored_checks(Lake(spark, args.lake), refresh.models_of()))
+    _present(checks, args)
+    failures_among(checks, strict=True)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,10 +110,10 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Gather a table's small files, and print the files that its current version no longer uses."""
+    """Gather a table's small folders, and print the folders that its current version no longer uses."""
     table = Lake(spark, args.lake).open(args.table)
     table.compact()
-    print(*table.unused_files(), sep="\n")
+    print(*table.unused_folders(), sep="\n")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,6 +121,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return queries.by_name()[args.name](spark, args.input)
 
 
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -137,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
 
     whole, single = add("refresh", _refresh, "input", "lake"), add("load", _load, "input", "lake")
     whole.add_argument("--source", action="append", choices=SOURCES, help="only this source; may be repeated")
-    whole.add_argument("--strict", action="store_true", help="fail if a check fails")
+    whole.add_argument("--strict", action="store_true", help="build nothing on a failed check or scale response")
+    whole.add_argument("--exports", metavar="FOLDER", help="take phone exports from the export.xml files here alone")
+    whole.add_argument("--changes", action="store_true", help="report the rows added, removed and changed")
     whole.add_argument("--overview", action="store_true", help="also build gold.daily_overview; needs subjects")
     single.add_argument("source", choices=SOURCES)
     single.add_argument("--strict", action="store_true", help="fail if a provider reported an error")
@@ -172,11 +185,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("vitalstrata").setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ChecksFailed, bronze.ProviderError, FileNotFoundError) as error:
+    except (ChecksFailed, refresh.RefreshFailed, bronze.ProviderError, FileNotFoundError, AnalysisException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.show, truncate=False)
+    if result is not None:
+        _present(result, args)
     return 0

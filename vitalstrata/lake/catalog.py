@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstrata.lake.folders import Folder
-from vitalstrata.lake.table import Table, TableSpec
+from vitalstrata.lake.table import Table, TableSpec, Version
 from vitalstrata.operators.frames import literal_rows, union_all
 from vitalstrata.session import run_together, scratch_path
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "ops")
 
-# A comment or string literal, which is left as it is, or a name of the form layer.table.
+# A name of the form layer.table, with or without backquotes; else a comment, literal or other quoted name.
 _TABLE_NAME = re.compile(
-    r"""--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|"""
-    rf"(?<![\w.])(?P<table>(?:{'|'.join(LAYERS)})\.\w+)",
+    rf"(?<![\w.`])(`?)(?P<layer>{'|'.join(LAYERS)})\1\s*\.\s*(`?)(?P<name>\w+)\3|"
+    r"""--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""",
     re.IGNORECASE | re.DOTALL,
 )
 
@@ -50,7 +50,7 @@ class Lake:
         stored = self.table(TableSpec(layer, name, key=())).version()
         if stored is None:
             raise FileNotFoundError(f"There is no table {full_name} in {self.root}")
-        return self.table(TableSpec(layer, name, stored.key, stored.time_column))
+        return self.table(stored.spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table."""
@@ -60,6 +60,10 @@ class Lake:
         """The current rows of several tables. They are opened side by side, as each waits on the file system."""
         return run_together(self.spark, [partial(self.read, spec) for spec in specs])
 
+    def versions(self, specs: Sequence[TableSpec]) -> dict[TableSpec, Version | None]:
+        """The current version of several tables; None for one that was never written."""
+        return dict(zip(specs, run_together(self.spark, [self.table(spec).version for spec in specs]), strict=True))
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as read back from storage."""
         table = self.table(spec)
@@ -75,7 +79,8 @@ class Lake:
     def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
         """layer, table_name and row_count of the given stored tables, from one scan that reads no column."""
         names = [(index, spec.layer, spec.name) for index, spec in enumerate(specs)]
-        rows = union_all(table.selectExpr(f"{index} AS index") for index, table in enumerate(self.read_all(specs)))
+        marked = [table.selectExpr(f"{index} AS index") for index, table in enumerate(self.read_all(specs))]
+        rows = union_all(marked or [literal_rows(self.spark, [], "index int")])
         return (
             literal_rows(self.spark, names, "index int, layer string, table_name string")
             .join(rows.groupBy("index").count(), "index", "left")
@@ -90,11 +95,13 @@ class Lake:
         """
 
         def open_as_view(match: re.Match) -> str:
-            if not match["table"]:
+            table = match["layer"] and self.table(TableSpec(match["layer"].lower(), match["name"].lower(), key=()))
+            # What names no stored table is left for Spark to resolve: it may be a column of an alias.
+            if not table or table.version() is None:
                 return match[0]
-            view = match["table"].replace(".", "_")
-            self.open(match["table"].lower()).read().createOrReplaceTempView(view)
-            return view
+            view = f"{table.spec.layer}_{table.spec.name}"
+            table.read().createOrReplaceTempView(view)
+            return f"`{view}`"
 
         text = _TABLE_NAME.sub(open_as_view, query).strip().rstrip(";")
         return self.spark.sql(f"({text}\n)")

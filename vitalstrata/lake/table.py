@@ -1,56 +1,92 @@
 """A Parquet table whose every change becomes visible at once or not at all.
 
 Spark cannot overwrite a folder it is reading, and an overwrite that fails loses the table. So each write
-goes to a new folder under `data/` and is then published by one small file under `versions/` that lists
-the live paths. Until then readers see the previous version. Stored files are never changed or removed.
+goes to new folders under `data/` and is then published by one small file under `versions/` that lists
+the live folders. Until then readers see the previous version. Stored files are never changed or removed.
+
+Each row belongs to a zone: its day, or a bucket of its owner if the table has no time column. A folder holds
+one zone, or several if they are small. Reads and merges open only the folders of the zones that they concern.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Mapping
+from dataclasses import KW_ONLY, dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitalstrata.functions import exprs
+from vitalstrata.functions.times import leading_date, utc_date
 from vitalstrata.lake.folders import Folder
-from vitalstrata.operators.frames import first_per_key, time_bounds, union_all, with_keys, without_keys
+from vitalstrata.operators.frames import first_per_key, literal_rows, union_all, with_keys, without_keys
 from vitalstrata.session import cached
 
 log = logging.getLogger(__name__)
 
+# A zone with this many rows gets a folder of its own.
+FOLDER_ROWS = 20_000
+OWNER_BUCKETS = 256
+_UNDATED = -1_000_000
+
 Tags = Mapping[str, str | int]
+# About how many rows lie in each zone. The calendar, or the number of buckets, bounds its size.
+Zones = Mapping[int, int]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lives, what identifies its rows, and the column that places them in time."""
+    """Where a table lives, what identifies its rows, and the column that places them in time.
+
+    `day` is SQL for a row's date, if that is not simply the date of its time. `id_fixes_time` says that rows with
+    one key have one time, although the time is no part of the key. `lineage` are the columns that tell what a row
+    was made from, as opposed to what it says.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...]
     time_column: str | None = None
+    _: KW_ONLY
+    day: str | None = None
+    id_fixes_time: bool = False
+    lineage: tuple[str, ...] = ()
 
     @property
     def full_name(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    def zone(self, schema: StructType) -> str:
+        """SQL for the zone of a row."""
+        if self.time_column is None:
+            return f"int(pmod(xxhash64(string({self.key[0]})), {OWNER_BUCKETS}))"
+        to_date = {"date": str, "timestamp": utc_date, "string": leading_date}
+        day = self.day or to_date[schema[self.time_column].dataType.typeName()](self.time_column)
+        return f"coalesce(unix_date({day}), {_UNDATED})"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. `paths` are whole folders or single files, relative to `data/`."""
+    """One published state of a table. `folders` are relative to `data/`, each with its zones if they are known."""
 
     number: int
-    key: tuple[str, ...]
-    time_column: str | None
+    spec: TableSpec
     schema: StructType
-    paths: frozenset[str]
+    folders: Mapping[str, Zones | None]
     tags: Tags
 
+    def folders_of(self, zones: Container[int] | None) -> set[str]:
+        """The folders that may hold rows of `zones`; all of them for None."""
+        return {
+            folder
+            for folder, held in self.folders.items()
+            if zones is None or held is None or any(zone in zones for zone in held)
+        }
+
 
 class Table:
     """Reads and writes one table. There may be any number of readers, but one writer at a time.
@@ -70,84 +106,137 @@ class Table:
         if not number:
             return None
         stored = json.loads(self._versions.read_text(_file_name(number)))
-        schema, paths = StructType.fromJson(stored["schema"]), frozenset(stored["paths"])
-        return Version(number, tuple(stored["key"]), stored["time_column"], schema, paths, stored["tags"])
+        declared = {name: tuple(value) if isinstance(value, list) else value for name, value in stored["spec"].items()}
+        spec = TableSpec(self.spec.layer, self.spec.name, **declared)
+        folders = {folder: zones and dict(zones) for folder, zones in stored["folders"].items()}
+        return Version(number, spec, StructType.fromJson(stored["schema"]), folders, stored["tags"])
+
+    def read(self, version: Version | None = None, zones: Container[int] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not affect the result.
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect the result."""
+        With `zones`, only the folders that hold those are read, so rows of other zones may be missing.
+        """
         version = version or self.version()
         if version is None:
             raise FileNotFoundError(f"Table {self.spec.full_name} has not been written to {self.path}")
-        return self._scan(version.schema, version.paths)
+        return self._scan(version.schema, version.folders_of(zones))
+
+    def read_with_latest_lineage(self) -> DataFrame:
+        """The current rows, each with the lineage of the last delivery that had its values, not of the first."""
+        rows, resends, lineage = self.read(), self._resends(), self.spec.lineage
+        if resends.version() is None:
+            return rows
+        key, own = f"struct({', '.join(self.spec.key)}) AS _key", f"struct({', '.join(lineage)})"
+        joined = rows.selectExpr("*", key).join(resends.read().selectExpr(key, f"{own} AS _resent"), "_key", "left")
+        latest = {name: F.expr(f"greatest({own}, _resent).{name}") for name in lineage}
+        return joined.withColumns(latest).drop("_key", "_resent")
+
+    def differing(self, old: Version | None, new: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that only the old version has, and of those that only the new one has."""
+        before, after = set(old.folders if old else ()), set(new.folders)
+        return self._scan(new.schema, before - after), self._scan(new.schema, after - before)
 
     def changes(self, old: Version, new: Version) -> DataFrame:
-        """The rows found in only one of two versions. Only the files in which they differ are read."""
-        files = self._files(old.paths - new.paths) ^ self._files(new.paths - old.paths)
-        rows = self._scan(new.schema, files)
+        """The rows found in only one of two versions."""
+        rows = union_all(self.differing(old, new))
         counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_versions"))
         return counted.where("_versions = 1").drop("_versions")
 
+    def zones_of(self, rows: DataFrame) -> Zones:
+        """Count `rows` by the zone that they would have in this table."""
+        return dict(rows.groupBy(F.expr(self.spec.zone(rows.schema))).count().collect())
+
     def replace(self, rows: DataFrame, tags: Tags | None = None) -> None:
-        """Make `rows` the whole content of the table."""
-        self._publish(self.version(), frozenset(), rows, tags)
+        """Make `rows` the whole content of the table, in one folder and without a shuffle."""
+        base = self.version()
+        folder = f"{self._new_folder(base)}/_part=0"
+        rows.write.parquet(f"{self.path}/data/{folder}")
+        self._publish(base, {folder: None}, rows.schema, tags)
 
-    def upsert(self, batch: DataFrame, precedence: str, tags: Tags | None = None) -> None:
+    def replace_by_zone(self, rows: DataFrame, tags: Tags | None = None) -> None:
+        """Like `replace`, for a table that will be changed in parts: the rows are sorted into their zones."""
+        base = self.version()
+        with cached(rows):
+            self._swap(base, base.folders if base else (), rows, self.zones_of(rows), tags)
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        precedence: str,
+        tags: Tags | None = None,
+        *,
+        tie_break: str | None = None,
+        zones: Zones | None = None,
+    ) -> None:
         """Merge `batch` by key. Of all stored and new rows of a key, the first by `precedence` stays.
 
-        The outcome does not depend on how rows are batched, and merging a batch twice changes nothing.
-        Only files that hold a key of the batch are rewritten. Columns that are new are added to the table
-        and read as null in older rows.
+        On a tie the batch wins, and within it the first by `tie_break`. Only folders in which a row's values
+        change are rewritten. New keys are appended, and a winner that differs in nothing but its lineage is noted
+        in a narrow table beside this one. Columns that are new are added to the table and read as null in older
+        rows. Give the batch's `zones` if they are known.
         """
         key, base = self.spec.key, self.version()
-        winners = first_per_key(batch, key, precedence)
-        if base is None:
-            self._publish(base, frozenset(), winners, tags)
-            return
-        with cached(winners):
-            untouched, touched = self._split(base, winners.select(*key))
-            merged = union_all([touched, winners])
-            if untouched != base.paths:
-                merged = self._in_time_order(first_per_key(merged, key, precedence))
-            self._publish(base, untouched, merged, tags)
+        winners = first_per_key(batch, key, ", ".join(filter(None, (precedence, tie_break))))
+        if base is None and zones is not None:
+            self._swap(base, (), winners, zones, tags)
+        elif base is None:
+            self.replace_by_zone(winners, tags)
+        else:
+            with cached(winners), cached(self._news(base, winners, precedence)) as news:
+                found = news.select("_changed", "_folder").distinct().collect()
+                if any(not changed for changed, _ in found):
+                    noted = dict.fromkeys(name for name in (*key, self.spec.time_column, *self.spec.lineage) if name)
+                    self._resends().overwrite_keys(news.where("NOT _changed").select(*noted))
+                stale = {folder for changed, folder in found if changed and folder}
+                self._rewrite(base, stale, news.where("_changed").drop("_changed", "_folder"), None, tags)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows`, which must be unique by key, whose key is not stored. Nothing is rewritten."""
         base = self.version()
         if base is None:
-            self._publish(base, frozenset(), rows, None)
+            self.replace_by_zone(rows)
             return
         with cached(rows):
-            stored = self._near(self.read(base), rows.select(*self.spec.key))
-            self._publish(base, base.paths, without_keys(rows, stored.select(*self.spec.key)), None)
+            zones = self.zones_of(rows)
+            stored = self.read(base, zones if self._fixes_zone(self.spec.key) else None)
+            with cached(without_keys(rows, stored.select(*self.spec.key))) as missing:
+                self._swap(base, (), missing, self.zones_of(missing), None)
 
     def replace_matching(self, scope: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
         """Drop the stored rows that equal a row of `scope` in its columns, and add `rows`."""
         base = self.version()
         if base is None:
-            self._publish(base, frozenset(), rows, tags)
+            self.replace_by_zone(rows, tags)
             return
-        untouched, touched = self._split(base, scope)
-        with cached(union_all([without_keys(touched, scope), rows])) as merged:
-            self._publish(base, untouched, self._in_time_order(merged), tags)
+        with cached(rows):
+            self._rewrite(base, self._folders_holding(base, scope, scope.columns), rows, scope, tags)
 
     def overwrite_keys(self, rows: DataFrame) -> None:
         """Store `rows`, which must be unique by key, in place of any stored rows with their keys."""
-        if self.version() is None:
-            self.replace(rows)
+        base = self.version()
+        if base is None:
+            self.replace_by_zone(rows)
             return
         with cached(rows):
-            self.replace_matching(rows.select(*self.spec.key), rows)
+            self._rewrite(base, self._folders_holding(base, rows, self.spec.key), rows, None, None)
 
     def compact(self) -> None:
-        """Rewrite the table in time order, which gathers the small files that many merges leave."""
-        self.replace(self._in_time_order(self.read()), self.version().tags)
-
-    def unused_files(self) -> list[str]:
-        """Data files that the current version does not read, for a retention job to remove."""
-        current = self.version()
-        live = current.paths if current else frozenset()
-        folders = set(Folder(self.spark, f"{self.path}/data").names()) - live
-        return [f"{self.path}/data/{file}" for file in sorted(self._files(folders) - live)]
+        """Rewrite the table by zone, which gathers the small folders that many merges leave."""
+        self.replace_by_zone(self.read_with_latest_lineage(), self.version().tags)
+        if (resends := self._resends()).version():
+            resends.replace_by_zone(resends.read().limit(0))
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current version does not read, for a retention job to remove."""
+        current, data = self.version(), f"{self.path}/data"
+        written = {
+            f"{write}/{part}"
+            for write in Folder(self.spark, data).names()
+            for part in Folder(self.spark, f"{data}/{write}").names()
+            if part.startswith("_part=")
+        }
+        unused = [f"{data}/{folder}" for folder in sorted(written - set(current.folders if current else ()))]
+        return unused + (self._resends().unused_folders() if self.spec.lineage else [])
 
     def _count_versions(self) -> int:
         """Found by bisection rather than by listing, because a stream publishes very many."""
@@ -158,57 +247,112 @@ class Table:
         beyond = next(2**power for power in count() if is_missing(2**power))
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    def _scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        locations = [f"{self.path}/data/{path}" for path in sorted(paths)]
+    def _resends(self) -> "Table":
+        """The key and lineage of each row's last delivery, where that changed none of its values."""
+        own = self.spec
+        spec = TableSpec(own.layer, f"{own.name}/resends", own.key, own.time_column, id_fixes_time=own.id_fixes_time)
+        return Table(self.spark, f"{self.path}/resends", spec)
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        locations = [f"{self.path}/data/{folder}" for folder in sorted(folders)]
         if not locations:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*locations)
 
-    def _files(self, paths: Iterable[str]) -> set[str]:
-        files = set()
-        for path in paths:
-            if "/" in path:
-                files.add(path)
-            else:
-                names = Folder(self.spark, f"{self.path}/data/{path}").names()
-                files.update(f"{path}/{name}" for name in names if name.endswith(".parquet"))
-        return files
-
-    def _near(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """Where time is part of the keys, limit the scan to their period so that Parquet skips the rest."""
-        time = self.spec.time_column
-        if time not in keys.columns:
-            return stored
-        first, last = time_bounds(keys, time)
-        return stored.where(f"({time} >= {first} AND {time} <= {last}) OR {time} IS NULL")
-
-    def _split(self, base: Version, keys: DataFrame) -> tuple[frozenset[str], DataFrame]:
-        """The paths that hold none of `keys`, and all rows of the files that hold some."""
-        file = "substring_index(_metadata.file_path, '/', -2) AS _file"
-        stored = self._near(self.read(base).selectExpr(*keys.columns, file), keys)
-        touched = {row[0] for row in with_keys(stored, keys).select("_file").distinct().collect()}
-        opened = base.paths & {path.split("/")[0] for path in touched}
-        return ((base.paths - opened) | self._files(opened)) - touched, self._scan(base.schema, touched)
-
-    def _in_time_order(self, rows: DataFrame) -> DataFrame:
-        """Cut rows into files by time, so that old days settle in files that merges no longer touch."""
-        order = dict.fromkeys(name for name in (self.spec.time_column, *self.spec.key) if name)
-        return rows.repartitionByRange(*order)
-
-    def _publish(self, base: Version | None, kept: frozenset[str], rows: DataFrame, tags: Tags | None) -> None:
+    def _located(self, base: Version, zones: Zones | None) -> DataFrame:
+        """As `read`, with each row's `_folder`."""
+        folders = base.folders_of(zones)
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)" if folders else "string(NULL)"
+        return self._scan(base.schema, folders).selectExpr("*", f"{folder} AS _folder")
+
+    def _fixes_zone(self, columns: Iterable[str]) -> bool:
+        """Whether rows that agree in `columns` always lie in one zone."""
+        spec, columns = self.spec, set(columns)
+        by_id = spec.id_fixes_time and columns >= set(spec.key)
+        return not spec.day and (by_id or (spec.time_column or spec.key[0]) in columns)
+
+    def _folders_holding(self, base: Version, rows: DataFrame, columns: Iterable[str]) -> set[str]:
+        stored = self._located(base, self.zones_of(rows) if self._fixes_zone(columns) else None)
+        return {row[0] for row in with_keys(stored, rows.select(*columns)).select("_folder").distinct().collect()}
+
+    def _news(self, base: Version, winners: DataFrame, precedence: str) -> DataFrame:
+        """The winners that tell something new, whether they have `_changed` values, and the stored row's `_folder`."""
+        spec, resends, zones = self.spec, self._resends(), self.zones_of(winners)
+        zones = zones if self._fixes_zone(spec.key) or not zones else None
+        known = [self._located(base, zones), *([resends.read(zones=zones)] if resends.version() else [])]
+        rivals = with_keys(union_all(known), winners.select(*spec.key))
+        rows = union_all([rivals.withColumn("_new", F.lit(False)), winners.withColumn("_new", F.lit(True))])
+        columns = [name for name in rows.columns if name not in ("_folder", "_new")]
+        values = f"struct({', '.join(f'`{name}`' for name in columns if name not in spec.lineage)})"
+        lineage = f"struct({', '.join((*spec.key, *spec.lineage))})"
+        ranked = f"PARTITION BY {', '.join(spec.key)} ORDER BY {precedence}, _new DESC"
+        behind = f"{ranked} ROWS BETWEEN 1 FOLLOWING AND 2 FOLLOWING"
+        comparison = exprs(
+            _wins=f"_new AND row_number() OVER ({ranked}) = 1",
+            _stored=f"first(IF(_folder IS NULL, NULL, struct(_folder, {values} AS content)), true) OVER ({behind})",
+            _advanced=f"NOT {lineage} <=> lead({lineage}) OVER ({ranked})",
+        )
+        return (
+            rows.select("*", *comparison)
+            .withColumns({"_changed": F.expr(f"NOT {values} <=> _stored.content"), "_folder": F.col("_stored._folder")})
+            .where("_wins AND (_changed OR _advanced)")
+            .drop("_new", "_wins", "_stored", "_advanced")
+        )
+
+    def _rewrite(
+        self, base: Version, stale: set[str], rows: DataFrame, scope: DataFrame | None, tags: Tags | None
+    ) -> None:
+        """Add `rows`, and write the `stale` folders again without the rows in `scope`, by default those keys."""
+        stored = self._scan(base.schema, stale)
+        survivors = without_keys(stored, rows.select(*self.spec.key) if scope is None else scope)
+        self._swap(base, stale, union_all([survivors, rows]), self.zones_of(union_all([stored, rows])), tags)
+
+    def _swap(
+        self, base: Version | None, dropped: Container[str], rows: DataFrame, zones: Zones, tags: Tags | None
+    ) -> None:
+        """Publish a version without the `dropped` folders and with `rows`, which all lie in `zones`."""
+        kept = {folder: held for folder, held in (base.folders.items() if base else ()) if folder not in dropped}
+        write, parts = self._new_folder(base), _gathered(zones)
+        if len(parts) == 1:
+            rows.write.parquet(f"{self.path}/data/{write}/_part=0")
+        elif parts:
+            numbers = [(zone, number) for number, part in enumerate(parts) for zone in part]
+            layout = F.broadcast(literal_rows(self.spark, numbers, "_zone int, _part int"))
+            placed = rows.join(layout, F.expr(f"_zone = {self.spec.zone(rows.schema)}")).drop("_zone")
+            placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.path}/data/{write}")
+        written = set(Folder(self.spark, f"{self.path}/data/{write}").names())
+        added = {f"{write}/_part={number}": part for number, part in enumerate(parts) if f"_part={number}" in written}
+        self._publish(base, kept | added, rows.schema, tags)
+
+    def _new_folder(self, base: Version | None) -> str:
+        return f"v{base.number + 1 if base else 1}-{uuid.uuid4().hex}"
+
+    def _publish(
+        self, base: Version | None, folders: Mapping[str, Zones | None], schema: StructType, tags: Tags | None
+    ) -> None:
         number = base.number + 1 if base else 1
-        folder = f"v{number}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        declared = ("key", "time_column", "day", "id_fixes_time", "lineage")
         content = {
-            "key": self.spec.key,
-            "time_column": self.spec.time_column,
-            "schema": rows.schema.toNullable().jsonValue(),
-            "paths": sorted(kept | {folder}),
+            "spec": {name: getattr(self.spec, name) for name in declared},
+            "schema": schema.toNullable().jsonValue(),
+            "folders": {folder: zones and list(zones.items()) for folder, zones in folders.items()},
             "tags": dict(tags or {}),
         }
         self._versions.publish_text(_file_name(number), json.dumps(content))
         log.info("Published version %d of %s", number, self.spec.full_name)
 
 
+def _gathered(zones: Zones) -> list[Zones]:
+    """Neighbouring zones in groups of at most FOLDER_ROWS rows. A larger zone stands alone."""
+    parts, room = [], 0
+    for zone, rows in sorted(zones.items()):
+        if rows > room:
+            parts.append({})
+            room = FOLDER_ROWS
+        parts[-1][zone] = rows
+        room -= rows
+    return parts
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -1,7 +1,8 @@
 """Loading parsed entries into the lake: keyed upserts, the quarantine, and a receipt for every landing."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,10 +11,18 @@ from pyspark.sql import DataFrame
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, Table, TableSpec
 from vitalstrata.lake.folders import Folder
-from vitalstrata.operators.frames import first_per_key, scanned_bytes
+from vitalstrata.lake.table import Zones
+from vitalstrata.operators.frames import first_per_key, scanned_bytes, union_all, with_keys
 from vitalstrata.session import cached, run_together
 from vitalstrata.sources import apple, google, weather, withings
-from vitalstrata.sources.entries import LATEST_FIRST, MISSING_KEY, PROVIDER_ERROR, BronzeTable, versions
+from vitalstrata.sources.entries import (
+    LAST_POSITION,
+    LATEST_LANDING,
+    MISSING_KEY,
+    PROVIDER_ERROR,
+    BronzeTable,
+    versions,
+)
 from vitalstrata.sources.google_metrics import METRICS
 
 # Up to this much stored input per core, parsed entries are cached rather than written out.
@@ -87,8 +96,11 @@ def stored_rows(lake: Lake, table: BronzeTable) -> DataFrame:
 
 def merge(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable]) -> None:
     """Upsert the accepted entries into `tables`. The latest landed version of a key wins, whole."""
-    with _parsed_once(entries) if len(tables) > 1 else nullcontext(entries) as batch:
-        run_together(lake.spark, [partial(_upsert, lake, batch, table, UNNAMED_RUN) for table in tables])
+    if len(tables) == 1:
+        _upsert(lake, entries, tables[0], UNNAMED_RUN, None)
+        return
+    with _parsed_once(entries) as batch:
+        run_together(lake.spark, _merges(lake, batch, tables, UNNAMED_RUN))
 
 
 def load(
@@ -110,7 +122,7 @@ def load(
         if strict and (failed := batch.where(f"reason = '{PROVIDER_ERROR}'").first()):
             quarantine(lake, source, batch)
             raise ProviderError(f"Landing {failed.landing_id} of {source.name} has status {failed.error_code}")
-        merges = [partial(_upsert, lake, batch, table, run) for table in tables or source.tables]
+        merges = _merges(lake, batch, tables or source.tables, run)
         audits = [partial(job, lake, source, batch) for job in (quarantine, _write_receipts)]
         run_together(lake.spark, merges + audits)
 
@@ -139,16 +151,36 @@ def _write_receipts(lake: Lake, source: Source, entries: DataFrame) -> None:
             reason=f"max(nullif(reason, '{MISSING_KEY}'))",
         )
     )
-    lake.table(source.receipts).insert_missing(receipts)
+    table, landing = lake.table(source.receipts), source.receipts.key[:-1]
+    if table.version() is None:
+        table.replace_by_zone(receipts)
+        return
+    # A file may be replaced under the same landing. Its receipts are then replaced too, and no others are.
+    with cached(receipts):
+        stored = with_keys(table.read(zones=table.zones_of(receipts)), receipts.select(*landing))
+        unmatched = union_all([stored, receipts]).groupBy(receipts.columns).count().where("count = 1")
+        with cached(unmatched.select(*landing)) as differing:
+            table.replace_matching(differing, with_keys(receipts, differing))
+
+
+def _merges(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable], run: Run) -> list[Callable[[], None]]:
+    """One job per table. Counting all their zones first also fills a cache, on which each job would else wait."""
+    zone = " ".join(f"WHEN '{table.name}' THEN {table.zone(entries.schema)}" for table in tables)
+    counts = entries.where("accepted").groupBy("table_name", *exprs(zone=f"CASE table_name {zone} END")).count()
+    zones = defaultdict(dict)
+    for name, number, rows in counts.collect():
+        zones[name][number] = rows
+    return [partial(_upsert, lake, entries, table, run, zones[table.name]) for table in tables]
 
 
-def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run) -> None:
+def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run, zones: Zones | None) -> None:
     table = lake.table(spec)
     if run.has_merged(table):
         return
     if run.should_stop():
         raise RunStopped(f"Stopped before merging {spec.full_name}")
-    table.upsert(versions(entries, spec), LATEST_FIRST, {"batch_id": run.batch_id} if run.batch_id else None)
+    tags = {"batch_id": run.batch_id} if run.batch_id else None
+    table.upsert(versions(entries, spec), LATEST_LANDING, tags, tie_break=LAST_POSITION, zones=zones)
 
 
 @contextmanager
@@ -161,8 +193,6 @@ def _parsed_once(entries: DataFrame, input_bytes: int | None = None) -> Iterator
     spark = entries.sparkSession
     if (input_bytes or scanned_bytes(entries)) <= MAX_CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
         with cached(entries):
-            # Fill the cache first, or every job would hold task slots while it waits for the same blocks.
-            entries.count()
             yield entries
     else:
         with Folder.temporary(spark) as staging:

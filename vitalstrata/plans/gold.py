@@ -15,9 +15,9 @@ EXERCISE_TOTALS = TableSpec("gold", "exercise_totals", ("grain", "exercise_type"
 _SIDE_BY_SIDE = ("steps", "sleep_hours", "resting_heart_rate")
 
 
-def exercise_minutes_by_type(sessions: DataFrame, /, **more: str) -> DataFrame:
-    """Each subject's active minutes per kind of exercise, and any `more` aggregates of the same sessions."""
-    totals = exprs(**more, total_minutes="sum(duration_minutes)")
+def exercise_minutes_by_type(sessions: DataFrame) -> DataFrame:
+    """Each subject's active minutes per kind of exercise, and how many sessions they come from."""
+    totals = exprs(sessions="count(*)", total_minutes="sum(duration_minutes)")
     return sessions.groupBy("subject_id", "exercise_type").agg(*totals)
 
 
@@ -56,6 +56,7 @@ EXERCISE_MINUTES = Model(
     "gold",
     "google_health_exercise_minutes_by_type",
     ("subject_id", "exercise_type"),
+    lineage=("sessions",),
     inputs=(silver.GOOGLE_EXERCISE,),
     build=exercise_minutes_by_type,
     sort_column="total_minutes",

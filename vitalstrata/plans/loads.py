@@ -4,12 +4,33 @@ from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, TableSpec
-from vitalstrata.operators.frames import literal_rows
+from vitalstrata.operators.frames import literal_rows, scanned_bytes
 from vitalstrata.plans import bronze
 from vitalstrata.session import cached, materialize
 from vitalstrata.sources import apple, records, registry, withings
 
-SYNCED_RECORDS = TableSpec("bronze", "synced_records", ("subject_id", "record_id"), "start_date")
+SYNCED_RECORDS = TableSpec(
+    "bronze",
+    "synced_records",
+    ("subject_id", "record_id"),
+    "start_date",
+    id_fixes_time=True,
+    lineage=("landed_at", "delivery_id"),
+)
+
+EXPORT_BYTES_PER_TASK = 64 << 20
+
+
+def load_exports(
+    lake: Lake, files: DataFrame, landed: DataFrame | None = None, run: bronze.Run = bronze.UNNAMED_RUN
+) -> None:
+    """Load a stored listing of export files, and any exports that `landed` as rows, in one merge."""
+    (total_bytes,) = files.selectExpr("coalesce(sum(size_bytes), 0)").first()
+    tasks = max(lake.spark.sparkContext.defaultParallelism, total_bytes // EXPORT_BYTES_PER_TASK)
+    entries = apple.file_entries(files.dropna().repartition(tasks, "uri"))
+    if landed is not None:
+        entries, total_bytes = entries.unionByName(apple.entries(landed)), total_bytes + scanned_bytes(landed)
+    bronze.load(lake, bronze.APPLE, entries, run=run, input_bytes=total_bytes)
 
 
 def load_export_folder(lake: Lake, folder: str) -> DataFrame:
@@ -18,8 +39,7 @@ def load_export_folder(lake: Lake, folder: str) -> DataFrame:
     A file is rejected whole if it is not a complete export or its path does not say whose it is.
     """
     files = materialize(apple.export_files(lake.spark, folder))
-    (total_bytes,) = files.selectExpr("sum(size_bytes)").first()
-    bronze.load(lake, bronze.APPLE, apple.file_entries(files.dropna()), input_bytes=total_bytes)
+    load_exports(lake, files)
     counted = {"records": apple.RECORDS, "workouts": apple.WORKOUTS, "summaries": apple.ACTIVITY}
     loaded = (
         lake.read(bronze.APPLE.receipts)
@@ -45,10 +65,10 @@ def merge_synced_records(lake: Lake, deliveries: DataFrame) -> DataFrame:
     or unchanged. The outcomes are worked out from the two table versions, and only if they are read.
     """
     table = lake.table(SYNCED_RECORDS)
-    previous = table.version()
+    before = table.version() and table.read_with_latest_lineage()
     table.upsert(records.with_record_id(deliveries), records.LATEST_DELIVERY)
-    after = table.read()
-    before = table.read(previous) if previous else table.read().limit(0)
+    after = table.read_with_latest_lineage()
+    before = after.limit(0) if before is None else before
     outcome = """CASE
         WHEN old IS NULL THEN 'inserted'
         WHEN old.delivery_id = delivery_id THEN 'kept'

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, TableSpec
 from vitalstrata.operators.frames import literal_rows, union_all
+from vitalstrata.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +41,16 @@ class Model(TableSpec):
         return [(self.key[-1], "unique"), *required]
 
     def rebuild(self, lake: Lake) -> None:
-        """Replace the stored table with one built from the stored inputs."""
-        lake.table(self).replace(self.build(*lake.read_all(self.inputs)))
+        """Replace the stored table with one built from the stored inputs. A stream can go on from the result."""
+        versions = lake.versions(self.inputs)
+        reads = [partial(lake.table(spec).read, version) for spec, version in versions.items()]
+        rows = self.build(*run_together(lake.spark, reads))
+        lake.table(self).replace(rows, {spec.full_name: version.number for spec, version in versions.items()})
 
     def presented(self, lake: Lake) -> DataFrame:
-        """The stored table in reading order, nulls last. Storage itself is unordered."""
+        """The stored table in reading order, nulls last, without its lineage. Storage itself is unordered."""
         order = F.desc_nulls_last if self.descending else F.asc_nulls_last
-        return lake.read(self).orderBy(order(self.sort_column), *self.key)
+        return lake.read(self).drop(*self.lineage).orderBy(order(self.sort_column), *self.key)
 
 
 def evaluate_checks(tables: Mapping[Model, DataFrame]) -> DataFrame:
@@ -95,8 +100,13 @@ def stored_checks(lake: Lake, models: Sequence[Model]) -> DataFrame:
 
 
 def failed_checks(lake: Lake, models: Sequence[Model], strict: bool = False) -> list[Row]:
-    """Check stored tables and log each check that fails. With `strict`, raise ChecksFailed if any does."""
-    failed = stored_checks(lake, models).where("NOT passed").collect()
+    """Check stored tables; see `failures_among`."""
+    return failures_among(stored_checks(lake, models), strict)
+
+
+def failures_among(checks: DataFrame, strict: bool = False) -> list[Row]:
+    """Log and return each evaluated check that failed. With `strict`, raise ChecksFailed if any did."""
+    failed = checks.where("NOT passed").collect()
     messages = sorted(f"{row.table_name}.{row.column_name} {row.check_name}: {row.failures}" for row in failed)
     for message in messages:
         log.warning("Check failed: %s", message)

@@ -4,7 +4,7 @@ Every step is idempotent and publishes atomically, so a refresh that stops at an
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, TableSpec
 from vitalstrata.operators.frames import union_all
-from vitalstrata.plans import bronze, gold, silver
+from vitalstrata.plans import bronze, gold, loads, silver
 from vitalstrata.plans.bronze import Run, Source
-from vitalstrata.plans.model import Model, failed_checks
+from vitalstrata.plans.model import ChecksFailed, Model, failed_checks
 from vitalstrata.session import materialize, run_together
 from vitalstrata.sources.inputs import Inputs
 
@@ -31,11 +31,25 @@ GOLD_OF = {bronze.GOOGLE: (gold.EXERCISE_MINUTES,)}
 GROUP_STATUS = TableSpec("ops", "build_group_status", ("subject_id", "build_group"))
 
 
+class RefreshFailed(RuntimeError):
+    """A strict refresh met faults. `statuses` tells for each of its tables whether it is ok, failed or skipped."""
+
+    def __init__(self, faults: Sequence[str], statuses: Mapping[TableSpec, str]):
+        unsound = [f"{table.full_name} {status}" for table, status in statuses.items() if status != "ok"]
+        super().__init__(f"{'; '.join(faults)} ({', '.join(unsound)})")
+        self.statuses = statuses
+
+
 def models_of(sources: Sequence[Source] = bronze.SOURCES) -> list[Model]:
     """The silver and gold tables that a refresh of `sources` builds."""
     return [model for layer in (SILVER_OF, GOLD_OF) for source in sources for model in layer.get(source, ())]
 
 
+def tables_of(sources: Sequence[Source] = bronze.SOURCES) -> list[TableSpec]:
+    """The bronze, silver and gold tables of a refresh of `sources`."""
+    return [*(table for source in sources for table in source.tables), *models_of(sources)]
+
+
 def build(lake: Lake, inputs: Inputs, sources: Sequence[Source], run: Run = bronze.UNNAMED_RUN) -> None:
     """Load each source into bronze, then rebuild its silver and gold tables from the stored layer below.
 
@@ -50,6 +64,46 @@ def build(lake: Lake, inputs: Inputs, sources: Sequence[Source], run: Run = bron
     run_together(lake.spark, [partial(build_source, source) for source in sources])
 
 
+def build_strictly(
+    lake: Lake, inputs: Inputs, sources: Sequence[Source], run: Run = bronze.UNNAMED_RUN
+) -> dict[TableSpec, str]:
+    """Like `build`, but nothing is built on top of a failure. The rest goes on, and then RefreshFailed is raised.
+
+    A scale response with a failed status fails that source, which merges nothing. Silver and gold are built in
+    groups, each stored and then checked: `apple` from the phone exports, `core` from the other sources, and `gold`
+    from `core`. A group whose needs are not met is skipped, and its tables stay as they were. Returns the
+    status of each table.
+    """
+    statuses, faults = dict.fromkeys(tables_of(sources), "skipped"), []
+
+    def attempt(tables: Sequence[TableSpec], step: Callable[[], None]) -> bool:
+        try:
+            step()
+        except (bronze.ProviderError, ChecksFailed) as fault:
+            faults.append(str(fault))
+            statuses.update(dict.fromkeys(tables, "failed"))
+            return False
+        statuses.update(dict.fromkeys(tables, "ok"))
+        return True
+
+    def rebuild_and_check(models: Sequence[Model]) -> None:
+        run_together(lake.spark, [partial(model.rebuild, lake) for model in models])
+        failed_checks(lake, models, strict=True)
+
+    def build_branch(branch: Sequence[Source]) -> None:
+        steps = {source: partial(_load, lake, inputs, source, run, source is bronze.WITHINGS) for source in branch}
+        sound = all(run_together(lake.spark, [partial(attempt, source.tables, steps[source]) for source in branch]))
+        for layer in (SILVER_OF, GOLD_OF):
+            if sound and (group := [model for source in branch for model in layer.get(source, ())]):
+                sound = attempt(group, partial(rebuild_and_check, group))
+
+    branches = [[source for source in sources if (source is bronze.APPLE) == manual] for manual in (True, False)]
+    run_together(lake.spark, [partial(build_branch, branch) for branch in branches])
+    if faults:
+        raise RefreshFailed(sorted(faults), statuses)
+    return statuses
+
+
 def refresh(
     lake: Lake,
     inputs: Inputs,
@@ -60,12 +114,12 @@ def refresh(
 ) -> DataFrame:
     """Build and check. Returns layer, table_name, row_count and checks_passed of every stored table.
 
-    A failed check is reported; with `strict` it raises ChecksFailed once all tables are built.
+    A failed check is only reported, unless the refresh is `strict`; see `build_strictly`.
     """
-    build(lake, inputs, sources, run)
-    models = models_of(sources)
-    failed = [f"table_name = '{check.table_name}'" for check in failed_checks(lake, models, strict)]
-    counts = lake.row_counts([*(table for source in sources for table in source.tables), *models])
+    (build_strictly if strict else build)(lake, inputs, sources, run)
+    failures = [] if strict else failed_checks(lake, models_of(sources))
+    failed = [f"table_name = '{check.table_name}'" for check in failures]
+    counts = lake.row_counts(tables_of(sources))
     passed = f"IF(layer = 'bronze', NULL, NOT ({' OR '.join(failed) or 'false'}))"
     return counts.selectExpr("*", f"{passed} AS checks_passed")
 
@@ -129,19 +183,22 @@ def _group_status(subjects: DataFrame, readable_exports: DataFrame, failures: Da
 
 
 def _up_to_silver(lake: Lake, inputs: Inputs, source: Source, run: Run = bronze.UNNAMED_RUN) -> None:
-    bronze.load(lake, source, source.entries(_landings(inputs, source)), run=run)
+    _load(lake, inputs, source, run)
     run_together(lake.spark, [partial(model.rebuild, lake) for model in SILVER_OF[source]])
 
 
-def _landings(inputs: Inputs, source: Source) -> DataFrame:
-    """Phone exports are made by hand, so they alone may not have landed at all."""
-    try:
-        return inputs.read(source.name)
-    except FileNotFoundError:
-        if source is not bronze.APPLE:
-            raise
+def _load(lake: Lake, inputs: Inputs, source: Source, run: Run, strict: bool = False) -> None:
+    """Phone exports are made by hand. They come as rows, as files or both, and they alone may not have come at all."""
+    if source is not bronze.APPLE:
+        bronze.load(lake, source, source.entries(inputs.read(source.name)), strict=strict, run=run)
+        return
+    files, landed = inputs.export_files(), inputs.read(source.name) if inputs.holds_table(source.name) else None
+    if files is not None:
+        loads.load_exports(lake, materialize(files), landed, run)
+        return
+    if landed is None:
         log.warning("No phone export has landed in %s", inputs.folder)
-        return inputs.empty(source.name)
+    bronze.load(lake, source, source.entries(inputs.empty(source.name) if landed is None else landed), run=run)
 
 
 def _failing_rows(lake: Lake, group: str, models: Sequence[Model]) -> DataFrame:

@@ -1,15 +1,22 @@
 """Reports on what loads have read and stored."""
 
+from collections.abc import Iterable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import DAY, HOUR, utc_date
-from vitalstrata.lake import Lake
-from vitalstrata.operators.frames import union_all
+from vitalstrata.lake import Lake, TableSpec
+from vitalstrata.lake.table import Version
+from vitalstrata.operators.frames import literal_rows, union_all
 from vitalstrata.plans import bronze
+from vitalstrata.session import run_together
 from vitalstrata.sources.entries import BronzeTable, versions
 
 REFRESH_HOUR_UTC = 6
+TOLERANCE = 1e-9
 
 
 def load_counts(lake: Lake, source: bronze.Source) -> DataFrame:
@@ -59,3 +66,65 @@ def daily_runs(entries: dict[BronzeTable, DataFrame], hour_utc: int = REFRESH_HO
         .agg(*exprs(rows_received="sum(rows)", keys_inserted="count_if(is_new)", keys_replaced="count_if(!is_new)"))
         .selectExpr("*", "sum(keys_inserted) OVER (PARTITION BY table_name ORDER BY run_date) AS rows_stored")
     )
+
+
+def table_statuses(lake: Lake, statuses: Mapping[TableSpec, str]) -> DataFrame:
+    """layer, table_name, status and row_count after a strict refresh. A table that was never built has 0 rows."""
+    names = [(spec.layer, spec.name, status) for spec, status in statuses.items()]
+    counts = lake.row_counts([spec for spec, version in lake.versions(list(statuses)).items() if version])
+    listed = literal_rows(lake.spark, names, "layer string, table_name string, status string")
+    return listed.join(counts, ["layer", "table_name"], "left").fillna(0, "row_count")
+
+
+def table_changes(lake: Lake, before: Mapping[TableSpec, Version | None]) -> DataFrame:
+    """For each table, its rows then and now, and how many keys were added, removed or changed since `before`.
+
+    Lineage does not count, and doubles within TOLERANCE are equal. Only the folders in which the two versions
+    differ are compared, for all tables in one shuffle.
+    """
+
+    def sides(index: int, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+        table = lake.table(spec)
+        now = table.version()
+        old, new = table.differing(before[spec], now)
+        both = union_all([old.selectExpr("*", "true AS _old"), new.selectExpr("*", "false AS _old")])
+        compared = both.selectExpr(f"{index} AS index", "_old", *_comparable(spec, now.schema))
+        return compared, table.read(now).selectExpr(f"{index} AS index", "true AS stored")
+
+    opened = run_together(lake.spark, [partial(sides, index, spec) for index, spec in enumerate(before)])
+    compared, stored = zip(*opened, strict=True)
+    close = f"forall(zip_with(old.doubles, new.doubles, (a, b) -> a <=> b OR abs(a - b) <= {TOLERANCE}), same -> same)"
+    outcomes = (
+        union_all(compared)
+        .groupBy("index", "row_key")
+        .agg(*exprs(old="first(content) FILTER (WHERE _old)", new="first(content) FILTER (WHERE NOT _old)"))
+        .selectExpr(
+            "index",
+            "old IS NULL AS added",
+            "new IS NULL AS removed",
+            f"old IS NOT NULL AND new IS NOT NULL AND (old.exact <=> new.exact AND {close}) IS NOT TRUE AS changed",
+        )
+    )
+    names = [(index, spec.layer, spec.name) for index, spec in enumerate(before)]
+    counts = exprs(
+        rows_before="count_if(stored) - count_if(added) + count_if(removed)",
+        rows_after="count_if(stored)",
+        **{f"rows_{outcome}": f"count_if({outcome})" for outcome in ("added", "removed", "changed")},
+    )
+    listed = literal_rows(lake.spark, names, "index int, layer string, table_name string")
+    totals = union_all([listed.select("index"), outcomes, union_all(stored)]).groupBy("index").agg(*counts)
+    return listed.join(totals, "index").drop("index")
+
+
+def _comparable(spec: TableSpec, schema: StructType) -> tuple[str, str]:
+    """A row's key and content in types that all tables share."""
+    kinds = {field.name: field.dataType.typeName() for field in schema if field.name not in spec.lineage}
+
+    def texts(names: Iterable[str]) -> str:
+        values = (f"unix_micros(`{name}`)" if kinds[name] == "timestamp" else f"`{name}`" for name in names)
+        return f"CAST(array({', '.join(f'string({value})' for value in values)}) AS array<string>)"
+
+    exact = texts(name for name, kind in kinds.items() if kind != "double" and name not in spec.key)
+    doubles = ", ".join(f"`{name}`" for name, kind in kinds.items() if kind == "double")
+    content = f"struct({exact} AS exact, CAST(array({doubles}) AS array<double>) AS doubles)"
+    return f"{texts(spec.key)} AS row_key", f"{content} AS content"

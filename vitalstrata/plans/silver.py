@@ -73,12 +73,12 @@ _DAY_OF_POINT = {
 }
 
 
-def weather_daily(days: DataFrame, *more: str) -> DataFrame:
-    """Weather with each day's temperature range, and any `more` expressions over the bronze row."""
+def weather_daily(days: DataFrame) -> DataFrame:
+    """Weather with each day's temperature range."""
     return days.selectExpr(
         *("location_id", "date", "temp_max", "temp_min"),
         f"{nearest_tenth('temp_max - temp_min')} AS temp_range",
-        *("precipitation", "pressure_msl", "latitude", "longitude", *more),
+        *("precipitation", "pressure_msl", "latitude", "longitude"),
     )
 
 
@@ -208,7 +208,6 @@ GOOGLE_EXERCISE = Model(
     "silver",
     "google_health_exercise",
     wearable.EXERCISE.table.key,
-    "start_ts",
     inputs=(wearable.EXERCISE.table,),
     build=google_exercise,
     sort_column="start_ts",

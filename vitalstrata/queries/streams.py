@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstrata.lake import Lake
 from vitalstrata.operators.frames import union_all
-from vitalstrata.sources import apple
+from vitalstrata.plans import silver
+from vitalstrata.sources import apple, weather
 from vitalstrata.sources.inputs import Inputs
 from vitalstrata.streaming import landings, readings
 from vitalstrata.streaming.job import StreamJob
@@ -27,7 +28,9 @@ def stream_apple_reingest(spark: SparkSession, folder: str, lake: Lake | None =
     """Merge phone exports as they arrive; for every stored row, the export that supplied it."""
     lake = _caught_up(spark, folder, lake, landings.APPLE_EXPORTS)
     return union_all(
-        lake.read(table).selectExpr(
+        lake.table(table)
+        .read_with_latest_lineage()
+        .selectExpr(
             "subject_id",
             f"'{table.name}' AS table_name",
             f"string({table.key[-1]}) AS row_key",
@@ -39,8 +42,10 @@ def stream_apple_reingest(spark: SparkSession, folder: str, lake: Lake | None =
 
 def stream_weather_reingest(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Silver weather, kept current while corrections to old days arrive, with each row's response."""
-    values = ("temp_max", "temp_min", "temp_range", "precipitation", "pressure_msl")
-    return _final_table(spark, folder, lake, landings.WEATHER).select("location_id", "date", "response_id", *values)
+    lake = _caught_up(spark, folder, lake, landings.WEATHER)
+    key, values = list(weather.DAILY.key), ("temp_max", "temp_min", "temp_range", "precipitation", "pressure_msl")
+    responses = lake.table(weather.DAILY).read_with_latest_lineage().selectExpr(*key, "landing_id AS response_id")
+    return lake.read(silver.WEATHER_DAILY).join(responses, key).select(*key, "response_id", *values)
 
 
 def stream_withings_latest(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:

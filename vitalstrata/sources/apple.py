@@ -19,7 +19,7 @@ from vitalstrata.sources.entries import (
     select_wide,
     unreadable_reason,
 )
-from vitalstrata.sources.file_listing import find_files
+from vitalstrata.sources.file_listing import find_files, path_label
 from vitalstrata.sources.xml_scan import ElementSearch, scan_files, scan_texts
 
 INPUT = "apple_exports"
@@ -53,12 +53,14 @@ RECORDS = BronzeTable(
     ("subject_id", "record_id"),
     "start_date",
     ("type", "source_name", "unit", "value", "value_text", "creation_date", "start_date", "end_date"),
+    id_fixes_time=True,
 )
 WORKOUTS = BronzeTable(
     "health_workouts",
     ("subject_id", "workout_id"),
     "start_date",
     ("workout_type", "source_name", "start_date", "end_date", "total_distance_km", "total_energy_kcal"),
+    id_fixes_time=True,
 )
 ACTIVITY = BronzeTable("health_activity_summary", ("subject_id", "date"), "date", tuple(_RINGS))
 TABLES = (RECORDS, WORKOUTS, ACTIVITY)
@@ -161,16 +163,12 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
             f"The folder of phone exports, {folder}, does not exist. Unzip each export so that it lies at "
             f"{folder}/subject_id=<n>/export_id=<n>/{EXPORT_FILE}."
         )
-
-    def label(name: str) -> str:
-        return f"try_url_decode(regexp_extract(url_decode(uri), '/{name}=([^/]*)/', 1))"
-
     return find_files(spark, folder, EXPORT_FILE).selectExpr(
         "uri",
         "size_bytes",
-        f"try_cast({label('subject_id')} AS bigint) AS subject_id",
-        f"try_cast({label('export_id')} AS bigint) AS export_id",
-        f"coalesce({utc_instant(label('landed_at'))}, modified_at) AS landed_at",
+        f"try_cast({path_label('subject_id')} AS bigint) AS subject_id",
+        f"try_cast({path_label('export_id')} AS bigint) AS export_id",
+        f"coalesce({utc_instant(path_label('landed_at'))}, modified_at) AS landed_at",
     )
 
 

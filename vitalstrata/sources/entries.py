@@ -23,7 +23,9 @@ LINEAGE = ("landed_at", "landing_id", "position")
 REJECTION = ("reason", "error_code", "rejected_text")
 
 # The order in which versions of a row supersede each other. Arrival plays no part in it.
-LATEST_FIRST = "landed_at DESC, landing_id DESC, position DESC"
+LATEST_LANDING = "landed_at DESC, landing_id DESC"
+LAST_POSITION = "position DESC"
+LATEST_FIRST = f"{LATEST_LANDING}, {LAST_POSITION}"
 
 # Why something is in quarantine.
 EMPTY = "empty"
@@ -38,6 +40,7 @@ class BronzeTable(TableSpec):
 
     layer: str = field(default="bronze", init=False)
     values: tuple[str, ...] = ()
+    lineage: tuple[str, ...] = field(default=LINEAGE, kw_only=True)
 
     @property
     def columns(self) -> tuple[str, ...]:

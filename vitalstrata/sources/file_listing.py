@@ -5,6 +5,7 @@ in one place. Here each level of folders is dealt out over the tasks before the
 """
 
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from functools import partial
 from urllib.parse import quote
 
@@ -28,8 +29,13 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def path_label(name: str) -> str:
+    """SQL for the value that a folder called `name=value` gives to the `uri` of a listed file."""
+    return f"try_url_decode(regexp_extract(url_decode(uri), '/{name}=([^/]*)/', 1))"
+
+
 def find_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """uri, size_bytes and modified_at of every file called `name` under `folder`, spread evenly over tasks."""
+    """uri, size_bytes and modified_at of every file under `folder` that matches `name`, which may hold a `*`."""
     tasks = spark.sparkContext.defaultParallelism
     found = spark.sql(f"SELECT {quoted(Folder(spark, folder).uri)} AS uri")
     for recursive in (False, False, True):
@@ -50,7 +56,7 @@ def _entries(uri: str, name: str, recursive: bool) -> Iterator[dict]:
     file_system, path = locate(uri)
     for entry in file_system.get_file_info(fs.FileSelector(path, recursive=recursive)):
         address = uri + quote(entry.path.removeprefix(path), safe="/=")
-        if entry.is_file and entry.base_name == name:
+        if entry.is_file and fnmatchcase(entry.base_name, name):
             yield {"uri": address, "size_bytes": entry.size, "modified_at": entry.mtime}
         elif entry.type == fs.FileType.Directory and not recursive:
             yield {"uri": address}

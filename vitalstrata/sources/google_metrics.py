@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from enum import Enum, auto
 
 from vitalstrata.functions.numbers import duration_seconds, number, whole_number
-from vitalstrata.functions.times import civil_date, utc_instant
+from vitalstrata.functions.times import civil_date, local_date, utc_instant
 from vitalstrata.sources.entries import BronzeTable
 from vitalstrata.sources.json_payloads import text
 
@@ -74,7 +74,10 @@ _TIME_FIELDS = {
 
 @dataclass(frozen=True)
 class Metric:
-    """One data type. Its points hold an object named `member`, in which the paths of `fields` begin."""
+    """One data type. Its points hold an object named `member`, in which the paths of `fields` begin.
+
+    Its table is stored by local day, or `stored_by_subject` if readers want each subject's whole history.
+    """
 
     data_type: str
     table_suffix: str
@@ -82,6 +85,7 @@ class Metric:
     member: str
     fields: tuple[Field, ...] = ()
     hashed: Hashed = Hashed.NOTHING_ELSE
+    stored_by_subject: bool = False
 
     @property
     def keyed_by_date(self) -> bool:
@@ -109,7 +113,9 @@ class Metric:
     def table(self) -> BronzeTable:
         key, *values = (field.column for field in self.point_fields)
         time = next(field.column for field in self.point_fields if field.kind in (TIME, DATE))
-        return BronzeTable(f"google_health_{self.table_suffix}", ("subject_id", key), time, tuple(values))
+        day = None if self.keyed_by_date else local_date(time, _TIME_FIELDS[self.shape][1].column)
+        zoning = {} if self.stored_by_subject else {"time_column": time, "day": day}
+        return BronzeTable(f"google_health_{self.table_suffix}", ("subject_id", key), values=tuple(values), **zoning)
 
 
 # The provider's data types, with the names of their members.
@@ -222,6 +228,7 @@ EXERCISE = Metric(
         Field("avg_heart_rate", "metricsSummary.averageHeartRateBeatsPerMinute"),
         Field("active_zone_minutes", "metricsSummary.activeZoneMinutes", WHOLE),
     ),
+    stored_by_subject=True,
 )
 
 METRICS = (

@@ -5,12 +5,15 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalstrata.functions.times import instant_literal
 from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import literal_rows, spread
 from vitalstrata.session import LOAD_SETTINGS, set_where_unset
+from vitalstrata.sources import apple
+from vitalstrata.sources.file_listing import find_files, path_label
 
 SCHEMAS = {
     "subjects": "subject_id bigint, location_id bigint, birth_year int",
@@ -47,7 +50,8 @@ JSON_SOURCES = ("weather_responses", "withings_responses", "google_pages")
 class Inputs:
     """A folder that holds each input table as `<name>.parquet`, be it one file or a folder of files.
 
-    A JSON source may instead be a folder `<name>/` of raw responses; see `read_json_files`.
+    A JSON source may instead be a folder `<name>/` of raw responses; see `read_json_files`. Phone exports may
+    also be dropped as files into the folder `apple_exports/`, or come from `exports_folder` alone.
     `landed_from` (included) and `landed_before` (excluded) narrow batch reads to one period of landings.
     `max_files_per_batch` bounds how much of a backlog a stream takes on at once.
     """
@@ -57,6 +61,7 @@ class Inputs:
     landed_from: datetime | None = None
     landed_before: datetime | None = None
     max_files_per_batch: int = 10_000
+    exports_folder: str | None = None
 
     def __post_init__(self) -> None:
         set_where_unset(self.spark, LOAD_SETTINGS)
@@ -68,30 +73,46 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """An input table with its declared schema. Raises FileNotFoundError if it never landed."""
         path = f"{self.folder}/{name}"
-        if Folder(self.spark, f"{path}.parquet").exists():
+        if self.holds_table(name):
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
         elif name in JSON_SOURCES and Folder(self.spark, path).exists():
             rows = read_json_files(self.spark, path, name)
         else:
             raise FileNotFoundError(f"Input table {name} was not found in {self.folder}")
-        for comparison, moment in ((">=", self.landed_from), ("<", self.landed_before)):
-            if moment and "landed_at" in rows.columns:
-                rows = rows.where(f"landed_at {comparison} {instant_literal(moment)}")
+        rows = self._in_period(rows) if "landed_at" in rows.columns else rows
         return spread(rows) if "payload" in rows.columns else rows
 
+    def holds_table(self, name: str) -> bool:
+        """Whether an input table has landed as Parquet, and is to be read from there."""
+        is_elsewhere = name == apple.INPUT and self.exports_folder
+        return not is_elsewhere and Folder(self.spark, f"{self.folder}/{name}.parquet").exists()
+
+    def export_files(self) -> DataFrame | None:
+        """The listing of the dropped export.xml files, or None if there is no folder for them."""
+        folder = self.exports_folder or f"{self.folder}/{apple.INPUT}"
+        if self.exports_folder or Folder(self.spark, folder).exists():
+            return self._in_period(apple.export_files(self.spark, folder))
+        return None
+
     def empty(self, name: str) -> DataFrame:
         """No rows, in the schema of an input table."""
         return literal_rows(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of newly landed files. Each file must land under a new name."""
-        if not Folder(self.spark, f"{self.folder}/{name}.parquet").exists():
+        if not self.holds_table(name):
             raise FileNotFoundError(f"Input table {name}.parquet was not found in {self.folder}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(pattern)
 
+    def _in_period(self, rows: DataFrame) -> DataFrame:
+        for comparison, moment in ((">=", self.landed_from), ("<", self.landed_before)):
+            if moment:
+                rows = rows.where(f"landed_at {comparison} {instant_literal(moment)}")
+        return rows
+
 
 def read_json_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Raw `*.json` responses, one per file, as rows of the input table `name`.
@@ -102,4 +123,7 @@ def read_json_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     file_schema = StructType([field for field in schema if field.name != "payload"]).add("value", "string")
     files = spark.read.schema(file_schema).text(folder, wholetext=True, pathGlobFilter="*.json")
-    return files.withColumnRenamed("value", "payload").select(*schema.names)
+    # Spark's reader passes over files of no bytes, which belong in quarantine like any other empty payload.
+    labels = (F.expr(path_label(field.name)).try_cast(field.dataType) for field in schema[:-1])
+    empty = find_files(spark, folder, "*.json").where("size_bytes = 0").select(*labels, F.lit(""))
+    return files.withColumnRenamed("value", "payload").select(*schema.names).union(empty)

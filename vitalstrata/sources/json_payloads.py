@@ -7,7 +7,8 @@ lets `text` tell a real string from a number or an object in its place.
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vitalstrata.sources.entries import PROVIDER_ERROR, unreadable_reason
 
@@ -33,27 +34,31 @@ def with_document(
 ) -> DataFrame:
     """Add `document`: the declared `members` of the payload, or null unless it is one complete JSON object.
 
-    `from_json` ignores whatever follows the first value, so the payload is parsed inside an envelope whose
-    closing member is reached only if the payload ends where it should. One list entry of the wrong kind
-    makes `from_json` give up the whole list; those rare payloads are read again as a variant, which nulls
-    only the entry.
+    `from_json` ignores whatever follows the first value, so the payload is parsed inside a list, between two seals
+    that carry its hash. No payload can forge those, so the list has both and one entry between them only if the
+    payload is exactly one value. One list entry of the wrong kind makes `from_json` give up the whole list; those
+    rare payloads are read again as a variant, which nulls only the entry.
     """
     otherwise = otherwise or Leniently(members, convert=lambda document: document)
-    envelope = "documents array<struct<{}>>, complete boolean"
-    only_document = "IF({0}complete AND size({0}documents) = 1, {0}documents[0], NULL)"
-    wrapped = f"""concat('{{"documents":[', {payload}, '],"complete":true}}')"""
+    envelope = "documents array<struct<{}, _seal string>>"
+    seal = """'{"_seal":"', seal, '"}'"""
+    wrapped = f"""concat('{{"documents":[', {seal}, ',', {payload}, ',', {seal}, ']}}')"""
     parse = f"from_json({wrapped}, '{envelope.format(members)}, mismatched string', {_STANDARD_JSON})"
     reread = f"try_variant_get(try_parse_json(mismatched), '$', 'struct<{envelope.format(otherwise.members)}>')"
-    document = f"""CASE
-        WHEN mismatched IS NULL THEN {only_document.format("")}
-        WHEN salvaged IS NOT NULL THEN {otherwise.convert("salvaged")}
-    END"""
+
+    def between_seals(listed: str) -> Column:
+        sealed = f"size({listed}) = 3 AND get({listed}, 0)._seal = seal AND get({listed}, 2)._seal = seal"
+        return F.when(F.expr(sealed), F.get(listed, 1).dropFields("_seal"))
+
+    salvaged = F.when(F.isnotnull("salvaged"), F.expr(otherwise.convert("salvaged")))
     return (
+        landings.selectExpr("*", "string(xxhash64(payload)) AS seal")
         # Behind a generator the parse cannot be copied into each later filter by predicate pushdown.
-        landings.selectExpr("*", f"inline(array({parse}))")
-        .selectExpr("*", f"{reread} AS reread")
-        .selectExpr("*", f"{only_document.format('reread.')} AS salvaged")
-        .selectExpr("* EXCEPT (documents, complete, mismatched, reread, salvaged)", f"{document} AS document")
+        .selectExpr("*", f"inline(array({parse}))")
+        .selectExpr("*", f"{reread}.documents AS reread")
+        .withColumn("salvaged", between_seals("reread"))
+        .withColumn("document", F.when(F.isnull("mismatched"), between_seals("documents")).otherwise(salvaged))
+        .drop("seal", "documents", "mismatched", "reread", "salvaged")
     )
 
 

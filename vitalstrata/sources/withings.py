@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from vitalstrata.functions.numbers import number, times_power_of_ten, whole_number
 from vitalstrata.functions.times import DAY, epoch_date, epoch_instant
-from vitalstrata.operators.frames import collect_settings
 from vitalstrata.sources.entries import LINEAGE, BronzeTable, explode_items, rejection
 from vitalstrata.sources.json_payloads import with_document, with_verdict
 
@@ -36,7 +35,8 @@ REAL_MEASURE = 1
 LOOKBACK_DAYS = 730
 
 _TIMES = ("date", "unix_date")
-GROUPS = BronzeTable("withings_measures", ("subject_id", "grpid"), "date", (*_TIMES, *MEASURES.values()))
+# Stored by subject, not by day: a revision may move a group in time, and readers want a subject's whole history.
+GROUPS = BronzeTable("withings_measures", ("subject_id", "grpid"), None, (*_TIMES, *MEASURES.values()))
 
 _BODY = """body struct<measuregrps array<struct<
     grpid string, date string, category string,
@@ -116,9 +116,9 @@ def entries(responses: DataFrame) -> DataFrame:
 
 
 def listed_codes(long_groups: DataFrame) -> list[int]:
-    """The measure types that any accepted group lists. Raises if there are too many to be columns."""
+    """The measure types that any accepted group lists. Each becomes a column, so they are a part of the schema."""
     listed = long_groups.where("accepted").selectExpr("explode(measures.code) AS code")
-    return [row.code for row in collect_settings(listed.dropna().distinct())]
+    return sorted(row.code for row in listed.dropna().distinct().collect())
 
 
 def extraction_window(responses: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -4,30 +4,34 @@ Each records, in the same atomic write as its rows, which versions of its source
 compares those with the current versions, so it picks up exactly what a crash left undone.
 """
 
+import sys
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
+from vitalstrata.functions.times import DAY
 from vitalstrata.lake import Lake, Table, TableSpec
 from vitalstrata.lake.table import Tags
-from vitalstrata.operators.frames import time_bounds, union_all, with_keys
+from vitalstrata.operators.frames import union_all, with_keys
 from vitalstrata.session import cached
 
+# Gives a table's rows in some zones, or in all.
+Reader = Callable[[Container[int] | None], DataFrame]
+
 
 @dataclass(frozen=True)
 class Feed:
     """A source of a derived table.
 
     `computed` gives the SQL for those scope columns that the source does not have under the same name.
-    `near` turns the first and last time in the scope into a condition that lets the scan skip old data.
     """
 
     table: TableSpec
     computed: Mapping[str, str] = field(default_factory=dict)
-    near: Callable[[str, str], str] | None = None
 
 
 @dataclass(frozen=True)
@@ -43,61 +47,64 @@ class DerivedTable(ABC):
         target = lake.table(self.table)
         sources = {feed.table.full_name: lake.table(feed.table) for feed in self.feeds}
         current = {name: source.version() for name, source in sources.items()}
-        rows = [source.read(current[name]) for name, source in sources.items()]
+        readers = [partial(source.read, current[name]) for name, source in sources.items()]
         tags = {name: version.number for name, version in current.items()}
         stored = target.version()
         if stored is None or stored.tags.keys() != tags.keys():
-            target.replace(self.build(*rows), tags)
+            target.replace_by_zone(self.build(*(read(None) for read in readers)), tags)
         elif stored.tags != tags:
             changes = [
                 source.changes(source.version(stored.tags[name]), current[name]) for name, source in sources.items()
             ]
-            self._apply(target, rows, changes, tags)
+            self._apply(target, readers, changes, tags)
 
     @abstractmethod
-    def _apply(self, target: Table, rows: list[DataFrame], changes: list[DataFrame], tags: Tags) -> None:
-        """Update `target`, given each feed's current rows and the rows that it gained or lost."""
+    def _apply(self, target: Table, readers: list[Reader], changes: list[DataFrame], tags: Tags) -> None:
+        """Update `target`, given a reader of each feed's current rows and the rows that it gained or lost."""
 
 
 @dataclass(frozen=True)
 class GroupedTable(DerivedTable):
-    """Each row depends only on the source rows that share its `scope` columns."""
+    """Each row depends only on the source rows that share its `scope` columns, and lies in the same zone as they."""
 
     scope: tuple[str, ...]
 
-    def _apply(self, target: Table, rows: list[DataFrame], changes: list[DataFrame], tags: Tags) -> None:
+    def _apply(self, target: Table, readers: list[Reader], changes: list[DataFrame], tags: Tags) -> None:
         scopes = [_scoped(feed, changed).select(*self.scope) for feed, changed in zip(self.feeds, changes, strict=True)]
         with cached(union_all(scopes).distinct()) as affected:
-            inputs = [self._within(affected, feed, source) for feed, source in zip(self.feeds, rows, strict=True)]
+            zones = target.zones_of(affected)
+            inputs = [
+                with_keys(_scoped(feed, read(zones)), affected).drop(*feed.computed)
+                for feed, read in zip(self.feeds, readers, strict=True)
+            ]
             target.replace_matching(affected, self.build(*inputs), tags)
 
-    def _within(self, affected: DataFrame, feed: Feed, rows: DataFrame) -> DataFrame:
-        if feed.near:
-            rows = rows.where(feed.near(*time_bounds(affected, self.table.time_column)))
-        return with_keys(_scoped(feed, rows), affected).drop(*feed.computed)
-
 
 @dataclass(frozen=True)
 class RunsTable(DerivedTable):
-    """Each row is a run that one subject's slot summaries form, from the table's time column to `end_column`.
+    """Each row is a run that one subject's slot summaries form, from its key's last column to its time column.
 
     The one feed has `slot_start` and `last_time`. A change can affect all later runs, but none that ended
     more than `reach_s` before it. So a subject is recomputed from the first run that may be affected.
     """
 
-    end_column: str
     reach_s: int
 
-    def _apply(self, target: Table, rows: list[DataFrame], changes: list[DataFrame], tags: Tags) -> None:
-        (slots,), (changed,) = rows, changes
+    def _apply(self, target: Table, readers: list[Reader], changes: list[DataFrame], tags: Tags) -> None:
+        (read_slots,), (changed,) = readers, changes
+        start, end = self.table.key[-1], self.table.time_column
         earliest = exprs(since=f"min(slot_start) - INTERVAL {self.reach_s} SECONDS")
         with cached(changed.groupBy("subject_id").agg(*earliest)) as reach:
-            stale = target.read().join(reach, "subject_id").where(f"{self.end_column} >= since")
-            starts = union_all([reach, stale.selectExpr("subject_id", f"{self.table.time_column} AS since")])
+            stale = target.read(zones=_days_since(reach)).join(reach, "subject_id").where(f"{end} >= since")
+            starts = union_all([reach, stale.selectExpr("subject_id", f"{start} AS since")])
             with cached(starts.groupBy("subject_id").agg(*exprs(since="min(since)"))) as restart:
-                recent = slots.where(f"last_time >= {time_bounds(restart, 'since')[0]}")
-                runs = self.build(recent.join(restart, "subject_id").where("last_time >= since"))
-                target.replace_matching(stale.select(*self.table.key), runs, tags)
+                recent = read_slots(_days_since(restart)).join(restart, "subject_id").where("last_time >= since")
+                target.replace_matching(stale.select(*self.table.key, end), self.build(recent), tags)
+
+
+def _days_since(moments: DataFrame) -> range:
+    (first,) = moments.selectExpr(f"floor(unix_seconds(min(since)) / {DAY})").first()
+    return range(0) if first is None else range(first, sys.maxsize)
 
 
 def _scoped(feed: Feed, rows: DataFrame) -> DataFrame:

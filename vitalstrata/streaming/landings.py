@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
-from vitalstrata.functions.times import local_date, may_be_on_local_days
+from vitalstrata.functions.times import local_date
 from vitalstrata.lake import Lake, TableSpec
 from vitalstrata.operators.frames import first_per_key, union_all
 from vitalstrata.plans import bronze, gold, silver
-from vitalstrata.sources import google, weather, withings
+from vitalstrata.plans.model import Model
+from vitalstrata.sources import google, withings
 from vitalstrata.sources.google_metrics import DISTANCE, EXERCISE, STEPS, Metric
 from vitalstrata.streaming.derived import Feed, GroupedTable
 from vitalstrata.streaming.job import StreamJob
@@ -53,10 +54,12 @@ def _merging(*metrics: Metric) -> dict[str, Callable[[Lake, DataFrame], None]]:
 
 
 def _points_by_day(metric: Metric) -> Feed:
-    def near(first: str, last: str) -> str:
-        return may_be_on_local_days("start_time", "start_utc_offset_s", first, last)
+    return Feed(metric.table, {"date": _POINT_DAY})
 
-    return Feed(metric.table, {"date": _POINT_DAY}, near)
+
+def _following(model: Model) -> GroupedTable:
+    """A table of the refresh, kept current key by key with the refresh's own definition of it."""
+    return GroupedTable(model, [Feed(source) for source in model.inputs], model.build, scope=model.key)
 
 
 APPLE_EXPORTS = StreamJob("apple_exports", _loading(bronze.APPLE))
@@ -64,14 +67,7 @@ APPLE_EXPORTS = StreamJob("apple_exports", _loading(bronze.APPLE))
 WEATHER = StreamJob(
     "weather",
     _loading(bronze.WEATHER),
-    [
-        GroupedTable(
-            silver.WEATHER_DAILY,
-            [Feed(weather.DAILY, near=lambda first, last: f"date >= {first} AND date <= {last}")],
-            lambda days: silver.weather_daily(days, "landing_id AS response_id"),
-            scope=weather.DAILY.key,
-        )
-    ],
+    [_following(silver.WEATHER_DAILY)],
 )
 
 BODY_MEASURES = StreamJob(
@@ -89,15 +85,7 @@ STEPS_AND_DISTANCE = StreamJob(
 EXERCISE_MINUTES = StreamJob(
     "exercise_minutes",
     _merging(EXERCISE),
-    [
-        GroupedTable(silver.GOOGLE_EXERCISE, [Feed(EXERCISE.table)], silver.google_exercise, EXERCISE.table.key),
-        GroupedTable(
-            gold.EXERCISE_MINUTES,
-            [Feed(silver.GOOGLE_EXERCISE)],
-            lambda sessions: gold.exercise_minutes_by_type(sessions, sessions="count(*)"),
-            scope=gold.EXERCISE_MINUTES.key,
-        ),
-    ],
+    [_following(silver.GOOGLE_EXERCISE), _following(gold.EXERCISE_MINUTES)],
 )
 
 JOBS = (APPLE_EXPORTS, WEATHER, BODY_MEASURES, STEPS_AND_DISTANCE, EXERCISE_MINUTES)

@@ -24,8 +24,8 @@ HOURLY = TableSpec("silver", "heart_rate_hourly", ("subject_id", "hour_start"),
 WEAR_SLOTS = TableSpec("silver", "wear_slots", ("subject_id", "slot_start"), "slot_start")
 HIGH_RATE_PIECES = TableSpec("silver", "high_rate_pieces", ("subject_id", "first_time"), "slot_start")
 
-WEAR_SESSIONS = TableSpec("gold", "wear_sessions", ("subject_id", "session_start"), "session_start")
-HIGH_RATE_ALERTS = TableSpec("gold", "high_rate_alerts", ("subject_id", "episode_start"), "episode_start")
+WEAR_SESSIONS = TableSpec("gold", "wear_sessions", ("subject_id", "session_start"), "session_end")
+HIGH_RATE_ALERTS = TableSpec("gold", "high_rate_alerts", ("subject_id", "episode_start"), "episode_end")
 ACTIVE_HOURS = TableSpec("gold", "steps_with_heart_rate", ("subject_id", "hour_start"), "hour_start")
 ARRIVAL_COUNTS = TableSpec("ops", "record_arrivals", ("landed_date", "record_type"), "landed_date")
 
@@ -85,17 +85,8 @@ def _store_deliveries(lake: Lake, deliveries: DataFrame) -> None:
 
 
 def _in_slots(table: TableSpec, column: str, width_s: int) -> Feed:
-    """A feed whose rows belong to the slot, named `column`, that holds their time."""
-    time = table.time_column
-
-    def near(first: str, last: str) -> str:
-        return f"{time} >= {first} AND {time} < {last} + INTERVAL {width_s} SECONDS"
-
-    return Feed(table, {column: slot_start(time, width_s)}, near)
-
-
-def _by_landing_date(table: TableSpec) -> Feed:
-    return Feed(table, near=lambda first, last: f"landed_date >= {first} AND landed_date <= {last}")
+    """A feed whose rows belong to the slot, named `column`, that holds their time. Slots must divide a day."""
+    return Feed(table, {column: slot_start(table.time_column, width_s)})
 
 
 def _slot_summaries(table: TableSpec, width_s: int, build: Callable[[DataFrame], DataFrame]) -> GroupedTable:
@@ -113,7 +104,7 @@ WEAR = StreamJob(
     {heart_rate.INPUT: _store_samples},
     [
         _slot_summaries(WEAR_SLOTS, series.WEAR_GAP_S, series.wear_slots),
-        RunsTable(WEAR_SESSIONS, [Feed(WEAR_SLOTS)], series.wear_sessions, "session_end", series.WEAR_GAP_S),
+        RunsTable(WEAR_SESSIONS, [Feed(WEAR_SLOTS)], series.wear_sessions, series.WEAR_GAP_S),
     ],
 )
 
@@ -123,9 +114,7 @@ HIGH_RATE = StreamJob(
     [
         _slot_summaries(HIGH_RATE_PIECES, series.EPISODE_S, series.high_rate_pieces),
         # A late sample can complete a stretch that began up to one episode and one pause earlier.
-        RunsTable(
-            HIGH_RATE_ALERTS, [Feed(HIGH_RATE_PIECES)], series.high_rate_episodes, "episode_end", 2 * series.EPISODE_S
-        ),
+        RunsTable(HIGH_RATE_ALERTS, [Feed(HIGH_RATE_PIECES)], series.high_rate_episodes, 2 * series.EPISODE_S),
     ],
 )
 
@@ -145,14 +134,7 @@ STEPS_WITH_HEART_RATE = StreamJob(
 RECORD_ARRIVALS = StreamJob(
     "record_arrivals",
     {records.INPUT: _store_deliveries},
-    [
-        GroupedTable(
-            ARRIVAL_COUNTS,
-            [_by_landing_date(DELIVERY_LOG), _by_landing_date(FIRST_DELIVERIES)],
-            arrival_counts,
-            scope=ARRIVAL_COUNTS.key,
-        )
-    ],
+    [GroupedTable(ARRIVAL_COUNTS, [Feed(DELIVERY_LOG), Feed(FIRST_DELIVERIES)], arrival_counts, ARRIVAL_COUNTS.key)],
 )
 
 JOBS = (HEART_RATE_HOURLY, WEAR, HIGH_RATE, STEPS_WITH_HEART_RATE, RECORD_ARRIVALS)
