@@ -63,6 +63,14 @@ def test_predicted_types_come_from_the_training_labels(spark, tmp_path):
     assert scored.confidence.between(0, 1).all()
 
 
+def test_even_the_rarest_of_very_many_types_is_learned(spark, tmp_path):
+    common = [(1, f"{n}", at(days=-1), f"TYPE{n // 2}", None, 600, None, None, 80.0, 1) for n in range(2000)]
+    rare = (1, "rare", at(days=-1), "ZORBING", None, 9000, 700.0, 50, 170.0, 90)
+    scored = exercise.learn_types(literal_rows(spark, [*common, rare], SESSIONS), at(), str(tmp_path))
+    assert rows_of(scored.where("data_point_id = 'rare'"), "predicted_type") == [("ZORBING",)]
+    assert spark.read.parquet(f"{tmp_path}/model").select("label").distinct().count() == 1001
+
+
 def test_without_training_sessions_there_are_no_predictions(spark, tmp_path):
     rows, long_ago = sessions(spark, None, None), at(days=-9)
     assert set(rows_of(exercise.learn_calories(rows, long_ago, str(tmp_path)), "predicted_kcal")) == {(None,)}
@@ -125,7 +133,10 @@ def test_a_planted_illness_is_the_most_unusual_day(spark):
     schema = ", ".join(["subject_id bigint, date date", *(f"{name} double" for name in unusual_days.LEAST_SPREAD)])
     ranked = unusual_days.rank_days(literal_rows(spark, rows, schema))
     assert rows_of(ranked.where("unusual"), "subject_id", "date", "day_rank", "metrics_used") == [(1, day(17), 1, 4)]
-    assert rows_of(ranked, "day_rank") == [(rank,) for rank in range(1, 41)]
+    assert rows_of(ranked.where("subject_id = 1"), "day_rank") == [(rank,) for rank in range(1, 41)]
+    shown = ("date", "steps", "metrics_used", "score", "day_rank", "unusual")
+    unscorable = rows_of(ranked.where("subject_id = 2"), *shown)
+    assert unscorable == [(day(1), 1500, 0, None, None, False)]
 
 
 def test_few_of_the_sample_days_are_unusual(spark, sample_folder):

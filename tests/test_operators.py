@@ -130,8 +130,10 @@ def test_smoothing_in_ranges_equals_one_pass(spark, chance, range_count):
     assert dict(rows_of(smoothed, "n", "trend")) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("shard_rows", [1000, 40], ids=["one shard", "many shards"])
-def test_huber_lines_reach_the_least_loss(spark, shard_rows):
+@pytest.mark.parametrize(
+    ("shard_rows", "steps"), [(1000, 20_000), (40, 20_000), (1000, 4)], ids=["one shard", "many shards", "out of steps"]
+)
+def test_huber_lines_reach_the_least_loss(spark, shard_rows, steps):
     generator = np.random.default_rng(3)
     series = {}
     for key, size in enumerate([300, 30, 6, 5]):
@@ -140,7 +142,7 @@ def test_huber_lines_reach_the_least_loss(spark, shard_rows):
         series[key] = x, 70 + 0.05 * x + (noise if size > 5 else 0)
     rows = [(key, n, len(x), x[n], y[n]) for key, (x, y) in series.items() for n in range(len(x))]
     points = literal_rows(spark, rows, "k bigint, n int, key_rows bigint, x double, y double")
-    lines = rows_of(fit_huber_lines(points, "k", "n", shard_rows))
+    lines = rows_of(fit_huber_lines(points, "k", "n", shard_rows, steps))
     assert [line[:2] for line in lines] == [(key, len(x)) for key, (x, _) in series.items()]
     for key, _, intercept, slope, loss in lines:
         x, y = series[key]
@@ -148,8 +150,29 @@ def test_huber_lines_reach_the_least_loss(spark, shard_rows):
         assert loss <= least_huber_loss(x, y) * 1.001 + 1e-9
 
 
+def test_a_line_that_cannot_be_proven_is_an_error(spark):
+    rows = [(1, n, 5, float(n), y) for n, y in enumerate([1e308, -1e308, 1e308, 1e308, -1e308])]
+    with pytest.raises(ArithmeticError, match="k 1"):
+        fit_huber_lines(literal_rows(spark, rows, "k bigint, n int, key_rows bigint, x double, y double"), "k", "n")
+
+
+def test_tightly_packed_vectors_fill_every_cluster_under_any_partitioning(spark):
+    vectors = np.random.default_rng(1).dirichlet([5e6] * 8, 3000)
+    frame = literal_rows(spark, [(vector.tolist(),) for vector in vectors], "v array<double>")
+    centres, other_centres = (kmeans.fit(frame.repartition(count), "v", 8, k=4)[0] for count in (1, 7))
+    assert centres == pytest.approx(other_centres, abs=1e-12)
+    assert np.bincount(np.linalg.norm(vectors[:, None] - centres, axis=2).argmin(axis=1), minlength=4).min() > 500
+
+
+def test_kmeans_reseeds_an_empty_cluster_and_needs_no_more_clusters_than_vectors(spark):
+    frame = literal_rows(spark, [([0.0],), ([1.0],), ([1.0],), ([10.0],)], "vector array<double>")
+    stranded = np.array([[[1.0], [99.0]]])
+    assert kmeans._iterate(frame, stranded, stranded)[0].tolist() == [[[3.0], [10.0]]]
+    assert sorted(kmeans.fit(frame, "vector", 1, k=4)[1].tolist()) == [[0.0], [1.0], [10.0]]
+
+
 def test_kmeans_settles_and_ignores_partitioning(spark):
-    vectors = np.random.default_rng(1).dirichlet([2, 1, 1, 3], 2 * kmeans.MAX_SUMMARY_CELLS)
+    vectors = np.random.default_rng(1).dirichlet([2, 1, 1, 3], 4000)
     frame = literal_rows(spark, [(vector.tolist(),) for vector in vectors], "v array<double>")
     centres, means = kmeans.fit(frame, "v", 4, k=3)
     assigned, by_mean = (np.linalg.norm(vectors[:, None] - to, axis=2).argmin(axis=1) for to in (centres, means))

@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from vitalstrata.analytics import rollups, weight
 from vitalstrata.operators.frames import scanned_bytes
+from vitalstrata.operators.robust_lines import shard_lines
 from vitalstrata.plans import unstored
 from vitalstrata.session import cached, run_together
-from vitalstrata.sources import weather
+from vitalstrata.sources import heart_rate, weather
 from vitalstrata.sources.entries import current_rows
 from vitalstrata.sources.google_metrics import EXERCISE
 from vitalstrata.sources.inputs import Inputs
@@ -69,3 +71,18 @@ def test_pages_are_filtered_at_the_scan_and_versions_reduced_before_the_shuffle(
     plan = plan_of(lambda inputs: unstored.google_points(inputs, EXERCISE))
     assert re.search(r"PushedFilters: .*EqualTo\(data_type,exercise\)", plan)
     assert "row_number(), 1, Partial" in plan
+
+
+def test_the_shards_of_one_subject_are_fitted_in_different_tasks(spark, sample_folder, capsys):
+    cautious = spark.newSession()
+    cautious.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    points = weight.slope_points(unstored.scale_groups(Inputs(cautious, sample_folder)))
+    shard_lines(points, "subject_id", "grpid").explain()
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+    assert exchanges[:2] == ["subject_id, shard", "subject_id, salt"]
+
+
+def test_a_backfill_rolls_up_only_the_samples_that_were_asked_for(plan_of):
+    plan = plan_of(lambda inputs: rollups.backfill(inputs.read("rollup_requests"), inputs.read(heart_rate.INPUT)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sample_time,", plan)
+    assert "LeftSemi" in plan

@@ -66,10 +66,10 @@ def personal_bests(silver_sessions: DataFrame, places: int = BEST_PLACES) -> Dat
     order = "distance_km DESC, start_ts NULLS LAST, data_point_id"
     # Blocks of distances that differ by a thousandth: one type, such as walking, can be most of the table.
     not_longer = running(used, ["exercise_type"], "distance_km", "floor(1000 * ln(distance_km))", "sum", "1")
+    shares = not_longer.join(used.groupBy("exercise_type").count(), "exercise_type")
     return (
         top_per_key(used, ["subject_id", "exercise_type"], order, places)
-        .join(not_longer, ["exercise_type", "distance_km"])
-        .join(used.groupBy("exercise_type").count(), "exercise_type")
+        .join(shares, ["exercise_type", "distance_km"])
         .selectExpr(
             *("subject_id", "exercise_type", "place", "data_point_id", "start_ts", "distance_km"),
             "running / count AS share_not_longer",

@@ -75,21 +75,22 @@ def request_bodies(chunks: DataFrame) -> DataFrame:
 def backfill(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Answer every request with its days' rollups, and say which chunk holds each day.
 
-    Samples are rolled up once, however many requests overlap. Requests then meet days on blocks of dates,
-    which keeps a busy subject from pairing all its requests with all its days.
+    Only samples that some request may need are rolled up, and only once, however many requests overlap. Requests
+    meet them on blocks of dates, which keeps a busy subject from pairing all its requests with all its days.
     """
-    days = materialize(daily_rollup(rows))
-    earliest, latest = time_bounds(days, "date")
+    valid = materialize(_valid_requests(requests))
+    span = time_bounds(valid.selectExpr("explode(array(start_date, end_date - 1)) AS date"), "date")
+    in_span = rows.where(may_be_on_local_days("sample_time", "utc_offset_s", *span))
+    earliest, latest = time_bounds(in_span.select(*exprs(date=_LOCAL_DAY)), "date")
 
     def block(day: str) -> str:
         return f"floor(unix_date({day}) / {_JOIN_BLOCK_DAYS})"
 
     first, last = f"greatest(start_date, {earliest})", f"least(end_date - 1, {latest})"
-    wanted = (
-        _valid_requests(requests)
-        .where(f"start_date <= {latest} AND end_date > {earliest}")
-        .selectExpr("*", f"explode(sequence({block(first)}, {block(last)})) AS block")
-    )
+    answerable = valid.where(f"start_date <= {latest} AND end_date > {earliest}")
+    wanted = answerable.selectExpr("*", f"explode(sequence({block(first)}, {block(last)})) AS block")
+    blocks = wanted.select("subject_id", "block").distinct()
+    days = daily_rollup(in_span.select("*", *exprs(block=block(_LOCAL_DAY))).join(blocks, blocks.columns, "left_semi"))
     return (
         wanted.join(days.selectExpr("*", f"{block('date')} AS block"), ["subject_id", "block"])
         .where("date >= start_date AND date < end_date")

@@ -16,6 +16,7 @@ COPY_GRAMS = 50
 
 TREND = Smoothing("subject_id", "unix_date", "grpid", "weight_kg", half_life=WEEK, max_step=3.0)
 MIN_SLOPE_DAYS = 5
+_SALTS = 64
 
 
 def weighings(groups: DataFrame) -> DataFrame:
@@ -55,16 +56,25 @@ def smoothed_trend(groups: DataFrame) -> DataFrame:
     )
 
 
-def robust_slope(groups: DataFrame) -> DataFrame:
-    """Each subject's weight at their last weighing and its change per week, by a line that resists strays."""
-    rows = materialize(weighings(groups))
+def slope_points(groups: DataFrame) -> DataFrame:
+    """The weighings of subjects who have enough for a slope, as weeks from their last one, `x`, and kilograms, `y`.
+
+    A subject's totals are joined back through a salt, so that a long history is not gathered in one task.
+    """
+    rows = materialize(weighings(groups)).selectExpr("*", f"pmod(xxhash64(grpid), {_SALTS}) AS salt")
+    totals = exprs(key_rows="count(*)", days="count(DISTINCT date)", last_time="max(unix_date)")
     histories = (
         rows.groupBy("subject_id")
-        .agg(*exprs(key_rows="count(*)", days="count(DISTINCT date)", last_time="max(unix_date)"))
+        .agg(*totals, *exprs(salts="collect_set(salt)"))
         .where(f"days >= {MIN_SLOPE_DAYS}")
+        .selectExpr("subject_id", "explode(salts) AS salt", "key_rows", "last_time")
     )
-    points = rows.join(histories, "subject_id").selectExpr(
+    return rows.join(histories, ["subject_id", "salt"]).selectExpr(
         "subject_id", "grpid", "key_rows", f"(unix_date - last_time) / {WEEK} AS x", "weight_kg AS y"
     )
-    lines = fit_huber_lines(points, "subject_id", "grpid")
+
+
+def robust_slope(groups: DataFrame) -> DataFrame:
+    """Each subject's weight at their last weighing and its change per week, by a line that resists strays."""
+    lines = fit_huber_lines(slope_points(groups), "subject_id", "grpid")
     return lines.toDF("subject_id", "weighings", "level_kg", "slope_kg_per_week", "loss")

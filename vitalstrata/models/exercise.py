@@ -6,9 +6,7 @@ scored. Both learners need one pass of sums over the others, so neither depends
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import FeatureHasher, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +14,9 @@ from pyspark.sql import functions as F
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import instant_literal
 from vitalstrata.models.training import amount_from_log, log_amount, model_path, report_errors
+from vitalstrata.operators.frames import literal_rows
 from vitalstrata.session import materialize
 
-# The classifier chooses among this many of the commonest types; providers know a few hundred.
-MAX_TYPES = 1_000
-
 _ACTIVE_MINUTES = "IF(active_duration_s > 0, active_duration_s / 60, NULL)"
 _INTENSITIES = {
     "speed": f"distance_m / {_ACTIVE_MINUTES}",
@@ -28,8 +24,12 @@ _INTENSITIES = {
     "zone_share": f"active_zone_minutes / {_ACTIVE_MINUTES}",
     "pulse": "avg_heart_rate",
 }
-# Bands of an amount are about a tenth wide.
+_TYPE_AMOUNTS = {**_INTENSITIES, "minutes": _ACTIVE_MINUTES, "stride_cm": "try_divide(100 * distance_m, steps)"}
+# Bands of an amount are about a tenth wide, so some four hundred cover all that `log_amount` can give.
 _BANDS_PER_E_FOLD = 10
+_BANDS_PER_AMOUNT = 416
+_ANY_BAND = "any"
+_SMOOTHING = 0.02
 
 
 def _split(sessions: DataFrame, held_out_from: datetime) -> DataFrame:
@@ -72,43 +72,55 @@ def learn_calories(sessions: DataFrame, held_out_from: datetime, model_folder: s
     return scored
 
 
-def _type_features(sessions: DataFrame) -> DataFrame:
+def _with_bands(sessions: DataFrame) -> DataFrame:
     """Each amount as one of its bands. A missing one is a band of its own: cycling has no steps, yoga no distance."""
-    amounts = {**_INTENSITIES, "minutes": _ACTIVE_MINUTES, "stride_cm": "try_divide(100 * distance_m, steps)"}
-    bands = {
-        name: f"coalesce(string(floor({_BANDS_PER_E_FOLD} * {log_amount(amount)})), 'missing')"
-        for name, amount in amounts.items()
-    }
-    hasher = FeatureHasher(numFeatures=4096, inputCols=list(bands), outputCol="features")
-    return hasher.transform(sessions.select("*", *exprs(**bands)))
+    bands = (
+        f"concat_ws(' ', '{name}', floor({_BANDS_PER_E_FOLD} * {log_amount(amount)}))"
+        for name, amount in _TYPE_AMOUNTS.items()
+    )
+    return sessions.selectExpr("*", f"array({', '.join(bands)}) AS bands")
 
 
 def score_types(sessions: DataFrame, model_folder: str) -> DataFrame:
-    """Add `predicted_type` and its `confidence`, by a saved model."""
-    labels = StringIndexerModel.load(f"{model_folder}/labels").labels
-    scored = NaiveBayesModel.load(model_path(model_folder)).transform(_type_features(sessions))
-    return scored.select(
-        *sessions.columns,
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    """Add `predicted_type` and its `confidence`, by a saved model. Sessions with equal bands are scored once.
+
+    The candidates are the commonest type and every type that was seen in one of the session's bands.
+    """
+    banded, model = _with_bands(sessions), sessions.sparkSession.read.parquet(model_path(model_folder))
+    predictions = (
+        banded.select("bands")
+        .distinct()
+        .selectExpr("bands", f"explode(array_append(bands, '{_ANY_BAND}')) AS band")
+        .join(model, "band")
+        .groupBy("bands", "label")
+        .agg(*exprs(weight="exp(round(max(base) + sum(gain), 9))"))
+        .groupBy("bands")
+        .agg(*exprs(predicted_type="max(struct(weight, label)).label", confidence="max(weight) / sum(weight)"))
     )
+    return banded.join(predictions, "bands").drop("bands")
 
 
 def learn_types(sessions: DataFrame, held_out_from: datetime, model_folder: str) -> DataFrame:
-    """Fit and save a naive Bayes classifier of the cleaned type, `label`, and score every session."""
+    """Fit and save a naive Bayes classifier of the cleaned type, `label`, and score every session.
+
+    The model is a table of labels and bands, so there may be any number of labels. A label's log weight is its
+    `base`, which holds if none of a session's bands was seen with it, plus a `gain` for each band that was.
+    """
     rows = _split(sessions, held_out_from).selectExpr("*", "nullif(upper(trim(exercise_type)), '') AS label")
     shown = ("subject_id", "data_point_id", "held_out", "label")
     training = rows.where("NOT held_out AND label IS NOT NULL")
-    commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest_first.take(MAX_TYPES)]
-    if not labels:
+    sizes = training.groupBy("label").count()
+    commonest = sizes.orderBy(F.desc("count"), "label").first()
+    if commonest is None:
         return rows.selectExpr(*shown, "string(NULL) AS predicted_type", "double(NULL) AS confidence")
 
-    indexer = StringIndexerModel.from_labels(labels, "label", "label_no", handleInvalid="skip")
-    indexer.save(f"{model_folder}/labels")
-    examples = indexer.transform(_type_features(training))
-    NaiveBayes(labelCol="label_no", smoothing=0.02).fit(examples).save(model_path(model_folder))
+    seen = _with_bands(training).selectExpr("label", "explode(bands) AS band")
+    gains = seen.groupBy("label", "band").agg(*exprs(gain=f"log1p(count(*) / {_SMOOTHING}D)"))
+    fallback = literal_rows(rows.sparkSession, [(commonest.label, _ANY_BAND, 0.0)], gains.schema.toDDL())
+    unseen = f"ln({_SMOOTHING}D / (count + {_SMOOTHING * _BANDS_PER_AMOUNT}D))"
+    bases = sizes.selectExpr("label", f"ln(count) + {len(_TYPE_AMOUNTS)} * {unseen} AS base")
+    gains.union(fallback).join(bases, "label").write.parquet(model_path(model_folder))
     scored = score_types(rows, model_folder).select(*shown, "predicted_type", "confidence")
-    held_out = scored.where("held_out AND label IS NOT NULL").withColumn("commonest", F.lit(labels[0]))
+    held_out = scored.where("held_out AND label IS NOT NULL").withColumn("commonest", F.lit(commonest.label))
     report_errors(held_out, model_folder, "error rate", "label != predicted_type", "label != commonest")
     return scored

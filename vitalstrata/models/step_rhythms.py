@@ -32,6 +32,10 @@ def cluster_subjects(steps: DataFrame, model_folder: str, clusters: int = CLUSTE
     centres, means = kmeans.fit(profiles, "profile", BLOCKS_PER_DAY, clusters)
     saved = literal_rows(steps.sparkSession, enumerate(means.tolist()), "cluster_no int, centre array<double>")
     saved.coalesce(1).write.parquet(f"{model_folder}/centres")
-    distances = ", ".join(kmeans.distance("profile", mean) for mean in means)
-    assigned = profiles.selectExpr("*", f"{kmeans.nearest('profile', centres)} AS cluster_no")
-    return assigned.selectExpr("*", f"array({distances})[cluster_no] AS distance")
+    cluster = f"{kmeans.nearest('profile', 'centres', centres.shape)}.n"
+    return (
+        profiles.select("*", *exprs(centres=kmeans.constant(centres), means=kmeans.constant(means)))
+        .select("*", *exprs(cluster_no=cluster))
+        .select("*", *exprs(distance=kmeans.distance("profile", "means[cluster_no]", BLOCKS_PER_DAY)))
+        .drop("centres", "means")
+    )

@@ -49,6 +49,7 @@ def rank_days(days: DataFrame) -> DataFrame:
 
     `score` reads like a z-score whatever the number of `metrics_used`, and `day_rank` 1 is the subject's most
     unusual day. `main_metric` departs furthest, by `main_deviation` spreads; negative means below the usual.
+    A day without any metric that counts keeps its row, with 0 metrics used and no score, and is not `unusual`.
     """
     metrics = days.where("date IS NOT NULL").selectExpr(
         "subject_id", "date", *(f"double({name}) AS {name}" for name in LEAST_SPREAD)
@@ -58,7 +59,8 @@ def rank_days(days: DataFrame) -> DataFrame:
     return (
         metrics.groupBy("subject_id")
         .applyInArrow(_rank_subject, f"{schema}, day_rank bigint")
-        .selectExpr("*", f"score >= {UNUSUAL_FROM_SCORE} AS unusual")
+        .selectExpr("*", f"(score >= {UNUSUAL_FROM_SCORE}) IS TRUE AS unusual")
+        .fillna(0, "metrics_used")
     )
 
 
@@ -87,7 +89,7 @@ def _rank_subject(days: pa.Table) -> pa.Table:
     variance = 2 / (9 * used)
     score = (np.cbrt(squared / used) - 1 + variance) / np.sqrt(variance)
     main = np.abs(deviations).argmax(axis=1)
-    return (
+    ranked = (
         days.filter(scorable)
         .append_column("metrics_used", pa.array(used))
         .append_column("score", pa.array(score))
@@ -95,3 +97,4 @@ def _rank_subject(days: pa.Table) -> pa.Table:
         .append_column("main_deviation", pa.array(deviations[np.arange(len(main)), main]))
         .append_column("day_rank", pa.array(np.argsort(np.argsort(-score, kind="stable")) + 1))
     )
+    return pa.concat_tables([ranked, days.filter(~scorable)], promote_options="default")

@@ -1,102 +1,101 @@
-"""k-means for short vectors of shares, with a result that does not depend on how the rows are partitioned.
+"""k-means for short vectors, with a result that does not depend on how the rows are partitioned.
 
 MLlib seeds once, from a sample that changes with the partitioning, and so now and then settles on a poor
-grouping. Here many starts are tried on a grid summary of bounded size, and Spark iterates from the best.
+grouping. Here many starts are seeded by k-means++, with draws that come from each vector's hash, and iterated side
+by side. Every pass is one aggregation over all rows. The worse half of the starts drops out after each.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.functions import exprs
 
-MAX_SUMMARY_CELLS = 2_000
-STARTS = 64
+STARTS = 32
 # Iterations end once no more than this share of the rows would change cluster.
 MAX_UNSETTLED_SHARE = 0.005
 
-# Cells per unit. The coarsest grid has one cell more than there are dimensions, because shares add up to 1.
-_RESOLUTIONS = (1, 4, 6, 8, 12, 16, 32, 256, 2**16, 2**52)
-
 
-def distance(vector: str, centre: np.ndarray) -> str:
-    """SQL for the Euclidean distance from the array column `vector` to a constant centre."""
-    gaps = [f"({vector}[{axis}] - {float(value)!r}D)" for axis, value in enumerate(centre)]
+def distance(vector: str, centre: str, dimensions: int) -> str:
+    """SQL for the Euclidean distance between two arrays."""
+    gaps = [f"({vector}[{axis}] - {centre}[{axis}])" for axis in range(dimensions)]
     return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
 
-def nearest(vector: str, centres: np.ndarray) -> str:
-    """SQL for the number of the nearest centre; on a tie, the lowest."""
-    ranked = ", ".join(f"struct({distance(vector, centre)} AS d, {n} AS n)" for n, centre in enumerate(centres))
-    return f"array_min(array({ranked})).n"
+def nearest(vector: str, centres: str, shape: tuple[int, int]) -> str:
+    """SQL for the distance `d` and number `n` of the nearest in an array of centres; on a tie, the lowest."""
+    ranked = (f"struct({distance(vector, f'{centres}[{n}]', shape[1])} AS d, {n} AS n)" for n in range(shape[0]))
+    return f"array_min(array({', '.join(ranked)}))"
+
+
+def constant(values: np.ndarray) -> str:
+    """SQL for nested arrays of doubles. As one value, new centres need no newly generated code."""
+    return f"from_json('{json.dumps(values.tolist())}', '{'array<' * values.ndim}double{'>' * values.ndim}')"
 
 
 def fit(rows: DataFrame, vector: str, dimensions: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centres that assign `rows` to at most `k` clusters by `nearest`, and the means of those clusters.
+    """Centres that assign `rows` to `k` clusters by `nearest`, and the means of those clusters.
 
-    `rows` must not be empty, and are read several times.
+    No cluster is empty, so there are fewer only if there are fewer distinct vectors. `rows` must not be empty, and
+    are read several times.
     """
-    centres = _best_start(*_grid_summary(rows, vector, dimensions), k)
-    means, _ = _cluster_means(rows, vector, centres, centres)
-    while not np.allclose(means, centres, rtol=0, atol=1e-12):
-        next_means, unsettled_share = _cluster_means(rows, vector, means, centres)
-        if unsettled_share <= MAX_UNSETTLED_SHARE:
+    vectors = rows.selectExpr(f"{vector} AS vector")
+    earlier = centres = _seeds(vectors, dimensions, k)
+    earlier_were_filled = False
+    while True:
+        means, sizes, costs, moved = _iterate(vectors, centres, earlier)
+        if len(centres) == 1 and earlier_were_filled and moved.sum() <= MAX_UNSETTLED_SHARE * sizes.sum():
+            return earlier[0], centres[0]
+        # Rounding keeps the order of summation from deciding between starts that found the same clusters.
+        ranking = np.round(costs.sum(axis=1) / (costs.sum(axis=1).max() or 1), 9).argsort(kind="stable")
+        kept = np.sort(ranking[: (len(centres) + 1) // 2])
+        earlier, centres, earlier_were_filled = centres[kept], means[kept], sizes[kept].all()
+
+
+def _per_start(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    return vectors.selectExpr("vector", f"posexplode({constant(centres)}) AS (start, centres)")
+
+
+def _seeds(vectors: DataFrame, dimensions: int, k: int) -> np.ndarray:
+    """Each start draws its next seed with a chance in proportion to the squared distance from those it has."""
+    seeds = np.zeros((STARTS, 0, dimensions))
+    for drawn in range(k):
+        pull = f"pow({nearest('vector', 'centres', seeds.shape[1:])}.d, 2)" if drawn else "1D"
+        uniform = f"(shiftrightunsigned(xxhash64(vector, start, {drawn}), 12) + 0.5D) / pow(2, 52)"
+        chosen = (
+            _per_start(vectors, seeds)
+            .selectExpr("start", "vector", f"{pull} / -ln({uniform}) AS draw")
+            .groupBy("start")
+            .agg(*exprs(best="max(struct(draw, vector))"))
+            .collect()
+        )
+        if not all(row.best.draw for row in chosen):
             break
-        centres, means = means, next_means
-    return centres, means
-
-
-def _mean(vector: str, dimensions: int) -> str:
-    return f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(dimensions))})"
-
-
-def _grid_summary(rows: DataFrame, vector: str, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and size of each occupied cell, on the finest grid that has few enough of them."""
-    grids = [
-        f"array({', '.join(f'floor({vector}[{axis}] * {resolution})' for axis in range(dimensions))})"
-        for resolution in _RESOLUTIONS
-    ]
-    counts = rows.selectExpr(*(f"approx_count_distinct(xxhash64({grid}))" for grid in grids)).first()
-    finest = [grid for grid, count in zip(grids, counts, strict=True) if count <= MAX_SUMMARY_CELLS][-1]
-    summary = rows.groupBy(F.expr(finest)).agg(*exprs(mean=_mean(vector, dimensions), size="count(*)"))
-    cells = sorted(summary.collect())
-    return np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], dtype=float)
-
-
-def _cluster_means(rows: DataFrame, vector: str, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of each centre's rows, and the share of all rows that `earlier` centres assigned elsewhere."""
-    clusters = (
-        rows.select(vector, *exprs(cluster=nearest(vector, centres), earlier=nearest(vector, earlier)))
-        .groupBy("cluster")
-        .agg(*exprs(mean=_mean(vector, centres.shape[1]), size="count(*)", moved="count_if(cluster != earlier)"))
-        .collect()
+        seeds = np.concatenate([seeds, [[row.best.vector] for row in sorted(chosen)]], axis=1)
+    return seeds
+
+
+def _iterate(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per start and cluster: its mean, size, squared distances from that mean, and rows that `earlier` put elsewhere.
+
+    An empty cluster takes the vector that lies furthest from its own centre as its mean.
+    """
+    shape = centres.shape[1:]
+    assigned = _per_start(vectors, centres).withColumn("earlier", F.expr(f"{constant(earlier)}[start]"))
+    assigned = assigned.select("start", "vector", *exprs(now=nearest("vector", "centres", shape)), "earlier")
+    totals = exprs(
+        mean=f"array({', '.join(f'avg(vector[{axis}])' for axis in range(shape[1]))})",
+        size="count(*)",
+        cost="sum(now.d * now.d)",
+        moved=f"count_if(now.n != {nearest('vector', 'earlier', shape)}.n)",
     )
-    means = centres.copy()
-    for cluster in clusters:
-        means[cluster.cluster] = cluster.mean
-    return means, sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters)
-
-
-def _best_start(cells: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs over the weighted cells."""
-    if len(cells) <= k:
-        return cells
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = cells[random.choice(len(cells), 1, p=sizes / sizes.sum())]
-        while len(centres) < k:
-            pull = sizes * squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-        for _ in range(100):
-            shares = np.eye(k)[squared_distances(centres).argmin(axis=1)] * sizes[:, None]
-            totals = shares.sum(axis=0)[:, None]
-            previous, centres = centres, np.where(totals > 0, shares.T @ cells / np.maximum(totals, 1), centres)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    return min((attempt() for _ in range(STARTS)), key=lambda centres: sizes @ squared_distances(centres).min(axis=1))
+    means, (sizes, costs, moved) = centres.copy(), np.zeros((3, *centres.shape[:2]))
+    for start, cluster, *found in assigned.groupBy("start", "now.n").agg(*totals).collect():
+        means[start, cluster], sizes[start, cluster], costs[start, cluster], moved[start, cluster] = found
+    costs -= sizes * np.square(means - centres).sum(axis=2)
+    if not sizes.all():
+        for start, furthest in assigned.groupBy("start").agg(F.expr("max(struct(now.d, vector)).vector")).collect():
+            means[start, np.flatnonzero(sizes[start] == 0)[:1]] = furthest
+    return means, sizes, costs.clip(0), moved

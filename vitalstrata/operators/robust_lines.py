@@ -1,14 +1,16 @@
 """Fitting a straight line per key under the Huber loss, by iteratively reweighted least squares.
 
 Keys are cut into shards of bounded size, and each task fits thousands of shards at once. For nearly all keys
-that is the whole job. A key with several shards starts from the mean of their lines and is finished by Spark
-aggregations over all its rows.
+that is the whole job. A key with several shards, or whose fit is still unproven, starts from the mean of its
+lines and is finished by Spark aggregations over all its rows.
 
 Both stop on proof rather than after a set number of steps: the weighted residuals of a least-squares step,
 scaled into [-1, 1], are a feasible point of the dual problem, and so bound the least possible loss from below.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,53 +27,76 @@ SHARD_ROWS = 20_000
 # A fit is done when its loss is proven to be within this share, or this amount, of the least possible.
 _RELATIVE_GAP = 2e-4
 _ABSOLUTE_GAP = 1e-7
-# Reached only if values are so large that floating point cannot resolve the gap.
-_MAX_STEPS = 20_000
+# A shard that needs more steps than these is handed on, so that it does not hold up its task.
+STEPS_IN_TASK = 20_000
+# Passes in a row that may go by without any fit becoming better or proven.
+_PATIENCE = 5
 
 _RESIDUAL = "(y - intercept - slope * x)"
 _LOSS = f"sum(IF(abs({_RESIDUAL}) <= 1, pow({_RESIDUAL}, 2) / 2, abs({_RESIDUAL}) - 0.5))"
 
 
-def fit_huber_lines(points: DataFrame, key: str, row_id: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def fit_huber_lines(
+    points: DataFrame, key: str, row_id: str, shard_rows: int = SHARD_ROWS, steps_in_task: int = STEPS_IN_TASK
+) -> DataFrame:
     """key, points, intercept, slope and loss of the line through each key's `x` and `y`.
 
     The loss of a residual r is r^2 / 2 up to |r| = 1 and |r| - 1/2 beyond. `key` is an integer column with
     at least two distinct x per value, `key_rows` says how many rows the key has, and `row_id` is distinct
-    within it. `points` are read several times.
+    within it. `points` are read several times. Raises ArithmeticError rather than return an unproven line, which
+    takes values so large that floating point cannot resolve the loss.
     """
-    shard = f"pmod(xxhash64({row_id}), ceil(key_rows / {shard_rows}))"
-    lines = materialize(
-        points.groupBy(key, *exprs(shard=shard))
-        .agg(*exprs(pairs="collect_list(struct(x, y))"))
-        .select(key, "pairs")
-        .mapInArrow(_fit_shards, f"{key} bigint, intercept double, slope double, loss double, points bigint")
-        .groupBy(key)
-        .agg(
-            *exprs(
-                points="sum(points)",
-                intercept="avg(intercept)",
-                slope="avg(slope)",
-                loss="sum(loss)",
-                done="count(*) = 1",
-            )
-        )
+    totals = exprs(
+        points="sum(points)",
+        intercept="avg(intercept)",
+        slope="avg(slope)",
+        loss="sum(loss)",
+        done="count(*) = 1 AND every(proven)",
     )
+    lines = materialize(shard_lines(points, key, row_id, shard_rows, steps_in_task).groupBy(key).agg(*totals))
     finished = [lines.where("done")]
-    pending = lines.where("NOT done").selectExpr(key, "intercept", "slope", "double(NULL) AS a", "double(NULL) AS b")
+    pending = lines.where("NOT done").selectExpr("*", "double(NULL) AS a", "double(NULL) AS b")
+    best, idle_passes = (math.inf, math.inf), 0
     while not pending.isEmpty():
-        lines = materialize(_refine(points, pending, key))
+        shards = f"explode(sequence(0, ceil(points / {shard_rows}) - 1)) AS shard"
+        guesses = pending.selectExpr(key, shards, "intercept", "slope", "a", "b")
+        lines = materialize(_refine(_sharded(points, row_id, shard_rows), guesses, key))
         finished.append(lines.where("done"))
         pending = lines.where("NOT done").selectExpr(
-            key, "next_intercept AS intercept", "next_slope AS slope", "intercept AS a", "slope AS b"
+            key, "points", "next_intercept AS intercept", "next_slope AS slope", "intercept AS a", "slope AS b", "loss"
         )
+        standing = tuple(pending.selectExpr("count(*)", "sum(ln(loss))").first())
+        best, idle_passes = min(best, standing), 0 if standing < best else idle_passes + 1
+        if idle_passes >= _PATIENCE:
+            raise ArithmeticError(f"The line of {key} {pending.first()[0]} cannot be proven: its values are too large")
     return union_all(part.select(key, "points", "intercept", "slope", "loss") for part in finished)
 
 
+def shard_lines(
+    points: DataFrame, key: str, row_id: str, shard_rows: int = SHARD_ROWS, steps: int = STEPS_IN_TASK
+) -> DataFrame:
+    """The line of each shard alone, and whether it is `proven`. The shards of one key go to different tasks."""
+    schema = f"{key} bigint, intercept double, slope double, loss double, proven boolean, points bigint"
+    return (
+        _sharded(points, row_id, shard_rows)
+        .repartition(key, "shard")
+        .groupBy(key, "shard")
+        .agg(*exprs(pairs="collect_list(struct(x, y))"))
+        .select(key, "pairs")
+        .mapInArrow(partial(_fit_shards, steps=steps), schema)
+    )
+
+
+def _sharded(points: DataFrame, row_id: str, shard_rows: int) -> DataFrame:
+    return points.selectExpr("*", f"pmod(xxhash64({row_id}), ceil(key_rows / {shard_rows})) AS shard")
+
+
 def _refine(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     """Test each line, which was fitted with the weights of the line a + b x, and take one more step."""
     scale = "1 / greatest(1, max(abs(dual)))"
+    allowed_gap = f"greatest({_ABSOLUTE_GAP}, {_RELATIVE_GAP} * nanvl(floor, 0))"
     return (
-        points.join(lines, key)
+        points.join(lines, [key, "shard"])
         .selectExpr(
             "*",
             f"1 / greatest(1, abs({_RESIDUAL})) AS w",
@@ -91,27 +116,27 @@ def _refine(points: DataFrame, lines: DataFrame, key: str) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"isnan(loss - floor) OR loss - floor <= greatest({_ABSOLUTE_GAP}, {_RELATIVE_GAP} * floor) AS done",
+            f"loss < double('inf') AND loss - floor <= {allowed_gap} AS done",
             "coalesce(try_divide(mean_xy - mean_x * mean_y, mean_xx - mean_x * mean_x), 0) AS next_slope",
         )
         .selectExpr("*", "mean_y - next_slope * mean_x AS next_intercept")
     )
 
 
-def _fit_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_shards(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = batch["pairs"]
         x, y = (column.to_numpy() for column in pairs.flatten().flatten())
         sizes = pairs.value_lengths().to_numpy().astype(np.int64)
-        names = [batch.schema.names[0], "intercept", "slope", "loss", "points"]
-        yield pa.record_batch([batch[0], *_reweighted_fits(x, y, sizes), sizes], names=names)
+        names = [batch.schema.names[0], "intercept", "slope", "loss", "proven", "points"]
+        yield pa.record_batch([batch[0], *_reweighted_fits(x, y, sizes, steps), sizes], names=names)
 
 
-def _reweighted_fits(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Intercepts, slopes and losses for consecutive shards of the given sizes. Finished shards drop out."""
-    fits = np.empty((3, len(sizes)))
+def _reweighted_fits(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, steps: int) -> tuple[np.ndarray, ...]:
+    """Intercept, slope, loss and whether that is proven, for consecutive shards. Finished shards drop out."""
+    fits, proven = np.empty((3, len(sizes))), np.zeros(len(sizes), bool)
     shards, weight = np.arange(len(sizes)), np.ones_like(x)
-    for _ in range(_MAX_STEPS):
+    for _ in range(steps):
         if not len(shards):
             break
         starts = np.cumsum(sizes) - sizes
@@ -128,8 +153,9 @@ def _reweighted_fits(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndar
         loss, floor = np.add.reduceat(terms, starts, axis=1)
         fits[:, shards] = mean_y - slope * mean_x, slope, loss
 
-        unproven = loss - floor > np.maximum(_ABSOLUTE_GAP, _RELATIVE_GAP * floor)
+        proven[shards] = loss - floor <= np.maximum(_ABSOLUTE_GAP, _RELATIVE_GAP * floor)
+        unproven = ~proven[shards] & np.isfinite(loss)
         rows = unproven.repeat(sizes)
         x, y, weight = x[rows], y[rows], 1 / np.maximum(1, size[rows])
         shards, sizes = shards[unproven], sizes[unproven]
-    return fits
+    return *fits, proven

@@ -3,7 +3,8 @@
 Each value of the trend depends on the one before, and the clipping rules out a closed form. Yet no series is
 given to one task. The rows are cut into sorted ranges of equal size, and all ranges are scanned at once from a
 guess of the state they start in. A scan also yields how its last state moves with that guess, so a single walk
-over one row per range corrects all guesses (multiple shooting). This repeats until none of them moves.
+over one row per range corrects all guesses (multiple shooting). This repeats until none of them moves, and reads
+only the last series of each range, as no other can reach into the next.
 """
 
 from collections import deque
@@ -13,8 +14,10 @@ from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalstrata.session import materialize, ship_with_jobs
@@ -57,13 +60,20 @@ def with_trend(rows: DataFrame, how: Smoothing, range_count: int | None = None)
     order = (how.series, how.time, how.tie_break)
     ranges = rows.repartitionByRange(*([range_count] if range_count else []), *order).sortWithinPartitions(*order)
     ranges = materialize(ranges.selectExpr("*", "spark_partition_id() AS range_no"))
-    starts, settled = {}, ranges.rdd.getNumPartitions() <= 1
-    while not settled:
-        starts, settled = _corrected_starts(ranges, how, starts)
+    starts = _true_starts(ranges, how) if ranges.rdd.getNumPartitions() > 1 else {}
     schema = StructType([*ranges.schema]).add("trend", "double")
     return ranges.mapInArrow(partial(_append_trends, how=how, starts=starts), schema).drop("range_no")
 
 
+def _true_starts(ranges: DataFrame, how: Smoothing) -> Starts:
+    last_series = ranges.groupBy("range_no").agg(F.max(how.series).alias(how.series))
+    tails = materialize(ranges.join(F.broadcast(last_series), ["range_no", how.series], "left_semi"))
+    starts, settled = {}, False
+    while not settled:
+        starts, settled = _corrected_starts(tails, how, starts)
+    return starts
+
+
 def _corrected_starts(ranges: DataFrame, how: Smoothing, guesses: Starts) -> tuple[Starts, bool]:
     """Better guesses, and whether the given ones were already right."""
     schema = "range_no bigint, series bigint, time bigint, trend double, sensitivity double"
@@ -87,22 +97,35 @@ def _last_state(batches: Batches, how: Smoothing, starts: Starts) -> Batches:
         yield pa.RecordBatch.from_pylist([end])
 
 
-def _scan(batches: Batches, how: Smoothing, starts: Starts) -> Iterator[tuple[pa.RecordBatch, list, _State, float]]:
+def _scan(
+    batches: Batches, how: Smoothing, starts: Starts
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, _State, float]]:
     """Each batch of one range with its trends, the state after it, and d(that trend) / d(start trend)."""
     state, sensitivity = None, 1.0
     for batch in batches:
-        current, last_time, trend = state or starts.get(batch["range_no"][0].as_py(), _State())
-        trends = []
-        columns = (batch[name].to_pylist() for name in (how.series, how.time, how.value))
-        for series, time, value in zip(*columns, strict=True):
-            if series != current:
-                current, trend, sensitivity = series, value, 0.0
-            else:
-                gain = 1 - 0.5 ** ((time - last_time) / how.half_life)
-                if abs(value - trend) < how.max_step:
-                    sensitivity *= 1 - gain
-                trend += gain * max(-how.max_step, min(how.max_step, value - trend))
-            last_time = time
-            trends.append(trend)
-        state = _State(current, last_time, trend)
+        state = state or starts.get(batch["range_no"][0].as_py(), _State())
+        series, times, values = (batch[name].to_numpy() for name in (how.series, how.time, how.value))
+        goes_on = np.concatenate(([series[0] == state.series], series[1:] == series[:-1]))
+        gains = 1 - 0.5 ** np.where(goes_on, np.diff(times, prepend=state.time) / how.half_life, np.inf)
+        trends, carried = _trends(values, gains, np.where(goes_on, how.max_step, np.inf), state.trend)
+        state, sensitivity = _State(int(series[-1]), int(times[-1]), float(trends[-1])), sensitivity * carried
         yield batch, trends, state, sensitivity
+
+
+def _trends(values: np.ndarray, gains: np.ndarray, limits: np.ndarray, start: float) -> tuple[np.ndarray, float]:
+    """All trends of a batch at once, and how the last moves with `start`.
+
+    Once it is known which steps are clipped, each is a linear map, and those compose in a logarithmic number of
+    array operations. The clipped steps are guessed from the result before; each round gets more of them right.
+    """
+    clipped = np.zeros_like(values)
+    while True:
+        factor, offset = np.where(clipped == 0, 1 - gains, 1), gains * np.where(clipped == 0, values, clipped)
+        for shift in 2 ** np.arange((len(values) - 1).bit_length()):
+            offset[shift:] += factor[shift:] * offset[:-shift]
+            factor[shift:] = factor[shift:] * factor[:-shift]
+        trends = factor * start + offset
+        steps = values - np.concatenate(([start], trends[:-1]))
+        guessed, clipped = clipped, np.where(np.abs(steps) > limits, np.copysign(limits, steps), 0)
+        if np.array_equal(guessed, clipped):
+            return trends, float(factor[-1])
