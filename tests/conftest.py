@@ -12,6 +12,12 @@ from vitalstrata.lake import Lake
 from vitalstrata.session import build_session
 
 
+def _data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with a half-hour offset and summer time, which no result may depend on."""
@@ -32,13 +38,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The folder of sample tables for fifty subjects."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_folder() -> str:
     """The folder of sample tables that is large enough to measure models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture
