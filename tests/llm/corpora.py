@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Two\vWORDS",
-    "  ÉCOLE école liée \x1c 字 😀 x\x00y\f",
-    "it's  we'll \n\n 12,5% <|endoftext|> end   \n",
+    "  ÉCOLE école\u00a0liée \x1c 字 😀 x\x00y\f",
+    "it's  we'll \n\n 12,5% <|endoftext|> end \u2003 \n",
     "ab " * 50,
     "x" * 30_000,
 ]
@@ -34,7 +34,8 @@ def prose(chance: random.Random, length: int, vocabulary: int = 3000) -> str:
     """Words of three syllables or fewer, some much commoner than others."""
     syllables = "ka lo mi nu re sa ti vo be du fe gi ho ju pe".split()
     ranks = (int(vocabulary ** chance.random()) for _ in range(length))
-    return " ".join("".join(syllables[rank // 15**place % 15] for place in range(3) if rank >= 15**place) for rank in ranks)
+    spelled = ([syllables[rank // 15**place % 15] for place in range(3) if rank >= 15**place] for rank in ranks)
+    return " ".join(map("".join, spelled))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -45,7 +46,7 @@ def words_of(text: str | None) -> list[str]:
 def documents(spark: SparkSession, texts: Iterable[str | None], ids=None, sources=None) -> DataFrame:
     texts = list(texts)
     ids, sources = ids or range(len(texts)), sources or ["web"] * len(texts)
-    rows = [(n, text, "en", source, text and len(text) or 0) for n, text, source in zip(ids, texts, sources, strict=True)]
+    rows = [(n, text, "en", source, len(text or "")) for n, text, source in zip(ids, texts, sources, strict=True)]
     return literal_rows(spark, rows, DOCUMENTS)
 
 

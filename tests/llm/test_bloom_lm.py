@@ -52,7 +52,8 @@ def exact_scores(training: list, scored: list, order: int = 3) -> list[tuple]:
 def test_a_roomy_filter_gives_the_scores_of_exact_quantised_counts(spark, chance, order):
     training = [*ODD_TEXTS, *[prose(chance, 80, 200)] * 9, *(prose(chance, 60, 200) for _ in range(60))]
     scored = [*training[:15], "never seen", prose(chance, 300, 400)]
-    model = bloom_lm.train(with_clashing_columns(documents(spark, training)), order, bits_per_entry=4096, shard_bytes=9000)
+    corpus = with_clashing_columns(documents(spark, training))
+    model = bloom_lm.train(corpus, order, bits_per_entry=4096, shard_bytes=9000)
     found = rows_of(bloom_lm.score(with_clashing_columns(documents(spark, scored)), model))
     assert np.array(found)[:, 1:] == pytest.approx(np.array(exact_scores(training, scored, order)))
 
@@ -70,14 +71,16 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
 def test_probing_at_the_shards_gives_the_scores_of_a_broadcast(spark, chance):
     texts = [*ODD_TEXTS, prose(chance, 450_000), "twice over", "twice over"]
     docs = documents(spark, texts, ids=[*range(10), None, None])
-    for model in (bloom_lm.train(docs.where("doc_id > 4"), shard_bytes=300_000), bloom_lm.train(docs.where("doc_id = 8"), shard_bytes=500)):
+    for training, shard_bytes in (("doc_id > 4", 300_000), ("doc_id = 8", 5000)):
+        model = bloom_lm.train(docs.where(training), shard_bytes=shard_bytes)
         assert rows_of(bloom_lm.score(docs, model, max_broadcast_bytes=0)) == rows_of(bloom_lm.score(docs, model))
 
 
 def test_word_order_matters_and_the_filter_grows_with_the_corpus(spark, chance):
     sentences = [prose(chance, 12) for _ in range(400)]
     small, large = (bloom_lm.train(documents(spark, some * 3)) for some in (sentences[:50], sentences))
-    ordered, shuffled = rows_of(bloom_lm.score(documents(spark, [sentences[0], " ".join(sentences[0].split()[::-1])]), large))
+    both_ways = documents(spark, [sentences[0], " ".join(sentences[0].split()[::-1])])
+    ordered, shuffled = rows_of(bloom_lm.score(both_ways, large))
     assert ordered[3] == pytest.approx(shuffled[3])
     assert ordered[4] > shuffled[4] + 5
     assert large.size_bytes > 3 * small.size_bytes
@@ -93,8 +96,10 @@ def test_empty_tables_give_a_model_that_knows_nothing(spark, max_broadcast_bytes
 def test_the_query_has_the_exact_base_and_beats_it_on_held_out_documents(spark, sample_folder):
     texts = dict(rows_of(spark.read.parquet(f"{sample_folder}/documents.parquet"), "doc_id", "text"))
     held_out = np.array([zlib.crc32(str(n).encode()) % 5 == 1 for n in texts])
-    expected = np.array(exact_scores([t for t, out in zip(texts.values(), held_out, strict=True) if not out], list(texts.values()), 1))
+    training = [text for text, out in zip(texts.values(), held_out, strict=True) if not out]
+    expected = np.array(exact_scores(training, list(texts.values()), 1))
     found = queries.document_likelihoods(spark, sample_folder).toPandas().sort_values("doc_id")
     assert found[["n_tokens", "n_known", "base_score"]].to_numpy() == pytest.approx(expected[:, :3])
-    assert (found["held_out"].tolist(), set(found["train_tokens"])) == (held_out.tolist(), {expected[~held_out, 0].sum()})
+    assert found["held_out"].tolist() == held_out.tolist()
+    assert set(found["train_tokens"]) == {expected[~held_out, 0].sum()}
     assert (found["score"] > found["base_score"])[held_out].mean() > 0.9

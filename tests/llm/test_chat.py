@@ -38,9 +38,11 @@ def test_each_participant_becomes_the_assistant_once(spark):
 
 
 def test_nulls_ties_and_repeats_have_their_stated_results(spark):
-    turns = [(None, None, "a", "last"), (None, 1, "b", "2"), (None, 1, "b", "2"), (None, 1, "a", None), (None, 0, None, "0")]
+    said = [(None, "a", "last"), (1, "b", "2"), (1, "b", "2"), (1, "a", None), (0, None, "0")]
+    turns = [(None, *turn) for turn in said]
     examples = rotated(spark, [*turns, (7, 0, "system", "alone")])
-    assert [(view["first_turn"], view["assistant"]) for view in examples] == [(None, "a"), (0, "a"), (0, "b"), (0, "unknown")]
+    views = [(view["first_turn"], view["assistant"]) for view in examples]
+    assert views == [(None, "a"), (0, "a"), (0, "b"), (0, "unknown")]
     assert [message["content"] for message in examples[1]["messages"]] == ["0", "", "2"]
     assert [trained_on(view) for view in examples[:2]] == [["last>>"], [">>"]]
 
@@ -68,6 +70,7 @@ def test_no_turns_give_no_examples(spark):
 def test_every_sample_turn_is_trained_on_once(spark, sample_folder):
     query = queries.conversation_perspectives(spark, sample_folder)
     turns = spark.read.parquet(f"{sample_folder}/conversations.parquet").where("role != 'system'")
-    learned = [(view["conv_id"], view["assistant"], text) for view in query.toArrow().to_pylist() for text in trained_on(view)]
+    examples = query.toArrow().to_pylist()
+    learned = [(view["conv_id"], view["assistant"], text) for view in examples for text in trained_on(view)]
     assert sorted(learned) == rows_of(turns, "conv_id", "role", "concat(text, '<|im_end|>')")
     assert_runs_no_python(query)

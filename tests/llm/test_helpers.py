@@ -17,7 +17,7 @@ from vitalstrata.llm.shards import visit_shards
 from vitalstrata.llm.tokenizing import Encoder, Vocabulary
 from vitalstrata.operators.frames import literal_rows
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0    　aZé字😀1.'", "  ", "'s", "à", "<|endoftext|>", "the"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aZé字😀1.'", "  ", "'s", "à", "<|endoftext|>", "the"]
 TEXT_LISTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=6)
 
 
@@ -89,7 +89,8 @@ def test_only_a_small_table_is_marked_for_broadcast(spark):
 
 def test_every_visitor_meets_all_residents_of_its_shard(spark):
     def search(residents, visitors):
-        yield pa.record_batch({"shard": residents["shard"][:1].to_pylist(), "held": [len(residents)], "met": [sum(map(len, visitors))]})
+        met = sum(map(len, visitors))
+        yield pa.record_batch({"shard": residents["shard"][:1].to_pylist(), "held": [len(residents)], "met": [met]})
 
     residents = spark.range(25_000).selectExpr("least(id, 3) AS shard")
     visitors = spark.range(25_000).selectExpr("IF(id < 5, id + 1, 2) AS shard")

@@ -58,7 +58,8 @@ def test_calibration_widens_the_search_until_unseen_queries_reach_the_recall(spa
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
-    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [0.0, 1.0]), (1, [9.0, 9.0]), (3, [3.0, 5.0]), (2, [3.0, 5.0])]
+    usable = [(1, [0.0, 1.0]), (1, [9.0, 9.0]), (3, [3.0, 5.0]), (2, [3.0, 5.0])]
+    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), *usable]
     vectors = frame_of(spark, rows + rows)
     found = nearest_neighbours(vectors, vectors.where("NOT vec_id <=> 2"))
     assert rows_of(found) == [(1, 1, 2, 5.0), (1, 2, 3, 5.0), (3, 1, 2, 0.0), (3, 2, 1, 5.0)]
@@ -75,5 +76,6 @@ def test_the_query_reaches_its_recall_on_the_sample(spark, large_sample_folder):
     points = np.array([vector for _, vector in rows])
     found, exact = rows_of(queries.nearest_embeddings(spark, large_sample_folder)), exact_neighbours(points, 100)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert [row[3] for row in found] == pytest.approx([np.linalg.norm(points[row[0]] - points[row[2]]) for row in found], rel=1e-14)
+    distances = [np.linalg.norm(points[row[0]] - points[row[2]]) for row in found]
+    assert [row[3] for row in found] == pytest.approx(distances, rel=1e-14)
     assert recall_of(found, exact) >= 0.9

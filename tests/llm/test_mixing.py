@@ -22,15 +22,16 @@ def test_sizes_count_words_and_repetitive_texts_weigh_less(spark):
 
 
 def test_sources_take_the_pattern_by_code_point_with_null_last(spark):
-    sources = ["b", None, "😀", "B", "￿", "a", "b"]
+    sources = ["b", None, "😀", "B", "\uffff", "a", "b"]
     weights = mixing.repeating_weights(documents(spark, ["x"] * 7, sources=sources), (5, 2, 1))
-    assert dict(rows_of(weights)) == {"B": 5, "a": 2, "b": 1, "￿": 5, "😀": 2, None: 1}
+    assert dict(rows_of(weights)) == {"B": 5, "a": 2, "b": 1, "\uffff": 5, "😀": 2, None: 1}
 
 
 def test_the_excess_of_capped_sources_is_reshared_until_none_is_above(spark):
     rows = [(1, "a", 10, 1.0), (2, "b", 190, 1.0), (3, "c", 400, 1.0), (4, None, 200, 1.0), (5, "d", None, None)]
     plan = planned(spark, rows, {"a": 5, "b": 2, "c": 1, None: 0.5, "d": 3, "absent": 9}, scale=1.5)
-    assert dict(rows_of(plan, "source", "target")) == pytest.approx({"a": 20, "b": 380, "c": 1600 / 3, None: 800 / 3, "d": 0})
+    targets = {"a": 20, "b": 380, "c": 1600 / 3, None: 800 / 3, "d": 0}
+    assert dict(rows_of(plan, "source", "target")) == pytest.approx(targets)
 
 
 def test_a_mix_larger_than_all_limits_takes_every_limit(spark):
@@ -40,7 +41,8 @@ def test_a_mix_larger_than_all_limits_takes_every_limit(spark):
 
 def test_complete_epochs_come_first_and_the_draw_ignores_partitioning(spark, chance):
     rows = [(n, chance.choice(["hot", "hot", "cold"]), chance.randint(0, 60), chance.random()) for n in range(900)]
-    plans = [planned(spark, rows, {"hot": 1, "cold": 2}, 1.0, 3, seed, parts) for seed, parts in ((0, 1), (0, 7), (1, 1))]
+    runs = ((0, 1), (0, 7), (1, 1))
+    plans = [planned(spark, rows, {"hot": 1, "cold": 2}, 1.0, 3, seed, partitions) for seed, partitions in runs]
     assert rows_of(plans[0]) == rows_of(plans[1]) != rows_of(plans[2])
     for (size, target), source in plans[0].toPandas().groupby(["source_size", "target"]):
         assert set(source["copies"]) == {target // size, target // size + 1}
@@ -59,7 +61,8 @@ def test_documents_are_drawn_as_by_weighted_sampling_without_replacement(spark):
 def test_applying_a_mix_repeats_rows_with_all_their_columns(spark):
     texts, ids, sources = ["a b", "a b", "c", "d"], [1, 1, None, 2], ["x", "x", "x", "y"]
     docs = with_clashing_columns(documents(spark, texts, ids, sources))
-    plan = mixing.plan_mix(mixing.measure(docs), literal_rows(spark, [("x", 1.0)], "source string, weight double"), 2, 2)
+    weights = literal_rows(spark, [("x", 1.0)], "source string, weight double")
+    plan = mixing.plan_mix(mixing.measure(docs), weights, scale=2, max_epochs=2)
     mixed = mixing.apply_mix(docs, plan)
     assert mixed.columns == docs.columns
     assert rows_of(mixed, "doc_id") == [(1,)] * 4 + [(None,)] * 2
@@ -73,7 +76,8 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
 def test_the_mix_of_the_sample_meets_its_targets(spark, sample_folder):
     query = queries.source_mix(spark, sample_folder)
     mix = query.toPandas()
-    sources = mix.groupby("source").agg(size=("size", "sum"), largest=("size", "max"), target=("target", "max"), taken=("taken", "sum"))
+    totals = {"size": "sum", "largest": "max", "target": "max", "taken": "sum"}
+    sources = mix.assign(largest=mix["size"]).groupby("source").agg(totals)
     per_weight = (sources["target"] / np.resize([5, 2, 1], len(sources)))[sources["target"] < 2 * sources["size"]]
     assert_runs_no_python(query)
     assert sources["target"].sum() == pytest.approx(1.5 * mix["size"].sum())

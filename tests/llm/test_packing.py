@@ -37,9 +37,10 @@ def test_sequences_give_back_every_document(spark, chance, vocabulary, ids_of):
     texts = [*ODD_TEXTS[:-1], " the" * 31, " the" * 32, " the" * 63, prose(chance, 20_000)]
     pieces = packing.cut_pieces(with_clashing_columns(documents(spark, texts)), vocabulary, capacity=32, end_id=7)
     packed = packing.pack(pieces, capacity=32)
-    tokens = {n: np.frombuffer(ids, "<u4").tolist() for n, ids in rows_of(packing.sequences(packed), "sequence_id", "ids")}
+    assembled = rows_of(packing.sequences(packed), "sequence_id", "ids")
+    tokens = {n: np.frombuffer(ids, "<u4").tolist() for n, ids in assembled}
     rebuilt = defaultdict(list)
-    for n, piece, start, length, sequence, offset in rows_of(packed, "doc_id", "piece", "start", "length", "sequence_id", "offset"):
+    for n, piece, start, length, sequence, offset, *_ in rows_of(packed.drop("ids")):
         assert start == len(rebuilt[n])
         assert length == 32 or piece == 0
         rebuilt[n] += tokens[sequence][offset : offset + length]
@@ -61,7 +62,7 @@ def test_the_bound_never_exceeds_the_optimum_and_beats_the_plain_total(chance):
 
 def test_partitions_with_gaps_save_sequences_by_exchange(spark, chance):
     lengths = literal_rows(spark, [(chance.randint(15, 60),) for _ in range(1200)], "length int")
-    alone, exchanged = (packing.pack(lengths, 100, partition_pieces=150, max_rounds=n).toPandas() for n in (0, 3))
+    alone, exchanged = (packing.pack(lengths, 100, partition_pieces=150, max_exchanges=n).toPandas() for n in (0, 3))
     assert exchanged["sequence_id"].nunique() < alone["sequence_id"].nunique()
     assert sorted(exchanged["length"]) == sorted(alone["length"])
     assert_gapless(exchanged, 100)

@@ -18,9 +18,10 @@ def test_known_thresholds_and_weights_are_recovered(spark):
     has_good, has_poor = random.random((2, 6000)) < 0.5
     latent = 2.0 * has_good - 1.0 * has_poor
     grades = np.array([1, 2, 4, 5])[np.searchsorted([-1.0, 0.5, 2.5], latent + random.logistic(size=6000))]
-    docs = documents(spark, [f"{'good' if g else 'some'} {'poor' if p else 'text'}" for g, p in zip(has_good, has_poor, strict=True)])
+    docs = documents(spark, np.where(has_good, "good ", "some ") + np.where(has_poor, "poor", "text"))
     model = quality.fit(docs, ratings(spark, enumerate(grades.tolist())), penalty=0.1)
-    scored = np.array(rows_of(quality.with_quality(docs, model, min_grade=4), "doc_id", "expected_grade", "tail_probability"))
+    graded = quality.with_quality(docs, model, min_grade=4)
+    scored = np.array(rows_of(graded, "doc_id", "expected_grade", "tail_probability"))
     above = 1 / (1 + np.exp(np.array([-1.0, 0.5, 2.5]) - latent[:, None]))
     assert np.diff(model.thresholds) == pytest.approx([1.5, 2.0], abs=0.15)
     assert scored[:, 1] == pytest.approx(1 + above @ [1, 2, 1], abs=0.1)
@@ -40,7 +41,8 @@ def test_a_bounded_sample_grades_held_out_documents_whatever_the_partitioning(sp
 def test_odd_rows_are_all_scored_and_keep_their_columns(spark, chance):
     texts = [*ODD_TEXTS, prose(chance, 500_000), "twice", "twice"]
     docs = with_clashing_columns(documents(spark, texts, ids=[*range(10), None, None]))
-    model = quality.fit(docs.union(docs), ratings(spark, [(0, 0), (3, 1), (3, 0), (4, None), (9, 1), (None, 7), (99, 7)]))
+    rated = ratings(spark, [(0, 0), (3, 1), (3, 0), (4, None), (9, 1), (None, 7), (99, 7)])
+    model = quality.fit(docs.union(docs), rated)
     scored = quality.with_quality(docs.selectExpr("*", "'stale' AS Expected_Grade"), model, min_grade=1)
     assert model.grades.tolist() == [0, 1]
     assert scored.columns == [*docs.columns, "expected_grade", "tail_probability"]

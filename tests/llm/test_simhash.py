@@ -80,7 +80,8 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_folder):
-    prints = {n: plain_simhash(text) for n, text in rows_of(spark.read.parquet(f"{sample_folder}/documents.parquet"), "doc_id", "text")}
+    texts = rows_of(spark.read.parquet(f"{sample_folder}/documents.parquet"), "doc_id", "text")
+    prints = {n: plain_simhash(text) for n, text in texts}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     expected = sorted((n, f"{prints[n]:016x}", min(group)) for group in groups_of(prints, links) for n in group)
     assert links

@@ -34,6 +34,9 @@ def test_whole_texts_are_counted_under_the_tokenizer_version(spark, vocabulary,
     counted = count_tokens(docs, vocabulary).unionByName(count_words(docs))
     assert rows_of(counted, "doc_id", "tokenizer", "tokens") == sorted(expected)
     assert rows_of(count_tokens(docs.limit(0), vocabulary)) == []
+    # A deliberately broken text.
+    broken = docs.limit(1).selectExpr("doc_id", "source", "lang", "string(X'61FF') AS text")
+    assert rows_of(count_tokens(broken, vocabulary), "tokens") == [(len(ids_of("a\ufffd")),)]
 
 
 def test_totals_equal_a_recount_after_every_random_batch(rollup, counts, ids, chance):
@@ -41,7 +44,8 @@ def test_totals_equal_a_recount_after_every_random_batch(rollup, counts, ids, ch
     for batch in range(4):
         gone = chance.choices(range(45), k=6)
         keys = {(chance.randrange(40), chance.choice(["v1", "v2", None])) for _ in range(50)}
-        changed = {key: (chance.choice(["a", "a", None]), chance.choice(["en", "fr"]), chance.randint(0, 3)) for key in keys}
+        groups = [("a", "en"), ("a", "en"), ("a", "fr"), (None, "en")]
+        changed = {key: (*chance.choice(groups), chance.randint(0, 3)) for key in sorted(keys, key=str)}
         current = {key: value for key, value in current.items() if key[0] not in gone} | changed
         assert rollup.commit(f"day/{batch}", counts(*((*key, *value) for key, value in changed.items())), ids(*gone))
         if batch == 2:

@@ -26,11 +26,23 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than `value`, by bisection."""
+
+    def advance(below: Column, power: Column) -> Column:
+        further = below + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.try_element_at(ordered, further) < value, further).otherwise(below)
+
+    powers = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(powers, F.lit(0), advance)
+
+
 def sums_before(numbers: Column, block: int = 128) -> Column:
     """For each element, the sum of those before it. Summing by blocks keeps long arrays affordable."""
 
     def of_block(whole: Column, first: Column) -> Column:
-        parts = F.struct(array_sum(F.slice(whole, 1, first)).alias("base"), F.slice(whole, first + 1, block).alias("own"))
+        earlier, own = F.slice(whole, 1, first), F.slice(whole, first + 1, block)
+        parts = F.struct(array_sum(earlier).alias("base"), own.alias("own"))
         return let(parts, lambda p: F.transform(p["own"], lambda _, i: p["base"] + array_sum(F.slice(p["own"], 1, i))))
 
     def of_array(whole: Column) -> Column:
@@ -57,6 +69,13 @@ def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: Co
     return ranges.join(F.broadcast(carried), "_range").withColumn(name, total).drop("_range", "_carried")
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows, chosen by the hash of their unique `key`. Most are filtered out before any are sorted."""
+    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40))
+    share = 2 * size / max(rows.count(), 1)
+    return rows.where(draw < share * (1 << 40)).orderBy(draw, key).limit(size)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count stored rows of fixed width, and mark them for broadcast if they are few. More are joined by a shuffle."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

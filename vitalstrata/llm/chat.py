@@ -26,7 +26,7 @@ class Template:
     def disarm(self, text: Column) -> Column:
         """Break up markers within a text by a zero-width space, so that no speaker can forge a turn."""
         for marker in (self.start, self.end):
-            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}​{marker[1:]}"))
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\u200b{marker[1:]}"))
         return text
 
     def header(self, message: Column) -> Column:

@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.llm.building_blocks import staged
+from vitalstrata.llm.building_blocks import hash_sample, staged
 from vitalstrata.llm.shards import visit_shards
 from vitalstrata.llm.texts import offsets_of, runs
 from vitalstrata.operators.frames import literal_rows, top_per_key
@@ -119,7 +120,8 @@ class Index:
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         dimensions = commonest["length"] if commonest else 1
         vectors = _of_length(rows, dimensions)
-        tree = Tree.fit(_matrix(_sample(vectors, sample_values // dimensions), dimensions), branching, leaf_size)
+        sample = hash_sample(vectors, "vec_id", sample_values // dimensions).toArrow()
+        tree = Tree.fit(_matrix(sample, dimensions), branching, leaf_size)
 
         def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -137,7 +139,7 @@ class Index:
         The sample's true neighbours come from one pass of brute force over all vectors.
         """
         dimensions = self.tree.centres.shape[1]
-        sample = _sample(_of_length(queries, dimensions), sample_queries)
+        sample = hash_sample(_of_length(queries, dimensions), "vec_id", sample_queries).toArrow()
         ids, points = sample["vec_id"].to_numpy(), _matrix(sample, dimensions)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +174,7 @@ class Index:
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = sizes.tolist()
-            spans = [range(a // shard_size, (a + n - 1) // shard_size + 1) for a, n in zip(starts.tolist(), held)]
+            spans = [range(start // shard_size, (stop - 1) // shard_size + 1) for start, stop in pairwise(starts)]
             for block in _blocks(batches):
                 visits: dict[tuple[int, int], list[int]] = {}
                 for row, query in enumerate(_matrix(block, dimensions)):
@@ -199,9 +201,10 @@ class Index:
                     nearest.offer(asking[start:stop], ids[own], leaves[own], points[own])
                 yield nearest.found()
 
-        layout = literal_rows(spark, zip(range(len(sizes)), starts, sizes), "leaf bigint, start bigint, size bigint")
+        extents = ((leaf, starts[leaf], size) for leaf, size in enumerate(sizes))
+        layout = literal_rows(spark, extents, "leaf bigint, start bigint, size bigint")
         shard = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / shard_size)
-        residents = self.vectors.join(F.broadcast(layout), "leaf").select("vec_id", "embedding", "leaf", shard.alias("shard"))
+        residents = self.vectors.join(F.broadcast(layout), "leaf").withColumn("shard", shard).drop("start", "size")
         asked = _of_length(queries, dimensions, spread=True)
         routed = asked.selectExpr("*", "0L AS shard", "CAST(NULL AS array<int>) AS leaves").schema
         shards = int(starts[-1]) // shard_size + 1
@@ -295,13 +298,6 @@ def _of_length(rows: DataFrame, dimensions: int, spread: bool = False) -> DataFr
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """At most `size` rows, chosen by the hash of their id. Most are filtered out before any are sorted."""
-    draw = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1 << 40))
-    share = 2 * size / max(vectors.count(), 1)
-    return vectors.where(draw < share * (1 << 40)).orderBy(draw, "vec_id").limit(size).toArrow()
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["embedding"]), np.float64).reshape(-1, dimensions)
 

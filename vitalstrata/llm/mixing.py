@@ -30,7 +30,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """source and weight: the sources of `docs` in code-point order, null last, take the weights of `pattern` in turn."""
+    """source and weight: the sources in code-point order, null last, take the weights of `pattern` in turn."""
     ranked = with_total_before(docs.select("source").distinct(), [F.asc_nulls_last("source")], F.lit(1), "rank")
     weight = F.lit([float(weight) for weight in pattern])[(F.col("rank") % len(pattern)).cast("int")]
     return ranked.select("source", weight.alias("weight"))

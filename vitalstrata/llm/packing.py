@@ -36,7 +36,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, en
 
     Returns doc_id, piece (from 0), start, length, and ids as little-endian unsigned 32-bit integers. A null or
     empty text is one piece that holds the end id. Each row is cut by itself, so a repeated row gives its pieces
-    again and a null doc_id stays null. Other columns are ignored; no rows give no rows.
+    again and a null doc_id stays null. Bytes that are not UTF-8 count as replacement characters. Other columns are
+    ignored; no rows give no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((vocabulary.version, vocabulary.definition))
 
@@ -62,18 +63,19 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, en
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 16_384, max_rounds: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 16_384, max_exchanges: int = 3) -> DataFrame:
     """Place each row, by its `length`, in one of as few sequences of `capacity` tokens as can be found.
 
     Adds sequence_id and offset (gapless from 0), and the certificate of the sequence's `partition`: no packing of
     it has fewer than `bound` sequences, and this one has `gap` more. Columns of those names are replaced. Each
     row is placed, repeated or not; no rows give no rows. Raises ValueError unless all lengths are from 1 to
-    `capacity`. Only lengths take part in the rounds: the other columns are stored once and shuffled once.
+    `capacity`. Only lengths take part in the packing: the other columns are stored once and shuffled once.
     """
-    numbered = staged(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")), "pieces")
+    numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item"))
+    numbered = staged(numbered, "pieces")
     items = numbered.select("item", F.col("row.length").cast("long").alias("length"))
     total, valid = items.select(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if valid < total:
@@ -88,11 +90,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 16_384
 
     dealt = items.withColumn("partition", F.pmod(F.xxhash64("item"), F.lit(1 << dimensions)))
     layout = materialize(dealt.groupBy("partition").applyInPandas(pack_alone, _LAYOUT))
-    for dimension in range(min(dimensions, max_rounds)):
+    for dimension in range(min(dimensions, max_exchanges)):
         with_gaps = layout.where("gap > 0")
         if with_gaps.isEmpty():
             break
-        # Partners differ in one bit of their number, another in each round.
+        # Partners differ in one bit of their number, another at each exchange.
         pairs = with_gaps.withColumn("pair", F.col("partition").bitwiseOR(1 << dimension)).groupBy("pair")
         layout = materialize(layout.where("gap = 0").unionByName(pairs.applyInPandas(pack_together, _LAYOUT)))
     added = ("sequence_id", "offset", "partition", "bound", "gap")

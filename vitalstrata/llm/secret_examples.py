@@ -59,7 +59,9 @@ class _Kind:
     paths: Sequence[str] = _ALL_PATHS
 
 
-def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, rows: int = 6_000, seed: int = 0) -> DataFrame:
+def starter_findings(
+    spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, rows: int = 6_000, seed: int = 0
+) -> DataFrame:
     """Made-up findings: value, before, after, path and is_secret. Their words come from `dictionary`."""
     anywhere, in_text = _PROSE + _CREDENTIAL + _HARMLESS, _PROSE + _HARMLESS
     shouted = [word.upper() for word in dictionary]
@@ -103,7 +105,8 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS
         )
 
     def filler(first: int) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(first), F.lit(first + 4)), lambda i: one_of(-i, dictionary)), " ")
+        places = F.sequence(F.lit(first), F.lit(first + 4))
+        return F.array_join(F.transform(places, lambda place: one_of(-place, dictionary)), " ")
 
     chosen = F.coalesce(*(F.when(F.col("id") % len(kinds) == turn, example(kind)) for turn, kind in enumerate(kinds)))
     return (

@@ -31,7 +31,7 @@ _ODD_TOKEN = rf"(?<!{_TOKEN})(?![A-Z]?[a-z]*+(?!{_TOKEN})){_TOKEN}{{12,}}+(?:\.{
 CANDIDATE = "|".join((_KEY_BLOCK, _URL_PASSWORD, _ASSIGNED, _ODD_TOKEN))
 
 # How the credentials of well-known services begin.
-VENDOR_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-", "xoxp-")
+VENDOR_PREFIXES = "AKIA ASIA AIza eyJ ghp_ gho_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-".split()
 
 # Words that placeholders and identifiers are made of.
 CODE_WORDS = (
@@ -43,7 +43,7 @@ CODE_WORDS = (
 
 # Neighbouring words and parts of a path that speak for or against a credential.
 _SECRET_CUES = "pass|pwd|secret|token|key|auth|bearer|credential"
-_HARMLESS_CUES = r"\b(?:sha\d*|md5|hash|digest|checksum|commit|revision|uuid|id|etag|version|base64|integrity|example)\b"
+_HARMLESS_CUES = r"\b(sha\d*|md5|hash|digest|checksum|commit|revision|uuid|id|etag|version|base64|integrity|example)\b"
 _SAMPLE_PATHS = "test|spec|fixture|mock|example|sample|readme|docs?/"
 _SETTINGS_PATHS = r"\.env|conf|setting|secret|credential|deploy|\.pem|\.ya?ml"
 
@@ -85,7 +85,7 @@ def train(
     labelled = findings.where(F.isnotnull("is_secret")).select("value", "before", "after", "path", "is_secret")
     sample = labelled.orderBy(F.xxhash64(*labelled.columns), *labelled.columns).limit(max_rows)
     features = let(F.struct("*"), lambda candidate: _features(candidate, dictionary))
-    examples = sample.select(array_to_vector(features).alias("features"), F.col("is_secret").cast("double").alias("label"))
+    examples = sample.select(array_to_vector(features), F.col("is_secret").cast("double")).toDF("features", "label")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
     with cached(examples):
         if examples.isEmpty():
@@ -114,12 +114,14 @@ def with_findings(docs: DataFrame, model: SecretModel, path: str = "source", min
 
         def finding(passed: Column, i: Column) -> Column:
             start, length, share = passed + F.length(scan["gaps"][i]), F.length(scan["values"][i]), scan["votes"][i]
-            return F.when(share >= min_votes, F.struct(start.alias("start"), length.alias("length"), share.alias("votes")))
+            found = F.struct(start.alias("start"), length.alias("length"), share.alias("votes"))
+            return F.when(share >= min_votes, found)
 
         return F.array_compact(F.transform(sums_before(steps), finding))
 
     def masked(scan: Column) -> Column:
-        shown = F.zip_with(scan["values"], scan["votes"], lambda value, share: F.when(share >= min_votes, MASK).otherwise(value))
+        masks = F.transform(scan["votes"], lambda share: F.when(share >= min_votes, MASK))
+        shown = F.zip_with(masks, scan["values"], lambda mask, value: F.coalesce(mask, value))
         return F.array_join(F.zip_with(scan["gaps"], shown, lambda gap, value: F.concat_ws("", gap, value)), "")
 
     return (

@@ -29,7 +29,10 @@ _DELTAS = f"doc_id bigint, {_TOTALS}"
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """doc_id, source, lang, tokens and tokenizer (the vocabulary's version) for each row. A null text has 0 tokens."""
+    """doc_id, source, lang, tokens and tokenizer (the vocabulary's version) for each row, repeated or not.
+
+    A null text has 0 tokens, and bytes that are not UTF-8 count as replacement characters.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast((vocabulary.version, vocabulary.definition))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +42,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             _, offsets = encoder.encode(batch["text"])
             yield batch.drop_columns("text").append_column("tokens", pa.array(np.diff(offsets)))
 
-    texts = docs.select(F.col("doc_id").cast("long"), "source", "lang", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "source", "lang", F.make_valid_utf8("text").alias("text"))
     counted = texts.mapInArrow(count, "doc_id bigint, source string, lang string, tokens bigint")
     return counted.withColumn("tokenizer", F.lit(vocabulary.version))
 
