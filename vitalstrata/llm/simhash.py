@@ -13,7 +13,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.llm.building_blocks import broadcast_if_small
@@ -23,11 +23,14 @@ from vitalstrata.operators.components import component_roots
 from vitalstrata.session import materialize
 
 SEED = 42
+SHARD_SIZE = 500_000
 MAX_TREE_SAMPLE = 4_000_000
 _SAMPLE_PER_SHARD = 128
 _MIN_SHARD_SIZE = 4_096
 _LEAF_SIZE = 48
 _VANTAGE_TRIALS = 4
+_SALTS = 64
+_LINKS_HELD = 1_000_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 Links = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -50,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return texts.mapInArrow(fingerprint_batches, "doc_id bigint, fingerprint bigint")
 
 
-def close_pairs(prints: DataFrame, max_distance: int = 3, shard_size: int = 500_000) -> DataFrame:
+def close_pairs(prints: DataFrame, max_distance: int = 3, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Every pair of different fingerprints that differ in at most `max_distance` bits, once.
 
     Each is named by the least doc_id that has it: doc_id and other_id, the lesser first. Rows with a null take no
@@ -61,19 +64,15 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, shard_size: int = 500_
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_size: int = 500_000
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """doc_id, fingerprint and component_id: the least doc_id that a chain of close fingerprints leads to.
 
     Copies share one fingerprint and are searched once, however many they are. Null and blank texts are copies of
-    each other. A repeated row is returned again, a doc_id with several texts joins their groups, and rows
-    without a doc_id take no part. Other columns are ignored; no rows give no rows.
+    each other. A doc_id in several rows counts once, with its least fingerprint, and rows without a doc_id take no
+    part. Other columns are ignored; no rows give no rows.
     """
-    prints = materialize(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words))
-    classes = _classes(prints)
-    roots = component_roots(_links(classes, max_distance, shard_size, _spanning), [])
-    components = classes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _groups(docs, shingle_words, max_distance, shard_size).drop("rows")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -81,15 +80,35 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Of a doc_id that occurs in several rows, one row stays. Rows without a doc_id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    decided = groups.groupBy("doc_id", "component_id").count().where("doc_id != component_id OR count > 1")
+    decided = _groups(docs, shingle_words, max_distance, SHARD_SIZE).where("doc_id != component_id OR rows > 1")
     decided = materialize(decided.selectExpr("doc_id", "doc_id = component_id AS stays"))
     kept = docs.join(broadcast_if_small(decided), "doc_id", "left_anti")
     repeated = decided.where("stays")
     if repeated.isEmpty():
         return kept
     rows = docs.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row"))
-    return kept.unionByName(rows.groupBy("row.doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
+    one_each = rows.groupBy("row.doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.unionByName(one_each.select("row.*"))
+
+
+def _groups(docs: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
+    """The groups, with the number of `rows` of each doc_id. A large class is joined back through a salt."""
+    by_id = fingerprints(docs.where(F.isnotnull("doc_id")), shingle_words).groupBy("doc_id")
+    prints = materialize(by_id.agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("rows")))
+    classes = _classes(prints)
+    roots = component_roots(_links(classes, radius, shard_size, _spanning), [])
+    salts = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.getbit("salts", salt) == 1)
+    # Most classes are a single document, whose salt is known without a search.
+    salts = F.when(F.bit_count("salts") == 1, F.array(_salt("node"))).otherwise(salts)
+    components = classes.join(roots, "node", "left").select(
+        "fingerprint", F.explode(salts).alias("salt"), F.coalesce("root", "node").alias("component_id")
+    )
+    members = prints.withColumn("salt", _salt("doc_id")).join(components, ["fingerprint", "salt"])
+    return members.select("doc_id", "fingerprint", "component_id", "rows")
+
+
+def _salt(doc_id: str) -> Column:
+    return F.pmod(F.hash(doc_id), F.lit(_SALTS))
 
 
 def _simhash(words: Words, shingle_words: int) -> np.ndarray:
@@ -98,11 +117,11 @@ def _simhash(words: Words, shingle_words: int) -> np.ndarray:
     first = np.arange(len(owner)) + (words.bounds - offsets_of(shingles))[owner]
     starts, stops = words.starts[first], words.starts[np.minimum(first + shingle_words, words.bounds[owner + 1])] - 1
     data, digest = words.data.tobytes(), xxhash.xxh64_intdigest
-    hashes = [digest(data[start:stop], SEED) for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
+    hashes = (digest(data[start:stop], SEED) for start, stop in zip(starts.data, stops.data, strict=True))
     # Counting each byte's values, and then their bits, is far cheaper than counting bit by bit.
     votes = [
         np.bincount(owner * 256 + byte, minlength=256 * len(shingles)).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8).T
+        for byte in np.fromiter(hashes, "<u8", len(owner)).view(np.uint8).reshape(-1, 8).T
     ]
     return np.packbits(2 * np.hstack(votes) > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
@@ -157,7 +176,10 @@ def _reach(tree: _Split | _Leaf, queries: np.ndarray, radius: int) -> Iterator[t
 
 
 def _classes(prints: DataFrame) -> DataFrame:
-    return materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")).dropna())
+    """Each fingerprint once, with its least doc_id as `node`, and a bit mask of the `salts` that its documents have."""
+    salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt("doc_id")))
+    grouped = prints.dropna(subset=["doc_id", "fingerprint"]).groupBy("fingerprint")
+    return materialize(grouped.agg(F.min("doc_id").cast("long").alias("node"), salts.alias("salts")))
 
 
 def _shard_tree(classes: DataFrame, shard_size: int) -> tuple[_Split | _Leaf, int]:
@@ -204,20 +226,31 @@ def _links(classes: DataFrame, radius: int, shard_size: int, thin: Callable[[Lin
             found = [np.stack(ends) for ends in thin(neighbours(batch))]
             yield pa.record_batch(list(np.hstack(found)), names=["node", "other"])
 
-    routed = classes.mapInArrow(route, "fingerprint bigint, node bigint, shard bigint, at_home boolean")
+    routed = classes.drop("salts").mapInArrow(route, "fingerprint bigint, node bigint, shard bigint, at_home boolean")
     return visit_shards(routed.where("at_home"), routed, search, "node bigint, other bigint", shards)
 
 
 def _spanning(links: Links) -> Links:
-    """Fewer links that connect the same nodes: from each to the least node that it reaches."""
-    nodes, ends = np.unique(np.hstack([np.stack(pair) for pair in links]), return_inverse=True)
+    """Fewer links that connect the same nodes. They are thinned as they come, so a dense group never piles up."""
+    held, waiting = [], 0
+    for pair in links:
+        held.append(np.stack(pair))
+        waiting += len(pair[0])
+        if waiting > _LINKS_HELD:
+            held, waiting = [_stars(np.hstack(held))], 0
+    yield tuple(_stars(np.hstack(held)))
+
+
+def _stars(links: np.ndarray) -> np.ndarray:
+    """For two rows of linked nodes, a link from each node to the least one that it reaches."""
+    nodes, ends = np.unique(links, return_inverse=True)
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
     attached = nodes != nodes[root]
-    yield nodes[attached], nodes[root][attached]
+    return np.stack((nodes[attached], nodes[root][attached]))
 
 
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
