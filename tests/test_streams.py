@@ -7,14 +7,28 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import Landing, at, day, interval_point, page, rows_of, sample, session, weather_response
+from tests.building import (
+    Landing,
+    at,
+    day,
+    element,
+    export,
+    interval_point,
+    page,
+    rows_of,
+    sample,
+    scale_response,
+    session,
+    weather_response,
+    weighing,
+)
 from tests.comparing import assert_same_rows, run_sql
 from tests.crowded import crowded_tables
 from vitalstrata.cli import main
 from vitalstrata.lake import Lake
 from vitalstrata.plans import bronze, refresh
-from vitalstrata.queries import loads_sql, streams, streams_sql
-from vitalstrata.sources import apple, google, heart_rate, weather
+from vitalstrata.queries import layers_sql, loads_sql, streams, streams_sql
+from vitalstrata.sources import apple, google, heart_rate, weather, withings
 from vitalstrata.streaming import landings, readings
 from vitalstrata.streaming.job import StreamJob
 
@@ -22,7 +36,7 @@ BATCHES = 3
 
 FINAL_STATES = {
     "apple_exports": loads_sql.APPLE_RECORDS_LOAD,
-    "weather": streams_sql.STREAM_WEATHER_REINGEST,
+    "weather": layers_sql.SILVER_WEATHER_DAILY,
     "body_measures": streams_sql.STREAM_WITHINGS_LATEST,
     "steps_and_distance": streams_sql.STREAM_GOOGLE_DAILY_STEPS,
     "exercise_minutes": streams_sql.STREAM_GOLD_EXERCISE_MINUTES,
@@ -73,6 +87,19 @@ def test_a_stream_ends_where_a_batch_would(streamed, name):
     assert (landing.folder.parent / "lake" / "streams" / name / "commits" / str(BATCHES - 1)).exists()
 
 
+@pytest.mark.parametrize(
+    ("name", "query", "statement"),
+    [
+        ("apple_exports", streams.stream_apple_reingest, streams_sql.STREAM_APPLE_REINGEST),
+        ("weather", streams.stream_weather_reingest, streams_sql.STREAM_WEATHER_REINGEST),
+    ],
+    ids=["apple_exports", "weather"],
+)
+def test_every_row_names_its_latest_landing_after_batches_in_any_order(spark, streamed, name, query, statement):
+    lake, landing = streamed[name].result()
+    assert_same_rows(query(spark, str(landing.folder), lake), run_sql(statement, landing.folder))
+
+
 def test_a_crash_between_bronze_and_the_daily_table_loses_nothing(lake, landing):
     def walk(days: int) -> dict:
         return page("steps", interval_point("steps", at(days=days), at(days=days), "walk", count=10))
@@ -127,6 +154,22 @@ def test_a_ready_made_stream_resumes_in_the_lake_it_is_given(spark, lake, landin
     assert lake.table(readings.SAMPLES).version().number == 2
 
 
+def test_streams_pick_up_raw_files(lake, landing):
+    def drop(source: str, place: str, landed: dict) -> None:
+        file = landing.folder / source / "subject_id=7" / place.format("landed_at=2025-03-01T06%3A00%3A00Z")
+        file.parent.mkdir(parents=True)
+        file.write_text(landed["payload"])
+
+    for n in (1, 2):
+        drop(apple.INPUT, f"export_id={n}/{{}}/my phone/export.xml", export(element("Record", value=n)))
+        drop(withings.INPUT, f"response_id={n}/{{}}/body.json", scale_response(weighing(n, at(n), 1000 * n)))
+        for job in (landings.APPLE_EXPORTS, landings.BODY_MEASURES):
+            job.catch_up(lake, landing.inputs)
+    stored = rows_of(lake.read(apple.RECORDS), "subject_id", "value", "landed_at")
+    assert stored == [(7, 1, at(hours=6)), (7, 2, at(hours=6))]
+    assert rows_of(lake.read(landings.CURRENT_MEASURES), "subject_id", "value") == [(7, 2)]
+
+
 def test_a_stream_needs_its_input_to_exist(lake, landing):
     with pytest.raises(FileNotFoundError, match=weather.INPUT):
         landings.WEATHER.catch_up(lake, landing.inputs)

@@ -259,9 +259,8 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*locations)
 
-    def _located(self, base: Version, zones: Zones | None) -> DataFrame:
-        """As `read`, with each row's `_folder`."""
-        folders = base.folders_of(zones)
+    def _located(self, base: Version, folders: set[str]) -> DataFrame:
+        """The rows of some folders, each with its `_folder`."""
         folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)" if folders else "string(NULL)"
         return self._scan(base.schema, folders).selectExpr("*", f"{folder} AS _folder")
 
@@ -272,14 +271,16 @@ class Table:
         return not spec.day and (by_id or (spec.time_column or spec.key[0]) in columns)
 
     def _folders_holding(self, base: Version, rows: DataFrame, columns: Iterable[str]) -> set[str]:
-        stored = self._located(base, self.zones_of(rows) if self._fixes_zone(columns) else None)
+        """The folders with a row that equals one of `rows` in `columns`. No other column is read."""
+        stored = self._located(base, base.folders_of(self.zones_of(rows) if self._fixes_zone(columns) else None))
         return {row[0] for row in with_keys(stored, rows.select(*columns)).select("_folder").distinct().collect()}
 
     def _news(self, base: Version, winners: DataFrame, precedence: str) -> DataFrame:
         """The winners that tell something new, whether they have `_changed` values, and the stored row's `_folder`."""
         spec, resends, zones = self.spec, self._resends(), self.zones_of(winners)
         zones = zones if self._fixes_zone(spec.key) or not zones else None
-        known = [self._located(base, zones), *([resends.read(zones=zones)] if resends.version() else [])]
+        folders = self._folders_holding(base, winners, spec.key) if zones is None else base.folders_of(zones)
+        known = [self._located(base, folders), *([resends.read(zones=zones)] if resends.version() else [])]
         rivals = with_keys(union_all(known), winners.select(*spec.key))
         rows = union_all([rivals.withColumn("_new", F.lit(False)), winners.withColumn("_new", F.lit(True))])
         columns = [name for name in rows.columns if name not in ("_folder", "_new")]

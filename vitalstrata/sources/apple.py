@@ -163,7 +163,12 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
             f"The folder of phone exports, {folder}, does not exist. Unzip each export so that it lies at "
             f"{folder}/subject_id=<n>/export_id=<n>/{EXPORT_FILE}."
         )
-    return find_files(spark, folder, EXPORT_FILE).selectExpr(
+    return labelled_exports(find_files(spark, folder, EXPORT_FILE))
+
+
+def labelled_exports(listing: DataFrame) -> DataFrame:
+    """The columns of `export_files`, from a listing of files."""
+    return listing.selectExpr(
         "uri",
         "size_bytes",
         f"try_cast({path_label('subject_id')} AS bigint) AS subject_id",

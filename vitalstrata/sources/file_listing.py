@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from vitalstrata.functions import quoted
 from vitalstrata.lake.folders import Folder
@@ -44,6 +45,13 @@ def find_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return found
 
 
+def stream_files(reader: DataStreamReader, folder: str, name: str) -> DataFrame:
+    """As `find_files`, for files as they appear. Their content is not read."""
+    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+    files = reader.load(folder, "binaryFile", schema, pathGlobFilter=name, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS uri", "length AS size_bytes", "modificationTime AS modified_at")
+
+
 def _list_folders(batches: Iterator[pa.RecordBatch], name: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

@@ -4,8 +4,9 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from vitalstrata.functions.times import instant_literal
@@ -13,7 +14,7 @@ from vitalstrata.lake.folders import Folder
 from vitalstrata.operators.frames import literal_rows, spread
 from vitalstrata.session import LOAD_SETTINGS, set_where_unset
 from vitalstrata.sources import apple
-from vitalstrata.sources.file_listing import find_files, path_label
+from vitalstrata.sources.file_listing import find_files, path_label, stream_files
 
 SCHEMAS = {
     "subjects": "subject_id bigint, location_id bigint, birth_year int",
@@ -99,13 +100,21 @@ class Inputs:
         return literal_rows(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
-        """An input table as a stream of newly landed files. Each file must land under a new name."""
-        if not self.holds_table(name):
-            raise FileNotFoundError(f"Input table {name}.parquet was not found in {self.folder}")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(pattern)
+        """An input table as a stream of newly landed files. Each file must land under a new name.
+
+        Where a source has no table, its raw files are streamed: responses as rows, phone exports as their listing.
+        Spark's file source passes over files of no bytes; only a refresh quarantines those.
+        """
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.holds_table(name):
+            # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
+            return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        raw = (name == apple.INPUT and self.exports_folder) or f"{self.folder}/{name}"
+        if name not in (*JSON_SOURCES, apple.INPUT) or not Folder(self.spark, raw).exists():
+            raise FileNotFoundError(f"Input table {name} was not found in {self.folder}")
+        if name == apple.INPUT:
+            return apple.labelled_exports(stream_files(reader, raw, apple.EXPORT_FILE))
+        return _json_rows(reader, raw, name)
 
     def _in_period(self, rows: DataFrame) -> DataFrame:
         for comparison, moment in ((">=", self.landed_from), ("<", self.landed_before)):
@@ -120,10 +129,14 @@ def read_json_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Folder names supply the other columns, as in
     `subject_id=7/response_id=12/landed_at=2025-03-01T06%3A00%3A00Z/response.json`.
     """
-    schema = StructType.fromDDL(SCHEMAS[name])
-    file_schema = StructType([field for field in schema if field.name != "payload"]).add("value", "string")
-    files = spark.read.schema(file_schema).text(folder, wholetext=True, pathGlobFilter="*.json")
     # Spark's reader passes over files of no bytes, which belong in quarantine like any other empty payload.
-    labels = (F.expr(path_label(field.name)).try_cast(field.dataType) for field in schema[:-1])
+    fields = StructType.fromDDL(SCHEMAS[name])[:-1]
+    labels = (F.expr(path_label(field.name)).try_cast(field.dataType) for field in fields)
     empty = find_files(spark, folder, "*.json").where("size_bytes = 0").select(*labels, F.lit(""))
-    return files.withColumnRenamed("value", "payload").select(*schema.names).union(empty)
+    return _json_rows(spark.read, folder, name).union(empty)
+
+
+def _json_rows(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
+    schema = StructType.fromDDL(SCHEMAS[name])
+    files = reader.schema(schema[:-1].add("value", "string")).text(folder, wholetext=True, pathGlobFilter="*.json")
+    return files.withColumnRenamed("value", "payload").select(*schema.names)

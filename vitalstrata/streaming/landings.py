@@ -8,9 +8,9 @@ from vitalstrata.functions import exprs
 from vitalstrata.functions.times import local_date
 from vitalstrata.lake import Lake, TableSpec
 from vitalstrata.operators.frames import first_per_key, union_all
-from vitalstrata.plans import bronze, gold, silver
+from vitalstrata.plans import bronze, gold, loads, silver
 from vitalstrata.plans.model import Model
-from vitalstrata.sources import google, withings
+from vitalstrata.sources import apple, google, withings
 from vitalstrata.sources.google_metrics import DISTANCE, EXERCISE, STEPS, Metric
 from vitalstrata.streaming.derived import Feed, GroupedTable
 from vitalstrata.streaming.job import StreamJob
@@ -48,6 +48,13 @@ def _loading(source: bronze.Source) -> dict[str, Callable[[Lake, DataFrame], Non
     return {source.name: lambda lake, landings: bronze.load(lake, source, source.entries(landings))}
 
 
+def _load_exports(lake: Lake, landings: DataFrame) -> None:
+    if "uri" in landings.columns:
+        loads.load_exports(lake, landings)
+    else:
+        bronze.load(lake, bronze.APPLE, apple.entries(landings))
+
+
 def _merging(*metrics: Metric) -> dict[str, Callable[[Lake, DataFrame], None]]:
     tables = [metric.table for metric in metrics]
     return {google.INPUT: lambda lake, pages: bronze.merge(lake, google.entries(pages, metrics), tables)}
@@ -62,7 +69,7 @@ def _following(model: Model) -> GroupedTable:
     return GroupedTable(model, [Feed(source) for source in model.inputs], model.build, scope=model.key)
 
 
-APPLE_EXPORTS = StreamJob("apple_exports", _loading(bronze.APPLE))
+APPLE_EXPORTS = StreamJob("apple_exports", {apple.INPUT: _load_exports})
 
 WEATHER = StreamJob(
     "weather",
