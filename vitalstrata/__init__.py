@@ -1,3 +1,3 @@
 """A bronze, silver and gold lake for wearable, body-scale and weather data, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
