@@ -90,6 +90,16 @@ def test_new_keys_are_appended_without_any_rewrite(spark, lake):
     assert rewritten(lake.table(weather.DAILY)) == (0, 2)
 
 
+def test_many_small_merges_leave_a_day_in_few_folders_and_spare_its_large_one(spark, lake, monkeypatch):
+    monkeypatch.setattr("vitalstrata.lake.table.FOLDERS_PER_ZONE", 2)
+    table = lake.table(readings.SAMPLES)
+    for seconds in (range(50), *([n] for n in range(50, 55))):
+        table.insert_missing(frame_of(spark, heart_rate.INPUT, [sample(at(n), 60) for n in seconds]))
+    assert sorted(folder[:2] for folder in table.version().folders) == ["v1", "v6"]
+    assert rows_of(table.read(), "sample_time") == [(at(n),) for n in range(55)]
+    assert rows_of(table.changes(table.version(5), table.version()), "sample_time") == [(at(54),)]
+
+
 def test_a_batch_with_one_very_late_sample_opens_only_its_two_days(lake, landing, scanned):
     for moments in ([at(days=n) for n in range(9)], [at(60), at(60, days=8)]):
         scanned.clear()

@@ -12,6 +12,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Container, Iterable, Mapping
 from dataclasses import KW_ONLY, dataclass
 from itertools import count
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # A zone with this many rows gets a folder of its own.
 FOLDER_ROWS = 20_000
+# Once merges have spread a zone over more folders than these, the next one gathers the smaller half of them.
+FOLDERS_PER_ZONE = 16
 OWNER_BUCKETS = 256
 _UNDATED = -1_000_000
 
@@ -87,6 +90,14 @@ class Version:
             if zones is None or held is None or any(zone in zones for zone in held)
         }
 
+    def scattered_folders(self) -> set[str]:
+        """The smaller half of the folders of every zone that has too many."""
+        by_zone = defaultdict(list)
+        for folder in sorted(filter(self.folders.get, self.folders), key=lambda name: sum(self.folders[name].values())):
+            for zone in self.folders[folder]:
+                by_zone[zone].append(folder)
+        return {name for own in by_zone.values() if len(own) > FOLDERS_PER_ZONE for name in own[: len(own) // 2 + 1]}
+
 
 class Table:
     """Reads and writes one table. There may be any number of readers, but one writer at a time.
@@ -191,7 +202,7 @@ class Table:
                 self._rewrite(base, stale, news.where("_changed").drop("_changed", "_folder"), None, tags)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Add those of `rows`, which must be unique by key, whose key is not stored. Nothing is rewritten."""
+        """Add those of `rows`, which must be unique by key, whose key is not stored."""
         base = self.version()
         if base is None:
             self.replace_by_zone(rows)
@@ -200,7 +211,7 @@ class Table:
             zones = self.zones_of(rows)
             stored = self.read(base, zones if self._fixes_zone(self.spec.key) else None)
             with cached(without_keys(rows, stored.select(*self.spec.key))) as missing:
-                self._swap(base, (), missing, self.zones_of(missing), None)
+                self._rewrite(base, set(), missing, None, None)
 
     def replace_matching(self, scope: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
         """Drop the stored rows that equal a row of `scope` in its columns, and add `rows`."""
@@ -304,6 +315,7 @@ class Table:
         self, base: Version, stale: set[str], rows: DataFrame, scope: DataFrame | None, tags: Tags | None
     ) -> None:
         """Add `rows`, and write the `stale` folders again without the rows in `scope`, by default those keys."""
+        stale = stale | base.scattered_folders()
         stored = self._scan(base.schema, stale)
         survivors = without_keys(stored, rows.select(*self.spec.key) if scope is None else scope)
         self._swap(base, stale, union_all([survivors, rows]), self.zones_of(union_all([stored, rows])), tags)
