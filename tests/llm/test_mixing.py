@@ -35,8 +35,9 @@ def test_the_excess_of_capped_sources_is_reshared_until_none_is_above(spark):
 
 
 def test_a_mix_larger_than_all_limits_takes_every_limit(spark):
-    plan = planned(spark, [(1, "a", 10, 1.0), (2, "b", 7, 1.0), (3, "unweighted", 5, 1.0)], {"a": 1, "b": 3}, scale=9)
-    assert rows_of(plan, "doc_id", "target", "copies", "taken") == [(1, 20, 2, 20), (2, 14, 2, 14), (3, 0, 0, 0)]
+    rows = [(1, "a", 10, 1.0), (2, "b", 7, 1.0), (3, "unweighted", 5, 1.0), (4, "c", 5, 1.0)]
+    plan = planned(spark, rows, {"a": 1, "b": 3, "c": float("nan")}, scale=9)
+    assert rows_of(plan, "doc_id", "target", "taken") == [(1, 20, 20), (2, 14, 14), (3, 0, 0), (4, 0, 0)]
 
 
 def test_complete_epochs_come_first_and_the_draw_ignores_partitioning(spark, chance):

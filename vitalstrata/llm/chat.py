@@ -52,9 +52,9 @@ def rotate_perspectives(
     speaker `system` keeps that role and is no participant; turns among which nobody else speaks give no example.
 
     A long conversation is cut into segments of about `segment_turns` turns, none being dropped, and each is
-    rendered for those who speak in it. Turns are ordered by number, nulls last, then by speaker and text. A
-    repeated row counts once, a null text is empty, a null speaker is `unknown`, and rows without a conv_id form
-    one conversation. Other columns are ignored; no rows give no rows.
+    rendered for those who speak in it. Turns are ordered by number, then by speaker and text; those without a
+    number form segments of their own. A repeated row counts once, a null text is empty, a null speaker is
+    `unknown`, and rows without a conv_id form one conversation. Other columns are ignored; no rows give no rows.
     """
     rows = turns.select(
         "conv_id",
@@ -62,7 +62,7 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    in_order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "text")
+    in_order = F.struct("turn", "speaker", "text")
     segments = (
         _with_segments(rows, segment_turns)
         .groupBy("conv_id", "stretch", "part")

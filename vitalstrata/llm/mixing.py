@@ -84,7 +84,7 @@ def _exponential_key(seed: int) -> Column:
 
 def _targets(rows: DataFrame, weights: DataFrame, scale: float, max_epochs: int) -> DataFrame:
     """source, source_size and target. Each pass caps the sources above their limit and reshares the excess."""
-    declared = weights.select("source", F.col("weight").cast("double"))
+    declared = weights.select("source", F.col("weight").cast("double")).dropna(subset="weight")
     sources = materialize(
         rows.select("source", "size")
         .unionByName(declared, allowMissingColumns=True)
