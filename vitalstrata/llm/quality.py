@@ -6,8 +6,7 @@ neighbouring words, and how its terms repeat.
 """
 
 import string
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalstrata.llm import ordinal
+from vitalstrata.llm.building_blocks import hash_sample
 from vitalstrata.llm.texts import KEEP_CASE, LOWER_CASE, Words, bounded_batches, offsets_of, scramble
 
 FEATURE_BITS = 22
@@ -39,9 +40,7 @@ class OrdinalModel:
     weights: np.ndarray
 
 
-def fit(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, penalty: float = 1.0, iterations: int = 150
-) -> OrdinalModel:
+def fit(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, penalty: float = 1.0) -> OrdinalModel:
     """Learn from the texts of `docs` that have a `grade` in `ratings`, by maximum likelihood with an L1 `penalty`.
 
     At most `max_rows` rated documents are used, chosen by the hash of their doc_id. Null ids and grades are ignored.
@@ -50,9 +49,8 @@ def fit(
     """
     graded = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     graded = graded.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
-    sample = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text")).select("doc_id", "grade", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(hash_sample(graded, "doc_id", max_rows)), "doc_id")
+    texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text")).orderBy("doc_id").select("grade", "text")
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
@@ -61,9 +59,11 @@ def fit(
             lists = [pa.ListArray.from_arrays(offsets, part) for part in (features.astype("i4"), values.astype("f4"))]
             yield batch.drop_columns("text").append_column("features", lists[0]).append_column("values", lists[1])
 
-    schema = texts.drop("text").withColumns({"features": F.array().cast("array<int>"), "values": F.array().cast("array<float>")})
-    examples = texts.mapInArrow(featurise, schema.schema).toArrow().sort_by("doc_id")
-    return _fit(examples, penalty, iterations)
+    examples = texts.mapInArrow(featurise, "grade double, features array<int>, values array<float>").toArrow()
+    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
+    return OrdinalModel(grades, *ordinal.fit(examples, levels, 1 << FEATURE_BITS, penalty))
 
 
 def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: float) -> DataFrame:
@@ -81,7 +81,7 @@ def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: float) -> Data
             if len(model.grades):
                 rows, features, values = _features(batch["text"])
                 scores = np.bincount(rows, weights[features] * values, len(batch))
-                chances = np.diff(_sigmoid(model.thresholds - scores[:, None]), prepend=0, append=1)
+                chances = np.diff(ordinal.sigmoid(model.thresholds - scores[:, None]), prepend=0, append=1)
                 results = [pa.array(chances @ model.grades), pa.array(chances @ (model.grades >= min_grade))]
             yield pa.record_batch([*batch.columns, *results], names=[*batch.column_names, *_SCORES])
 
@@ -92,7 +92,9 @@ def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: float) -> Data
     return rows.mapInArrow(score, schema).toDF(*kept.columns, *_SCORES)
 
 
-def select_by_quality(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
+def select_by_quality(
+    docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5
+) -> DataFrame:
     """The rows of `with_quality` that reach `min_probability`. A model without grades rejects nothing."""
     return with_quality(docs, model, min_grade).where(F.coalesce("tail_probability", F.lit(1.0)) >= min_probability)
 
@@ -106,7 +108,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, term_rows, word_rows = terms.hashes(), terms.owners(), words.owners()
     repeats = (hashes == _earlier(hashes, term_rows, 1)) + 2 * (hashes == _earlier(hashes, term_rows, 2))
     classes = np.frombuffer(_CLASSES, np.uint8).astype(np.uint64)
-    first, second, last = (classes[words.data[at]] for at in (words.starts[:-1], words.starts[:-1] + 1, words.starts[1:] - 2))
+    starts, lasts = words.starts[:-1], words.starts[1:] - 2
+    first, second, last = (classes[words.data[at]] for at in (starts, starts + 1, lasts))
     shapes = first << 16 | second << 8 | last
 
     def cells(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,80 +136,3 @@ def _earlier(values: np.ndarray, rows: np.ndarray, steps: int) -> np.ndarray:
     shifted = np.zeros_like(values)
     shifted[steps:] = np.where(rows[steps:] == rows[:-steps], values[:-steps], 0)
     return shifted
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
-def _fit(examples: pa.Table, penalty: float, iterations: int) -> OrdinalModel:
-    grades, level = np.unique(examples["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    lists, cuts = examples["features"].combine_chunks(), len(grades) - 1
-    features, values = lists.flatten().to_numpy(), examples["values"].combine_chunks().flatten().to_numpy()
-    # A feature's gradient is less than the sum of its values, so where that is within the penalty its weight is 0.
-    matters = np.bincount(features, values, 1) > penalty
-    used, kept = np.flatnonzero(matters), matters[features]
-    rows = np.repeat(np.arange(len(level)), lists.value_lengths())[kept]
-    columns, values = (np.cumsum(matters) - 1)[features[kept]], values[kept]
-
-    def thresholds_of(parameters: np.ndarray) -> np.ndarray:
-        """The first parameter is the lowest threshold, and the next are the logarithms of the steps up."""
-        return np.cumsum(np.concatenate((parameters[:1], np.exp(parameters[1:cuts].clip(-20, 20)))))
-
-    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = np.bincount(rows, parameters[cuts:][columns] * values, len(level))
-        edges = np.concatenate(([-np.inf], thresholds_of(parameters), [np.inf]))
-        above, below, width = edges[level + 1] - scores, edges[level] - scores, np.diff(edges)[level]
-        between = -np.expm1(-width)
-        loss = (np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(between)).sum()
-        by_above, by_below = -_sigmoid(-above) - np.exp(-width) / between, _sigmoid(below) + np.exp(-width) / between
-        by_threshold = np.bincount(level, by_above)[:-1] + np.bincount(level, by_below)[1:]
-        by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate(([1], np.diff(edges[1:-1])))
-        return loss, np.concatenate((by_step, -np.bincount(columns, (by_above + by_below)[rows] * values, len(used))))
-
-    found = _minimise(loss_and_gradient, np.repeat([0, penalty], [cuts, len(used)]), iterations)
-    weights = found[cuts:]
-    return OrdinalModel(grades, thresholds_of(found), used[weights != 0], weights[weights != 0])
-
-
-def _minimise(smooth: Callable[[np.ndarray], tuple[float, np.ndarray]], l1: np.ndarray, iterations: int) -> np.ndarray:
-    """Minimise smooth(x) + l1 . |x| by the orthant-wise quasi-Newton method (Andrew and Gao, 2007)."""
-    point = np.zeros(len(l1))
-    value, gradient = smooth(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=8)
-    for _ in range(iterations):
-        slope = np.where(point != 0, gradient + l1 * np.sign(point), gradient - gradient.clip(-l1, l1))
-        if not slope.any():
-            break
-        direction = _newton_direction(slope, history)
-        orthant = np.sign(np.where(point != 0, point, -slope))
-        for step in 0.5 ** np.arange(30):
-            moved = point + step * direction
-            moved[(l1 > 0) & (np.sign(moved) != orthant)] = 0
-            new_value, new_gradient = smooth(moved)
-            new_value += l1 @ np.abs(moved)
-            if new_value < value + 1e-4 * min(slope @ (moved - point), 0):
-                break
-        else:
-            break
-        if (moved - point) @ (new_gradient - gradient) > 1e-12:
-            history.append((moved - point, (new_gradient - gradient) * (moved != point)))
-        point, value, gradient = moved, new_value, new_gradient
-    return point
-
-
-def _newton_direction(slope: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The two-loop recursion of L-BFGS over past moves and the changes of gradient that they caused."""
-    if not history:
-        return -slope / np.linalg.norm(slope)
-    direction, factors = -slope, []
-    for move, change in reversed(history):
-        factors.append(move @ direction / (move @ change))
-        direction -= factors[-1] * change
-    move, change = history[-1]
-    direction *= move @ change / (change @ change)
-    for (move, change), factor in zip(history, reversed(factors), strict=True):
-        direction += (factor - change @ direction / (move @ change)) * move
-    return direction
