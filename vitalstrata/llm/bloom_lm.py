@@ -14,6 +14,7 @@ travel to it. Both ways give the same scores.
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.llm.shards import visit_shards
+from vitalstrata.llm.shards import SharedBytes, visit_shards
 from vitalstrata.llm.texts import Words, bounded_batches, offsets_of, runs, scramble
 from vitalstrata.session import materialize
 
@@ -30,6 +31,7 @@ _BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
 _BITS_PER_ENTRY_SET = 4
 _MAX_LEVEL = 62
 _KEYS_PER_FLUSH = 4_000_000
+_ARRAYS = ("cells", "words", "counts")
 _SHARDS = "shard bigint, cells binary, words binary, counts binary, tokens bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -124,12 +126,19 @@ def score(
     if model.size_bytes > max_broadcast_bytes:
         return _score_at_shards(texts, model, smoothing)
     # One broadcast per shard, so that this process never holds more than a few.
-    context = docs.sparkSession.sparkContext
-    shipped = {row["shard"]: context.broadcast(row.asDict()) for row in model.shards.toLocalIterator()}
+    context, shipped = docs.sparkSession.sparkContext, {}
+    for row in model.shards.toLocalIterator():
+        spans = pairwise(accumulate((len(row[name]) for name in _ARRAYS), initial=0))
+        data = SharedBytes(context, b"".join(row[name] for name in _ARRAYS))
+        shipped[row["shard"]] = data, dict(zip(_ARRAYS, starmap(slice, spans), strict=True))
+
+    def opened(data: SharedBytes, spans: dict[str, slice]) -> dict[str, memoryview]:
+        whole = data.view()
+        return {name: whole[span] for name, span in spans.items()}
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _Shards({shard: opened(*parts) for shard, parts in shipped.items()}, summary)
         for batch in bounded_batches(batches):
-            held = _Shards({shard: part.value for shard, part in shipped.items()}, summary)
             yield _scored(batch, summary, smoothing, held.levels, held.exact_counts)
 
     return texts.mapInArrow(score_batches, _SCORES)
@@ -208,7 +217,8 @@ def _scored(
         levels[possible] = np.minimum(levels[possible], levels_of(distinct)[inverse])
         prior = (smoothing.strength * np.maximum(_LEVEL_COUNTS, 1) ** smoothing.growth)[context]
         probability = (_LEVEL_COUNTS[levels] + prior * probability) / (_LEVEL_COUNTS[context] + prior)
-    per_token = {"n_known": np.sign(exact), "base_score": np.log10((exact + 0.5) / total), "score": np.log10(probability)}
+    base = np.log10((exact + 0.5) / total)
+    per_token = {"n_known": np.sign(exact), "base_score": base, "score": np.log10(probability)}
     sums = {name: np.add.reduceat(values, grams.offsets[:-1]) for name, values in per_token.items()}
     return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(grams.offsets)} | sums)
 

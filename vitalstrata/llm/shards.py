@@ -1,10 +1,12 @@
-"""Searching an index that is too large to broadcast, by sending each question to the shards that can answer it."""
+"""Bringing an index and its questions together: a small index goes to every executor, a large one is visited."""
 
+import mmap
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,30 @@ from vitalstrata.operators.frames import union_all
 Search = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
+class SharedBytes:
+    """Broadcast bytes that all Python workers of an executor map from its one stored copy.
+
+    Reading a broadcast's value would load a further copy into each worker. That is done only where Spark stores no
+    plain file, as with encryption.
+    """
+
+    # Found in the stored pickle just before the bytes. Its length leaves large values aligned to 64 bits.
+    _MARK = b"<start of bytes> "
+
+    def __init__(self, context: SparkContext, data: bytes) -> None:
+        self._broadcast, self._size = context.broadcast(self._MARK + data), len(data)
+
+    def view(self) -> memoryview:
+        """The bytes, read-only. To be called in a task."""
+        if path := getattr(self._broadcast, "_path", None):
+            with open(path, "rb") as file:
+                stored = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        else:
+            stored = self._broadcast.value
+        start = stored.find(self._MARK) + len(self._MARK)
+        return memoryview(stored)[start : start + self._size]
+
+
 def visit_shards(residents: DataFrame, visitors: DataFrame, search: Search, schema: str, shards: int) -> DataFrame:
     """Call `search(residents, visitors)` once for each `shard` that has residents, and return the rows it yields.
 
