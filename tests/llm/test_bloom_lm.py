@@ -76,6 +76,15 @@ def test_probing_at_the_shards_gives_the_scores_of_a_broadcast(spark, chance):
         assert rows_of(bloom_lm.score(docs, model, max_broadcast_bytes=0)) == rows_of(bloom_lm.score(docs, model))
 
 
+def test_counts_that_travel_by_way_of_wider_ranges_give_the_same_model(spark, chance, monkeypatch):
+    docs = documents(spark, [prose(chance, 100) for _ in range(100)])
+    direct = bloom_lm.train(docs, shard_bytes=2000)
+    monkeypatch.setattr(bloom_lm, "_FAN_OUT", 3)
+    monkeypatch.setattr(bloom_lm, "_KEYS_PER_FLUSH", 1)
+    assert direct.summary.shards > 9
+    assert rows_of(bloom_lm.train(docs.repartition(7), shard_bytes=2000).shards) == rows_of(direct.shards)
+
+
 def test_word_order_matters_and_the_filter_grows_with_the_corpus(spark, chance):
     sentences = [prose(chance, 12) for _ in range(400)]
     small, large = (bloom_lm.train(documents(spark, some * 3)) for some in (sentences[:50], sentences))

@@ -13,7 +13,7 @@ travel to it. Both ways give the same scores.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise, starmap
 
 import numpy as np
@@ -28,9 +28,12 @@ from vitalstrata.session import materialize
 
 MAX_BROADCAST_BYTES = 512 << 20
 _BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
-_BITS_PER_ENTRY_SET = 4
+_BITS_PER_PROBE = 4
 _MAX_LEVEL = 62
 _KEYS_PER_FLUSH = 4_000_000
+_PACKED_KEY_BYTES = 3
+_FAN_OUT = 4_096
+_PARTIAL_COUNTS = "shard bigint, words binary, grams binary"
 _ARRAYS = ("cells", "words", "counts")
 _SHARDS = "shard bigint, cells binary, words binary, counts binary, tokens bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -40,6 +43,8 @@ _LEVEL_COUNTS = np.sqrt(2.0 ** np.arange(-1, _MAX_LEVEL) * (2.0 ** np.arange(_MA
 
 # From sorted keys to a number for each.
 Lookup = Callable[[np.ndarray], np.ndarray]
+# Sorted, distinct keys and their counts.
+Counted = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -84,16 +89,19 @@ def train(docs: DataFrame, order: int = 3, bits_per_entry: int = 8, shard_bytes:
     text_bytes = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     # Longer n-grams get no more key bits than keep their collisions far rarer than the filter's own errors.
     layout = Summary(order, math.ceil(text_bytes / shard_bytes), min(64, (order * text_bytes).bit_length() + 10))
+    # A task would have but a few keys for each of very many shards. They then travel by way of wider ranges.
+    ranges = replace(layout, shards=min(layout.shards, _FAN_OUT))
 
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[_NGrams] = []
-        for batch in bounded_batches(batches):
-            held.append(_NGrams(batch["text"], layout))
-            if order * sum(len(grams.places) for grams in held) >= _KEYS_PER_FLUSH:
-                yield _partial_counts(held, layout)
-                held = []
-        if held:
-            yield _partial_counts(held, layout)
+        parsed = (_NGrams(batch["text"], layout) for batch in bounded_batches(batches))
+        for held in _gathered(parsed, lambda grams: order * len(grams.places)):
+            words = np.concatenate([grams.keys[0] for grams in held])
+            longer = np.concatenate([words[:0], *(keys for grams in held for keys in grams.longer_keys())])
+            yield _by_shard(np.unique(words, return_counts=True), np.unique(longer, return_counts=True), ranges)
+
+    def relay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in map(pa.Table.from_batches, _gathered(batches, lambda batch: batch.nbytes // _PACKED_KEY_BYTES)):
+            yield _by_shard(_merged(held["words"]), _merged(held["grams"]), layout)
 
     def build_shard(parts: pa.Table) -> pa.Table:
         (words, word_counts), (grams, gram_counts) = _merged(parts["words"]), _merged(parts["grams"])
@@ -101,11 +109,13 @@ def train(docs: DataFrame, order: int = 3, bits_per_entry: int = 8, shard_bytes:
         blobs = {"cells": cells.tobytes(), "words": words.tobytes(), "counts": word_counts.tobytes()}
         return pa.Table.from_pylist([{"shard": parts["shard"][0].as_py(), **blobs, "tokens": int(word_counts.sum())}])
 
-    partial = docs.select("text").mapInArrow(count_batches, "shard bigint, words binary, grams binary")
+    partial = docs.select("text").mapInArrow(count_batches, _PARTIAL_COUNTS)
+    if ranges != layout:
+        partial = partial.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(relay, _PARTIAL_COUNTS)
     shards = materialize(partial.groupBy("shard").applyInArrow(build_shard, _SHARDS))
     sums = shards.select(F.sum("tokens"), F.sum(F.length("words")), F.sum(F.length("cells"))).first()
     tokens, word_bytes, cell_bytes = (total or 0 for total in sums)
-    summary = Summary(order, layout.shards, layout.key_bits, tokens, word_bytes // 8)
+    summary = replace(layout, tokens=tokens, vocabulary=word_bytes // 8)
     return BloomModel(summary, shards, cell_bytes + 2 * word_bytes)
 
 
@@ -166,13 +176,13 @@ class _NGrams:
 
 
 class _Shards:
-    """Shards of a model in memory. A shard that is absent is empty."""
+    """Shards of a model in memory. A shard that is absent is empty. Keys are quickest if grouped by shard."""
 
     def __init__(self, rows: Mapping[int, Mapping[str, bytes]], summary: Summary) -> None:
         self._rows, self._summary = rows, summary
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """For each sorted key, how many levels in a row the filter holds."""
+        """For each key, how many levels in a row the filter holds."""
         levels, shards = np.zeros(len(keys), np.int64), self._summary.shard_of(keys)
         active = np.flatnonzero(np.isin(shards, list(self._rows)))
         for level in range(1, _MAX_LEVEL + 1):
@@ -188,7 +198,7 @@ class _Shards:
         return levels
 
     def exact_counts(self, keys: np.ndarray) -> np.ndarray:
-        """For each sorted key of a single token, its count in training."""
+        """For each key of a single token, its count in training."""
         counts, shards = np.zeros(len(keys), np.int64), self._summary.shard_of(keys)
         for start, stop in runs(shards):
             if shards[start] in self._rows and len(words := self._array(shards[start], "words")):
@@ -243,8 +253,10 @@ def _score_at_shards(texts: DataFrame, model: BloomModel, smoothing: Smoothing)
     def answer(residents: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _Shards({row["shard"]: row for row in residents.to_pylist()}, summary)
         for batch in visitors:
-            asked = (_unpacked(blob, 1)[0] for blob in batch["keys"].to_pylist())
-            answers = [_packed(keys, held.levels(keys), held.exact_counts(keys)) for keys in asked]
+            asked = [_unpacked(blob, 1)[0] for blob in batch["keys"].to_pylist()]
+            keys = np.concatenate(asked)
+            known = np.stack([keys, held.levels(keys).view(np.uint64), held.exact_counts(keys).view(np.uint64)])
+            answers = [_packed(*known[:, a:b]) for a, b in pairwise(offsets_of(list(map(len, asked))))]
             yield pa.record_batch({"block": batch["block"], "answer": answers})
 
     def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +290,7 @@ def _probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """For each key at a level, a draw that picks one 64-bit cell and the bits in it, so that a probe is one read."""
     mixed = scramble(keys + scramble(np.array([level], np.uint64)))
     masks = np.zeros_like(mixed)
-    for bit in range(_BITS_PER_ENTRY_SET):
+    for bit in range(_BITS_PER_PROBE):
         masks |= np.uint64(1) << (mixed >> 6 * bit & 63)
     return mixed >> 32, masks
 
@@ -297,12 +309,23 @@ def _filter_of(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.
     return cells
 
 
-def _partial_counts(held: list[_NGrams], layout: Summary) -> pa.RecordBatch:
-    """One row per shard, with the counts of its single tokens and of its longer n-grams."""
-    kinds = {"words": [grams.keys[0] for grams in held], "grams": [k for grams in held for k in grams.longer_keys()]}
+def _gathered[T](parts: Iterable[T], keys_in: Callable[[T], int]) -> Iterator[list[T]]:
+    """Consecutive parts, in lists that hold about _KEYS_PER_FLUSH keys."""
+    held, keys = [], 0
+    for part in parts:
+        held.append(part)
+        keys += keys_in(part)
+        if keys >= _KEYS_PER_FLUSH:
+            yield held
+            held, keys = [], 0
+    if held:
+        yield held
+
+
+def _by_shard(words: Counted, grams: Counted, layout: Summary) -> pa.RecordBatch:
+    """One row per shard, with the packed counts of its single tokens and of its longer n-grams."""
     rows: dict[int, dict] = {}
-    for kind, parts in kinds.items():
-        keys, counts = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
+    for kind, (keys, counts) in (("words", words), ("grams", grams)):
         shards = layout.shard_of(keys)
         for start, stop in runs(shards):
             shard = int(shards[start])
@@ -311,7 +334,7 @@ def _partial_counts(held: list[_NGrams], layout: Summary) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(list(rows.values()), schema)
 
 
-def _merged(blobs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _merged(blobs: pa.ChunkedArray) -> Counted:
     """The distinct keys of packed partial counts, sorted, and their total counts."""
     parts = [_unpacked(blob, 2) for blob in blobs.drop_null().to_pylist()]
     keys, counts = np.hstack(parts or [np.zeros((2, 0), np.uint64)])
