@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
+from operator import eq
 
 import pytest
 import regex
@@ -15,32 +16,38 @@ from vitalstrata.llm import imatch
 
 
 def terms_of(text: str | None) -> set[int]:
-    hashes = (xxhash.xxh64_intdigest(term.encode(), 42) for term in regex.findall(r"[\p{L}\p{N}]+", (text or "").lower()))
+    terms = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
+    hashes = (xxhash.xxh64_intdigest(term.encode(), 42) for term in terms)
     return {bits - (bits >> 63 << 64) for bits in hashes}
 
 
-def test_the_lexicon_is_the_band_and_its_subsets_have_their_shares(spark, chance):
+def subsets_of(terms: set[int], shares: tuple[float, ...]) -> list[set[int]]:
+    """The terms on each arc. A term's spot is Spark's hash of it and of the seed 0."""
+    seeded = {term: xxhash.xxh64_intdigest(term.to_bytes(8, "little", signed=True), 42) for term in terms}
+    turns = {term: xxhash.xxh64_intdigest(bytes(4), seed) / 2**64 + 0.5 for term, seed in seeded.items()}
+    starts = accumulate(shares, initial=0)
+    return [{t for t in terms if (turns[t] - start) % 1 < share} for start, share in zip(starts, shares, strict=False)]
+
+
+def test_the_lexicon_is_the_band(spark, chance):
     texts = [*ODD_TEXTS, *(prose(chance, 300) for _ in range(100))]
     frequencies = Counter(term for text in texts for term in terms_of(text))
-    lexicon = dict(rows_of(imatch.build_lexicon(documents(spark, texts), 1.0, 4.2, shares=(0.5, 0.1))))
-    assert set(lexicon) == {term for term, count in frequencies.items() if 1.0 <= math.log(len(texts) / count) <= 4.2}
-    shares = {mask: count / len(lexicon) for mask, count in Counter(lexicon.values()).items()}
-    assert shares == pytest.approx({0: 0.45, 1: 0.45, 2: 0.05, 3: 0.05}, abs=0.03)
+    expected = [(term,) for term, count in frequencies.items() if 1.0 <= math.log(len(texts) / count) <= 4.2]
+    assert rows_of(imatch.build_lexicon(documents(spark, texts), 1.0, 4.2)) == sorted(expected)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_signatures_agree_exactly_where_the_subsets_hold_the_same_terms(spark, chance, monkeypatch, broadcast):
+@pytest.mark.parametrize(("broadcast", "shares"), [(True, imatch.SUBSET_SHARES), (False, (0.67, 0.67, 1.0, 0.9, 0.0))])
+def test_signatures_agree_exactly_where_subsets_hold_the_same_terms(spark, chance, monkeypatch, broadcast, shares):
     if not broadcast:
         monkeypatch.setattr(imatch, "broadcast_if_small", lambda rows: rows.hint("merge"))
     texts = [prose(chance, length) for length in [*range(5, 300, 10), 100_000]]
     texts += [f"{text} {prose(chance, 5)}" for text in texts] + [", ".join(reversed(texts[9].upper().split()))]
     lexicon = imatch.build_lexicon(documents(spark, texts))
-    masks, signed = dict(rows_of(lexicon)), imatch.with_signatures(documents(spark, texts), lexicon)
-    signatures = dict(rows_of(signed, "doc_id", "signatures"))
-    kept = [terms_of(text) & set(masks) for text in texts]
-    views = [[terms, *({term for term in terms if masks[term] >> bit & 1} for bit in range(31))] for terms in kept]
+    signed = imatch.with_signatures(documents(spark, texts), lexicon, shares)
+    signatures, in_band = dict(rows_of(signed, "doc_id", "signatures")), {term for (term,) in rows_of(lexicon)}
+    views = [[terms, *subsets_of(terms, shares)] for terms in (terms_of(text) & in_band for text in texts)]
     for a, b in combinations(range(len(texts)), 2):
-        assert [x == y for x, y in zip(signatures[a], signatures[b], strict=True)] == [x == y for x, y in zip(views[a], views[b], strict=True)]
+        assert list(map(eq, signatures[a], signatures[b])) == list(map(eq, views[a], views[b]))
     assert [[value is None for value in signatures[n]] for n in signatures] == [[not v for v in view] for view in views]
     assert signatures[9] == signatures[len(texts) - 1]
     assert_runs_no_python(signed)
@@ -61,8 +68,9 @@ def test_likeness_ignores_subsets_that_are_empty_on_both_sides(spark):
 
 
 def test_documents_partitioned_by_their_key_are_not_shuffled_again(spark):
-    docs = documents(spark, ["a b", "c"]).repartition("doc_id")
-    assert plan_of(imatch.with_signatures(docs, imatch.build_lexicon(docs))).count("Exchange hashpartitioning") == 1
+    docs = documents(spark, ["a b", "c"]).select("doc_id", "text").repartition("doc_id")
+    signed = imatch.with_signatures(docs, imatch.build_lexicon(docs))
+    assert (plan_of(signed).count("Exchange hashpartitioning"), len(rows_of(signed))) == (1, 2)
 
 
 def test_no_documents_give_no_signatures(spark):

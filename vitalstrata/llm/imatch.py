@@ -9,77 +9,64 @@ further signature for each of several random subsets of the lexicon, most of whi
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.llm.building_blocks import broadcast_if_small
+from vitalstrata.llm.building_blocks import broadcast_if_small, count_below, let
 from vitalstrata.session import materialize
 
 # The share of the lexicon in each subset. Dense subsets describe short texts; sparse ones survive edits to long texts.
 SUBSET_SHARES = (1 / 16,) * 7 + (1 / 64,) * 12 + (1 / 256,) * 12
 
 
-def build_lexicon(
-    docs: DataFrame,
-    min_idf: float = 1.0,
-    max_idf: float = 10.0,
-    shares: Sequence[float] = SUBSET_SHARES,
-    seed: int = 0,
-) -> DataFrame:
+def build_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 10.0) -> DataFrame:
     """The terms whose ln(rows / rows that have the term) is from `min_idf` to `max_idf`, counted over all of `docs`.
 
-    Returns `term`, a 64-bit hash, and `subsets`, a bit mask of the random subsets that hold it. However large the
-    corpus, there are at most exp(max_idf) times as many terms as an average document has. Every row counts,
-    repeated or null; no rows give an empty lexicon.
+    Returns `term`, a 64-bit hash. However large the corpus, there are at most exp(max_idf) times as many terms as
+    an average document has. Every row counts, repeated or null; no rows give an empty lexicon.
     """
-    if len(shares) > 63:
-        raise ValueError("A lexicon has at most 63 subsets")
     total = docs.count()
     frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
     in_band = frequencies.where(F.col("count").between(total * math.exp(-max_idf), total * math.exp(-min_idf)))
-    mask = F.lit(0).cast("long")
-    for subset, share in enumerate(shares):
-        draw = F.pmod(F.xxhash64("term", F.lit(seed), F.lit(subset)), F.lit(1 << 32))
-        mask += F.when(draw < share * (1 << 32), 1 << subset).otherwise(0)
-    return materialize(in_band.select("term", mask.alias("subsets")))
+    return materialize(in_band.select("term"))
 
 
 def with_signatures(
-    docs: DataFrame, lexicon: DataFrame, subsets: int = len(SUBSET_SHARES), key: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    lexicon: DataFrame,
+    shares: Sequence[float] = SUBSET_SHARES,
+    seed: int = 0,
+    key: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Replace `text` by `signatures`: that of the whole lexicon, then one for each of its first `subsets` subsets.
+    """Replace `text` by `signatures`: that of the whole lexicon, then that of a random subset for each of `shares`.
+
+    The seed puts all terms on a circle in random order, and the subsets are its consecutive arcs. They overlap
+    only if the shares, each at most 1, add up to more than 1. A subset without any of a text's terms gives null.
 
-    A subset that holds none of a text's terms gives null. A text without any lexicon term has the hash of the text
-    itself in first place, and so matches only its copies; null counts as empty. Rows with the same `key` and text
-    give one row, null keys being equal. Other columns are kept, but for one named `signatures`; no rows give no
-    rows. If `docs` are partitioned by a column of `key` and the lexicon is broadcast, nothing is shuffled.
+    A text without any lexicon term has the hash of the text itself in first place, and so matches only its copies;
+    null counts as empty. Rows with the same `key` and text give one row, null keys being equal. Other columns are
+    kept, but for one named `signatures`; no rows give no rows. If `docs` are partitioned by a column of `key` and
+    the lexicon is broadcast, nothing is shuffled.
     """
     text = F.coalesce("text", F.lit(""))
     others = [name for name in docs.columns if name.lower() not in ("text", "signatures") and name not in key]
     identity = [f"key_{place}" for place in range(len(key))] + ["text_hash"]
-    whole = docs.select(F.struct("*").alias("row"), *key, F.xxhash64(text), _terms(text)).toDF("row", *identity, "terms")
+    whole = docs.select(F.struct("*"), *key, F.xxhash64(text), _terms(text)).toDF("row", *identity, "terms")
     kept = F.struct(*(F.col("row")[name].alias(name) for name in others))
     # The other columns travel with a document's first term only.
     occurrences = whole.select(*identity, kept.alias("row"), F.posexplode_outer("terms").alias("place", "term"))
     occurrences = occurrences.withColumn("row", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")))
+    on_circle = lexicon.select("term", F.xxhash64("term", F.lit(seed)).alias("spot"))
     gathered = (
-        occurrences.join(broadcast_if_small(lexicon), "term", "left")
-        .where("subsets IS NOT NULL OR row IS NOT NULL")
+        occurrences.join(broadcast_if_small(on_circle), "term", "left")
+        .where("spot IS NOT NULL OR row IS NOT NULL")
         .groupBy(*identity)
-        .agg(
-            F.first("row", ignorenulls=True).alias("row"),
-            F.sort_array(F.collect_list(F.when(F.col("subsets").isNotNull(), F.col("term")))).alias("terms"),
-            F.sort_array(F.collect_list(F.when(F.col("subsets") != 0, F.struct("term", "subsets")))).alias("drawn"),
-        )
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.sort_array(F.collect_list("spot")).alias("spots"))
     )
-
-    def subset_signature(subset: Column) -> Column:
-        return _hash_of(F.filter("drawn", lambda entry: F.getbit(entry["subsets"], subset) == 1)["term"])
-
-    first = F.coalesce(_hash_of(F.col("terms")), "text_hash")
-    numbers = F.lit(list(range(subsets))).cast("array<int>")
-    signatures = F.concat(F.array(first), F.transform(numbers, subset_signature))
+    first = F.coalesce(_hash_of(F.col("spots")), "text_hash")
+    signatures = F.concat(F.array(first), F.transform(_arcs(F.col("spots"), shares), _hash_of))
     return gathered.select(*identity[:-1], "row.*", signatures).toDF(*key, *others, "signatures")
 
 
@@ -101,5 +88,23 @@ def _terms(text: Column | str) -> Column:
     return F.array_distinct(F.transform(found, lambda term: F.xxhash64(term)))
 
 
-def _hash_of(terms: Column) -> Column:
-    return F.nullif(F.xxhash64(terms), F.xxhash64(F.array().cast("array<bigint>")))
+def _arcs(spots: Column, shares: Sequence[float]) -> Column:
+    """Cut sorted spots into consecutive arcs of the given shares of the circle, by one search for each end."""
+    ends = [divmod(round(turns * 2**64), 2**64) for turns in accumulate(shares, initial=0)]
+    laps = F.lit([lap for lap, _ in ends])
+    marks = F.array(*(F.lit(mark - 2**63).cast("long") for _, mark in ends))
+
+    def cut(own: Column) -> Column:
+        def arc(found: Column, i: Column) -> Column:
+            length = found[i + 1] - found[i] + (laps[i + 1] - laps[i]) * F.size(own)
+            return F.slice(F.when(laps[i + 1] > laps[i], F.concat(own, own)).otherwise(own), found[i] + 1, length)
+
+        numbers = F.lit(list(range(len(shares)))).cast("array<int>")
+        positions = F.transform(marks, lambda mark: count_below(own, mark))
+        return let(positions, lambda found: F.transform(numbers, lambda i: arc(found, i)))
+
+    return let(spots, cut)
+
+
+def _hash_of(spots: Column) -> Column:
+    return F.when(F.size(spots) > 0, F.xxhash64(spots))
