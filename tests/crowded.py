@@ -7,6 +7,7 @@ from datetime import timedelta
 from tests.building import (
     Landing,
     at,
+    civil,
     daily_point,
     day,
     delivery,
@@ -103,6 +104,10 @@ class Crowd:
             "daily-resting-heart-rate": lambda: daily_point(
                 "dailyRestingHeartRate", self.date(), beatsPerMinute=self.pick(55, 55, 56, 60, None)
             ),
+            "heart-rate": lambda: {
+                "civilStartTime": {"date": civil(self.date())},
+                "heartRate": {"beatsPerMinuteAvg": self.pick(70, "71.5", None), "beatsPerMinuteMax": self.amount()},
+            },
             "exercise": lambda: session(
                 self.name(),
                 self.moment(),

@@ -188,18 +188,15 @@ class Table:
         """
         key, base = self.spec.key, self.version()
         winners = first_per_key(batch, key, ", ".join(filter(None, (precedence, tie_break))))
-        if base is None and zones is not None:
-            self._swap(base, (), winners, zones, tags)
-        elif base is None:
+        if base is None and zones is None:
             self.replace_by_zone(winners, tags)
+        elif base is None:
+            self._swap(base, (), winners, zones, tags)
+        elif zones == {}:
+            self._keep_rows(base, winners, tags)
         else:
             with cached(winners), cached(self._news(base, winners, precedence)) as news:
-                found = news.select("_changed", "_folder").distinct().collect()
-                if any(not changed for changed, _ in found):
-                    noted = dict.fromkeys(name for name in (*key, self.spec.time_column, *self.spec.lineage) if name)
-                    self._resends().overwrite_keys(news.where("NOT _changed").select(*noted))
-                stale = {folder for changed, folder in found if changed and folder}
-                self._rewrite(base, stale, news.where("_changed").drop("_changed", "_folder"), None, tags)
+                self._apply(base, news, tags)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows`, which must be unique by key, whose key is not stored."""
@@ -311,6 +308,23 @@ class Table:
             .drop("_new", "_wins", "_stored", "_advanced")
         )
 
+    def _apply(self, base: Version, news: DataFrame, tags: Tags | None) -> None:
+        """Resends are noted first. If the merge then fails, they are true all the same, and it is run again."""
+        spec, found = self.spec, news.select("_changed", "_folder").distinct().collect()
+        if any(not changed for changed, _ in found):
+            noted = dict.fromkeys(name for name in (*spec.key, spec.time_column, *spec.lineage) if name)
+            self._resends().overwrite_keys(news.where("NOT _changed").select(*noted))
+        rows = news.where("_changed").drop("_changed", "_folder")
+        if holders := {folder for changed, folder in found if changed}:
+            self._rewrite(base, holders - {None}, rows, None, tags)
+        else:
+            self._keep_rows(base, rows, tags)
+
+    def _keep_rows(self, base: Version, batch: DataFrame, tags: Tags | None) -> None:
+        """Publish the same rows with new tags, and with any further columns that `batch` has."""
+        added = [field for field in batch.schema if field.name not in base.schema.names]
+        self._publish(base, base.folders, StructType([*base.schema, *added]), tags)
+
     def _rewrite(
         self, base: Version, stale: set[str], rows: DataFrame, scope: DataFrame | None, tags: Tags | None
     ) -> None:
