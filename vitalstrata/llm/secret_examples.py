@@ -78,6 +78,7 @@ def starter_findings(
         _Kind(False, digits, 2, 6, _CREDENTIAL, dictionary, _SAMPLE_PATHS),
         _Kind(False, "x", 6, 40, anywhere, ("", "", "", "sk-", "ghp_")),
         _Kind(False, [*CODE_WORDS, *"_-" * 10], 2, 5, _CREDENTIAL, ("", "$", "your_")),
+        _Kind(False, ascii_lowercase, 5, 11, _CREDENTIAL, ["", *ascii_uppercase]),
         _Kind(False, _HEX, 7, 64, in_text),
         _Kind(False, _HEX + "--", 36, 36, in_text),
         _Kind(False, _BASE64, 12, 200, _HARMLESS),

@@ -26,7 +26,7 @@ CONTEXT_CHARS = 40
 _TOKEN = "[A-Za-z0-9_+/-]"
 _KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:@/]{1,64}:)[^\s:@/]{4,}+(?=@)"
-_ASSIGNED = r"""(?<=[=:] ?["']?)[^\s"'`,;<>()=:/][^\s"'`,;<>()]{5,}+"""
+_ASSIGNED = r"""(?:(?<=[=:] ?["']?)(?!Bearer )|(?<=Bearer ))[^\s"'`,;<>()=:/][^\s"'`,;<>()]{5,}+"""
 _ODD_TOKEN = rf"(?<!{_TOKEN})(?![A-Z]?[a-z]*+(?!{_TOKEN})){_TOKEN}{{12,}}+(?:\.{_TOKEN}{{8,}}+){{0,4}}(?:==?(?![\w=]))?"
 CANDIDATE = "|".join((_KEY_BLOCK, _URL_PASSWORD, _ASSIGNED, _ODD_TOKEN))
 
