@@ -1,5 +1,6 @@
 """DataFrame and column helpers that several operators share. None of them runs Python in a task."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def constant(value: object, schema: str) -> Column:
+    """Nested lists and dictionaries as a single value. Spelled out as expressions, they would be slow to plan."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once. Spark would compute it again for each element inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

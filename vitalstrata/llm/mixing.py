@@ -71,12 +71,18 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that share a doc_id, null included, each get the rounded mean of their copies.
     """
-    copies = plan.groupBy(F.col("doc_id").alias("planned_id")).agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-    taken = broadcast_if_small(materialize(copies.where("copies > 0")))
-    joined = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id").eqNullSafe(F.col("planned_id")))
+    by_id = plan.groupBy(_join_key("doc_id").alias("planned_id"))
+    copies = materialize(by_id.agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0"))
+    rows = docs.select(F.struct("*").alias("row"), _join_key("doc_id").alias("planned_id"))
+    joined = rows.join(broadcast_if_small(copies), "planned_id")
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _join_key(doc_id: str) -> Column:
+    """A single long that is never null, for which Spark has a far smaller hash table than for a null-safe match."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
+
+
 def _exponential_key(seed: int) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
     return -F.log(uniform) / F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))

@@ -5,16 +5,16 @@ those whose gradient most exceeds the penalty, and the full matrix is only ever
 """
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
 
-_BLOCK_ROWS = 1_000
 _PASSES = 4
 _FEATURES_PER_PASS = 3_000
 _STEPS_PER_PASS = 50
 
+# A part of a sparse matrix: the row, feature and value of each entry.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Gives a function's value and gradient at a point.
 Smooth = Callable[[np.ndarray], tuple[float, np.ndarray]]
 History = deque[tuple[np.ndarray, np.ndarray]]
@@ -25,34 +25,26 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit(examples: pa.Table, levels: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, ...]:
+def fit(blocks: Sequence[Block], levels: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, ...]:
     """The thresholds, and the features and weights that are not zero.
 
-    `examples` has lists of `features`, each below `width`, and of their `values`. `levels` count from 0 without gaps.
+    All features are below `width`. `levels` has one entry per row, counting from 0 without gaps.
     """
     cuts, features, weights = np.zeros(levels.max()), np.zeros(0, np.int64), np.zeros(0)
     scores = np.zeros(len(levels))
     for _ in range(_PASSES):
         by_score, pull = _likelihood(cuts, scores, levels)[2], np.zeros(width, np.float32)
-        for rows, columns, values in _blocks(examples):
+        for rows, columns, values in blocks:
             np.add.at(pull, columns, (by_score[rows] * values).astype(np.float32))
         wanting = np.flatnonzero(np.abs(pull) > penalty)
         strongest = wanting[np.argsort(-np.abs(pull[wanting]), kind="stable")[:_FEATURES_PER_PASS]]
         features = np.concatenate((features, np.setdiff1d(strongest, features)))
         start = np.concatenate((cuts, weights, np.zeros(len(features) - len(weights))))
-        cuts, weights, scores = _fit_features(examples, levels, features, width, start, penalty)
+        cuts, weights, scores = _fit_features(blocks, levels, features, width, start, penalty)
         features, weights = features[weights != 0], weights[weights != 0]
     return _thresholds(cuts), features, weights
 
 
-def _blocks(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for start in range(0, len(examples), _BLOCK_ROWS):
-        block = examples.slice(start, _BLOCK_ROWS)
-        features, values = block["features"].combine_chunks(), block["values"].combine_chunks()
-        rows = np.repeat(np.arange(start, start + len(features), dtype=np.int32), features.value_lengths())
-        yield rows, features.flatten().to_numpy(), values.flatten().to_numpy()
-
-
 def _thresholds(cuts: np.ndarray) -> np.ndarray:
     """`cuts` are the lowest threshold and the logarithms of the steps up from it, which keeps them in order."""
     return np.cumsum(np.concatenate((cuts[:1], np.exp(cuts[1:].clip(-20, 20)))))
@@ -71,13 +63,13 @@ def _likelihood(cuts: np.ndarray, scores: np.ndarray, levels: np.ndarray) -> tup
 
 
 def _fit_features(
-    examples: pa.Table, levels: np.ndarray, features: np.ndarray, width: int, start: np.ndarray, penalty: float
+    whole: Sequence[Block], levels: np.ndarray, features: np.ndarray, width: int, start: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best cuts and weights of `features` alone, and the scores that they give."""
     place, cuts = np.full(width, -1, np.int32), levels.max()
     place[features] = np.arange(len(features))
     blocks = []
-    for rows, columns, values in _blocks(examples):
+    for rows, columns, values in whole:
         kept = place[columns] >= 0
         blocks.append((rows[kept], place[columns[kept]], values[kept]))
 

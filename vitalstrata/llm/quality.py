@@ -11,14 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstrata.llm import ordinal
 from vitalstrata.llm.building_blocks import hash_sample
-from vitalstrata.llm.texts import KEEP_CASE, LOWER_CASE, Words, bounded_batches, offsets_of, scramble
+from vitalstrata.llm.texts import KEEP_CASE, LOWER_CASE, Words, bounded_batches, scramble
+from vitalstrata.session import materialize
 
 FEATURE_BITS = 22
+_BLOCK_ROWS = 500
+_ENTRY = np.dtype([("row", "u2"), ("feature", "i4"), ("value", "f4")])
 _SCORES = ("expected_grade", "tail_probability")
 
 # Shares of shapes and repeats are few and dense, so they weigh more than a single term against the penalty.
@@ -49,21 +53,30 @@ def fit(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, penalty: fl
     """
     graded = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     graded = graded.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
-    texts = docs.select("doc_id", "text").join(F.broadcast(hash_sample(graded, "doc_id", max_rows)), "doc_id")
-    texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text")).orderBy("doc_id").select("grade", "text")
-
-    def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            rows, features, values = _features(batch["text"])
-            offsets = offsets_of(np.bincount(rows, minlength=len(batch))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, part) for part in (features.astype("i4"), values.astype("f4"))]
-            yield batch.drop_columns("text").append_column("features", lists[0]).append_column("values", lists[1])
-
-    examples = texts.mapInArrow(featurise, "grade double, features array<int>, values array<float>").toArrow()
-    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    sample = materialize(hash_sample(graded, "doc_id", max_rows))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
+    texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+
+    def featurise(block: pa.Table) -> pa.Table:
+        parts = [
+            {"first_id": batch["doc_id"][0].as_py(), "grades": batch["grade"].to_pylist(), "entries": _packed(batch)}
+            for batch in bounded_batches(block.sort_by("doc_id").combine_chunks().to_batches())
+        ]
+        return pa.Table.from_pylist(parts)
+
+    # The sample is fetched block by block. The blocks do not depend on the partitioning, and so neither does the fit.
+    count = sample.count() // _BLOCK_ROWS + 1
+    dealt = texts.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(count))).repartitionById(count, "block")
+    stored = dealt.groupBy("block").applyInArrow(featurise, "first_id bigint, grades array<double>, entries binary")
+    blocks, rated = [], []
+    for part in sorted(materialize(stored).toLocalIterator(prefetchPartitions=True)):
+        entries = np.frombuffer(zstandard.decompress(part["entries"]), _ENTRY)
+        blocks.append((entries["row"] + np.int32(len(rated)), entries["feature"].copy(), entries["value"].copy()))
+        rated += part["grades"]
+    grades, levels = np.unique(rated, return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    return OrdinalModel(grades, *ordinal.fit(examples, levels, 1 << FEATURE_BITS, penalty))
+    return OrdinalModel(grades, *ordinal.fit(blocks, levels, 1 << FEATURE_BITS, penalty))
 
 
 def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: float) -> DataFrame:
@@ -131,6 +144,10 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found[order] >> FEATURE_BITS, found[order] & ((1 << FEATURE_BITS) - 1), values[order]
 
 
+def _packed(batch: pa.RecordBatch) -> bytes:
+    return zstandard.compress(np.rec.fromarrays(_features(batch["text"]), _ENTRY).tobytes())
+
+
 def _earlier(values: np.ndarray, rows: np.ndarray, steps: int) -> np.ndarray:
     """The value so many steps back within the same row, or 0."""
     shifted = np.zeros_like(values)

@@ -5,12 +5,13 @@ reviewed rows of `secret_scan.candidates` as they accumulate.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstrata.llm.building_blocks import constant
 from vitalstrata.llm.secret_scan import CODE_WORDS, CONTEXT_CHARS, VENDOR_PREFIXES
 
 _HEX = digits + "abcdef"
@@ -45,6 +46,11 @@ _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/client.js")
 _OTHER_PATHS = ("", "web", "forum", "src/main.py", ".env", "config/production.yaml")
 _ALL_PATHS = _SAMPLE_PATHS + _OTHER_PATHS
 
+_KIND = """struct<
+    is_secret: boolean, units: array<string>, least: int, most: int,
+    contexts: array<string>, prefixes: array<string>, paths: array<string>
+>"""
+
 
 @dataclass(frozen=True)
 class _Kind:
@@ -88,36 +94,29 @@ def starter_findings(
         _Kind(False, ascii_lowercase + "-/_.", 6, 40, in_text),
         _Kind(False, [word.capitalize() for word in dictionary] + list(digits), 2, 6, in_text),
     )
+    # A string of units stands for the list of its characters.
+    table = constant([asdict(kind) | {"units": list(kind.units)} for kind in kinds], f"array<{_KIND}>")
+    kind, words = F.col("kind"), constant(list(dictionary), "array<string>")
 
-    def draw(purpose: Column | str, choices: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), "id", F.lit(purpose)), F.lit(choices)).cast("int")
-
-    def one_of(purpose: Column | str, options: Sequence[str]) -> Column:
-        return F.split(F.lit("\t".join(options)), "\t")[draw(purpose, len(options))]
+    def draw(purpose: Column | str, choices: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "id", F.lit(purpose)), choices).cast("int")
 
-    def example(kind: _Kind) -> Column:
-        places = F.sequence(F.lit(1), kind.least + draw("length", kind.most - kind.least + 1))
-        body = F.array_join(F.transform(places, lambda place: one_of(place, kind.units)), "")
-        return F.struct(
-            F.concat(one_of("prefix", kind.prefixes), body).alias("value"),
-            F.split(one_of("context", kind.contexts), r"\{\}").alias("context"),
-            one_of("path", kind.paths).alias("path"),
-            F.lit(kind.is_secret).alias("is_secret"),
-        )
+    def one_of(purpose: Column | str, options: Column) -> Column:
+        return options[draw(purpose, F.size(options))]
 
-    def filler(first: int) -> Column:
-        places = F.sequence(F.lit(first), F.lit(first + 4))
-        return F.array_join(F.transform(places, lambda place: one_of(-place, dictionary)), " ")
+    def several(options: Column, first: int, count: Column | int) -> Column:
+        return F.transform(F.sequence(F.lit(first), F.lit(first + count - 1)), lambda place: one_of(place, options))
 
-    chosen = F.coalesce(*(F.when(F.col("id") % len(kinds) == turn, example(kind)) for turn, kind in enumerate(kinds)))
+    body = several(kind["units"], 0, kind["least"] + draw("length", kind["most"] - kind["least"] + 1))
+    context, width = F.split(one_of("context", kind["contexts"]), r"\{\}"), F.lit(CONTEXT_CHARS)
     return (
         spark.range(rows)
-        .select("id", F.inline(F.array(chosen)))
+        .withColumn("kind", table[(F.col("id") % len(kinds)).cast("int")])
         .select(
-            "value",
-            F.right(F.concat(filler(1), F.col("context")[0]), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.concat(F.col("context")[1], filler(6)), F.lit(CONTEXT_CHARS)).alias("after"),
-            "path",
-            "is_secret",
+            F.concat(one_of("prefix", kind["prefixes"]), F.array_join(body, "")).alias("value"),
+            F.right(F.concat(F.array_join(several(words, -5, 5), " "), context[0]), width).alias("before"),
+            F.left(F.concat(context[1], F.array_join(several(words, -10, 5), " ")), width).alias("after"),
+            one_of("path", kind["paths"]).alias("path"),
+            kind["is_secret"].alias("is_secret"),
         )
     )

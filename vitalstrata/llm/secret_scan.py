@@ -3,11 +3,11 @@
 A generous pattern finds candidates: key blocks, assigned values, and long tokens that do not look like words. A
 random forest, trained on labelled findings, then removes the false positives. It sees a candidate's length, its
 character transitions, how much of it a dictionary covers, the document's path and the neighbouring words. The trees
-are turned into one SQL expression.
+are a constant that an SQL expression walks.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstrata.llm.building_blocks import let, sums_before
+from vitalstrata.llm.building_blocks import constant, let, sums_before
 from vitalstrata.session import cached
 
 MASK = "[SECRET]"
@@ -50,10 +50,15 @@ _SETTINGS_PATHS = r"\.env|conf|setting|secret|credential|deploy|\.pem|\.ya?ml"
 
 @dataclass(frozen=True)
 class SecretModel:
-    """Each tree as a SQL expression over an array `x` of features, giving 1 or 0, and the dictionary they assume."""
+    """Trees of at most `depth` splits, and the dictionary that their features assume.
 
-    trees: tuple[str, ...]
-    dictionary: tuple[str, ...]
+    A tree lists its nodes depth first. A split goes on to the next node if its `feature` is at most its `value`, and
+    to the node `above` otherwise. A leaf has only a `value`: its vote, 1 or 0.
+    """
+
+    trees: Sequence[Sequence[Mapping[str, float]]]
+    depth: int
+    dictionary: Sequence[str]
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 500) -> list[str]:
@@ -92,7 +97,7 @@ def train(
             raise ValueError("There are no labelled findings to learn from")
         fitted = forest.fit(examples)
     listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in fitted.trees)
-    return SecretModel(tuple(map(_tree_as_sql, listings)), tuple(dictionary))
+    return SecretModel([_nodes(listing, 0) for listing in listings], depth, tuple(dictionary))
 
 
 def with_findings(docs: DataFrame, model: SecretModel, path: str = "source", min_votes: float = 0.5) -> DataFrame:
@@ -104,7 +109,8 @@ def with_findings(docs: DataFrame, model: SecretModel, path: str = "source", min
     """
     text, added = F.col("row.text"), ("n_candidates", "findings", "masked_text")
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    votes = F.expr(f"transform(features, x -> ({' + '.join(model.trees)}) / {len(model.trees)})")
+    forest = constant(model.trees, "array<array<struct<feature: int, value: double, above: int>>>")
+    votes = let(forest, lambda trees: F.transform("features", lambda x: _share_of_votes(trees, model.depth, x)))
 
     def features(pieces: Column) -> Column:
         return F.transform(_in_context(pieces, F.col("row")[path]), lambda found: _features(found, model.dictionary))
@@ -197,10 +203,22 @@ def _any_word(dictionary: Sequence[str]) -> str:
     return "|".join(branches)
 
 
-def _tree_as_sql(listing: Iterator[str]) -> str:
+def _nodes(listing: Iterator[str], first: int) -> list[dict[str, float]]:
     """The next subtree of a fitted tree's listing, which has an `If`, `Else` or `Predict` on each line."""
     line = next(listing).strip()
     if not (split := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line)):
-        return str(round(float(line.removeprefix("Predict: "))))
-    at_most, _, above = _tree_as_sql(listing), next(listing), _tree_as_sql(listing)
-    return f"CASE WHEN x[{split[1]}] <= {split[2]}D THEN {at_most} ELSE {above} END"
+        return [{"value": float(line.removeprefix("Predict: "))}]
+    at_most, _ = _nodes(listing, first + 1), next(listing)
+    above = first + 1 + len(at_most)
+    return [{"feature": int(split[1]), "value": float(split[2]), "above": above}, *at_most, *_nodes(listing, above)]
+
+
+def _share_of_votes(trees: Column, depth: int, features: Column) -> Column:
+    def vote(tree: Column) -> Column:
+        def step(at: Column, _: Column) -> Column:
+            at_most = F.get(features, tree[at]["feature"]) <= tree[at]["value"]
+            return F.when(at_most, at + 1).otherwise(F.coalesce(tree[at]["above"], at))
+
+        return tree[F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), step)]["value"]
+
+    return F.aggregate(trees, F.lit(0.0), lambda votes, tree: votes + vote(tree)) / F.size(trees)
