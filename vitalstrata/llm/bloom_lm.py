@@ -30,7 +30,7 @@ MAX_BROADCAST_BYTES = 512 << 20
 _BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
 _BITS_PER_PROBE = 4
 _MAX_LEVEL = 62
-_KEYS_PER_FLUSH = 4_000_000
+_KEYS_PER_FLUSH = 1_500_000
 _PACKED_KEY_BYTES = 3
 _FAN_OUT = 4_096
 _PARTIAL_COUNTS = "shard bigint, words binary, grams binary"
@@ -79,7 +79,7 @@ class BloomModel:
     size_bytes: int
 
 
-def train(docs: DataFrame, order: int = 3, bits_per_entry: int = 8, shard_bytes: int = 8 << 20) -> BloomModel:
+def train(docs: DataFrame, order: int = 3, bits_per_entry: int = 8, shard_bytes: int = 4 << 20) -> BloomModel:
     """Count every n-gram up to `order` in all texts, without any cutoff. The filter grows with what it must hold.
 
     Tokens are the words between ASCII white space with A-Z lowered, then one end token. They are told apart by a
