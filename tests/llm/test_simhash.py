@@ -31,12 +31,13 @@ def test_fingerprints_follow_the_definition(spark, chance, size):
     assert rows_of(found) == [(n, signed(plain_simhash(text, size))) for n, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("shard_size", "radius"), [(100_000, 3), (60, 3), (200, 6), (200, 0)])
+@pytest.mark.parametrize(("shard_size", "radius"), [(100_000, 3), (60, 3), (200, 6), (200, 1), (200, 0)])
 def test_close_pairs_are_exactly_those_of_brute_force(spark, chance, shard_size, radius):
     prints = [chance.getrandbits(64) for _ in range(500)]
     for _ in range(900):
         near = prints[0] if chance.random() < 0.4 else chance.choice(prints)
         prints.append(near ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))))
+    prints += [prints[1] ^ chance.getrandbits(12) << shift for shift in (0, 40) for _ in range(250)]
     firsts = sorted({bits: n for n, bits in reversed(list(enumerate(prints)))}.values())
     expected = [(a, b) for a, b in combinations(firsts, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
     rows = [*enumerate(map(signed, prints)), (None, 1), (9999, None)]
@@ -44,10 +45,11 @@ def test_close_pairs_are_exactly_those_of_brute_force(spark, chance, shard_size,
     assert rows_of(simhash.close_pairs(frame, radius, shard_size)) == expected
 
 
-def test_the_tree_prunes_most_leaves():
+def test_the_trees_prune_most_leaves():
     points = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
-    reached = simhash._reach(simhash._grow(points, 48), points[:500], 3)
-    assert sum(len(leaf.members) * len(asking) for leaf, asking in reached) < 0.1 * 500 * len(points)
+    trees = [simhash._grow(points, metrics, 48) for metrics in simhash._tree_metrics(3)]
+    reached = (visit for tree in trees for visit in simhash._reach(tree, points[:500]))
+    assert sum(len(leaf.members) * len(asking) for leaf, asking in reached) < 0.03 * 500 * len(points)
 
 
 def test_chains_of_edits_form_one_group_across_shards(spark, chance):

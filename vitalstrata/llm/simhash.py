@@ -1,14 +1,17 @@
 """Near-duplicate removal by SimHash, with an exact search for close fingerprints in vantage-point trees.
 
-One tree cuts the distinct fingerprints into shards by their Hamming distance from its vantage points. By the
+A tree cuts the distinct fingerprints into shards by their Hamming distance from its vantage points. By the
 triangle inequality, a fingerprint can only have a neighbour across a boundary that it is close to, so it visits
 just the shards that its radius overlaps. In each shard the tree goes on down to leaves of a few fingerprints.
+
+There are two such trees, each of which measures distances on one half of the bits. Fingerprints within three bits
+of each other are within one bit in some half, and that smaller radius overlaps far fewer boundaries.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,9 @@ SHARD_SIZE = 500_000
 MAX_TREE_SAMPLE = 4_000_000
 _SAMPLE_PER_SHARD = 128
 _MIN_SHARD_SIZE = 4_096
-_LEAF_SIZE = 48
+_LEAF_SIZE = 96
+_BATCHES_PER_WALK = 25
+_LOW_HALF = np.uint64(0xFFFF_FFFF)
 _VANTAGE_TRIALS = 4
 _SALTS = 64
 _LINKS_HELD = 1_000_000
@@ -126,6 +131,17 @@ def _simhash(words: Words, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
+@dataclass(frozen=True)
+class _Metric:
+    """The Hamming distance on the bits of `mask`, and how far apart the pairs that are sought can be in it."""
+
+    mask: np.uint64
+    radius: int
+
+    def between(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((one ^ other) & self.mask)
+
+
 @dataclass(frozen=True)
 class _Leaf:
     number: int
@@ -134,40 +150,49 @@ class _Leaf:
 
 @dataclass(frozen=True)
 class _Split:
-    """Fingerprints within `boundary` bits of the vantage point are under `inner`, all others under `outer`."""
+    """Fingerprints within `boundary` of the vantage point are under `inner`, all others under `outer`."""
 
+    metric: _Metric
     vantage: np.uint64
     boundary: int
     inner: "_Split | _Leaf"
     outer: "_Split | _Leaf"
 
 
-def _grow(points: np.ndarray, leaf_size: int, keep_members: bool = True) -> _Split | _Leaf:
+def _tree_metrics(radius: int) -> list[tuple[_Metric, _Metric]]:
+    """For each tree its half, and the whole fingerprint for points that are equal in that half."""
+    low, high = _Metric(_LOW_HALF, radius // 2), _Metric(~_LOW_HALF, radius - radius // 2 - 1)
+    return [(half, _Metric(~np.uint64(0), radius)) for half in (low, high) if half.radius >= 0]
+
+
+def _grow(points: np.ndarray, metrics: Sequence[_Metric], leaf_size: int, keep_members: bool = True) -> _Split | _Leaf:
     """A vantage-point tree over distinct points. Of a few vantage points, the one with the evenest cut is taken."""
     numbers = count()
 
     def subtree(members: np.ndarray) -> _Split | _Leaf:
         if len(members) <= leaf_size:
             return _Leaf(next(numbers), members if keep_members else members[:0])
-        vantages = points[members[:: max(1, len(members) // _VANTAGE_TRIALS)]]
-        distances = np.bitwise_count(vantages[:, None] ^ points[members])
+        own = points[members]
+        metric = next(metric for metric in metrics if metric.between(own, own[0]).any())
+        vantages = own[:: max(1, len(own) // _VANTAGE_TRIALS)]
+        distances = metric.between(vantages[:, None], own)
         within = np.array([np.bincount(row, minlength=65).cumsum() for row in distances])
-        trial, boundary = np.unravel_index(np.abs(2 * within - len(members)).argmin(), within.shape)
+        trial, boundary = np.unravel_index(np.abs(2 * within - len(own)).argmin(), within.shape)
         inside = distances[trial] <= boundary
-        return _Split(vantages[trial], int(boundary), subtree(members[inside]), subtree(members[~inside]))
+        return _Split(metric, vantages[trial], int(boundary), subtree(members[inside]), subtree(members[~inside]))
 
     return subtree(np.arange(len(points)))
 
 
-def _reach(tree: _Split | _Leaf, queries: np.ndarray, radius: int) -> Iterator[tuple[_Leaf, np.ndarray]]:
-    """Each leaf that may hold a point within `radius` of some queries, with the indices of those queries."""
+def _reach(tree: _Split | _Leaf, queries: np.ndarray, overlap: bool = True) -> Iterator[tuple[_Leaf, np.ndarray]]:
+    """Each leaf that may hold a neighbour of some queries, with their indices. Without `overlap`, their own leaves."""
     pending = [(tree, np.arange(len(queries)))]
     while pending:
         node, asking = pending.pop()
         if isinstance(node, _Leaf):
             yield node, asking
             continue
-        distances = np.bitwise_count(queries[asking] ^ node.vantage)
+        distances, radius = node.metric.between(queries[asking], node.vantage), node.metric.radius * overlap
         sides = (
             (node.inner, asking[distances <= node.boundary + radius]),
             (node.outer, asking[distances > node.boundary - radius]),
@@ -182,52 +207,64 @@ def _classes(prints: DataFrame) -> DataFrame:
     return materialize(grouped.agg(F.min("doc_id").cast("long").alias("node"), salts.alias("salts")))
 
 
-def _shard_tree(classes: DataFrame, shard_size: int) -> tuple[_Split | _Leaf, int]:
-    """The top of the tree, fitted on a sample, and about how many shards it has: enough to occupy every core."""
+def _shard_trees(classes: DataFrame, radius: int, shard_size: int) -> tuple[list[_Split | _Leaf], int]:
+    """The tops of the trees, fitted on a sample, and about how many shards each has: enough to occupy every core."""
     total = classes.count()
     cores = classes.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(total / shard_size), min(2 * cores, total // _MIN_SHARD_SIZE), 1)
     share = min(_SAMPLE_PER_SHARD * shards, MAX_TREE_SAMPLE) / total if shards > 1 else 0
     sample = classes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 40)) < share * (1 << 40)).select("fingerprint")
     points = np.sort(_unsigned(sample.toArrow()))
-    return _grow(points, max(1, math.ceil(1.3 * len(points) / shards)), keep_members=False), shards
+    leaf_size = max(1, math.ceil(1.3 * len(points) / shards))
+    return [_grow(points, metrics, leaf_size, keep_members=False) for metrics in _tree_metrics(radius)], shards
 
 
 def _links(classes: DataFrame, radius: int, shard_size: int, thin: Callable[[Links], Links]) -> DataFrame:
     """node and other for all close classes. `thin` sees the links of each batch of queries before they leave a task."""
-    tree, shards = _shard_tree(classes, shard_size)
+    (trees, shards), metrics = _shard_trees(classes, radius, shard_size), _tree_metrics(radius)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, home = _unsigned(batch), np.zeros(len(batch), np.int64)
-            for leaf, asking in _reach(tree, points, 0):
-                home[asking] = leaf.number
-            reached = [(np.full(len(asking), leaf.number), asking) for leaf, asking in _reach(tree, points, radius)]
-            shard, row = (np.concatenate(parts) for parts in zip(*reached, strict=True))
-            # Of two shards only one visits the other, so that a pair is found once. Parity shares that out evenly.
-            at_home = home[row] == shard
-            sent = at_home | ((home[row] < shard) == ((home[row] + shard) % 2 == 0))
-            routed = batch.take(row[sent]).append_column("shard", pa.array(shard[sent]))
-            yield routed.append_column("at_home", pa.array(at_home[sent]))
+            for half, tree in enumerate(trees):
+                row, leaf, at_home = _visits(tree, _unsigned(batch))
+                routed = batch.take(row).append_column("shard", pa.array(2 * leaf + half))
+                yield routed.append_column("at_home", pa.array(at_home))
 
     def search(residents: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points, nodes = _unsigned(residents), residents["node"].to_numpy()
-        local_tree = _grow(points, _LEAF_SIZE)
+        points, nodes, half = _unsigned(residents), residents["node"].to_numpy(), residents["shard"][0].as_py() % 2
+        local_tree, low = _grow(points, metrics[half], _LEAF_SIZE), metrics[0][0]
 
-        def neighbours(batch: pa.RecordBatch) -> Links:
-            queries, names, away = _unsigned(batch), batch["node"].to_numpy(), ~np.asarray(batch["at_home"])
-            for leaf, asking in _reach(local_tree, queries, radius):
+        def neighbours(block: pa.Table) -> Links:
+            queries, names, away = _unsigned(block), block["node"].to_numpy(), ~block["at_home"].to_numpy()
+            for leaf, asking in _reach(local_tree, queries):
                 close = np.flatnonzero(np.bitwise_count(points[leaf.members, None] ^ queries[asking]) <= radius)
                 member, query = leaf.members[close // len(asking)], asking[close % len(asking)]
-                once = away[query] | (points[member] < queries[query])
+                # The second tree leaves to the first what that can find, and at home each pair is met twice.
+                is_own = (low.between(points[member], queries[query]) > low.radius) == half
+                once = is_own & (away[query] | (points[member] < queries[query]))
                 yield names[query[once]], nodes[member[once]]
 
-        for batch in visitors:
-            found = [np.stack(ends) for ends in thin(neighbours(batch))]
+        for batches in batched(visitors, _BATCHES_PER_WALK):
+            found = [np.stack(ends) for ends in thin(neighbours(pa.Table.from_batches(batches)))]
             yield pa.record_batch(list(np.hstack(found)), names=["node", "other"])
 
     routed = classes.drop("salts").mapInArrow(route, "fingerprint bigint, node bigint, shard bigint, at_home boolean")
-    return visit_shards(routed.where("at_home"), routed, search, "node bigint, other bigint", shards)
+    return visit_shards(routed.where("at_home"), routed, search, "node bigint, other bigint", len(trees) * shards)
+
+
+def _visits(tree: _Split | _Leaf, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which point goes to which leaf, and whether that is its own.
+
+    Of two leaves only one visits the other, so that a pair is found once. Parity shares that out evenly.
+    """
+    home = np.zeros(len(points), np.int64)
+    for leaf, asking in _reach(tree, points, overlap=False):
+        home[asking] = leaf.number
+    reached = [(asking, np.full(len(asking), leaf.number)) for leaf, asking in _reach(tree, points)]
+    row, number = (np.concatenate(parts) for parts in zip(*reached, strict=True))
+    at_home = home[row] == number
+    sent = at_home | ((home[row] < number) == ((home[row] + number) % 2 == 0))
+    return row[sent], number[sent], at_home[sent]
 
 
 def _spanning(links: Links) -> Links:
