@@ -116,7 +116,7 @@ def _trends(values: np.ndarray, gains: np.ndarray, limits: np.ndarray, start: fl
     """All trends of a batch at once, and how the last moves with `start`.
 
     Once it is known which steps are clipped, each is a linear map, and those compose in a logarithmic number of
-    array operations. The clipped steps are guessed from the result before; each round gets more of them right.
+    array operations. The clipped steps are guessed from the result before; each pass gets more of them right.
     """
     clipped = np.zeros_like(values)
     while True:
