@@ -8,6 +8,7 @@ from operator import eq
 import pytest
 import regex
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import rows_of
@@ -53,6 +54,16 @@ def test_signatures_agree_exactly_where_subsets_hold_the_same_terms(spark, chanc
     assert_runs_no_python(signed)
 
 
+def test_texts_of_any_vocabulary_stay_alike_when_a_quarter_is_replaced(spark):
+    sizes = (40, 400, 4_000, 40_000)
+    spans = [(size, range(shift, size + shift)) for size in sizes for shift in (0, size // 4)]
+    docs = documents(spark, [" ".join(f"w{size}x{n}" for n in span) for size, span in spans])
+    signed = imatch.with_signatures(docs, imatch.build_lexicon(docs))
+    paired = signed.withColumn("next", F.lead("signatures").over(Window.orderBy("doc_id")))
+    alike = rows_of(paired.select("doc_id", imatch.likeness(F.col("signatures"), F.col("next")) > 0))
+    assert [found for _, found in alike[:-1]] == [n % 2 == 0 for n in range(len(spans) - 1)]
+
+
 def test_texts_without_lexicon_terms_match_only_their_copies(spark):
     docs = with_clashing_columns(documents(spark, [None, "", "!", "a", "a", "b"], ids=[1, 2, 3, None, None, None]))
     signed = imatch.with_signatures(docs.selectExpr("*", "0 AS Signatures"), imatch.build_lexicon(docs.limit(0)))

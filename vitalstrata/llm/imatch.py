@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from vitalstrata.llm.building_blocks import broadcast_if_small, count_below, let
 from vitalstrata.session import materialize
 
-# The share of the lexicon in each subset. Dense subsets describe short texts; sparse ones survive edits to long texts.
-SUBSET_SHARES = (1 / 16,) * 7 + (1 / 64,) * 12 + (1 / 256,) * 12
+# How many subsets hold one term in so many. Dense ones describe short texts; sparse ones survive edits to long texts.
+_SUBSETS_OF_ONE_IN = {16: 7, 64: 12, 256: 12, 1024: 6, 4096: 6, 16384: 6, 65536: 6}
+SUBSET_SHARES = tuple(1 / terms for terms, subsets in _SUBSETS_OF_ONE_IN.items() for _ in range(subsets))
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 10.0) -> DataFrame:
