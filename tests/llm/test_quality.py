@@ -13,13 +13,14 @@ def ratings(spark, rows):
     return literal_rows(spark, rows, "doc_id bigint, grade int")
 
 
-def test_known_thresholds_and_weights_are_recovered(spark):
+@pytest.mark.parametrize("boundary", [{}, {"min_grade": 4}], ids=["plain", "composite"])
+def test_known_thresholds_and_weights_are_recovered(spark, boundary):
     random = np.random.default_rng(4)
     has_good, has_poor = random.random((2, 6000)) < 0.5
     latent = 2.0 * has_good - 1.0 * has_poor
     grades = np.array([1, 2, 4, 5])[np.searchsorted([-1.0, 0.5, 2.5], latent + random.logistic(size=6000))]
     docs = documents(spark, np.where(has_good, "good ", "some ") + np.where(has_poor, "poor", "text"))
-    model = quality.fit(docs, ratings(spark, enumerate(grades.tolist())), penalty=0.1)
+    model = quality.fit(docs, ratings(spark, enumerate(grades.tolist())), penalty=0.1, **boundary)
     graded = quality.with_quality(docs, model, min_grade=4)
     scored = np.array(rows_of(graded, "doc_id", "expected_grade", "tail_probability"))
     above = 1 / (1 + np.exp(np.array([-1.0, 0.5, 2.5]) - latent[:, None]))
@@ -38,6 +39,15 @@ def test_a_bounded_sample_grades_held_out_documents_whatever_the_partitioning(sp
     assert np.array_equal(model.weights, again.weights)
 
 
+def test_a_rated_word_speaks_for_its_unrated_inflections(spark, chance):
+    endings = chance.choices(["", "s", "ted", "tery"], k=200) + chance.choices(["tish", "like"], k=60)
+    last_words = [prose(chance, 1) if n % 2 else f"nitwit{ending}" for n, ending in enumerate(endings)]
+    docs = documents(spark, [f"{prose(chance, 60)} {word}" for word in last_words])
+    model = quality.fit(docs, ratings(spark, [(n, n % 2) for n in range(200)]))
+    kept = quality.select_by_quality(docs.where("doc_id >= 200"), model, min_grade=1)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(201, 260, 2)]
+
+
 def test_odd_rows_are_all_scored_and_keep_their_columns(spark, chance):
     texts = [*ODD_TEXTS, prose(chance, 500_000), "twice", "twice"]
     docs = with_clashing_columns(documents(spark, texts, ids=[*range(10), None, None]))
@@ -56,6 +66,12 @@ def test_with_fewer_than_two_grades_nothing_is_rejected(spark, rated, expected):
     assert rows_of(quality.select_by_quality(docs, model, 3), "expected_grade", "tail_probability") == [expected] * 2
 
 
+def test_a_toxic_document_has_the_lowest_grade_and_a_clean_one_needs_both_labels(spark):
+    labelled = [(1, 1), (0, 1), (None, 1), (0, 0), (0, None), (1, 0), (1, None), (None, 0)]
+    labels = literal_rows(spark, [(n, *pair) for n, pair in enumerate(labelled)], "doc_id int, quality int, toxic int")
+    assert [grade for _, grade in rows_of(recipes.ratings_of(labels))] == [0, 0, 0, 1, 1, 2, None, None]
+
+
 def test_no_documents_give_no_scores(spark):
     docs = documents(spark, [])
     assert rows_of(quality.with_quality(docs, quality.fit(docs, ratings(spark, [(1, 1)])), 1)) == []
@@ -64,10 +80,10 @@ def test_no_documents_give_no_scores(spark):
 def test_held_out_sample_documents_are_graded_well(spark, large_sample_folder):
     docs = recipes.read_table(spark, large_sample_folder, "documents")
     rated = recipes.ratings_of(recipes.read_table(spark, large_sample_folder, "labels"))
-    model = quality.fit(docs, rated.where("doc_id % 4 != 0"))
+    model = quality.fit(docs, rated.where("doc_id % 4 != 0"), min_grade=recipes.CLEAN)
     scored = quality.with_quality(docs.join(rated.where("doc_id % 4 = 0"), "doc_id"), model, recipes.CLEAN).toPandas()
-    junk, toxic, clean = (scored["tail_probability"] >= 0.5).groupby(scored["grade"]).mean()
-    assert (junk < 0.03, toxic < 0.3, clean > 0.98) == (True, True, True)
+    toxic, junk, clean = (scored["tail_probability"] >= 0.5).groupby(scored["grade"]).mean()
+    assert (junk < 0.03, toxic < 0.1, clean > 0.98) == (True, True, True)
 
 
 def test_the_query_grades_every_sample_document(spark, sample_folder):

@@ -5,18 +5,23 @@ those whose gradient most exceeds the penalty, and the full matrix is only ever
 """
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
 _PASSES = 4
 _FEATURES_PER_PASS = 3_000
 _STEPS_PER_PASS = 50
+_BOUNDARY_SHARE = 0.7
 
 # A part of a sparse matrix: the row, feature and value of each entry.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Goes through all blocks of a matrix, each time it is called.
+Matrix = Callable[[], Iterable[Block]]
 # Gives a function's value and gradient at a point.
 Smooth = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# Gives the loss of some cuts and scores, and its gradients by both.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 History = deque[tuple[np.ndarray, np.ndarray]]
 
 
@@ -25,22 +30,34 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit(blocks: Sequence[Block], levels: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, ...]:
+def fit(blocks: Matrix, levels: np.ndarray, width: int, penalty: float, min_level: int = 0) -> tuple[np.ndarray, ...]:
     """The thresholds, and the features and weights that are not zero.
 
     All features are below `width`. `levels` has one entry per row, counting from 0 without gaps.
+
+    If `min_level` divides the levels, the likelihood is a composite of each row's level and of the side that it is
+    on. Both estimate the same model, but a single score may be unable to tell all levels apart, and is then spent
+    on the boundary that matters.
     """
+
+    def loss(cuts: np.ndarray, scores: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        of_levels = _likelihood(cuts, scores, levels)
+        if not 0 < min_level <= len(cuts):
+            return of_levels
+        both = zip(of_levels, _side_likelihood(cuts, scores, levels, min_level), strict=True)
+        return tuple((1 - _BOUNDARY_SHARE) * level + _BOUNDARY_SHARE * side for level, side in both)
+
     cuts, features, weights = np.zeros(levels.max()), np.zeros(0, np.int64), np.zeros(0)
     scores = np.zeros(len(levels))
     for _ in range(_PASSES):
-        by_score, pull = _likelihood(cuts, scores, levels)[2], np.zeros(width, np.float32)
-        for rows, columns, values in blocks:
+        by_score, pull = loss(cuts, scores)[2], np.zeros(width, np.float32)
+        for rows, columns, values in blocks():
             np.add.at(pull, columns, (by_score[rows] * values).astype(np.float32))
         wanting = np.flatnonzero(np.abs(pull) > penalty)
         strongest = wanting[np.argsort(-np.abs(pull[wanting]), kind="stable")[:_FEATURES_PER_PASS]]
         features = np.concatenate((features, np.setdiff1d(strongest, features)))
         start = np.concatenate((cuts, weights, np.zeros(len(features) - len(weights))))
-        cuts, weights, scores = _fit_features(blocks, levels, features, width, start, penalty)
+        cuts, weights, scores = _fit_features(_of_features(blocks(), features, width), levels, loss, start, penalty)
         features, weights = features[weights != 0], weights[weights != 0]
     return _thresholds(cuts), features, weights
 
@@ -62,26 +79,44 @@ def _likelihood(cuts: np.ndarray, scores: np.ndarray, levels: np.ndarray) -> tup
     return loss, by_cut, -(by_above + by_below)
 
 
-def _fit_features(
-    whole: Sequence[Block], levels: np.ndarray, features: np.ndarray, width: int, start: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best cuts and weights of `features` alone, and the scores that they give."""
-    place, cuts = np.full(width, -1, np.int32), levels.max()
+def _side_likelihood(
+    cuts: np.ndarray, scores: np.ndarray, levels: np.ndarray, min_level: int
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """As `_likelihood`, if all that were known of a row is whether it reaches `min_level`."""
+    thresholds, reached = _thresholds(cuts), levels >= min_level
+    margins = scores - thresholds[min_level - 1]
+    by_score = sigmoid(margins) - reached
+    by_cut = -by_score.sum() * np.concatenate(([1], np.diff(thresholds))) * (np.arange(len(cuts)) < min_level)
+    return np.logaddexp(0, np.where(reached, -margins, margins)).sum(), by_cut, by_score
+
+
+def _of_features(whole: Iterable[Block], features: np.ndarray, width: int) -> list[Block]:
+    """The entries of `features` alone, which are numbered by their place in it."""
+    place = np.full(width, -1, np.int32)
     place[features] = np.arange(len(features))
     blocks = []
     for rows, columns, values in whole:
         kept = place[columns] >= 0
         blocks.append((rows[kept], place[columns[kept]], values[kept]))
+    return blocks
+
+
+def _fit_features(
+    blocks: list[Block], levels: np.ndarray, loss: Loss, start: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best cuts and weights, sought from `start`, and the scores that they give."""
+    cuts = levels.max()
+    width = len(start) - cuts
 
     def scores_of(weights: np.ndarray) -> np.ndarray:
         return sum(np.bincount(rows, weights.take(columns) * values, len(levels)) for rows, columns, values in blocks)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, by_cut, by_score = _likelihood(point[:cuts], scores_of(point[cuts:]), levels)
-        parts = (np.bincount(columns, by_score.take(rows) * values, len(features)) for rows, columns, values in blocks)
-        return loss, np.concatenate((by_cut, sum(parts)))
+        value, by_cut, by_score = loss(point[:cuts], scores_of(point[cuts:]))
+        parts = (np.bincount(columns, by_score.take(rows) * values, width) for rows, columns, values in blocks)
+        return value, np.concatenate((by_cut, sum(parts)))
 
-    found = _minimise(loss_and_gradient, start, np.repeat([0, penalty], [cuts, len(features)]))
+    found = _minimise(loss_and_gradient, start, np.repeat([0, penalty], [cuts, width]))
     return found[:cuts], found[cuts:], scores_of(found[cuts:])
 
 

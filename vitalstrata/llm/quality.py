@@ -1,10 +1,12 @@
 """A quality classifier for graded ratings: ordinal regression with a cumulative logit link (McCullagh, 1980).
 
 All grades share one weight per hashed text feature, and ordered thresholds cut the resulting score into grades:
-P(grade > k) = sigmoid(score - threshold k). The features are the terms that a text contains, the shapes of its
-neighbouring words, and how its terms repeat.
+P(grade > k) = sigmoid(score - threshold k). The features are the terms that a text contains and their stems, the
+shapes of its neighbouring words, and how its terms repeat. Through its stem, a rated word also speaks for its
+inflections and compounds that no rated text has.
 """
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,8 +23,8 @@ from vitalstrata.llm.texts import KEEP_CASE, LOWER_CASE, Words, bounded_batches,
 from vitalstrata.session import materialize
 
 FEATURE_BITS = 22
+STEM_BYTES = (5, 7)
 _BLOCK_ROWS = 500
-_ENTRY = np.dtype([("row", "u2"), ("feature", "i4"), ("value", "f4")])
 _SCORES = ("expected_grade", "tail_probability")
 
 # Shares of shapes and repeats are few and dense, so they weigh more than a single term against the penalty.
@@ -44,9 +46,13 @@ class OrdinalModel:
     weights: np.ndarray
 
 
-def fit(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, penalty: float = 1.0) -> OrdinalModel:
+def fit(
+    docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, penalty: float = 1.0, min_grade: float = -math.inf
+) -> OrdinalModel:
     """Learn from the texts of `docs` that have a `grade` in `ratings`, by maximum likelihood with an L1 `penalty`.
 
+    If documents will be selected by a `min_grade`, name it: mistakes across that boundary then weigh more.
+
     At most `max_rows` rated documents are used, chosen by the hash of their doc_id. Null ids and grades are ignored.
     A document rated several times has its lowest grade, and a repeated doc_id its least text. A null text is empty.
     Other columns are ignored. Without any rated document the model has no grades.
@@ -58,25 +64,29 @@ def fit(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, penalty: fl
     texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
 
     def featurise(block: pa.Table) -> pa.Table:
-        parts = [
+        packed = [
             {"first_id": batch["doc_id"][0].as_py(), "grades": batch["grade"].to_pylist(), "entries": _packed(batch)}
             for batch in bounded_batches(block.sort_by("doc_id").combine_chunks().to_batches())
         ]
-        return pa.Table.from_pylist(parts)
+        return pa.Table.from_pylist(packed)
 
     # The sample is fetched block by block. The blocks do not depend on the partitioning, and so neither does the fit.
     count = sample.count() // _BLOCK_ROWS + 1
     dealt = texts.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(count))).repartitionById(count, "block")
     stored = dealt.groupBy("block").applyInArrow(featurise, "first_id bigint, grades array<double>, entries binary")
-    blocks, rated = [], []
-    for part in sorted(materialize(stored).toLocalIterator(prefetchPartitions=True)):
-        entries = np.frombuffer(zstandard.decompress(part["entries"]), _ENTRY)
-        blocks.append((entries["row"] + np.int32(len(rated)), entries["feature"].copy(), entries["value"].copy()))
-        rated += part["grades"]
-    grades, levels = np.unique(rated, return_inverse=True)
+    parts = sorted(materialize(stored).toLocalIterator(prefetchPartitions=True))
+
+    def blocks() -> Iterator[ordinal.Block]:
+        first_row = 0
+        for part in parts:
+            yield _unpacked(part["entries"], first_row)
+            first_row += len(part["grades"])
+
+    grades, levels = np.unique([grade for part in parts for grade in part["grades"]], return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    return OrdinalModel(grades, *ordinal.fit(blocks, levels, 1 << FEATURE_BITS, penalty))
+    min_level = int(np.searchsorted(grades, min_grade))
+    return OrdinalModel(grades, *ordinal.fit(blocks, levels, 1 << FEATURE_BITS, penalty, min_level))
 
 
 def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: float) -> DataFrame:
@@ -115,7 +125,7 @@ def select_by_quality(
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix in row order: rows, features and values.
 
-    A term is 1 if present. Shapes and repeats are the square root of their share of the text.
+    A term or stem is 1 if present. Shapes and repeats are the square root of their share of the text.
     """
     terms, words = Words.of(texts, _TERMS), Words.of(texts, KEEP_CASE)
     hashes, term_rows, word_rows = terms.hashes(), terms.owners(), words.owners()
@@ -133,7 +143,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found, counts = cells(rows, keys)
         return found, _SHARE_SCALE * np.sqrt(counts / totals[found >> FEATURE_BITS])
 
-    present = cells(term_rows, hashes)[0]
+    stems = (cells(term_rows[which], keys)[0] for which, keys in map(terms.stems, STEM_BYTES))
+    present = np.concatenate((cells(term_rows, hashes)[0], *stems))
     groups = (
         (present, np.ones(len(present))),
         shares(term_rows, repeats, terms.counts),
@@ -145,7 +156,15 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
-    return zstandard.compress(np.rec.fromarrays(_features(batch["text"]), _ENTRY).tobytes())
+    """The features of a batch, compressed column by column. The sample is held in this form throughout the fit."""
+    rows, features, values = _features(batch["text"])
+    columns = (rows.astype(np.int32), features.astype(np.int32), values.astype(np.float32))
+    return zstandard.compress(b"".join(column.tobytes() for column in columns))
+
+
+def _unpacked(blob: bytes, first_row: int) -> ordinal.Block:
+    rows, features, values = np.frombuffer(zstandard.decompress(blob), np.int32).reshape(3, -1)
+    return rows + first_row, features, values.view(np.float32)
 
 
 def _earlier(values: np.ndarray, rows: np.ndarray, steps: int) -> np.ndarray:

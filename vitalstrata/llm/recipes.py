@@ -9,7 +9,7 @@ from vitalstrata.llm.tokenizing import Vocabulary
 from vitalstrata.operators.frames import scanned_bytes
 from vitalstrata.session import LOAD_SETTINGS, set_where_unset
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_EPOCHS = 2
@@ -28,15 +28,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ratings_of(labels: DataFrame) -> DataFrame:
-    """doc_id and grade from two yes-or-no labels: JUNK, TOXIC if well written but toxic, CLEAN, or null if unknown."""
-    written_well = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, written_well)
+    """doc_id and grade from two yes-or-no labels: TOXIC however well written, JUNK, CLEAN, or null if unknown."""
+    toxic, written_well = F.col("toxic") == 1, F.col("quality") == 1
+    grade = F.when(toxic, TOXIC).when(~written_well, JUNK).when(written_well & ~toxic, CLEAN)
     return labels.select("doc_id", grade.alias("grade"))
 
 
 def quality_model(docs: DataFrame, folder: str) -> quality.OrdinalModel:
     """The classifier that the folder's `labels` give for `docs`."""
-    return quality.fit(docs, ratings_of(read_table(docs.sparkSession, folder, "labels")))
+    return quality.fit(docs, ratings_of(read_table(docs.sparkSession, folder, "labels")), min_grade=CLEAN)
 
 
 def secret_model(docs: DataFrame) -> secret_scan.SecretModel:

@@ -89,6 +89,12 @@ class Words:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of the words of at least `length` bytes (1 to 8), and those first bytes as a number."""
+        long_enough = np.flatnonzero(np.diff(self.starts) > length)
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(self.data, (0, 8)), 8)
+        return long_enough, windows[self.starts[long_enough]].view("<u8").ravel() << 8 * (8 - length)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Each distinct word of the batch is hashed once."""
         encoded = cut_at(self.data, self.starts).dictionary_encode()
