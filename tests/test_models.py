@@ -143,6 +143,17 @@ def test_few_of_the_sample_days_are_unusual(spark, sample_folder):
     assert 0 < models.unusual_health_days(spark, sample_folder).toPandas().unusual.mean() < 0.1
 
 
+def test_recorded_sleeps_label_their_slots_without_being_broadcast(spark, capsys):
+    sessions = literal_rows(spark, [(1, at(hours=23), 0, at(hours=30))], f"{STARTS}, end_time timestamp")
+    samples = frame_of(spark, heart_rate.INPUT, [sample(at(hours=hour), 60) for hour in (22, 24, 48)])
+    slots = sleep_detection._labelled(
+        sleep_detection._slot_features(samples), sleep_detection._recorded_sleeps(sessions)
+    )
+    slots.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [label for _, label in rows_of(slots, "slot", "label")] == [0, 1, None]
+
+
 def test_sleep_is_filled_in_where_no_session_was_recorded(spark, tmp_path):
     bedtimes = [at(days=night, hours=hour) for night, hour in enumerate([22, 25, 23, 26, 21, 24, 25, 22])]
     sleeps = [(start, start + (at(hours=7) - at())) for start in bedtimes]

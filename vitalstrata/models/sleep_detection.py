@@ -72,9 +72,10 @@ def _labelled(slots: DataFrame, sleeps: DataFrame) -> DataFrame:
     inside = f"IF({first} < {end}, sequence({first}, {end} - 1), NULL)"
     covered = sleeps.selectExpr("subject_id", f"explode({inside}) AS slot")
     known = sleeps.where("is_main").selectExpr(*_NIGHT, "true AS known")
+    # Spark's size estimate ignores that pages explode into sessions and those into slots, so it would broadcast both.
     return (
-        slots.join(covered.distinct().selectExpr("*", "1D AS asleep"), ["subject_id", "slot"], "left")
-        .join(known.distinct(), list(_NIGHT), "left")
+        slots.join(covered.distinct().selectExpr("*", "1D AS asleep").hint("merge"), ["subject_id", "slot"], "left")
+        .join(known.distinct().hint("merge"), list(_NIGHT), "left")
         .selectExpr("* EXCEPT (asleep, known)", "IF(known, coalesce(asleep, 0), NULL) AS label")
     )
 
