@@ -27,6 +27,8 @@ from vitalstrata.sources.google_metrics import METRICS
 
 # Up to this much stored input per core, parsed entries are cached rather than written out.
 MAX_CACHED_BYTES_PER_CORE = 6 << 20
+# A task that writes them out buffers at most this much for each table.
+STAGED_ROW_GROUP_BYTES = 16 << 20
 
 
 class ProviderError(RuntimeError):
@@ -188,7 +190,8 @@ def _parsed_once(entries: DataFrame, input_bytes: int | None = None) -> Iterator
     """Share one parse among several jobs.
 
     Each job would scan the whole of a cache, which only suits a small input. A larger one is written to one
-    shared folder per table, so that each merge reads nothing but its own rows.
+    shared folder per table, so that each merge reads nothing but its own rows. The rows stream into those folders
+    unsorted, given `LOAD_SETTINGS`.
     """
     spark = entries.sparkSession
     if (input_bytes or scanned_bytes(entries)) <= MAX_CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
@@ -197,5 +200,5 @@ def _parsed_once(entries: DataFrame, input_bytes: int | None = None) -> Iterator
     else:
         with Folder.temporary(spark) as staging:
             path = f"{staging.path}/entries"
-            entries.write.partitionBy("table_name").parquet(path)
+            entries.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).partitionBy("table_name").parquet(path)
             yield spark.read.schema(entries.schema).parquet(path)

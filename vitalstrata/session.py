@@ -25,6 +25,8 @@ LOAD_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Keeps a small cached batch from being stored as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task keeps a file open for each table that it parses into. Otherwise it sorts all it has parsed by table first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 # The rest is tuning: every job returns the same rows on a session without it.
