@@ -83,6 +83,35 @@ def test_one_day_of_hashed_records_touches_only_that_day_straight_after_the_firs
     assert rows_of(table.read().groupBy("unit_name").count()) == [("km", 54), ("mi", 9)]
 
 
+def test_landings_that_stay_in_the_input_are_not_compared_again(spark, lake, scanned):
+    def load(*responses: dict) -> list[tuple]:
+        scanned.clear()
+        bronze.load(lake, bronze.WEATHER, weather.entries(frame_of(spark, weather.INPUT, responses)))
+        opened.append(len(scanned[weather.DAILY.full_name]))
+        return [row[1:] for row in rows_of(lake.read(weather.DAILY), "date", "temp_max", "temp_min")]
+
+    opened, history = [], weather_response(WEEK, [5] * 7, response_id=1)
+    revision = weather_response(WEEK[-1:], [9], response_id=2, landed_at=at(days=1))
+    replaced_history = weather_response(WEEK, lows=[5] * 7, response_id=1)
+    assert load(history) == load(history) == [(5, None)] * 7
+    assert load(history, revision) == [(5, None)] * 6 + [(9, None)]
+    assert load(replaced_history, revision) == [(None, 5)] * 6 + [(9, None)]
+    assert load(history) == [(5, None)] * 6 + [(9, None)]
+    # The revision has left six of the first version's folders.
+    assert opened == [0, 0, 1, 6, 0]
+
+
+@pytest.mark.parametrize("bulk_ratio", [0, 100])
+def test_many_versions_of_a_key_meet_its_stored_row_and_its_resend(spark, lake, monkeypatch, bulk_ratio):
+    monkeypatch.setattr("vitalstrata.lake.table.BULK_RATIO", bulk_ratio)
+    table = lake.table(weather.DAILY)
+    batches = [({1: 5}, (5, 1)), ({2: 6, 3: 7, 4: 8, 9: 5}, (5, 9)), ({7: 1, 8: 2}, (5, 9)), ({10: 5, 11: 3}, (3, 11))]
+    for highs, expected in batches:
+        responses = [weather_response(WEEK[:1], [high], response_id=number) for number, high in highs.items()]
+        bronze.load(lake, bronze.WEATHER, weather.entries(frame_of(spark, weather.INPUT, responses)))
+        assert rows_of(table.read_with_latest_lineage(), "temp_max", "landing_id") == [expected]
+
+
 def test_new_keys_are_appended_without_any_rewrite(spark, lake):
     for location in (1, 2):
         response = frame_of(spark, weather.INPUT, [weather_response(WEEK[:2], location_id=location)])

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import leading_date, utc_date
 from vitalstrata.lake.folders import Folder
-from vitalstrata.operators.frames import first_per_key, literal_rows, union_all, with_keys, without_keys
+from vitalstrata.operators.frames import first_per_key, literal_rows, top_per_key, union_all, with_keys, without_keys
 from vitalstrata.session import cached
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,10 @@ FOLDER_ROWS = 20_000
 # Once merges have spread a zone over more folders than these, the next one gathers the smaller half of them.
 FOLDERS_PER_ZONE = 16
 OWNER_BUCKETS = 256
+# Up to this many stored rows for each new one, comparing them all costs less than first picking out the batch's keys.
+BULK_RATIO = 16
+# Ids are hexadecimal hashes, which this halves and Spark's default leaves as they are.
+COMPRESSION = "zstd"
 _UNDATED = -1_000_000
 
 Tags = Mapping[str, str | int]
@@ -161,7 +165,7 @@ class Table:
         """Make `rows` the whole content of the table, in one folder and without a shuffle."""
         base = self.version()
         folder = f"{self._new_folder(base)}/_part=0"
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        rows.write.parquet(f"{self.path}/data/{folder}", compression=COMPRESSION)
         self._publish(base, {folder: None}, rows.schema, tags)
 
     def replace_by_zone(self, rows: DataFrame, tags: Tags | None = None) -> None:
@@ -186,17 +190,21 @@ class Table:
         in a narrow table beside this one. Columns that are new are added to the table and read as null in older
         rows. Give the batch's `zones` if they are known.
         """
-        key, base = self.spec.key, self.version()
-        winners = first_per_key(batch, key, ", ".join(filter(None, (precedence, tie_break))))
+        base, order = self.version(), ", ".join(filter(None, (precedence, tie_break)))
+        winners = first_per_key(batch, self.spec.key, order)
         if base is None and zones is None:
             self.replace_by_zone(winners, tags)
         elif base is None:
             self._swap(base, (), winners, zones, tags)
         elif zones == {}:
             self._keep_rows(base, winners, tags)
+        elif zones and self._is_bulk(base, zones):
+            searched = self._zones_to_search(zones)
+            known = self._known(base, base.folders_of(searched), searched)
+            self._apply(base, self._news(known, batch, precedence, order), tags)
         else:
-            with cached(winners), cached(self._news(base, winners, precedence)) as news:
-                self._apply(base, news, tags)
+            with cached(winners):
+                self._apply(base, self._news(self._rivals(base, winners), winners, precedence, order), tags)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows`, which must be unique by key, whose key is not stored."""
@@ -283,42 +291,68 @@ class Table:
         stored = self._located(base, base.folders_of(self.zones_of(rows) if self._fixes_zone(columns) else None))
         return {row[0] for row in with_keys(stored, rows.select(*columns)).select("_folder").distinct().collect()}
 
-    def _news(self, base: Version, winners: DataFrame, precedence: str) -> DataFrame:
-        """The winners that tell something new, whether they have `_changed` values, and the stored row's `_folder`."""
-        spec, resends, zones = self.spec, self._resends(), self.zones_of(winners)
-        zones = zones if self._fixes_zone(spec.key) or not zones else None
-        folders = self._folders_holding(base, winners, spec.key) if zones is None else base.folders_of(zones)
-        known = [self._located(base, folders), *([resends.read(zones=zones)] if resends.version() else [])]
-        rivals = with_keys(union_all(known), winners.select(*spec.key))
-        rows = union_all([rivals.withColumn("_new", F.lit(False)), winners.withColumn("_new", F.lit(True))])
+    def _zones_to_search(self, zones: Zones) -> Zones | None:
+        """Where the keys of rows in `zones` may be stored; None for anywhere."""
+        return zones if self._fixes_zone(self.spec.key) or not zones else None
+
+    def _is_bulk(self, base: Version, zones: Zones) -> bool:
+        """Whether a batch with these zones is large beside the stored rows that it could replace."""
+        held = [base.folders[folder] for folder in base.folders_of(self._zones_to_search(zones))]
+        return None not in held and sum(sum(own.values()) for own in held) <= BULK_RATIO * sum(zones.values())
+
+    def _known(self, base: Version, folders: set[str], zones: Zones | None) -> DataFrame:
+        """The rows of `folders`, each with its `_folder`, and the resends in `zones`."""
+        resends = self._resends()
+        return union_all([self._located(base, folders), *([resends.read(zones=zones)] if resends.version() else [])])
+
+    def _rivals(self, base: Version, winners: DataFrame) -> DataFrame:
+        """The stored rows and resends that share a key with one of `winners`."""
+        key, zones = self.spec.key, self._zones_to_search(self.zones_of(winners))
+        folders = self._folders_holding(base, winners, key) if zones is None else base.folders_of(zones)
+        return with_keys(self._known(base, folders, zones), winners.select(*key))
+
+    def _news(self, known: DataFrame, batch: DataFrame, precedence: str, order: str) -> DataFrame:
+        """The winners that tell something new, whether they have `_changed` values, and the stored row's `_folder`.
+
+        It takes one shuffle. A key has at most one stored row and one resend, so its first three rows include the
+        batch's first by `order`.
+        """
+        spec = self.spec
+        rows = union_all([known.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))])
         columns = [name for name in rows.columns if name not in ("_folder", "_new")]
         values = f"struct({', '.join(f'`{name}`' for name in columns if name not in spec.lineage)})"
         lineage = f"struct({', '.join((*spec.key, *spec.lineage))})"
-        ranked = f"PARTITION BY {', '.join(spec.key)} ORDER BY {precedence}, _new DESC"
+        ranked = f"PARTITION BY {', '.join(spec.key)} ORDER BY {precedence}, _new DESC, _place"
         behind = f"{ranked} ROWS BETWEEN 1 FOLLOWING AND 2 FOLLOWING"
         comparison = exprs(
             _wins=f"_new AND row_number() OVER ({ranked}) = 1",
             _stored=f"first(IF(_folder IS NULL, NULL, struct(_folder, {values} AS content)), true) OVER ({behind})",
-            _advanced=f"NOT {lineage} <=> lead({lineage}) OVER ({ranked})",
+            _advanced=f"NOT {lineage} <=> first(IF(_new, NULL, {lineage}), true) OVER ({behind})",
         )
         return (
-            rows.select("*", *comparison)
+            top_per_key(rows, spec.key, f"_new, {order}", 3, "_place")
+            .select("*", *comparison)
             .withColumns({"_changed": F.expr(f"NOT {values} <=> _stored.content"), "_folder": F.col("_stored._folder")})
             .where("_wins AND (_changed OR _advanced)")
-            .drop("_new", "_wins", "_stored", "_advanced")
+            .drop("_new", "_place", "_wins", "_stored", "_advanced")
         )
 
     def _apply(self, base: Version, news: DataFrame, tags: Tags | None) -> None:
         """Resends are noted first. If the merge then fails, they are true all the same, and it is run again."""
-        spec, found = self.spec, news.select("_changed", "_folder").distinct().collect()
-        if any(not changed for changed, _ in found):
-            noted = dict.fromkeys(name for name in (*spec.key, spec.time_column, *spec.lineage) if name)
-            self._resends().overwrite_keys(news.where("NOT _changed").select(*noted))
-        rows = news.where("_changed").drop("_changed", "_folder")
-        if holders := {folder for changed, folder in found if changed}:
-            self._rewrite(base, holders - {None}, rows, None, tags)
-        else:
-            self._keep_rows(base, rows, tags)
+        spec, rows = self.spec, news.where("_changed").drop("_changed", "_folder")
+        # Once they are cached, Spark knows how few the replaced keys are, and need not shuffle the rows that stay.
+        replaced = news.where("_changed AND _folder IS NOT NULL").select(*spec.key, "_folder")
+        with cached(news), cached(replaced):
+            counts = ("count_if(NOT _changed)", "count_if(_changed)", "count(IF(_changed, _folder, NULL))")
+            resent, changed, replacing = news.selectExpr(*counts).first()
+            if resent:
+                noted = dict.fromkeys(name for name in (*spec.key, spec.time_column, *spec.lineage) if name)
+                self._resends().overwrite_keys(news.where("NOT _changed").select(*noted))
+            stale = {row[0] for row in replaced.select("_folder").distinct().collect()} if replacing else set()
+            if changed:
+                self._rewrite(base, stale, rows, replaced.drop("_folder"), tags)
+            else:
+                self._keep_rows(base, rows, tags)
 
     def _keep_rows(self, base: Version, batch: DataFrame, tags: Tags | None) -> None:
         """Publish the same rows with new tags, and with any further columns that `batch` has."""
@@ -341,12 +375,13 @@ class Table:
         kept = {folder: held for folder, held in (base.folders.items() if base else ()) if folder not in dropped}
         write, parts = self._new_folder(base), _gathered(zones)
         if len(parts) == 1:
-            rows.write.parquet(f"{self.path}/data/{write}/_part=0")
+            rows.write.parquet(f"{self.path}/data/{write}/_part=0", compression=COMPRESSION)
         elif parts:
             numbers = [(zone, number) for number, part in enumerate(parts) for zone in part]
             layout = F.broadcast(literal_rows(self.spark, numbers, "_zone int, _part int"))
             placed = rows.join(layout, F.expr(f"_zone = {self.spec.zone(rows.schema)}")).drop("_zone")
-            placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.path}/data/{write}")
+            writer = placed.hint("rebalance", "_part").write.partitionBy("_part")
+            writer.parquet(f"{self.path}/data/{write}", compression=COMPRESSION)
         written = set(Folder(self.spark, f"{self.path}/data/{write}").names())
         added = {f"{write}/_part={number}": part for number, part in enumerate(parts) if f"_part={number}" in written}
         self._publish(base, kept | added, rows.schema, tags)

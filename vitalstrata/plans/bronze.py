@@ -1,7 +1,7 @@
 """Loading parsed entries into the lake: keyed upserts, the quarantine, and a receipt for every landing."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
+from vitalstrata.functions.times import DAY, slot_number
 from vitalstrata.lake import Lake, Table, TableSpec
 from vitalstrata.lake.folders import Folder
-from vitalstrata.lake.table import Zones
+from vitalstrata.lake.table import COMPRESSION, Tags, Zones
 from vitalstrata.operators.frames import first_per_key, scanned_bytes, union_all, with_keys
 from vitalstrata.session import cached, run_together
 from vitalstrata.sources import apple, google, weather, withings
@@ -21,6 +22,7 @@ from vitalstrata.sources.entries import (
     MISSING_KEY,
     PROVIDER_ERROR,
     BronzeTable,
+    select_wide,
     versions,
 )
 from vitalstrata.sources.google_metrics import METRICS
@@ -30,6 +32,10 @@ MAX_CACHED_BYTES_PER_CORE = 6 << 20
 # A task that writes them out buffers at most this much for each table.
 STAGED_ROW_GROUP_BYTES = 16 << 20
 
+# A table's tag of this name and a day's number holds the digest of the rows last merged from that day's landings.
+_DIGEST_TAG = "landed_"
+_LANDING_DAY = slot_number("landed_at", DAY)
+
 
 class ProviderError(RuntimeError):
     """A strict load met a response in which the provider reported a failure."""
@@ -99,7 +105,7 @@ def stored_rows(lake: Lake, table: BronzeTable) -> DataFrame:
 def merge(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable]) -> None:
     """Upsert the accepted entries into `tables`. The latest landed version of a key wins, whole."""
     if len(tables) == 1:
-        _upsert(lake, entries, tables[0], UNNAMED_RUN, None)
+        _upsert(lake, entries, tables[0], UNNAMED_RUN, None, {})
         return
     with _parsed_once(entries) as batch:
         run_together(lake.spark, _merges(lake, batch, tables, UNNAMED_RUN))
@@ -166,22 +172,62 @@ def _write_receipts(lake: Lake, source: Source, entries: DataFrame) -> None:
 
 
 def _merges(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable], run: Run) -> list[Callable[[], None]]:
-    """One job per table. Counting all their zones first also fills a cache, on which each job would else wait."""
-    zone = " ".join(f"WHEN '{table.name}' THEN {table.zone(entries.schema)}" for table in tables)
-    counts = entries.where("accepted").groupBy("table_name", *exprs(zone=f"CASE table_name {zone} END")).count()
+    """One job per table. Going over all their rows first also fills a cache, on which each job would else wait.
+
+    Landings stay in the input, so a refresh parses many rows that were merged before. Merging the very same rows
+    again changes nothing, so a day's landings are compared with the stored rows only if their digest is new.
+    """
+    digests, tags, unmerged = _daily_digests(entries, tables), {}, {}
+    for table, version in lake.versions(tables).items():
+        held = {name: tag for name, tag in (version.tags if version else {}).items() if name.startswith(_DIGEST_TAG)}
+        found = digests[table.name]
+        merged = [f"{day}L" for day, digest in found.items() if held.get(f"{_DIGEST_TAG}{day}") == digest]
+        tags[table] = held | {f"{_DIGEST_TAG}{day}": digest for day, digest in found.items()}
+        unmerged[table] = f"({_LANDING_DAY} IN ({', '.join(merged)})) IS NOT TRUE" if merged else "true"
+    zone = _by_table({table: table.zone(entries.schema) for table in tables})
+    counts = entries.where(f"accepted AND {_by_table(unmerged)}").groupBy("table_name", *exprs(zone=zone)).count()
     zones = defaultdict(dict)
     for name, number, rows in counts.collect():
         zones[name][number] = rows
-    return [partial(_upsert, lake, entries, table, run, zones[table.name]) for table in tables]
+    return [
+        partial(_upsert, lake, entries.where(unmerged[table]), table, run, zones[table.name], tags[table])
+        for table in tables
+    ]
+
+
+def _daily_digests(entries: DataFrame, tables: Sequence[BronzeTable]) -> dict[str, dict[int, str]]:
+    """For each table and day of landing, the number of accepted rows and the sum of their hashes, lineage included."""
+
+    def row_hash(table: BronzeTable) -> str:
+        # A hash passes over nulls, so it is also told which columns are null.
+        values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in (*table.columns, *table.lineage))
+        return f"xxhash64(xxhash64('{' '.join(table.columns)}'), {values})"
+
+    hashes = {"row_hash": _by_table({table: row_hash(table) for table in tables})}
+    sums = (
+        select_wide(entries.where("accepted AND landed_at IS NOT NULL"), ["table_name"], hashes)
+        .groupBy("table_name", *exprs(day=_LANDING_DAY))
+        .agg(*exprs(digest="concat(count(*), ':', sum(CAST(row_hash AS decimal(20))))"))
+    )
+    digests = defaultdict(dict)
+    for name, day, digest in sums.collect():
+        digests[name][day] = digest
+    return digests
+
+
+def _by_table(choices: Mapping[BronzeTable, str]) -> str:
+    """The expression given for the entry's table; null for other tables."""
+    cases = " ".join(f"WHEN '{table.name}' THEN {sql}" for table, sql in choices.items())
+    return f"CASE table_name {cases} END"
 
 
-def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run, zones: Zones | None) -> None:
+def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run, zones: Zones | None, digests: Tags) -> None:
     table = lake.table(spec)
     if run.has_merged(table):
         return
     if run.should_stop():
         raise RunStopped(f"Stopped before merging {spec.full_name}")
-    tags = {"batch_id": run.batch_id} if run.batch_id else None
+    tags = {**digests, "batch_id": run.batch_id} if run.batch_id else digests
     table.upsert(versions(entries, spec), LATEST_LANDING, tags, tie_break=LAST_POSITION, zones=zones)
 
 
@@ -200,5 +246,6 @@ def _parsed_once(entries: DataFrame, input_bytes: int | None = None) -> Iterator
     else:
         with Folder.temporary(spark) as staging:
             path = f"{staging.path}/entries"
-            entries.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).partitionBy("table_name").parquet(path)
+            writer = entries.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).partitionBy("table_name")
+            writer.parquet(path, compression=COMPRESSION)
             yield spark.read.schema(entries.schema).parquet(path)
