@@ -204,6 +204,21 @@ def test_a_restart_merges_only_the_tables_that_a_stopped_refresh_left(landing, l
     assert (merged_twice(), rows_of(lake.read(silver.GOOGLE_DAILY), "steps")) == (13, [(250,)])
 
 
+def test_a_restart_parses_only_the_pages_of_tables_still_to_merge(landing, lake):
+    resting = page("daily-resting-heart-rate", daily_point("dailyRestingHeartRate", day(1), beatsPerMinute=60))
+    landing.land(google.INPUT, [steps_page(100), {"data_type": "steps", "payload": "{"}, resting])
+    tables = {"steps": bronze.GOOGLE.tables[0], "daily-resting-heart-rate": bronze.GOOGLE.tables[7]}
+    source, pages = replace(bronze.GOOGLE, tables=tuple(tables.values())), landing.inputs.read(google.INPUT)
+    asked = count()
+    with pytest.raises(bronze.RunStopped):
+        bronze.load(lake, source, source.entries(pages), run=bronze.Run("march", lambda: next(asked) >= 1))
+    (merged,) = (data_type for data_type, table in tables.items() if lake.table(table).version())
+    trap = f"IF(data_type = '{merged}', raise_error('parsed again'), payload) AS payload"
+    bronze.load(lake, source, source.entries(pages.selectExpr("* EXCEPT (payload)", trap)), run=bronze.Run("march"))
+    assert rows_of(reports.load_counts(lake, source), "items_read", "row_count") == [(1, 1)] * 2
+    assert rows_of(lake.read(source.quarantine), "payload") == [("{",)]
+
+
 def test_loading_again_changes_nothing_be_the_input_large_or_small(landing, lake):
     points = [daily_point("dailyRestingHeartRate", day(1), beatsPerMinute=60), {}]
     pages = [page("daily-resting-heart-rate", *points, page_id=1), {"page_id": 2, "data_type": "steps", "payload": "{"}]

@@ -206,17 +206,17 @@ class Table:
             with cached(winners):
                 self._apply(base, self._news(self._rivals(base, winners), winners, precedence, order), tags)
 
-    def insert_missing(self, rows: DataFrame) -> None:
+    def insert_missing(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Add those of `rows`, which must be unique by key, whose key is not stored."""
         base = self.version()
         if base is None:
-            self.replace_by_zone(rows)
+            self.replace_by_zone(rows, tags)
             return
         with cached(rows):
             zones = self.zones_of(rows)
             stored = self.read(base, zones if self._fixes_zone(self.spec.key) else None)
             with cached(without_keys(rows, stored.select(*self.spec.key))) as missing:
-                self._rewrite(base, set(), missing, None, None)
+                self._rewrite(base, set(), missing, None, tags)
 
     def replace_matching(self, scope: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
         """Drop the stored rows that equal a row of `scope` in its columns, and add `rows`."""

@@ -56,6 +56,10 @@ class Run:
     batch_id: str | None = None
     should_stop: Callable[[], bool] = lambda: False
 
+    @property
+    def tags(self) -> Tags:
+        return {"batch_id": self.batch_id} if self.batch_id else {}
+
     def has_merged(self, table: Table) -> bool:
         stored = self.batch_id and table.version()
         return bool(stored) and stored.tags.get("batch_id") == self.batch_id
@@ -66,12 +70,16 @@ UNNAMED_RUN = Run()
 
 @dataclass(frozen=True)
 class Source:
-    """A provider's input table, its parsers, and the bronze tables that it feeds."""
+    """A provider's input table, its parsers, and the bronze tables that it feeds.
+
+    `feeding` gives a condition that holds for all entries of some tables, and that needs no payload to be parsed.
+    """
 
     name: str
     entries: Callable[[DataFrame], DataFrame]
     verdicts: Callable[[DataFrame], DataFrame]
     tables: tuple[BronzeTable, ...]
+    feeding: Callable[[Sequence[BronzeTable]], str] = lambda _tables: "true"
 
     @property
     def owner(self) -> str:
@@ -93,7 +101,7 @@ class Source:
 WEATHER = Source(weather.INPUT, weather.entries, weather.verdicts, (weather.DAILY,))
 WITHINGS = Source(withings.INPUT, withings.entries, withings.verdicts, (withings.GROUPS,))
 APPLE = Source(apple.INPUT, apple.entries, apple.verdicts, apple.TABLES)
-GOOGLE = Source(google.INPUT, google.entries, google.verdicts, tuple(metric.table for metric in METRICS))
+GOOGLE = Source(google.INPUT, google.entries, google.verdicts, tuple(metric.table for metric in METRICS), google.feeding)
 SOURCES = (WEATHER, WITHINGS, APPLE, GOOGLE)
 
 
@@ -125,17 +133,25 @@ def load(
 
     With `strict`, a provider's error is quarantined and then raised before anything is merged. Give
     `input_bytes` if the entries come from files that Spark does not scan itself.
+
+    A restarted `run` that has stored its quarantine and receipts parses only the landings of the tables still to merge.
     """
+    tables = tables or source.tables
+    audits = {source.quarantine: quarantine, source.receipts: _write_receipts}
+    if not strict and run.batch_id and all(run.has_merged(lake.table(spec)) for spec in audits):
+        tables = [table for table in tables if not run.has_merged(lake.table(table))]
+        if not tables:
+            return
+        entries, audits = entries.where(source.feeding(tables)), {}
     with _parsed_once(entries, input_bytes) as batch:
         if strict and (failed := batch.where(f"reason = '{PROVIDER_ERROR}'").first()):
             quarantine(lake, source, batch)
             raise ProviderError(f"Landing {failed.landing_id} of {source.name} has status {failed.error_code}")
-        merges = _merges(lake, batch, tables or source.tables, run)
-        audits = [partial(job, lake, source, batch) for job in (quarantine, _write_receipts)]
-        run_together(lake.spark, merges + audits)
+        merges = _merges(lake, batch, tables, run)
+        run_together(lake.spark, merges + [partial(job, lake, source, batch, run.tags) for job in audits.values()])
 
 
-def quarantine(lake: Lake, source: Source, entries: DataFrame) -> None:
+def quarantine(lake: Lake, source: Source, entries: DataFrame, tags: Tags | None = None) -> None:
     """Set aside what was rejected, with its text unchanged. What is already there is not added again."""
     rejected = entries.where("reason IS NOT NULL").selectExpr(
         source.owner,
@@ -147,10 +163,10 @@ def quarantine(lake: Lake, source: Source, entries: DataFrame) -> None:
         "error_code",
         "rejected_text AS payload",
     )
-    lake.table(source.quarantine).insert_missing(first_per_key(rejected, source.quarantine.key, "reason"))
+    lake.table(source.quarantine).insert_missing(first_per_key(rejected, source.quarantine.key, "reason"), tags)
 
 
-def _write_receipts(lake: Lake, source: Source, entries: DataFrame) -> None:
+def _write_receipts(lake: Lake, source: Source, entries: DataFrame, tags: Tags) -> None:
     # Positions are dense, and equal in all copies of a landing, so copies count once.
     receipts = entries.groupBy(*source.receipts.key).agg(
         *exprs(
@@ -161,14 +177,14 @@ def _write_receipts(lake: Lake, source: Source, entries: DataFrame) -> None:
     )
     table, landing = lake.table(source.receipts), source.receipts.key[:-1]
     if table.version() is None:
-        table.replace_by_zone(receipts)
+        table.replace_by_zone(receipts, tags)
         return
     # A file may be replaced under the same landing. Its receipts are then replaced too, and no others are.
     with cached(receipts):
         stored = with_keys(table.read(zones=table.zones_of(receipts)), receipts.select(*landing))
         unmatched = union_all([stored, receipts]).groupBy(receipts.columns).count().where("count = 1")
         with cached(unmatched.select(*landing)) as differing:
-            table.replace_matching(differing, with_keys(receipts, differing))
+            table.replace_matching(differing, with_keys(receipts, differing), tags)
 
 
 def _merges(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable], run: Run) -> list[Callable[[], None]]:
@@ -227,7 +243,7 @@ def _upsert(lake: Lake, entries: DataFrame, spec: BronzeTable, run: Run, zones:
         return
     if run.should_stop():
         raise RunStopped(f"Stopped before merging {spec.full_name}")
-    tags = {**digests, "batch_id": run.batch_id} if run.batch_id else digests
+    tags = {**digests, **run.tags}
     table.upsert(versions(entries, spec), LATEST_LANDING, tags, tie_break=LAST_POSITION, zones=zones)
 
 

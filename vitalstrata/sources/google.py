@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from vitalstrata.functions import quoted
 from vitalstrata.functions.ids import content_hash, name_or
 from vitalstrata.functions.numbers import decimal_text, number, whole_number
+from vitalstrata.lake import TableSpec
 from vitalstrata.operators.frames import first_per_key
 from vitalstrata.sources.entries import LATEST_FIRST, LINEAGE, REJECTION, explode_items, rejection, select_wide
 from vitalstrata.sources.google_metrics import METRICS, TEXT, TIME, Hashed, Kind, Metric
@@ -37,6 +38,11 @@ def is_of(*metrics: Metric) -> str:
     return f"data_type IN ({', '.join(quoted(metric.data_type) for metric in metrics)})"
 
 
+def feeding(tables: Sequence[TableSpec]) -> str:
+    """The condition that a page or point feeds one of `tables`."""
+    return is_of(*(metric for metric in METRICS if metric.table in tables))
+
+
 def entries(pages: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """One entry per point, with `data_type` and the bronze columns of all `metrics`; foreign ones are null."""
     kinds, paths = _columns(metrics)
