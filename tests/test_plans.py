@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparing import assert_same_rows
 from vitalstrata.analytics import rollups, weight
+from vitalstrata.analytics.heart_rate import high_rate_pieces
 from vitalstrata.operators.frames import scanned_bytes
 from vitalstrata.operators.robust_lines import shard_lines
 from vitalstrata.plans import unstored
@@ -86,3 +88,13 @@ def test_a_backfill_rolls_up_only_the_samples_that_were_asked_for(plan_of):
     plan = plan_of(lambda inputs: rollups.backfill(inputs.read("rollup_requests"), inputs.read(heart_rate.INPUT)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sample_time,", plan)
     assert "LeftSemi" in plan
+
+
+@pytest.mark.parametrize("step", [heart_rate.samples, high_rate_pieces])
+def test_more_samples_are_dealt_over_more_tasks(spark, sample_folder, monkeypatch, step):
+    readings = heart_rate.readings(Inputs(spark, sample_folder).read(heart_rate.INPUT))
+    in_few_tasks = step(readings)
+    for tasks in (10, 20):
+        monkeypatch.setattr("vitalstrata.operators.frames.STORED_BYTES_PER_TASK", scanned_bytes(readings) // tasks + 1)
+        assert step(readings).selectExpr("spark_partition_id()").distinct().count() == tasks
+    assert_same_rows(step(readings), in_few_tasks)

@@ -16,6 +16,7 @@ from vitalstrata.functions.times import (
     slot_number,
     slot_start,
 )
+from vitalstrata.operators.frames import bounded_tasks
 from vitalstrata.operators.runs import label_runs
 from vitalstrata.sources.heart_rate import readings, samples
 
@@ -186,11 +187,12 @@ def high_rate_pieces(distinct_samples: DataFrame) -> DataFrame:
     low_time = f"IF(bpm < {HIGH_BPM}, sample_time, NULL)"
     slot = "OVER (PARTITION BY slot_start, subject_id)"
     side = "CASE WHEN sample_time > last_low THEN 1 WHEN sample_time >= first_low THEN 0 ELSE -1 END"
+    slotted = distinct_samples.select("subject_id", "sample_time", "bpm", *exprs(slot_start=start))
+    key, tasks = ("slot_start", "subject_id"), bounded_tasks(distinct_samples)
+    # All three steps below work within a slot, so they can share one shuffle.
+    dealt = slotted.repartition(tasks, *key) if tasks else slotted.repartition(*key)
     return (
-        distinct_samples.select("subject_id", "sample_time", "bpm", *exprs(slot_start=start))
-        # All three steps below work within a slot, so they can share one shuffle.
-        .repartition("slot_start", "subject_id")
-        .groupBy("slot_start", "subject_id", "sample_time")
+        dealt.groupBy(*key, "sample_time")
         .agg(*exprs(bpm="max(bpm)"))
         .selectExpr("*", f"min({low_time}) {slot} AS first_low", f"max({low_time}) {slot} AS last_low")
         .groupBy("subject_id", "slot_start", *exprs(side=side))

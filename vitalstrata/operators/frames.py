@@ -1,5 +1,6 @@
 """Small building blocks for combining and shaping DataFrames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
 MAX_SETTINGS = 1_000
+# Over half a million narrow rows, which fill some hundred megabytes once they are hashed and sorted.
+STORED_BYTES_PER_TASK = 4 << 20
+# Beyond this the session's own number of partitions holds. Spark gives rows of unknown size a far larger one.
+MAX_TASKS = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,6 +53,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def bounded_tasks(rows: DataFrame) -> int | None:
+    """How many tasks it takes to give each STORED_BYTES_PER_TASK of `rows`; None if the cores do, or it is unknown.
+
+    Spark sizes tasks by compressed bytes, of which narrow rows have too few to tell the memory that they need.
+    """
+    tasks = math.ceil(scanned_bytes(rows) / STORED_BYTES_PER_TASK)
+    return tasks if rows.sparkSession.sparkContext.defaultParallelism < tasks <= MAX_TASKS else None
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int, place: str = "place") -> DataFrame:
     """The first `count` rows of each key under the SQL sort `order`, numbered from 1 in column `place`.
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from vitalstrata.operators.frames import bounded_tasks
+
 INPUT = "heart_rate_samples"
 
 # Rows that agree in these columns, nulls included, are the same sample, whichever platform sent them.
@@ -14,5 +16,6 @@ def readings(rows: DataFrame) -> DataFrame:
 
 
 def samples(rows: DataFrame) -> DataFrame:
-    """Each sample once."""
-    return readings(rows).distinct()
+    """Each sample once. A large input is dealt out first, or a task would hash every sample of its split."""
+    found, tasks = readings(rows), bounded_tasks(rows)
+    return (found.repartition(tasks, *IDENTITY) if tasks else found).distinct()
