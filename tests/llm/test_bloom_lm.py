@@ -76,6 +76,21 @@ def test_probing_at_the_shards_gives_the_scores_of_a_broadcast(spark, chance):
         assert rows_of(bloom_lm.score(docs, model, max_broadcast_bytes=0)) == rows_of(bloom_lm.score(docs, model))
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_large_model_reaches_the_executors_without_being_collected(spark, chance, monkeypatch, mounted):
+    docs = documents(spark, [prose(chance, 100) for _ in range(20)])
+    model = bloom_lm.train(docs, shard_bytes=3000)
+    with monkeypatch.context() as remote:
+        remote.setattr(bloom_lm, "mounted_folder", lambda *_: None)
+        broadcast = rows_of(bloom_lm.score(docs, model))
+    if not mounted:
+        monkeypatch.setattr(bloom_lm, "mounted_folder", lambda *_: None)
+    monkeypatch.setattr(bloom_lm, "MAX_COLLECTED_BYTES", model.size_bytes - 1)
+    for method in ("toLocalIterator", "collect"):
+        monkeypatch.setattr(model.shards, method, lambda: pytest.fail("The shards were collected"))
+    assert rows_of(bloom_lm.score(docs, model)) == broadcast
+
+
 def test_counts_that_travel_by_way_of_wider_ranges_give_the_same_model(spark, chance, monkeypatch):
     docs = documents(spark, [prose(chance, 100) for _ in range(100)])
     direct = bloom_lm.train(docs, shard_bytes=2000)

@@ -7,26 +7,29 @@ A count is read back by probing level after level until one is absent. Errors ar
 The probability of a token after a context h is (c(h, token) + a * p) / (c(h) + a), where p is its probability after
 the next shorter context. The strength a grows as a power of c(h), as the number of different followers does.
 
-The filter is built in shards. A model of checked size is broadcast; a larger one stays where it is, and the probes
-travel to it. Both ways give the same scores.
+The filter is built in shards. Every executor maps a model of checked size; a larger one stays where it is, and the
+probes travel to it. Both ways give the same scores.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vitalstrata.llm.shards import SharedBytes, visit_shards
+from vitalstrata.llm.shards import SharedBytes, mounted_folder, store_file, view_of, visit_shards
 from vitalstrata.llm.texts import Words, bounded_batches, offsets_of, runs, scramble
 from vitalstrata.session import materialize
 
 MAX_BROADCAST_BYTES = 512 << 20
+# Without a mounted folder a model reaches the executors by way of this process, which only a small one may.
+MAX_COLLECTED_BYTES = 32 << 20
 _BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
 _BITS_PER_PROBE = 4
 _MAX_LEVEL = 62
@@ -109,10 +112,10 @@ def train(docs: DataFrame, order: int = 3, bits_per_entry: int = 8, shard_bytes:
         blobs = {"cells": cells.tobytes(), "words": words.tobytes(), "counts": word_counts.tobytes()}
         return pa.Table.from_pylist([{"shard": parts["shard"][0].as_py(), **blobs, "tokens": int(word_counts.sum())}])
 
-    partial = docs.select("text").mapInArrow(count_batches, _PARTIAL_COUNTS)
+    counts = docs.select("text").mapInArrow(count_batches, _PARTIAL_COUNTS)
     if ranges != layout:
-        partial = partial.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(relay, _PARTIAL_COUNTS)
-    shards = materialize(partial.groupBy("shard").applyInArrow(build_shard, _SHARDS))
+        counts = counts.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(relay, _PARTIAL_COUNTS)
+    shards = materialize(counts.groupBy("shard").applyInArrow(build_shard, _SHARDS))
     sums = shards.select(F.sum("tokens"), F.sum(F.length("words")), F.sum(F.length("cells"))).first()
     tokens, word_bytes, cell_bytes = (total or 0 for total in sums)
     summary = replace(layout, tokens=tokens, vocabulary=word_bytes // 8)
@@ -130,20 +133,28 @@ def score(
     n_known counts the tokens seen in training, and base_score is the log10 probability under exact single-token
     counts, each raised by a half. Each row gives one row, whatever its doc_id; a null or blank text is just its end
     token. Other columns are ignored.
+
+    A model of up to `max_broadcast_bytes` is written to the shared folder by the tasks that hold it, and stays there.
     """
     summary, smoothing = model.summary, smoothing or Smoothing()
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    if model.size_bytes > max_broadcast_bytes:
+    folder = mounted_folder(docs.sparkSession, "language-model")
+    if model.size_bytes > max_broadcast_bytes or (not folder and model.size_bytes > MAX_COLLECTED_BYTES):
         return _score_at_shards(texts, model, smoothing)
-    # One broadcast per shard, so that this process never holds more than a few.
-    context, shipped = docs.sparkSession.sparkContext, {}
-    for row in model.shards.toLocalIterator():
+
+    def ship(store: Callable[[bytes], str | SharedBytes], row: Row) -> tuple[int, tuple]:
         spans = pairwise(accumulate((len(row[name]) for name in _ARRAYS), initial=0))
-        data = SharedBytes(context, b"".join(row[name] for name in _ARRAYS))
-        shipped[row["shard"]] = data, dict(zip(_ARRAYS, starmap(slice, spans), strict=True))
+        data = store(b"".join(row[name] for name in _ARRAYS))
+        return row["shard"], (data, dict(zip(_ARRAYS, starmap(slice, spans), strict=True)))
+
+    if folder:
+        shipped = model.shards.rdd.map(partial(ship, partial(store_file, folder))).collectAsMap()
+    else:
+        broadcast = partial(SharedBytes, docs.sparkSession.sparkContext)
+        shipped = dict(ship(broadcast, row) for row in model.shards.toLocalIterator())
 
-    def opened(data: SharedBytes, spans: dict[str, slice]) -> dict[str, memoryview]:
-        whole = data.view()
+    def opened(data: str | SharedBytes, spans: dict[str, slice]) -> dict[str, memoryview]:
+        whole = view_of(data)
         return {name: whole[span] for name, span in spans.items()}
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,17 +1,22 @@
 """Bringing an index and its questions together: a small index goes to every executor, a large one is visited."""
 
 import mmap
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstrata.lake.folders import Folder
 from vitalstrata.llm.texts import runs
 from vitalstrata.operators.frames import union_all
+from vitalstrata.session import scratch_path
 
 Search = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
@@ -40,6 +45,28 @@ class SharedBytes:
         return memoryview(stored)[start : start + self._size]
 
 
+def store_file(folder: str, data: bytes) -> str:
+    """Write `data` into a `mounted_folder` and return its path, which is a new one for each attempt of a task."""
+    path = Path(folder, uuid.uuid4().hex)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(data)
+    return str(path)
+
+
+def view_of(stored: str | SharedBytes) -> memoryview:
+    """The bytes of a stored file or a broadcast, read-only. All Python workers of a machine share one copy."""
+    if not isinstance(stored, str):
+        return stored.view()
+    with open(stored, "rb") as file:
+        return memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+
+
+def mounted_folder(spark: SparkSession, purpose: str) -> str | None:
+    """An unused path in the shared folder, if tasks can open that as plain files."""
+    address = urlsplit(Folder(spark, scratch_path(spark, purpose)).uri)
+    return unquote(address.path) if address.scheme == "file" else None
+
+
 def visit_shards(residents: DataFrame, visitors: DataFrame, search: Search, schema: str, shards: int) -> DataFrame:
     """Call `search(residents, visitors)` once for each `shard` that has residents, and return the rows it yields.
 
