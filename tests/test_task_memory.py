@@ -3,10 +3,11 @@
 import pytest
 
 from vitalstrata.plans import bronze
-from vitalstrata.queries import loads
+from vitalstrata.queries import loads, operations
 
 STAGING_QUERIES = [
     loads.google_load,
+    operations.refresh_all,
 ]
 
 
