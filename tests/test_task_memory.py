@@ -8,6 +8,7 @@ from vitalstrata.queries import loads, operations
 STAGING_QUERIES = [
     loads.google_load,
     operations.refresh_all,
+    operations.refresh_group_isolation,
 ]
 
 
