@@ -3,12 +3,13 @@
 import pytest
 
 from vitalstrata.plans import bronze
-from vitalstrata.queries import loads, operations
+from vitalstrata.queries import layers, loads, operations
 
 STAGING_QUERIES = [
     loads.google_load,
     operations.refresh_all,
     operations.refresh_group_isolation,
+    layers.silver_google_daily,
 ]
 
 
