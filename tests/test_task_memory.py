@@ -10,6 +10,7 @@ STAGING_QUERIES = [
     operations.refresh_all,
     operations.refresh_group_isolation,
     layers.silver_google_daily,
+    layers.lake_sql_monthly_summary,
 ]
 
 
