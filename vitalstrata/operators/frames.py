@@ -13,6 +13,8 @@ from pyspark.sql.types import DateType, StructType
 MAX_SETTINGS = 1_000
 # Over half a million narrow rows, which fill some hundred megabytes once they are hashed and sorted.
 STORED_BYTES_PER_TASK = 4 << 20
+# About as much memory in whole rows of a table.
+ROWS_PER_TASK = 200_000
 # Beyond this the session's own number of partitions holds. Spark gives rows of unknown size a far larger one.
 MAX_TASKS = 100_000
 
@@ -62,6 +64,16 @@ def bounded_tasks(rows: DataFrame) -> int | None:
     return tasks if rows.sparkSession.sparkContext.defaultParallelism < tasks <= MAX_TASKS else None
 
 
+def dealt_by_key(rows: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:
+    """Shuffle many rows by `key` into tasks of a fixed size, so that more rows take more tasks and not larger ones.
+
+    Grouping or ranking them by that key needs no further shuffle. Give their `count` if it is known; otherwise
+    their stored size decides. Rows that the cores can share are returned as they are.
+    """
+    tasks = (bounded_tasks(rows) or 0) if count is None else math.ceil(count / ROWS_PER_TASK)
+    return rows.repartition(tasks, *key) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int, place: str = "place") -> DataFrame:
     """The first `count` rows of each key under the SQL sort `order`, numbered from 1 in column `place`.
 

@@ -1,9 +1,9 @@
 """Loading parsed entries into the lake: keyed upserts, the quarantine, and a receipt for every landing."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from vitalstrata.functions import exprs
 from vitalstrata.functions.times import DAY, slot_number
 from vitalstrata.lake import Lake, Table, TableSpec
 from vitalstrata.lake.folders import Folder
-from vitalstrata.lake.table import COMPRESSION, Tags, Zones
+from vitalstrata.lake.table import COMPRESSION, Tags, Version, Zones
 from vitalstrata.operators.frames import first_per_key, scanned_bytes, union_all, with_keys
 from vitalstrata.session import cached, run_together
 from vitalstrata.sources import apple, google, weather, withings
@@ -20,6 +20,7 @@ from vitalstrata.sources.entries import (
     LAST_POSITION,
     LATEST_LANDING,
     MISSING_KEY,
+    PARSER_VERSION,
     PROVIDER_ERROR,
     BronzeTable,
     select_wide,
@@ -32,9 +33,11 @@ MAX_CACHED_BYTES_PER_CORE = 6 << 20
 # A task that writes them out buffers at most this much for each table.
 STAGED_ROW_GROUP_BYTES = 16 << 20
 
-# A table's tag of this name and a day's number holds the digest of the rows last merged from that day's landings.
+# A table's tag of this name and a day's number holds the digest of what it last took from that day's landings.
 _DIGEST_TAG = "landed_"
 _LANDING_DAY = slot_number("landed_at", DAY)
+_ALL_DAYS = "true"
+_DIGEST = "concat(count(*), ':', sum(CAST(row_hash AS decimal(20))))"
 
 
 class ProviderError(RuntimeError):
@@ -50,11 +53,13 @@ class Run:
     """Makes a load resumable and stoppable.
 
     `batch_id` names the set of landings being loaded. It is published with each table's merge, so a restart
-    under the same id skips the tables that are done. `should_stop` is asked before every merge.
+    under the same id skips the tables that are done. `should_stop` is asked before every merge. `digests` are the
+    `landing_digests` of what is being loaded, if they are known.
     """
 
     batch_id: str | None = None
     should_stop: Callable[[], bool] = lambda: False
+    digests: Mapping[int, str] | None = None
 
     @property
     def tags(self) -> Tags:
@@ -119,6 +124,38 @@ def merge(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable]) -> None
         run_together(lake.spark, _merges(lake, batch, tables, UNNAMED_RUN))
 
 
+def load_landings(
+    lake: Lake, source: Source, landings: DataFrame, *, strict: bool = False, run: Run = UNNAMED_RUN
+) -> None:
+    """Parse and `load` a source's landings. All are read, but a day that was loaded as it is now is not parsed again.
+
+    A `strict` load parses every day, since an old provider's error stops it too.
+    """
+    digests = landing_digests(source, landings)
+    if not strict and (is_due := not_yet_loaded(lake, source, digests)) != _ALL_DAYS:
+        # The new days tend to lie in a few of the files, whose tasks would do all the parsing.
+        tasks = max(lake.spark.sparkContext.defaultParallelism, landings.rdd.getNumPartitions())
+        landings = landings.where(is_due).repartition(tasks, *landings.drop("payload").columns)
+    load(lake, source, source.entries(landings), strict=strict, run=replace(run, digests=digests))
+
+
+def landing_digests(source: Source, *landings: DataFrame) -> dict[int, str]:
+    """For each day of landing, a digest of all columns of its landings and of what they are parsed into."""
+    layout = " ".join(name for table in source.tables for name in (table.name, *table.columns))
+    hashes = union_all(
+        rows.where("landed_at IS NOT NULL").select(
+            *exprs(day=_LANDING_DAY, row_hash=_row_hash(f"{PARSER_VERSION} {layout}", rows.columns))
+        )
+        for rows in landings
+    )
+    return dict(hashes.groupBy("day").agg(*exprs(digest=_DIGEST)).collect())
+
+
+def not_yet_loaded(lake: Lake, source: Source, digests: Mapping[int, str]) -> str:
+    """The condition that a landing's day has a digest that is new to a table, the quarantine or the receipts."""
+    return _on_new_days(digests, lake.versions([*source.tables, source.quarantine, source.receipts]).values())
+
+
 def load(
     lake: Lake,
     source: Source,
@@ -147,8 +184,11 @@ def load(
         if strict and (failed := batch.where(f"reason = '{PROVIDER_ERROR}'").first()):
             quarantine(lake, source, batch)
             raise ProviderError(f"Landing {failed.landing_id} of {source.name} has status {failed.error_code}")
-        merges = _merges(lake, batch, tables, run)
-        run_together(lake.spark, merges + [partial(job, lake, source, batch, run.tags) for job in audits.values()])
+        jobs = _merges(lake, batch, tables, run)
+        for spec, audit in audits.items():
+            digests = {} if run.digests is None else _digest_tags(lake.table(spec).version(), run.digests)
+            jobs.append(partial(audit, lake, source, batch, {**digests, **run.tags}))
+        run_together(lake.spark, jobs)
 
 
 def quarantine(lake: Lake, source: Source, entries: DataFrame, tags: Tags | None = None) -> None:
@@ -190,16 +230,14 @@ def _write_receipts(lake: Lake, source: Source, entries: DataFrame, tags: Tags)
 def _merges(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable], run: Run) -> list[Callable[[], None]]:
     """One job per table. Going over all their rows first also fills a cache, on which each job would else wait.
 
-    Landings stay in the input, so a refresh parses many rows that were merged before. Merging the very same rows
+    Landings stay in the input, so a load may parse many rows that were merged before. Merging the very same rows
     again changes nothing, so a day's landings are compared with the stored rows only if their digest is new.
     """
-    digests, tags, unmerged = _daily_digests(entries, tables), {}, {}
+    digests = _daily_digests(entries, tables) if run.digests is None else {table.name: run.digests for table in tables}
+    tags, unmerged = {}, {}
     for table, version in lake.versions(tables).items():
-        held = {name: tag for name, tag in (version.tags if version else {}).items() if name.startswith(_DIGEST_TAG)}
-        found = digests[table.name]
-        merged = [f"{day}L" for day, digest in found.items() if held.get(f"{_DIGEST_TAG}{day}") == digest]
-        tags[table] = held | {f"{_DIGEST_TAG}{day}": digest for day, digest in found.items()}
-        unmerged[table] = f"({_LANDING_DAY} IN ({', '.join(merged)})) IS NOT TRUE" if merged else "true"
+        tags[table] = _digest_tags(version, digests[table.name])
+        unmerged[table] = _on_new_days(digests[table.name], [version])
     zone = _by_table({table: table.zone(entries.schema) for table in tables})
     counts = entries.where(f"accepted AND {_by_table(unmerged)}").groupBy("table_name", *exprs(zone=zone)).count()
     zones = defaultdict(dict)
@@ -211,19 +249,36 @@ def _merges(lake: Lake, entries: DataFrame, tables: Sequence[BronzeTable], run:
     ]
 
 
-def _daily_digests(entries: DataFrame, tables: Sequence[BronzeTable]) -> dict[str, dict[int, str]]:
-    """For each table and day of landing, the number of accepted rows and the sum of their hashes, lineage included."""
+def _digest_tags(version: Version | None, digests: Mapping[int, str]) -> Tags:
+    """The digests that a table holds once it has taken these in."""
+    held = {name: tag for name, tag in (version.tags if version else {}).items() if name.startswith(_DIGEST_TAG)}
+    return held | {f"{_DIGEST_TAG}{day}": digest for day, digest in digests.items()}
+
+
+def _on_new_days(digests: Mapping[int, str], stored: Collection[Version | None]) -> str:
+    """The condition that a row did not land on a day whose digest all of the `stored` tables hold."""
+    known = [
+        f"{day}L"
+        for day, digest in digests.items()
+        if all(version and version.tags.get(f"{_DIGEST_TAG}{day}") == digest for version in stored)
+    ]
+    return f"({_LANDING_DAY} IN ({', '.join(known)})) IS NOT TRUE" if known else _ALL_DAYS
 
-    def row_hash(table: BronzeTable) -> str:
-        # A hash passes over nulls, so it is also told which columns are null.
-        values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in (*table.columns, *table.lineage))
-        return f"xxhash64(xxhash64('{' '.join(table.columns)}'), {values})"
 
-    hashes = {"row_hash": _by_table({table: row_hash(table) for table in tables})}
+def _row_hash(layout: str, columns: Sequence[str]) -> str:
+    # A hash passes over nulls, so it is also told which columns are null.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return f"xxhash64(xxhash64('{layout}'), {values})"
+
+
+def _daily_digests(entries: DataFrame, tables: Sequence[BronzeTable]) -> dict[str, dict[int, str]]:
+    """For each table and day of landing, the number of accepted rows and the sum of their hashes, lineage included."""
+    row_hashes = {table: _row_hash(" ".join(table.columns), (*table.columns, *table.lineage)) for table in tables}
+    hashes = {"row_hash": _by_table(row_hashes)}
     sums = (
         select_wide(entries.where("accepted AND landed_at IS NOT NULL"), ["table_name"], hashes)
         .groupBy("table_name", *exprs(day=_LANDING_DAY))
-        .agg(*exprs(digest="concat(count(*), ':', sum(CAST(row_hash AS decimal(20))))"))
+        .agg(*exprs(digest=_DIGEST))
     )
     digests = defaultdict(dict)
     for name, day, digest in sums.collect():

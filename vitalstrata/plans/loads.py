@@ -1,13 +1,16 @@
 """Loads that go beyond a plain merge: from files, from a registry, with outcomes per row, with a growing schema."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, TableSpec
-from vitalstrata.operators.frames import literal_rows, scanned_bytes
+from vitalstrata.operators.frames import literal_rows, scanned_bytes, union_all
 from vitalstrata.plans import bronze
 from vitalstrata.session import cached, materialize
 from vitalstrata.sources import apple, records, registry, withings
+from vitalstrata.sources.file_listing import with_checksum
 
 SYNCED_RECORDS = TableSpec(
     "bronze",
@@ -24,13 +27,26 @@ EXPORT_BYTES_PER_TASK = 64 << 20
 def load_exports(
     lake: Lake, files: DataFrame, landed: DataFrame | None = None, run: bronze.Run = bronze.UNNAMED_RUN
 ) -> None:
-    """Load a stored listing of export files, and any exports that `landed` as rows, in one merge."""
+    """Load a stored listing of export files, and any exports that `landed` as rows, in one merge.
+
+    Every file is read, so one that was replaced is noticed whatever its size and time. A day whose exports were
+    all loaded as they are now is not parsed again.
+    """
+    tables = [] if landed is None else [landed]
+    listed, _ = _dealt_by_size(files)
+    digests = bronze.landing_digests(bronze.APPLE, with_checksum(listed), *tables)
+    is_due = bronze.not_yet_loaded(lake, bronze.APPLE, digests)
+    due, total_bytes = _dealt_by_size(files.where(is_due))
+    entries = union_all([apple.file_entries(due), *(apple.entries(rows.where(is_due)) for rows in tables)])
+    total_bytes += sum(map(scanned_bytes, tables))
+    bronze.load(lake, bronze.APPLE, entries, run=replace(run, digests=digests), input_bytes=total_bytes)
+
+
+def _dealt_by_size(files: DataFrame) -> tuple[DataFrame, int]:
+    """The files whose path says whose they are, dealt over enough tasks, and the size of all files."""
     (total_bytes,) = files.selectExpr("coalesce(sum(size_bytes), 0)").first()
-    tasks = max(lake.spark.sparkContext.defaultParallelism, total_bytes // EXPORT_BYTES_PER_TASK)
-    entries = apple.file_entries(files.dropna().repartition(tasks, "uri"))
-    if landed is not None:
-        entries, total_bytes = entries.unionByName(apple.entries(landed)), total_bytes + scanned_bytes(landed)
-    bronze.load(lake, bronze.APPLE, entries, run=run, input_bytes=total_bytes)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // EXPORT_BYTES_PER_TASK)
+    return files.dropna().repartition(tasks, "uri"), total_bytes
 
 
 def load_export_folder(lake: Lake, folder: str) -> DataFrame:

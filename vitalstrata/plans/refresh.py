@@ -190,7 +190,7 @@ def _up_to_silver(lake: Lake, inputs: Inputs, source: Source, run: Run = bronze.
 def _load(lake: Lake, inputs: Inputs, source: Source, run: Run, strict: bool = False) -> None:
     """Phone exports are made by hand. They come as rows, as files or both, and they alone may not have come at all."""
     if source is not bronze.APPLE:
-        bronze.load(lake, source, source.entries(inputs.read(source.name)), strict=strict, run=run)
+        bronze.load_landings(lake, source, inputs.read(source.name), strict=strict, run=run)
         return
     files, landed = inputs.export_files(), inputs.read(source.name) if inputs.holds_table(source.name) else None
     if files is not None:
@@ -198,7 +198,7 @@ def _load(lake: Lake, inputs: Inputs, source: Source, run: Run, strict: bool = F
         return
     if landed is None:
         log.warning("No phone export has landed in %s", inputs.folder)
-    bronze.load(lake, source, source.entries(inputs.empty(source.name) if landed is None else landed), run=run)
+    bronze.load_landings(lake, source, inputs.empty(source.name) if landed is None else landed, run=run)
 
 
 def _failing_rows(lake: Lake, group: str, models: Sequence[Model]) -> DataFrame:

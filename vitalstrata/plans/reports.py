@@ -1,14 +1,15 @@
 """Reports on what loads have read and stored."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import DAY, HOUR, utc_date
-from vitalstrata.lake import Lake, TableSpec
+from vitalstrata.lake import Lake, Table, TableSpec
 from vitalstrata.lake.table import Version
 from vitalstrata.operators.frames import literal_rows, union_all
 from vitalstrata.plans import bronze
@@ -80,51 +81,38 @@ def table_changes(lake: Lake, before: Mapping[TableSpec, Version | None]) -> Dat
     """For each table, its rows then and now, and how many keys were added, removed or changed since `before`.
 
     Lineage does not count, and doubles within TOLERANCE are equal. Only the folders in which the two versions
-    differ are compared, for all tables in one shuffle.
+    differ are compared, each table in its own types.
     """
-
-    def sides(index: int, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-        table = lake.table(spec)
-        now = table.version()
-        old, new = table.differing(before[spec], now)
-        both = union_all([old.selectExpr("*", "true AS _old"), new.selectExpr("*", "false AS _old")])
-        compared = both.selectExpr(f"{index} AS index", "_old", *_comparable(spec, now.schema))
-        return compared, table.read(now).selectExpr(f"{index} AS index", "true AS stored")
-
-    opened = run_together(lake.spark, [partial(sides, index, spec) for index, spec in enumerate(before)])
-    compared, stored = zip(*opened, strict=True)
-    close = f"forall(zip_with(old.doubles, new.doubles, (a, b) -> a <=> b OR abs(a - b) <= {TOLERANCE}), same -> same)"
-    outcomes = (
-        union_all(compared)
-        .groupBy("index", "row_key")
-        .agg(*exprs(old="first(content) FILTER (WHERE _old)", new="first(content) FILTER (WHERE NOT _old)"))
-        .selectExpr(
-            "index",
-            "old IS NULL AS added",
-            "new IS NULL AS removed",
-            f"old IS NOT NULL AND new IS NOT NULL AND (old.exact <=> new.exact AND {close}) IS NOT TRUE AS changed",
-        )
+    counts = run_together(lake.spark, [partial(_count_changes, lake.table(spec), old) for spec, old in before.items()])
+    rows = [(spec.layer, spec.name, *own) for spec, own in zip(before, counts, strict=True)]
+    figures = ", ".join(f"rows_{name} bigint" for name in ("before", "after", "added", "removed", "changed"))
+    return literal_rows(lake.spark, rows, f"layer string, table_name string, {figures}")
+
+
+def _count_changes(table: Table, before: Version | None) -> tuple[int, ...]:
+    """Rows then and now, and keys added, removed and changed, of a table that holds each key once."""
+    spec, now = table.spec, table.version()
+    values = [field for field in now.schema if field.name not in (*spec.key, *spec.lineage)]
+    # A struct equals another with the same nulls.
+    old, new = (
+        rows.selectExpr(f"struct({', '.join(spec.key)}) AS _key", *(f"`{field.name}`" for field in values))
+        .selectExpr("xxhash64(_key) AS _hash", "*")
+        .alias(side)
+        for side, rows in zip(("old", "new"), table.differing(before, now), strict=True)
     )
-    names = [(index, spec.layer, spec.name) for index, spec in enumerate(before)]
-    counts = exprs(
-        rows_before="count_if(stored) - count_if(added) + count_if(removed)",
-        rows_after="count_if(stored)",
-        **{f"rows_{outcome}": f"count_if({outcome})" for outcome in ("added", "removed", "changed")},
-    )
-    listed = literal_rows(lake.spark, names, "index int, layer string, table_name string")
-    totals = union_all([listed.select("index"), outcomes, union_all(stored)]).groupBy("index").agg(*counts)
-    return listed.join(totals, "index").drop("index")
-
-
-def _comparable(spec: TableSpec, schema: StructType) -> tuple[str, str]:
-    """A row's key and content in types that all tables share."""
-    kinds = {field.name: field.dataType.typeName() for field in schema if field.name not in spec.lineage}
-
-    def texts(names: Iterable[str]) -> str:
-        values = (f"unix_micros(`{name}`)" if kinds[name] == "timestamp" else f"`{name}`" for name in names)
-        return f"CAST(array({', '.join(f'string({value})' for value in values)}) AS array<string>)"
-
-    exact = texts(name for name, kind in kinds.items() if kind != "double" and name not in spec.key)
-    doubles = ", ".join(f"`{name}`" for name, kind in kinds.items() if kind == "double")
-    content = f"struct({exact} AS exact, CAST(array({doubles}) AS array<double>) AS doubles)"
-    return f"{texts(spec.key)} AS row_key", f"{content} AS content"
+    # With the hash first, sorting for the join seldom has to look at the keys themselves.
+    paired = old.join(new, F.expr("old._hash = new._hash AND old._key = new._key"), "full")
+    unchanged = " AND ".join(map(_is_unchanged, values)) or "true"
+    added, removed, changed = paired.selectExpr(
+        "count_if(old._hash IS NULL)",
+        "count_if(new._hash IS NULL)",
+        f"count_if(old._hash = new._hash AND ({unchanged}) IS NOT TRUE)",
+    ).first()
+    stored = table.read(now).count()
+    return stored - added + removed, stored, added, removed, changed
+
+
+def _is_unchanged(field: StructField) -> str:
+    old, new = f"old.`{field.name}`", f"new.`{field.name}`"
+    close = f"abs({old} - {new}) <= {TOLERANCE}" if field.dataType.typeName() == "double" else "false"
+    return f"({old} <=> {new} OR {close})"

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from vitalstrata.lake import TableSpec
 from vitalstrata.operators.frames import first_per_key
 
+# Raise this when a parser comes to read a payload differently: the next refresh then parses all landings again.
+PARSER_VERSION = 1
+
 LINEAGE = ("landed_at", "landing_id", "position")
 REJECTION = ("reason", "error_code", "rejected_text")
 

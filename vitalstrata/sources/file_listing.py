@@ -4,6 +4,7 @@ Spark's own listing leaves out empty files, which deserve a verdict like any oth
 in one place. Here each level of folders is dealt out over the tasks before the next is listed.
 """
 
+import hashlib
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
@@ -14,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from vitalstrata.functions import quoted
 from vitalstrata.lake.folders import Folder
@@ -23,6 +25,7 @@ ship_with_jobs(__name__)
 
 # A folder is listed without a size.
 _LISTING = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+_CHECKSUM_CHUNK_BYTES = 256 << 10
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -52,6 +55,26 @@ def stream_files(reader: DataStreamReader, folder: str, name: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS uri", "length AS size_bytes", "modificationTime AS modified_at")
 
 
+def with_checksum(files: DataFrame) -> DataFrame:
+    """Add the SHA-256 `checksum` of the content at each `uri`. Files are read in chunks, so any size fits."""
+    return files.mapInArrow(_add_checksums, StructType([*files.schema]).add("checksum", "binary"))
+
+
+def _add_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        checksums = [_checksum(uri) for uri in batch.column("uri").to_pylist()]
+        yield batch.append_column("checksum", pa.array(checksums, pa.binary()))
+
+
+def _checksum(uri: str) -> bytes:
+    file_system, path = locate(uri)
+    digest = hashlib.sha256()
+    with file_system.open_input_file(path) as file:
+        while chunk := file.read(_CHECKSUM_CHUNK_BYTES):
+            digest.update(chunk)
+    return digest.digest()
+
+
 def _list_folders(batches: Iterator[pa.RecordBatch], name: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
