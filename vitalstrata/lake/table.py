@@ -24,7 +24,15 @@ from pyspark.sql.types import StructType
 from vitalstrata.functions import exprs
 from vitalstrata.functions.times import leading_date, utc_date
 from vitalstrata.lake.folders import Folder
-from vitalstrata.operators.frames import first_per_key, literal_rows, top_per_key, union_all, with_keys, without_keys
+from vitalstrata.operators.frames import (
+    dealt_by_key,
+    first_per_key,
+    literal_rows,
+    top_per_key,
+    union_all,
+    with_keys,
+    without_keys,
+)
 from vitalstrata.session import cached
 
 log = logging.getLogger(__name__)
@@ -188,10 +196,11 @@ class Table:
         On a tie the batch wins, and within it the first by `tie_break`. Only folders in which a row's values
         change are rewritten. New keys are appended, and a winner that differs in nothing but its lineage is noted
         in a narrow table beside this one. Columns that are new are added to the table and read as null in older
-        rows. Give the batch's `zones` if they are known.
+        rows. Give the batch's `zones` if they are known: they also tell how many tasks it takes.
         """
         base, order = self.version(), ", ".join(filter(None, (precedence, tie_break)))
-        winners = first_per_key(batch, self.spec.key, order)
+        size = sum((zones or {}).values())
+        winners = first_per_key(dealt_by_key(batch, self.spec.key, size), self.spec.key, order)
         if base is None and zones is None:
             self.replace_by_zone(winners, tags)
         elif base is None:
@@ -200,11 +209,12 @@ class Table:
             self._keep_rows(base, winners, tags)
         elif zones and self._is_bulk(base, zones):
             searched = self._zones_to_search(zones)
-            known = self._known(base, base.folders_of(searched), searched)
-            self._apply(base, self._news(known, batch, precedence, order), tags)
+            folders = base.folders_of(searched)
+            size += sum(sum(base.folders[folder].values()) for folder in folders)
+            self._apply(base, self._news(self._known(base, folders, searched), batch, precedence, order, size), tags)
         else:
             with cached(winners):
-                self._apply(base, self._news(self._rivals(base, winners), winners, precedence, order), tags)
+                self._apply(base, self._news(self._rivals(base, winners), winners, precedence, order, 2 * size), tags)
 
     def insert_missing(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Add those of `rows`, which must be unique by key, whose key is not stored."""
@@ -311,11 +321,11 @@ class Table:
         folders = self._folders_holding(base, winners, key) if zones is None else base.folders_of(zones)
         return with_keys(self._known(base, folders, zones), winners.select(*key))
 
-    def _news(self, known: DataFrame, batch: DataFrame, precedence: str, order: str) -> DataFrame:
+    def _news(self, known: DataFrame, batch: DataFrame, precedence: str, order: str, size: int) -> DataFrame:
         """The winners that tell something new, whether they have `_changed` values, and the stored row's `_folder`.
 
-        It takes one shuffle. A key has at most one stored row and one resend, so its first three rows include the
-        batch's first by `order`.
+        It takes one shuffle, of about `size` rows. A key has at most one stored row and one resend, so its first three
+        rows include the batch's first by `order`.
         """
         spec = self.spec
         rows = union_all([known.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))])
@@ -330,7 +340,7 @@ class Table:
             _advanced=f"NOT {lineage} <=> first(IF(_new, NULL, {lineage}), true) OVER ({behind})",
         )
         return (
-            top_per_key(rows, spec.key, f"_new, {order}", 3, "_place")
+            top_per_key(dealt_by_key(rows, spec.key, size), spec.key, f"_new, {order}", 3, "_place")
             .select("*", *comparison)
             .withColumns({"_changed": F.expr(f"NOT {values} <=> _stored.content"), "_folder": F.col("_stored._folder")})
             .where("_wins AND (_changed OR _advanced)")
