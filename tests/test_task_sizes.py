@@ -43,3 +43,13 @@ def test_a_merge_ranks_a_fixed_number_of_rows_in_each_task(spark, lake, monkeypa
     # Stored rows are reckoned by the batch that brought them, so the second merge counts three rows a day.
     assert seen == {"_swap": [days], "_apply": [3 * days // 2]}
     assert rows_of(lake.read(weather.DAILY), "date", "temp_max") == [(day(n), 3) for n in range(days)]
+
+
+@pytest.mark.parametrize("tasks", [10, 20])
+def test_failing_rows_are_counted_in_tasks_of_a_fixed_size(spark, lake, monkeypatch, tasks):
+    rows = [(1, day(1)), (1, day(1)), (2, day(1)), (3, None)]
+    stored = lake.store(silver.APPLE_DAILY, frames.literal_rows(spark, rows, "subject_id bigint, date date"))
+    monkeypatch.setattr(frames, "STORED_BYTES_PER_TASK", frames.scanned_bytes(stored) // tasks + 1)
+    failing = refresh._failing_rows(lake, "apple", [silver.APPLE_DAILY])
+    assert tasks_by_key(failing) == [tasks]
+    assert rows_of(failing) == [(1, 2), (3, 1)]

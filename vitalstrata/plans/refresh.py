@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, TableSpec
-from vitalstrata.operators.frames import union_all
+from vitalstrata.operators.frames import dealt_by_key, union_all
 from vitalstrata.plans import bronze, gold, loads, silver
 from vitalstrata.plans.bronze import Run, Source
 from vitalstrata.plans.model import ChecksFailed, Model, failed_checks
@@ -213,7 +213,8 @@ def _failing_rows(lake: Lake, group: str, models: Sequence[Model]) -> DataFrame:
         for model in models
     )
     return (
-        keyed.groupBy("subject_id", "table_name", "row_key")
+        dealt_by_key(keyed, ("subject_id", "row_key"))
+        .groupBy("subject_id", "table_name", "row_key")
         .agg(*exprs(failing="IF(count(*) > 1, count(*), count_if(incomplete))"))
         .where("failing > 0")
         .selectExpr("subject_id", f"failing AS {group}")
