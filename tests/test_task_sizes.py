@@ -53,3 +53,13 @@ def test_failing_rows_are_counted_in_tasks_of_a_fixed_size(spark, lake, monkeypa
     failing = refresh._failing_rows(lake, "apple", [silver.APPLE_DAILY])
     assert tasks_by_key(failing) == [tasks]
     assert rows_of(failing) == [(1, 2), (3, 1)]
+
+
+@pytest.mark.parametrize("tasks", [10, 20])
+def test_keys_are_checked_in_tasks_of_a_fixed_size(spark, lake, monkeypatch, tasks):
+    rows = [(1, day(1)), (1, day(1)), (2, day(1)), (3, None)]
+    stored = lake.store(silver.GOOGLE_DAILY, frames.literal_rows(spark, rows, "subject_id bigint, date date"))
+    monkeypatch.setattr(frames, "STORED_BYTES_PER_TASK", frames.scanned_bytes(stored) // tasks + 1)
+    checks = stored_checks(lake, [silver.GOOGLE_DAILY])
+    assert tasks_by_key(checks)[0] == tasks
+    assert rows_of(checks, "check_name", "rows_checked", "failures") == [("not_null", 4, 1), ("unique", 4, 1)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalstrata.functions import exprs
 from vitalstrata.lake import Lake, TableSpec
-from vitalstrata.operators.frames import literal_rows, union_all
+from vitalstrata.operators.frames import dealt_by_key, literal_rows, union_all
 from vitalstrata.session import run_together
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def evaluate_checks(tables: Mapping[Model, DataFrame]) -> DataFrame:
         )
 
     totals = (
-        union_all(map(checked_values, tables))
+        dealt_by_key(union_all(map(checked_values, tables)), ("owner", "value"))
         .groupBy("table_name", "column_name", "owner", "value")
         .count()
         .groupBy("table_name", "column_name")
