@@ -63,3 +63,14 @@ def test_keys_are_checked_in_tasks_of_a_fixed_size(spark, lake, monkeypatch, tas
     checks = stored_checks(lake, [silver.GOOGLE_DAILY])
     assert tasks_by_key(checks)[0] == tasks
     assert rows_of(checks, "check_name", "rows_checked", "failures") == [("not_null", 4, 1), ("unique", 4, 1)]
+
+
+@pytest.mark.parametrize("tasks", [10, 20])
+def test_wearable_days_are_summed_in_tasks_of_a_fixed_size(spark, lake, monkeypatch, tasks):
+    walks = [interval_point("steps", at(hours=hour), at(60, hours=hour), count=hour) for hour in (1, 2, 25)]
+    bronze.merge(lake, google.entries(frame_of(spark, google.INPUT, [page("steps", *walks)])), bronze.GOOGLE.tables)
+    stored = lake.read_all(silver.GOOGLE_DAILY.inputs)
+    monkeypatch.setattr(frames, "STORED_BYTES_PER_TASK", sum(map(frames.scanned_bytes, stored)) // tasks + 1)
+    days = silver.GOOGLE_DAILY.build(*stored)
+    assert tasks_by_key(days) == [tasks]
+    assert rows_of(days, "date", "steps") == [(day(1), 3), (day(2), 25)]

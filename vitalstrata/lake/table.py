@@ -19,6 +19,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalstrata.functions import exprs
@@ -282,7 +283,8 @@ class Table:
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         locations = [f"{self.path}/data/{folder}" for folder in sorted(folders)]
         if not locations:
-            return self.spark.createDataFrame([], schema).limit(0)
+            # Unlike an empty list, an empty Arrow table has a known size, by which tasks are counted.
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
         return self.spark.read.schema(schema).parquet(*locations)
 
     def _located(self, base: Version, folders: set[str]) -> DataFrame:

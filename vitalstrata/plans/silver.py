@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from vitalstrata.functions import exprs
 from vitalstrata.functions.numbers import nearest_tenth
 from vitalstrata.functions.times import local_date, minutes_between, offset_instant
-from vitalstrata.operators.frames import union_all
+from vitalstrata.operators.frames import dealt_by_key, union_all
 from vitalstrata.plans.model import Model
 from vitalstrata.plans.pivot import DailyMetric, pivot_by_day
 from vitalstrata.sources import apple, weather, withings
@@ -115,13 +115,26 @@ def google_daily(points: DataFrame, metrics: Sequence[Metric] = GOOGLE_DAILY_MET
     One aggregation does the work of a full outer join of twelve daily tables. `own` aggregates are
     added to the standard columns, or replace those of the same name.
     """
-    day = f"coalesce({', '.join(dict.fromkeys(_DAY_OF_POINT[metric.shape] for metric in metrics))})"
-    columns = {
+    return points.groupBy("subject_id", *exprs(date=_day_of(metrics))).agg(*exprs(**_daily_columns(metrics) | own))
+
+
+def stored_google_daily(*tables: DataFrame) -> DataFrame:
+    """`google_daily` of the twelve bronze tables, in as many tasks as their size calls for."""
+    points = stack_metrics(GOOGLE_DAILY_METRICS, tables)
+    dated = points.selectExpr("* EXCEPT (date)", f"{_day_of(GOOGLE_DAILY_METRICS)} AS date")
+    return dealt_by_key(dated, _SUBJECT_DAY).groupBy(*_SUBJECT_DAY).agg(*exprs(**_daily_columns(GOOGLE_DAILY_METRICS)))
+
+
+def _day_of(metrics: Sequence[Metric]) -> str:
+    return f"coalesce({', '.join(dict.fromkeys(_DAY_OF_POINT[metric.shape] for metric in metrics))})"
+
+
+def _daily_columns(metrics: Sequence[Metric]) -> dict[str, str]:
+    return {
         name: aggregate.format(is_of(metric))
         for name, (metric, aggregate) in _GOOGLE_DAILY_COLUMNS.items()
         if metric in metrics
     }
-    return points.groupBy("subject_id", *exprs(date=day)).agg(*exprs(**columns | own))
 
 
 def stack_metrics(metrics: Sequence[Metric], tables: Sequence[DataFrame]) -> DataFrame:
@@ -201,7 +214,7 @@ GOOGLE_DAILY = Model(
     _SUBJECT_DAY,
     "date",
     inputs=tuple(metric.table for metric in GOOGLE_DAILY_METRICS),
-    build=lambda *tables: google_daily(stack_metrics(GOOGLE_DAILY_METRICS, tables)),
+    build=stored_google_daily,
     sort_column="date",
 )
 GOOGLE_EXERCISE = Model(
